@@ -1,0 +1,20 @@
+"""Grouping rows by numeric traits with k-means."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+
+def standardized_k_means(traits: Sequence[str], groups: int, name: str) -> Pipeline:
+    """Scales the `traits` to mean 0 and variance 1 as the vector `point`, and puts its group in `name`."""
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(traits), outputCol="traits"),
+            StandardScaler(inputCol="traits", outputCol="point", withMean=True),
+            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=50, tol=0.01),
+        ]
+    )
