@@ -24,7 +24,7 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
             path = Path(folder, f"{table}.parquet")
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"create view {table} as from read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: str | Path) -> None:

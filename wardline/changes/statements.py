@@ -2,14 +2,13 @@
 
 Each statement works on a `Draft` and enforces what a database would: defaults, ids, column rules,
 unique keys, references, the billing guard and the audit trail. One bad row refuses the whole
-statement with an `IntegrityError`. Let that end the `Warehouse.update` block, and nothing of the
-draft is published.
+statement with an `IntegrityError`, which leaves the draft as it was.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,22 @@ from wardline.sources.warehouse import Draft
 _EXAMPLES_IN_ERRORS = 5
 
 
+def _all_or_nothing(statement: Callable) -> Callable:
+    """Statements check the rows that they have written, so a refusal must take those out of the draft."""
+
+    @wraps(statement)
+    def guarded(draft: Draft, *arguments, **options):
+        before = dict(draft.entries)
+        try:
+            return statement(draft, *arguments, **options)
+        except Exception:
+            draft.entries = before
+            raise
+
+    return guarded
+
+
+@_all_or_nothing
 def insert_rows(
     draft: Draft,
     table: str,
@@ -39,12 +54,12 @@ def insert_rows(
 ) -> DataFrame:
     """Append `rows`, filling omitted columns with their defaults, and return them as stored.
 
-    Unless they bring ids, they are numbered in `order`, by default that of all their columns.
-    Turn `validate` off only for rows that were checked already.
+    Unless they bring ids, they are numbered in `order`, by default that of all their columns; it may
+    name extra columns, which are not stored. Turn `validate` off only for rows that were checked already.
     """
     spec, stamp = STORED[table], stamp or Stamp()
+    _require_declared(spec, set(rows.columns) - set(order or ()))
     order = order or rows.columns
-    _require_declared(spec, set(rows.columns) - set(order) if order != rows.columns else rows.columns)
     typed = {field.name: F.col(field.name).cast(field.type) for field in spec.fields if field.name in rows.columns}
     checked_columns = spec.columns if spec.id in rows.columns else spec.columns[1:]
     rows = with_defaults(rows.withColumns(typed), spec, stamp)
@@ -61,6 +76,7 @@ def insert_rows(
     return inserted
 
 
+@_all_or_nothing
 def update_rows(
     draft: Draft, table: str, where: Column, assignments: Mapping[str, object], stamp: Stamp | None = None
 ) -> DataFrame:
@@ -91,6 +107,7 @@ def update_rows(
     return rows.selectExpr(*spec.columns, *flags)
 
 
+@_all_or_nothing
 def delete_rows(draft: Draft, table: str, where: Column, skip_referenced: bool = False) -> dict[str, DataFrame]:
     """Remove the rows for which `where` is true. Deletes are not audited.
 
@@ -122,6 +139,7 @@ def delete_rows(draft: Draft, table: str, where: Column, skip_referenced: bool =
     return changed
 
 
+@_all_or_nothing
 def change_keys(draft: Draft, table: str, key_map: DataFrame) -> dict[str, DataFrame]:
     """Give rows of `table` new ids by `key_map` (`old_id`, `new_id`), and make all references follow.
 
@@ -155,7 +173,7 @@ def change_keys(draft: Draft, table: str, key_map: DataFrame) -> dict[str, DataF
     return dict(zip(names, run_together(draft.spark, (partial(rekey, name) for name in names)), strict=True))
 
 
-def _require_declared(spec: TableSpec, columns) -> None:
+def _require_declared(spec: TableSpec, columns: Iterable[str]) -> None:
     unknown = sorted(set(columns) - set(spec.columns))
     if unknown:
         raise SchemaError(f"{spec.name} has no column {', '.join(unknown)}.")

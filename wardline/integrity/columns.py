@@ -13,7 +13,7 @@ from getpass import getuser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, TimestampType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType, NumericType, StringType, TimestampType
 
 from wardline.schema import Field, Stamped, TableSpec
 
@@ -26,7 +26,7 @@ _SPELLINGS: dict[type[DataType], str] = {
     IntegralType: r"-?[0-9]+",
     DecimalType: r"-?[0-9]+(\.[0-9]{1,2})?",
     DateType: _DAY,
-    TimestampType: _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+    TimestampType: _DAY + r"( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)?",
 }
 
 
@@ -71,20 +71,24 @@ def value_fault(field: Field, value: Column) -> Column:
 
 def from_text(field: Field, text: Column) -> Column:
     """The text as a value of the column's type, or null if it is none. Times are read as UTC."""
+    if isinstance(field.type, StringType):
+        return text
+    complete = text
     if isinstance(field.type, TimestampType):
-        text = F.concat(text, F.lit("Z"))
-    return text.try_cast(field.type)
+        complete = F.concat(text, F.when(text.contains(" "), "Z").otherwise(" 00:00:00Z"))
+    return F.when(_is_well_spelled(field, text), complete.try_cast(field.type))
 
 
 def text_fault(field: Field, text: Column) -> Column:
     """The first reason why a value given as text may not be stored, or null."""
-    for kind, spelling in _SPELLINGS.items():
-        if isinstance(field.type, kind):
-            # A well-spelled number that fails the cast is too large; such a date does not exist.
-            unfit = "range" if kind in (IntegralType, DecimalType) else "type"
-            return (
-                F.when(text.isNull(), value_fault(field, text))
-                .when(~text.rlike(rf"\A{spelling}\z"), reason(field.name, "type"))
-                .when(from_text(field, text).isNull(), reason(field.name, unfit))
-            )
-    return value_fault(field, text)
+    if isinstance(field.type, StringType):
+        return value_fault(field, text)
+    unfit = F.lit(reason(field.name, "type"))
+    if isinstance(field.type, NumericType):
+        unfit = F.when(_is_well_spelled(field, text), reason(field.name, "range")).otherwise(unfit)
+    return F.when(text.isNull(), value_fault(field, text)).when(from_text(field, text).isNull(), unfit)
+
+
+def _is_well_spelled(field: Field, text: Column) -> Column:
+    spelling = next(spelling for kind, spelling in _SPELLINGS.items() if isinstance(field.type, kind))
+    return text.rlike(rf"\A{spelling}\z")

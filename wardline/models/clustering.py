@@ -15,6 +15,7 @@ def standardized_k_means(traits: Sequence[str], groups: int, name: str) -> Pipel
         stages=[
             VectorAssembler(inputCols=list(traits), outputCol="traits"),
             StandardScaler(inputCol="traits", outputCol="point", withMean=True),
-            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=50, tol=0.01),
+            # The block solver fails when there are fewer different points than groups.
+            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=50, tol=0.01, solver="row"),
         ]
     )

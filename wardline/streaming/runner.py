@@ -12,13 +12,13 @@ from wardline.sources.tables import empty
 from wardline.sources.warehouse import Draft, Version, Warehouse, plain_path
 
 
-def read_feed(spark: SparkSession, input_dir: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, feed: str, files_per_batch: int | None = None) -> DataFrame:
     """The files of a feed as a stream with its declared schema."""
     reader = spark.readStream.schema(FEEDS[feed].struct)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
-    return reader.parquet(plain_path(input_dir, f"{{{feed}}}"))
+    return reader.parquet(plain_path(folder, f"{{{feed}}}"))
 
 
 def run_stream(
