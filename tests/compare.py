@@ -35,13 +35,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order of rows. Only floating-point values may differ, slightly."""
     assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
     assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, expected {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
+    for got, wanted in zip(sorted_rows(actual), sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The values of `columns`, by default all, as sorted tuples."""
-    return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
+    return sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
 def by_key(frame: DataFrame, key: str, value: str) -> dict:
@@ -54,7 +54,7 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
+def sorted_rows(table: pa.Table) -> list[tuple]:
     values = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 

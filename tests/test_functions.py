@@ -92,6 +92,10 @@ def test_folding_equals_unicode_decomposition(evaluate):
     assert evaluate(folded(F.col("text")), text=texts) == [fold(text) for text in texts]
 
 
+def test_the_folded_start_of_a_greek_name_is_found_in_the_whole(evaluate):
+    assert evaluate(folded(F.col("name")).contains(folded(F.lit("ΚΩΣ"))), name=["Κώστας"]) == [True]
+
+
 @pytest.mark.parametrize(
     ("pattern", "expected"),
     [("AB", [1, 0, 0, 0, 0]), ("a_b", [0, 1, 1, 1, 0]), ("a%b", [1, 1, 1, 1, 0]), ("a\\", [0, 0, 1, 0, 0])],

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Instants are compared in microseconds, so that changes of the clock do not matter.
+MICROSECONDS_PER_HOUR = 3_600_000_000
 SECONDS_PER_DAY = 86_400
 
 

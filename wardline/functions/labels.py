@@ -1,4 +1,4 @@
-"""Counting and naming categories."""
+"""Counting, labelling and naming."""
 
 from __future__ import annotations
 
@@ -9,6 +9,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def count_of(column: str, *values: str) -> Column:
     """Aggregate: the rows in which `column` is exactly one of `values`."""
     return F.count_if(F.col(column).isin(*values))

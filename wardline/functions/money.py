@@ -61,6 +61,11 @@ def balance() -> Column:
     return F.col("total_amount") - F.col("insurance_covered") - F.col("patient_paid")
 
 
+def known_balance() -> Column:
+    """The `balance` if an unknown cover or payment is taken to be none."""
+    return F.col("total_amount") - or_zero("insurance_covered") - or_zero("patient_paid")
+
+
 def uncollected() -> Column:
     """Aggregate: billed less covered less paid. Unlike a sum of balances it counts every known amount."""
     return (F.sum("total_amount") - F.sum("insurance_covered") - F.sum("patient_paid")).cast(TOTAL)

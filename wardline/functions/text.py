@@ -36,11 +36,11 @@ def folded(text: Column) -> Column:
     """
     letters = F.translate(F.regexp_replace(text, r"\p{M}", ""), *_base_letters())
     has_hangul = text.rlike(f"[{chr(_FIRST_SYLLABLE)}-{chr(_LAST_SYLLABLE)}]")
-    return F.lower(
-        F.when(F.octet_length(text) == F.length(text), text)
-        .when(has_hangul, F.array_join(F.transform(F.split(letters, ""), _hangul_letters), ""))
-        .otherwise(letters)
-    )
+    spelled_out = F.array_join(F.transform(F.split(letters, ""), _hangul_letters), "")
+    lowered = F.lower(F.when(has_hangul, spelled_out).otherwise(letters))
+    # A capital sigma lowers differently at the end of a word, which part of a name may seem to be.
+    one_sigma = F.replace(lowered, F.lit("ς"), F.lit("σ"))
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(one_sigma)
 
 
 @cache

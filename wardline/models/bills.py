@@ -14,12 +14,18 @@ from wardline.defaults import AS_OF, SCORING_BEGINS
 from wardline.functions.money import or_zero
 from wardline.functions.stays import length_of_stay
 from wardline.integrity.guard import treatment_totals
-from wardline.models.clustering import standardized_k_means
-from wardline.models.training import fit_and_store, mean_absolute_error, median_of, on_hashed_features, report
+from wardline.models.training import (
+    STOPPING,
+    errors_beside_median,
+    fit_and_store,
+    on_hashed_features,
+    report,
+    standardized_k_means,
+)
 from wardline.operators.numbering import number_rows
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.warehouse import Warehouse, read_tables
 
 EXPECTED_BILLS = "expected_bills"
 UNUSUAL_BILLS = "unusual_bills"
@@ -27,6 +33,9 @@ UNUSUAL_BILLS = "unusual_bills"
 # A way of billing counts as usual if its group has at least this share of the bills.
 USUAL_SHARE = 0.04
 
+# Models see amounts in this unit, about the price of a day or a treatment, so that their numbers are near 1.
+MONEY_UNIT = 1000
+
 
 def expected_bill_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = SCORING_BEGINS
@@ -38,42 +47,30 @@ def expected_bill_model(
     is meant to expose do not drag it along.
     """
     days = F.greatest(F.datediff("discharge_date", "admission_date"), F.lit(1))
-    care = or_zero("treatment_total").cast("double")
+    billed, care = F.col("total_amount").cast("double"), F.col("treatment_total").cast("double")
     features = {
         "hospital": F.col("hospital_id").cast("string"),
         "urgency": F.col("admission_type"),
         "same_day": F.col("discharge_date") == F.col("admission_date"),
-        "intensity": _signed_log(care / days),
+        "intensity": _signed_log(care / days / MONEY_UNIT),
     }
-    figures = {"days": days, "care": care, "label": (F.col("total_amount").cast("double") - care) / days / 1000}
+    stays = materialize(
+        _bills_with_care(read_tables(spark, input_dir))
+        .where("discharge_date >= admission_date")
+        .withColumns(features)
+        .select("admission_id", "admission_date", "discharge_date", "total_amount", "treatment_total", *features)
+    )
+    is_earlier = F.col("discharge_date") < F.lit(cutoff)
+    training = stays.where(is_earlier).withColumn("label", (billed - care) / days / MONEY_UNIT)
+    later = stays.where(~is_earlier)
+    pipeline = on_hashed_features(features, LinearRegression(loss="huber", regParam=0.01, **STOPPING))
+    expected = F.greatest(care + F.col("prediction") * days * MONEY_UNIT, F.lit(0.0))
+    shown = ["admission_id", "total_amount", expected.alias("expected_amount"), (billed - expected).alias("excess")]
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        stays = materialize(
-            _bills_with_care(draft)
-            .where("discharge_date >= admission_date")
-            .withColumns(figures | features)
-            .select("admission_id", "discharge_date", "total_amount", *figures, *features)
-        )
-        is_earlier = F.col("discharge_date") < F.lit(cutoff)
-        training, later = stays.where(is_earlier), stays.where(~is_earlier)
-        regression = LinearRegression(loss="huber", regParam=0.01, maxIter=30, tol=1e-4)
-        model = fit_and_store(draft, EXPECTED_BILLS, on_hashed_features(features, regression), training)
+        model = fit_and_store(draft, EXPECTED_BILLS, pipeline, training)
         predicted = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
-        expected = F.greatest(F.col("care") + F.col("prediction") * 1000 * F.col("days"), F.lit(0.0))
-        billed = F.col("total_amount")
-        scored = draft.replace(
-            EXPECTED_BILLS,
-            predicted.select(
-                "admission_id",
-                billed,
-                expected.alias("expected_amount"),
-                (billed.cast("double") - expected).alias("excess"),
-            ),
-        )
-        errors = {
-            "model_error": mean_absolute_error(billed, F.col("expected_amount")),
-            "baseline_error": mean_absolute_error(billed, median_of(training, "total_amount")),
-        }
-        report(draft, EXPECTED_BILLS, scored, errors)
+        scored = draft.replace(EXPECTED_BILLS, predicted.select(*shown))
+        report(draft, EXPECTED_BILLS, scored, errors_beside_median(training, "total_amount", "expected_amount"))
     return scored
 
 
@@ -89,13 +86,10 @@ def unusual_bill_scores(
     """
     traits = _billing_traits(as_of)
     shown = ["bill_id", "admission_id", "hospital_id", "total_amount", "treatment_total"]
+    tables = read_tables(spark, input_dir)
+    insured = _bills_with_care(tables).join(tables.insurance_providers, "provider_id", "left")
+    bills = materialize(insured.withColumns(traits).select(*shown, *traits))
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        bills = materialize(
-            _bills_with_care(draft, "left")
-            .join(draft.insurance_providers.select("provider_id", "max_coverage"), "provider_id", "left")
-            .withColumns({"treatment_total": or_zero("treatment_total"), **traits})
-            .select(*shown, *traits)
-        )
         model = fit_and_store(draft, UNUSUAL_BILLS, standardized_k_means(traits, patterns, "pattern"), bills)
         if model:
             measured = _distance_from_usual(model, bills, list(traits))
@@ -106,9 +100,12 @@ def unusual_bill_scores(
         return draft.replace(UNUSUAL_BILLS, ranked.drop("usualness")).orderBy("audit_rank")
 
 
-def _bills_with_care(tables: Tables, stays: str = "inner") -> DataFrame:
-    return tables.billing.join(tables.admissions, "admission_id", stays).join(
-        treatment_totals(tables.treatments), "admission_id", "left"
+def _bills_with_care(tables: Tables) -> DataFrame:
+    """Every bill with its stay, if that exists, and the number and cost of its treatments."""
+    return (
+        tables.billing.join(tables.admissions, "admission_id", "left")
+        .join(treatment_totals(tables.treatments), "admission_id", "left")
+        .fillna(0, ["num_treatments", "treatment_total"])
     )
 
 
@@ -123,11 +120,11 @@ def _billing_traits(as_of: date) -> dict[str, Column]:
         for name in ("total_amount", "treatment_total", "insurance_covered", "patient_paid")
     )
     days = F.greatest(length_of_stay(as_of), F.lit(1))
-    treatments = or_zero("num_treatments")
+    treatments = F.col("num_treatments")
     size = F.greatest(F.abs(billed), F.lit(1.0))
     return {
-        "charge_per_day": _signed_log((billed - care) / days / 1000),
-        "cost_per_treatment": _signed_log(care / F.greatest(treatments, F.lit(1)) / 1000),
+        "charge_per_day": _signed_log((billed - care) / days / MONEY_UNIT),
+        "cost_per_treatment": _signed_log(care / F.greatest(treatments, F.lit(1)) / MONEY_UNIT),
         "treatments_per_day": F.log1p(treatments / days),
         "covered_share": _signed_log(covered / size),
         "paid_share": _signed_log(paid / size),
@@ -139,7 +136,7 @@ def _distance_from_usual(model: PipelineModel, bills: DataFrame, traits: list[st
     clusters = model.stages[-1]
     sizes = clusters.summary.clusterSizes
     enough = min(USUAL_SHARE * sum(sizes), max(sizes))
-    usual = [centre.tolist() for centre, size in zip(clusters.clusterCenters(), sizes) if size >= enough]
+    usual = [centre.tolist() for centre, size in zip(clusters.clusterCenters(), sizes, strict=True) if size >= enough]
 
     def offsets_from(centre: Column) -> Column:
         squares = F.zip_with("position", centre, lambda own, typical: (own - typical) * (own - typical))

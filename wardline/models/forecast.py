@@ -12,7 +12,7 @@ from wardline.functions.dates import month_label, month_number
 from wardline.models.training import report
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.warehouse import Warehouse, read_tables
 
 ADMISSION_FORECAST = "admission_forecast"
 
@@ -34,33 +34,22 @@ def admission_volume_forecast(
     are learned from the whole network, since one hospital has too few stays to tell them from
     noise. The baseline that it is measured against is the hospital's mean month.
     """
-    step, stays = F.col("step"), F.col("stays")
+    months = materialize(_monthly_stays(read_tables(spark, input_dir), first_month, months_of_history, months_ahead))
+    step, stays, season = F.col("step"), F.col("stays"), F.col("season")
     hospital = Window.partitionBy("hospital_id")
+    figures = {
+        "month": month_label(F.add_months(F.lit(first_month), step)),
+        "actual_admissions": stays,
+        "forecast_admissions": _trend(stays / season, hospital) * season,
+        "baseline_admissions": F.avg(F.when(step < 0, stays)).over(hospital),
+    }
+    ahead = months.join(_seasons(months), "step").withColumns(figures).where(step >= 0)
+    errors = {
+        "model_error": F.expr("sum(abs(actual_admissions - forecast_admissions))"),
+        "baseline_error": F.expr("sum(abs(actual_admissions - baseline_admissions))"),
+    }
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        months = materialize(_monthly_stays(draft, first_month, months_of_history, months_ahead))
-        forecasts = draft.replace(
-            ADMISSION_FORECAST,
-            months.join(_seasons(months), "step")
-            .withColumns(
-                {
-                    "forecast_admissions": _trend(stays / F.col("season"), hospital) * F.col("season"),
-                    "baseline_admissions": F.avg(F.when(step < 0, stays)).over(hospital),
-                }
-            )
-            .where(step >= 0)
-            .select(
-                "hospital_id",
-                month_label(F.add_months(F.lit(first_month), step)).alias("month"),
-                stays.alias("actual_admissions"),
-                "forecast_admissions",
-                "baseline_admissions",
-            ),
-        )
-        actual = F.col("actual_admissions")
-        errors = {
-            "model_error": F.sum(F.abs(actual - F.col("forecast_admissions"))),
-            "baseline_error": F.sum(F.abs(actual - F.col("baseline_admissions"))),
-        }
+        forecasts = draft.replace(ADMISSION_FORECAST, ahead.select("hospital_id", *figures))
         report(draft, ADMISSION_FORECAST, forecasts, errors)
     return forecasts.drop("baseline_admissions")
 

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from wardline.defaults import AS_OF
 from wardline.functions.money import total
 from wardline.functions.stays import is_emergency
-from wardline.models.clustering import standardized_k_means
-from wardline.models.training import fit_and_store
+from wardline.models.training import fit_and_store, standardized_k_means
 from wardline.sources.scratch import materialize
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.warehouse import Warehouse, read_tables
 
 PATIENT_SEGMENTS = "patient_segments"
 SEGMENT_PROFILES = "patient_segment_profiles"
@@ -24,7 +23,8 @@ def patient_segments(
 ) -> DataFrame:
     """Group patients by the number, cost, urgency and recency of their billed stays.
 
-    Each segment's size and its patients' mean figures are written to `SEGMENT_PROFILES`.
+    Each segment's size and its patients' mean figures are written to `SEGMENT_PROFILES`. The stored
+    model holds the same means as standardized points.
     """
     traits = {
         "use": F.log("stays"),
@@ -32,21 +32,22 @@ def patient_segments(
         "urgency": F.col("emergency_share"),
         "recency": F.col("days_since_last"),
     }
-    with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        patients = materialize(
-            draft.billed_stays()
-            .groupBy("patient_id")
-            .agg(
-                F.count("*").alias("stays"),
-                total("total_amount").alias("lifetime_spend"),
-                (F.count_if(is_emergency()) / F.count("*")).alias("emergency_share"),
-                F.datediff(F.lit(as_of), F.max("admission_date")).alias("days_since_last"),
-            )
+    patients = materialize(
+        read_tables(spark, input_dir)
+        .billed_stays()
+        .groupBy("patient_id")
+        .agg(
+            F.count("*").alias("stays"),
+            total("total_amount").alias("lifetime_spend"),
+            (F.count_if(is_emergency()) / F.count("*")).alias("emergency_share"),
+            F.datediff(F.lit(as_of), F.max("admission_date")).alias("days_since_last"),
         )
-        points = patients.withColumns(traits)
+    )
+    points = patients.withColumns(traits)
+    means = [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in patients.columns[1:]]
+    with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
         model = fit_and_store(draft, PATIENT_SEGMENTS, standardized_k_means(traits, segments, "segment"), points)
         grouped = model.transform(points) if model else points.withColumn("segment", F.lit(0))
         scored = draft.replace(PATIENT_SEGMENTS, grouped.select(*patients.columns, "segment"))
-        means = [F.avg(F.col(name).cast("double")).alias(f"mean_{name}") for name in patients.columns[1:]]
         draft.replace(SEGMENT_PROFILES, scored.groupBy("segment").agg(F.count("*").alias("patients"), *means))
     return scored

@@ -14,11 +14,11 @@ from wardline.defaults import AS_OF, RECORDS_BEGIN, SCORING_BEGINS
 from wardline.functions.dates import years_between
 from wardline.functions.labels import first_label
 from wardline.functions.stays import READMISSION_DAYS, condition_key
-from wardline.models.training import fit_and_store, mean_absolute_error, median_of, on_hashed_features, report
+from wardline.models.training import STOPPING, errors_beside_median, fit_and_store, on_hashed_features, report
 from wardline.reports.returns import patient_timeline
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.warehouse import Warehouse, read_tables
 
 LENGTH_OF_STAY = "length_of_stay"
 READMISSION_RISK = "readmission_risk"
@@ -40,27 +40,24 @@ def length_of_stay_model(
     It uses only what is known at admission. Lengths are skewed, so the regression is on their
     logarithm, which aims at the typical stay rather than the mean.
     """
+    tables = read_tables(spark, input_dir)
     features = _known_at_admission()
     days = F.datediff("discharge_date", "admission_date")
+    stays = materialize(
+        tables.admissions.where(days >= 0)
+        .join(tables.patients, "patient_id")
+        .withColumns({"los_days": days, "label": F.log1p(days), **features})
+        .select("admission_id", "admission_date", "discharge_date", "los_days", "label", *features)
+    )
+    training = stays.where(F.col("discharge_date") < F.lit(cutoff))
+    later = stays.where(F.col("admission_date") >= F.lit(cutoff))
+    pipeline = on_hashed_features(features, LinearRegression(solver="l-bfgs", regParam=0.01, **STOPPING))
+    predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        stays = materialize(
-            draft.admissions.where(days >= 0)
-            .join(draft.patients, "patient_id")
-            .withColumns({"los_days": days, "label": F.log1p(days), **features})
-            .select("admission_id", "admission_date", "discharge_date", "los_days", "label", *features)
-        )
-        training = stays.where(F.col("discharge_date") < F.lit(cutoff))
-        later = stays.where(F.col("admission_date") >= F.lit(cutoff))
-        regression = LinearRegression(solver="l-bfgs", regParam=0.01, maxIter=30, tol=1e-4)
-        model = fit_and_store(draft, LENGTH_OF_STAY, on_hashed_features(features, regression), training)
+        model = fit_and_store(draft, LENGTH_OF_STAY, pipeline, training)
         predicted = model.transform(later) if model else later.withColumn("prediction", F.lit(0.0))
-        predicted_days = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days")
         scored = draft.replace(LENGTH_OF_STAY, predicted.select("admission_id", "los_days", predicted_days))
-        errors = {
-            "model_error": mean_absolute_error(F.col("los_days"), F.col("predicted_days")),
-            "baseline_error": mean_absolute_error(F.col("los_days"), median_of(training, "los_days")),
-        }
-        report(draft, LENGTH_OF_STAY, scored, errors)
+        report(draft, LENGTH_OF_STAY, scored, errors_beside_median(training, "los_days", "predicted_days"))
     return scored
 
 
@@ -78,12 +75,12 @@ def readmission_risk_model(
     """
     wait = timedelta(days=READMISSION_DAYS)
     features = _known_at_discharge()
+    discharges = materialize(_discharges(read_tables(spark, input_dir), features))
+    training = discharges.where(F.col("discharge_date") < F.lit(cutoff - wait))
+    later = discharges.where(F.col("discharge_date").between(F.lit(cutoff), F.lit(as_of - wait)))
+    # Unstandardized, the penalty holds rare categories back more than common ones.
+    regression = LogisticRegression(family="binomial", regParam=0.002, standardization=False, **STOPPING)
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        discharges = materialize(_discharges(draft, features))
-        training = discharges.where(F.col("discharge_date") < F.lit(cutoff - wait))
-        later = discharges.where(F.col("discharge_date").between(F.lit(cutoff), F.lit(as_of - wait)))
-        # Unstandardized, the penalty holds rare categories back more than common ones.
-        regression = LogisticRegression(family="binomial", regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
         model = fit_and_store(draft, READMISSION_RISK, on_hashed_features(features, regression), training)
         if model:
             predicted = model.transform(later).withColumn("risk", vector_to_array("probability")[1])

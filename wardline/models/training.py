@@ -3,33 +3,50 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.labels import named
 from wardline.sources.warehouse import Draft, Version
 
 logger = logging.getLogger(__name__)
 
-# Hashing fixes the size of a model however many conditions or doctors there are, collects no list of
-# them, and needs no special case for unseen or null values.
+# Hashing fixes the size of a model however many conditions or hospitals there are, collects no list
+# of them, and needs no special case for unseen or null values.
 HASHED_FEATURES = 2**14
 
+# Every iteration is a pass over the training rows, so fitting stops once the loss has all but settled.
+STOPPING = {"maxIter": 30, "tol": 1e-4}
+
 
 def metrics_table(model: str) -> str:
     """Holds one row with the quality figures of the model's latest training."""
     return f"{model}_metrics"
 
 
-def on_hashed_features(features: Sequence[str], estimator: Estimator) -> Pipeline:
+def on_hashed_features(features: Iterable[str], estimator: Estimator) -> Pipeline:
     """Text and boolean `features` count as categories, and numbers as they are."""
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     return Pipeline(stages=[hasher, estimator])
 
 
+def standardized_k_means(traits: Iterable[str], groups: int, name: str) -> Pipeline:
+    """Scales the `traits` to mean 0 and variance 1 as the vector `point`, and puts its group in `name`."""
+    return Pipeline(
+        stages=[
+            VectorAssembler(inputCols=list(traits), outputCol="traits"),
+            StandardScaler(inputCol="traits", outputCol="point", withMean=True),
+            # The block solver fails when there are fewer different points than groups.
+            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=50, tol=0.01, solver="row"),
+        ]
+    )
+
+
 def fit_and_store(draft: Draft, name: str, pipeline: Pipeline, training: DataFrame) -> PipelineModel | None:
     """Fit the pipeline and make it the draft's model of that `name`. With no rows there is none."""
     if training.isEmpty():
@@ -49,16 +66,16 @@ def load_model(version: Version, name: str) -> PipelineModel:
 
 def report(draft: Draft, name: str, scored: DataFrame, figures: Mapping[str, Column]) -> None:
     """Aggregate the quality `figures` over the scored rows, store them and log them."""
-    row = scored.agg(F.count("*").alias("scored_rows"), *(figure.alias(key) for key, figure in figures.items()))
-    stored = draft.replace(metrics_table(name), row)
+    stored = draft.replace(metrics_table(name), scored.agg(F.count("*").alias("scored_rows"), *named(figures)))
     if logger.isEnabledFor(logging.INFO):
         logger.info("%s: %s", name, stored.first().asDict())
 
 
-def mean_absolute_error(actual: Column, predicted: Column) -> Column:
-    return F.avg(F.abs(actual.cast("double") - predicted))
-
-
-def median_of(rows: DataFrame, column: str) -> Column:
-    """The column's estimated median as a constant: the best guess that knows nothing about a row."""
-    return F.lit(rows.agg(F.percentile_approx(F.col(column).cast("double"), 0.5)).first()[0]).cast("double")
+def errors_beside_median(training: DataFrame, actual: str, predicted: str) -> dict[str, Column]:
+    """The mean absolute error of a model, and that of always predicting the training rows' median."""
+    truth = F.col(actual).cast("double")
+    median = training.agg(F.percentile_approx(truth, 0.5)).first()[0]
+    return {
+        "model_error": F.avg(F.abs(truth - F.col(predicted))),
+        "baseline_error": F.avg(F.abs(truth - F.lit(median))),
+    }

@@ -19,11 +19,11 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how:
     Adaptive execution broadcasts the aggregate if it turns out small, and otherwise splits the hot
     partitions of `rows`. But it only splits a join that reads two shuffles directly and whose
     partitioning nothing downstream relies on, and an aggregate arrives already partitioned by its
-    key. Restating the key before and after the join hides that from the planner.
+    key. Restating the key on all sides of the join hides such partitionings from the planner.
     """
     keys = [key] if isinstance(key, str) else list(key)
     restated = {name: F.greatest(name, name) for name in keys}
-    return rows.join(per_key.withColumns(restated), keys, how).withColumns(restated)
+    return rows.withColumns(restated).join(per_key.withColumns(restated), keys, how).withColumns(restated)
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

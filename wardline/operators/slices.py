@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 SLICE = "_slice"
+_POSITION = "_position"
 
 # Session setting: no order of at most this many rows is worth cutting.
 MIN_ROWS_SETTING = "spark.wardline.minSliceRows"
@@ -52,10 +53,9 @@ def sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
 def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
     """Add `SLICE`, the number of cuts at or before each row, found by binary search in generated code."""
     cut_list = ArrayType(StructType([StructField(name, rows.schema[name].dataType) for name in order]))
-    position = F.struct(*order)
-    rows = rows.withColumn(SLICE, F.lit(0))
+    rows = rows.withColumns({_POSITION: F.struct(*order), SLICE: F.lit(0)})
     for depth in reversed(range(len(cuts).bit_length())):
         middles = F.from_json(F.lit(f"[{','.join(cuts[2**depth - 1 :: 2 ** (depth + 1)])}]"), cut_list)
-        in_upper_half = F.when(position >= F.get(middles, SLICE), 1).otherwise(0)
+        in_upper_half = F.when(F.col(_POSITION) >= F.get(middles, SLICE), 1).otherwise(0)
         rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + in_upper_half)
-    return rows
+    return rows.drop(_POSITION)

@@ -54,12 +54,8 @@ def export_scripts(
 ) -> DataFrame:
     """Write tables as INSERT scripts, each to a new folder `<output_dir>/<table>`; return their sizes."""
     source = read_tables(spark, input_dir)
-    run_together(
-        spark, (partial(write_scripts, source[table], STORED[table], f"{output_dir}/{table}") for table in tables)
-    )
-    return union_all(
-        source[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("rows_written")) for table in tables
-    )
+    run_together(spark, (partial(write_scripts, source[name], STORED[name], f"{output_dir}/{name}") for name in tables))
+    return source.row_counts(tables)
 
 
 def load_scripts(
@@ -118,17 +114,20 @@ def _load_table(spec: TableSpec, rows: DataFrame, draft: Draft) -> None:
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
     is_rejected = F.col(spec.id).eqNullSafe(F.col("rejected_id"))
-    draft.replace(spec.name, rows.join(rejections, is_rejected, "left_anti"))
-    draft.replace(rejected_table(spec.name), rows.join(rejections, is_rejected).drop("rejected_id"))
+    outputs = {
+        spec.name: rows.join(rejections, is_rejected, "left_anti"),
+        rejected_table(spec.name): rows.join(rejections, is_rejected).drop("rejected_id"),
+    }
+    run_together(draft.spark, (partial(draft.replace, table, part) for table, part in outputs.items()))
 
 
 def _load_counts(source: Version, loaded: Version) -> DataFrame:
     names = source.spark.range(1).select(F.explode(F.lit(list(STORED))).alias("table_name"))
-    rows = [
-        part.selectExpr(f"'{name}' as table_name", f"'{fate}' as fate", f"{spec.id} as id")
-        for name, spec in STORED.items()
-        for fate, part in (("read", source[name]), ("loaded", loaded[name]), ("rejected", loaded[rejected_table(name)]))
-    ]
+    rows = []
+    for name, spec in STORED.items():
+        parts = {"read": source[name], "loaded": loaded[name], "rejected": loaded[rejected_table(name)]}
+        for fate, part in parts.items():
+            rows.append(part.selectExpr(f"'{name}' as table_name", f"'{fate}' as fate", f"{spec.id} as id"))
     return (
         union_all(rows)
         .unionByName(names, allowMissingColumns=True)

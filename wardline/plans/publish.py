@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import partial
 
@@ -22,6 +22,11 @@ PATIENT_SKETCHES = "patient_sketches"
 
 _SUITE_INPUTS = [table for table in STORED if table != "audit_log"]
 _VIEW_INPUTS = ("patients", "admissions", "billing", "hospitals", "doctors")
+_BILLED_COLUMNS = {
+    "vw_patient_dashboard": "lifetime_billing",
+    "vw_hospital_revenue": "gross_revenue",
+    "vw_critical_patients": "total_amount",
+}
 
 
 def report_suite_run(
@@ -33,7 +38,7 @@ def report_suite_run(
     the published ones and produces only the rest.
     """
     tables = read_tables(spark, input_dir)
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
     inputs = f"{as_of} {tables.fingerprint(*_SUITE_INPUTS)}"
     suite = _suite(as_of)
 
@@ -41,12 +46,8 @@ def report_suite_run(
         warehouse.run_once(f"report {name}", inputs, lambda draft: draft.replace(name, suite[name](tables)))
 
     run_together(spark, (partial(publish, name) for name in suite))
-    return union_all(
-        warehouse.current[name].agg(
-            F.lit(name).alias("report"), F.lit(as_of).alias("as_of"), F.count("*").alias("row_count")
-        )
-        for name in suite
-    )
+    counts = warehouse.current.row_counts(suite)
+    return counts.select(F.col("table_name").alias("report"), F.lit(as_of).alias("as_of"), "row_count")
 
 
 def serving_views_publish(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -54,32 +55,38 @@ def serving_views_publish(spark: SparkSession, input_dir: str, as_of: date = AS_
 
     Returns each view's number of rows and billed total, found by querying it by name.
     """
-    stored = read_tables(spark, input_dir)
-    for table in _VIEW_INPUTS:
-        stored[table].createOrReplaceTempView(table)
-    by_name = Tables(spark.table)
-    views = {
-        "vw_patient_dashboard": (patients.patient_dashboard(by_name, as_of), "lifetime_billing"),
-        "vw_hospital_revenue": (hospitals.hospital_revenue(by_name), "gross_revenue"),
-        "vw_critical_patients": (stays.critical_patients(by_name, as_of), "total_amount"),
-    }
-    for name, (definition, _) in views.items():
-        definition.createOrReplaceTempView(name)
+    _define_views(spark, input_dir, _VIEW_INPUTS, as_of)
     return union_all(
-        spark.table(name).agg(
-            F.lit(name).alias("view_name"), F.count("*").alias("row_count"), total_or_zero(billed).alias("billed_total")
+        spark.table(view).agg(
+            F.lit(view).alias("view_name"), F.count("*").alias("row_count"), total_or_zero(billed).alias("billed_total")
         )
-        for name, (_, billed) in views.items()
+        for view, billed in _BILLED_COLUMNS.items()
     )
 
 
+def sql_query(spark: SparkSession, input_dir: str, statement: str, as_of: date = AS_OF) -> DataFrame:
+    """Answer an ad-hoc question in Spark SQL, over the nine stored tables and the three views."""
+    _define_views(spark, input_dir, STORED, as_of)
+    return spark.sql(statement)
+
+
 def approx_unique_patients(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a sketch of the patients per hospital and year, and estimate all wider counts from those."""
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        sketches = draft.replace(PATIENT_SKETCHES, reach.patient_sketches(draft))
+        sketches = draft.replace(PATIENT_SKETCHES, reach.patient_sketches(read_tables(spark, input_dir)))
     return reach.unique_patients(sketches)
 
 
+def _define_views(spark: SparkSession, input_dir: str, base_tables: Iterable[str], as_of: date) -> None:
+    stored = read_tables(spark, input_dir)
+    for table in base_tables:
+        stored[table].createOrReplaceTempView(table)
+    by_name = Tables(spark.table)
+    patients.patient_dashboard(by_name, as_of).createOrReplaceTempView("vw_patient_dashboard")
+    hospitals.hospital_revenue(by_name).createOrReplaceTempView("vw_hospital_revenue")
+    stays.critical_patients(by_name, as_of).createOrReplaceTempView("vw_critical_patients")
+
+
 def _suite(as_of: date) -> dict[str, Callable[[Tables], DataFrame]]:
     return {
         "admission_summary": partial(stays.admission_summary, as_of=as_of),

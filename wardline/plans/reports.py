@@ -201,6 +201,16 @@ def stay_consistency_checks(spark: SparkSession, input_dir: str) -> DataFrame:
     return quality.stay_consistency_checks(read_tables(spark, input_dir))
 
 
+def bill_consistency_checks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Bills whose amounts, status and dates contradict each other."""
+    return quality.bill_consistency_checks(read_tables(spark, input_dir))
+
+
+def duplicate_stays(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Stays entered more than once, and what was billed twice for them."""
+    return quality.duplicate_stays(read_tables(spark, input_dir))
+
+
 def duplicate_treatment_charges(spark: SparkSession, input_dir: str) -> DataFrame:
     """Treatments entered more than once, and what they add to the costs."""
     return quality.duplicate_treatment_charges(read_tables(spark, input_dir))
@@ -211,6 +221,16 @@ def duplicate_patient_clusters(spark: SparkSession, input_dir: str) -> DataFrame
     return quality.duplicate_patient_clusters(read_tables(spark, input_dir))
 
 
+def person_dashboard(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The patient dashboard with all registrations of one person counted under the first."""
+    return patients.patient_dashboard(quality.by_person(read_tables(spark, input_dir)), as_of)
+
+
+def change_feed_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Changes to stays which show that an earlier change never arrived."""
+    return quality.change_feed_gaps(read_tables(spark, input_dir))
+
+
 def unique_key_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stays that the submitted bills would leave with more than one bill."""
     return quality.unique_key_conflicts(read_tables(spark, input_dir))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import month_label, month_of
 from wardline.functions.labels import count_of, first_label
-from wardline.functions.money import TOTAL, balance, mean, or_zero, percent, total
+from wardline.functions.money import TOTAL, balance, known_balance, mean, or_zero, percent, total
 from wardline.integrity.guard import treatment_totals
 from wardline.operators.groups import join_texts
 from wardline.sources.tables import Tables
@@ -80,12 +80,12 @@ def billing_reconciliation(tables: Tables, flags: dict[int, str] = GAP_FLAGS) ->
         tables.treatments, "admission_id", "treatment_name", ["treatment_date", "treatment_id"], " → "
     )
     gap = (F.col("total_amount") - F.col("treatment_total")).cast(TOTAL)
-    # The journeys are the widest column, so they join last and are not shuffled by patient.
+    # A sort runs the stage before it twice, once to sample it. Joining patients last keeps that stage cheap.
     return (
         tables.billed_stays()
-        .join(tables.patients.selectExpr("patient_id", "full_name as patient_name"), "patient_id")
         .join(treatment_totals(tables.treatments), "admission_id")
         .join(journeys, "admission_id")
+        .join(tables.patients.selectExpr("patient_id", "full_name as patient_name"), "patient_id")
         .select(
             "admission_id",
             "patient_name",
@@ -151,11 +151,10 @@ def insurer_revenue(tables: Tables) -> DataFrame:
 
 def receivables_aging(tables: Tables, as_of: date) -> DataFrame:
     """Each hospital's positive balances by time since discharge. Unknown payments count as none."""
-    owed = F.col("total_amount") - or_zero("insurance_covered") - or_zero("patient_paid")
     age = F.datediff(F.lit(as_of), "discharge_date")
     band = F.when(age.isNull(), "open").otherwise(first_label(AGE_BANDS, lambda days: age <= days, OLDEST_BAND))
     return (
-        tables.billing.select("admission_id", owed.alias("owed"))
+        tables.billing.select("admission_id", known_balance().alias("owed"))
         .where("owed > 0")
         .join(tables.admissions, "admission_id")
         .groupBy("hospital_id", band.alias("age_band"))

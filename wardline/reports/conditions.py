@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from wardline.functions.labels import count_of, first_label
 from wardline.functions.money import average, balance, exact_mean, mean, ratio, total
 from wardline.functions.stays import condition_key, is_emergency, length_of_stay
-from wardline.operators.combine import look_up
 from wardline.operators.numbering import rank_rows
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
@@ -216,4 +215,4 @@ def _with_condition_mean(tables: Tables) -> DataFrame:
         unrounded.cast("decimal(26,16)").alias("condition_mean"),
         unrounded.cast("decimal(12,2)").alias("rounded_mean"),
     )
-    return look_up(stays, means, "condition", "inner")
+    return stays.join(materialize(means), "condition")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import RequestError
 from wardline.functions.dates import month_label, month_of, year_bounds
-from wardline.functions.labels import count_of, first_label
+from wardline.functions.labels import count_of, first_label, named
 from wardline.functions.money import average, total, uncollected
 from wardline.functions.stays import length_of_stay
 from wardline.sources.tables import Tables
@@ -122,7 +122,7 @@ def network_revenue_rollup(tables: Tables) -> DataFrame:
         tables.billed_stays()
         .withColumns(periods)
         .rollup("hospital_id", "year", "month")
-        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .agg(*named(figures))
         .select(
             first_label(levels, lambda column: F.col(column).isNotNull(), "network").alias("level"),
             "hospital_id",

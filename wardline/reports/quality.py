@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.labels import labels_that_apply
-from wardline.functions.money import TOTAL
-from wardline.functions.stays import ACTIVE_STATUSES, ENDED_STATUSES
+from wardline.functions.money import TOTAL, known_balance, or_zero
+from wardline.functions.stays import ACTIVE_STATUSES, ENDED_STATUSES, condition_key
 from wardline.functions.text import squeezed
 from wardline.operators.combine import look_up
 from wardline.operators.components import connected_components
+from wardline.operators.timeline import Timeline
 from wardline.reports.returns import patient_timeline
-from wardline.schema import TREATMENTS
+from wardline.schema import ADMISSIONS, TREATMENTS
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
 
@@ -45,6 +47,47 @@ def stay_consistency_checks(tables: Tables) -> DataFrame:
     )
 
 
+def bill_consistency_checks(tables: Tables) -> DataFrame:
+    """One row for each bill and way in which its amounts, status and dates contradict each other.
+
+    Unknown amounts count as 0. A missing stay or insurer breaks none of the rules that need it.
+    """
+    covered, status, paid_on = or_zero("insurance_covered"), F.col("payment_status"), F.col("payment_date")
+    rules = {
+        "negative_total": F.col("total_amount") < 0,
+        "overpaid": known_balance() < 0,
+        "covered_without_insurer": (covered > 0) & F.col("provider_id").isNull(),
+        "covered_over_limit": covered > F.col("max_coverage"),
+        "paid_with_balance": (status == "Paid") & (known_balance() > 0),
+        "paid_without_date": (status == "Paid") & paid_on.isNull(),
+        "dated_but_unpaid": status.isin("Pending", "Rejected") & paid_on.isNotNull(),
+        "paid_before_admission": paid_on < F.col("admission_date"),
+    }
+    return (
+        tables.billing.join(tables.admissions, "admission_id", "left")
+        .join(tables.insurance_providers, "provider_id", "left")
+        .select("bill_id", F.explode(labels_that_apply(rules)).alias("rule"), "admission_id", "hospital_id")
+    )
+
+
+def duplicate_stays(tables: Tables) -> DataFrame:
+    """Each set of stays with the same patient, hospital, first day and condition, and what was billed twice.
+
+    `excess_billed` is all that the set was billed beyond its largest bill.
+    """
+    return (
+        tables.admissions.join(tables.billing, "admission_id", "left")
+        .groupBy("patient_id", "hospital_id", "admission_date", condition_key().alias("medical_condition"))
+        .agg(
+            F.min("admission_id").alias("first_admission_id"),
+            F.count("*").alias("copies"),
+            F.count("bill_id").alias("bills"),
+            or_zero(F.sum("total_amount") - F.max("total_amount")).cast(TOTAL).alias("excess_billed"),
+        )
+        .where("copies > 1")
+    )
+
+
 def duplicate_treatment_charges(tables: Tables) -> DataFrame:
     """Each set of treatments that differ only in their ids, and what the extra copies add to the costs."""
     return (
@@ -88,6 +131,40 @@ def duplicate_patient_clusters(tables: Tables) -> DataFrame:
     )
 
 
+def by_person(tables: Tables) -> Tables:
+    """The tables with every stay moved to its person's first registration, so that any report counts people."""
+    repeats = materialize(duplicate_patient_clusters(tables).where("patient_id != cluster_id"))
+    stays = (
+        tables.admissions.join(repeats, "patient_id", "left")
+        .withColumn("patient_id", F.coalesce("cluster_id", "patient_id"))
+        .select(*ADMISSIONS.columns)
+    )
+    return Tables(lambda name: stays if name == "admissions" else tables[name])
+
+
+def change_feed_gaps(tables: Tables) -> DataFrame:
+    """Changes that do not follow from what came before them, which shows that another never arrived.
+
+    What came before is the stay's previous change, or for its first one the stored stay, if any.
+    """
+    changes = tables.admission_changes.select("admission_id", "change_id", "op", "old_status", "status")
+    stored = tables.admissions.select("admission_id", F.struct(F.lit("INSERT").alias("op"), "status").alias("stored"))
+    before = F.coalesce("previous", "stored")
+    existed, inserts = F.coalesce(before["op"] != "DELETE", F.lit(False)), F.col("op") == "INSERT"
+    finding = (
+        F.when(inserts & existed, "delete_missing")
+        .when(~inserts & ~existed, "insert_missing")
+        .when(~inserts & ~F.col("old_status").eqNullSafe(before["status"]), "update_missing")
+    )
+    timeline = Timeline.of(materialize(changes.distinct()), "admission_id", ["change_id"])
+    return (
+        look_up(timeline.previous("previous", "op", "status").rows, stored, "admission_id")
+        .withColumns({"finding": finding, "known_status": before["status"]})
+        .where("finding is not null")
+        .select("change_id", "admission_id", "finding", "known_status", "old_status")
+    )
+
+
 def unique_key_conflicts(tables: Tables) -> DataFrame:
     """Stays that would have more than one bill if every submitted bill were added to the stored ones."""
     return (

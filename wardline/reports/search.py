@@ -1,4 +1,9 @@
-"""Finding patients by name or condition, and what is on record for them."""
+"""Finding patients by name or condition, and what is on record for them.
+
+Spark cannot know beforehand how few rows a search will find, and would shuffle whole tables to join
+them. So the finds are materialized first. If they are few they are then broadcast, and the large
+tables are only scanned.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +17,7 @@ from wardline.functions.dates import age_on
 from wardline.functions.stays import condition_key, length_of_stay
 from wardline.functions.text import folded, matches_pattern
 from wardline.operators.combine import look_up
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
 NAME_IS_EMPTY = "Error: Patient name cannot be empty."
@@ -27,8 +33,10 @@ def patient_history(
     """
     if name is None or not name.strip(" "):
         raise RequestError(NAME_IS_EMPTY)
+    stays = _stays_by_name(tables, name, start, end)
+    treatments = tables.treatments.join(stays, "admission_id", "left_semi")
     return (
-        look_up(tables.treatments, _billed_stays_by_name(tables, name, start, end), "admission_id", "inner")
+        look_up(treatments, stays.join(tables.billing, "admission_id"), "admission_id", "inner")
         .join(tables.doctors.selectExpr("doctor_id", "full_name as doctor_name", "specialization"), "doctor_id")
         .join(tables.hospitals.select("hospital_id", "hospital_name"), "hospital_id")
         .orderBy("admission_date", "treatment_date", "treatment_id")
@@ -65,9 +73,8 @@ def patient_bill_search(
     tables: Tables, name: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
     """The billed stays, within inclusive admission dates, of patients whose name contains the pattern."""
-    return _billed_stays_by_name(tables, name, start, end).select(
-        "admission_id", "full_name", "admission_date", "medical_condition", "total_amount"
-    )
+    billed = _stays_by_name(tables, name, start, end).join(tables.billing, "admission_id")
+    return billed.select("admission_id", "full_name", "admission_date", "medical_condition", "total_amount")
 
 
 def patient_name_search(tables: Tables, name: str) -> DataFrame:
@@ -85,6 +92,7 @@ def patients_with_condition(tables: Tables, condition: str) -> DataFrame:
     )
 
 
-def _billed_stays_by_name(tables: Tables, name: str, start: date | None, end: date | None) -> DataFrame:
-    patients = tables.patients.where(matches_pattern("full_name", name)).drop("created_at")
-    return tables.admitted_between(start, end).join(patients, "patient_id").join(tables.billing, "admission_id")
+def _stays_by_name(tables: Tables, name: str, start: date | None, end: date | None) -> DataFrame:
+    found = tables.patients.where(matches_pattern("full_name", name))
+    patients = materialize(found.select("patient_id", "full_name", "dob", "blood_type"))
+    return materialize(tables.admitted_between(start, end).join(patients, "patient_id"))

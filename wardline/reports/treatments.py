@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.labels import count_of
 from wardline.functions.money import total
+from wardline.operators.combine import look_up
 from wardline.operators.groups import lower_median
 from wardline.operators.timeline import Timeline
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
 NO_MEDICATION = "(none)"
@@ -33,26 +35,23 @@ def treatment_outcomes(tables: Tables) -> DataFrame:
 
 def treatment_transitions(tables: Tables) -> DataFrame:
     """How often, and how soon, each treatment is directly followed by each other one within a stay."""
-    steps = (
+    steps = materialize(
         Timeline.of(tables.treatments, "admission_id", ["treatment_date", "treatment_id"])
         .previous("before", "treatment_name", "treatment_date")
         .rows.where("before is not null")
-        .groupBy(
-            F.col("before.treatment_name").alias("from_treatment"), F.col("treatment_name").alias("to_treatment")
-        )
+        .groupBy(F.col("before.treatment_name").alias("from_treatment"), F.col("treatment_name").alias("to_treatment"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("admission_id").alias("stays"),
             F.sum(F.datediff("treatment_date", "before.treatment_date")).alias("days"),
         )
     )
-    # A partition holds one row per name in the catalogue of treatments, however often each is given.
-    leaving = F.sum("transitions").over(Window.partitionBy("from_treatment"))
-    return steps.select(
+    leaving = steps.groupBy("from_treatment").agg(F.sum("transitions").alias("leaving"))
+    return look_up(steps, leaving, "from_treatment", "inner").select(
         "from_treatment",
         "to_treatment",
         "transitions",
         "stays",
-        (F.col("transitions") / leaving).alias("share"),
+        (F.col("transitions") / F.col("leaving")).alias("share"),
         (F.col("days") / F.col("transitions")).alias("avg_days_between"),
     )

@@ -19,9 +19,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting wherever a shuffle turns out to have only partitions up to this size.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Trust that bucketed files are sorted, so that joining them needs no sort either.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # The default, INT96, has no min/max statistics to skip row groups by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams remember every id that they have seen, which must not have to fit in the heap.
+    # The board of open stays keeps one change per stay in its state, which need not fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

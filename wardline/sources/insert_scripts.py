@@ -75,40 +75,38 @@ def read_statements(spark: SparkSession, folder: str, line_end: str = "\n") -> D
 
 
 def read_rows(statements: DataFrame, spec: TableSpec, stamp: Stamp) -> DataFrame:
-    """The typed rows that `statements` insert into one table, with their place, `text` and `reasons`.
+    """The typed rows that `statements` insert into one table, with their place in the scripts.
 
     Values go to the columns that their statement lists, or to all in order if it lists none.
-    Omitted columns take their defaults, and an omitted id is null. `reasons` is empty unless the
-    row could not be converted; the table's own rules are not checked here.
+    Omitted columns take their defaults, and an omitted id is null. A row that cannot be converted
+    has `reasons` and its `text`; the table's own rules are not checked here.
     """
     declared = F.lit(spec.columns)
-    columns, values = F.col("columns"), F.col("values")
+    listed = F.when(F.size("columns") > 0, F.col("columns")).otherwise(declared)
+    header = {
+        "width": F.size(listed),
+        "known_columns": F.size(F.array_intersect(listed, declared)),
+        "places": F.array(*(F.array_position(listed, name).cast("int") - 1 for name in spec.columns)),
+    }
     body = F.regexp_replace("statement", f"(?is){_HEADER}", "")
-    rows = (
-        statements.where(F.col("table") == spec.name)
-        .select(
-            *SCRIPT_ORDER[:-1],
-            F.when(F.size(columns) > 0, columns).otherwise(declared).alias("columns"),
-            F.posexplode(_find_all(body, _ROW)).alias("row_number", "text"),
-        )
-        .withColumn("values", _find_all("text", _VALUE))
-    )
     faults = [
-        F.when(F.size(F.array_intersect(columns, declared)) < F.size(columns), "unknown or repeated column"),
-        F.when(F.size(values) != F.size(columns), "wrong number of values"),
+        F.when(F.col("known_columns") < F.col("width"), "unknown or repeated column"),
+        F.when(F.size("values") != F.col("width"), "wrong number of values"),
     ]
-    tokens, typed = {}, {}
-    for field in spec.fields:
-        token = F.col(f"{field.name}_token")
-        tokens[f"{field.name}_token"] = F.get(values, F.array_position(columns, field.name).cast("int") - 1)
-        omitted = token.isNull() | token.rlike(r"(?i)\ADEFAULT\z")
-        typed[field.name] = F.when(omitted, default_of(field, stamp)).otherwise(_value(field, token))
-        lost = F.col(field.name).isNull() & ~token.rlike(r"(?i)\A(?:NULL|DEFAULT)\z")
-        faults.append(F.when(lost, reason(field.name, "type")))
+    typed = {}
+    for index, field in enumerate(spec.fields):
+        token = F.get("values", F.col("places")[index])
+        word = F.when(token.isNull(), "DEFAULT").when(~token.startswith("'"), F.upper(token)).otherwise("")
+        typed[field.name] = F.when(word == "DEFAULT", default_of(field, stamp)).otherwise(_value(field, token))
+        faults.append(F.when(F.col(field.name).isNull() & ~word.isin("NULL", "DEFAULT"), reason(field.name, "type")))
     return (
-        rows.withColumns(tokens)
+        statements.where(F.col("table") == spec.name)
+        .withColumns(header)
+        .select(*SCRIPT_ORDER[:-1], *header, F.posexplode(_find_all(body, _ROW)).alias("row_number", "text"))
+        .withColumn("values", _find_all("text", _VALUE))
         .withColumns(typed)
-        .select(*SCRIPT_ORDER, "text", *spec.columns, reasons_of(faults).alias("reasons"))
+        .select(*SCRIPT_ORDER, *spec.columns, reasons_of(faults).alias("reasons"), "text")
+        .withColumn("text", F.when(F.size("reasons") > 0, F.col("text")))
     )
 
 
@@ -135,7 +133,7 @@ def _value(field: Field, token: Column) -> Column:
     """A quoted text or a bare number as a value of the column's type; any other word gives null."""
     text = F.substr(token, F.lit(2), F.length(token) - 2)
     if isinstance(field.type, StringType):
-        text = F.when(text.rlike(r"[\\']"), _unescaped(text)).otherwise(text)
+        text = F.when(token.contains("\\") | token.contains("''"), _unescaped(text)).otherwise(text)
     return from_text(field, F.when(token.startswith("'"), text).when(token.rlike(r"\A[-+.0-9]"), token))
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.functions.dates import within
+from wardline.operators.combine import union_all
 from wardline.schema import DECLARED, FEEDS
 
 
@@ -34,6 +36,10 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """The `table_name` and `row_count` of each named table, even an empty one."""
+        return union_all(self[name].agg(F.lit(name), F.count("*")).toDF("table_name", "row_count") for name in names)
+
     def delivered_once(self, feed: str) -> DataFrame:
         """A feed without its repeated deliveries."""
         return self[feed].dropDuplicates([FEEDS[feed].id])

@@ -32,6 +32,7 @@ from wardline.errors import ConcurrentWriteError
 from wardline.functions.dates import within
 from wardline.operators.combine import latest_per_key, union_all
 from wardline.schema import DECLARED, FEEDS, STORED
+from wardline.sources.buckets import read_bucketed, write_bucketed
 from wardline.sources.files import Location
 from wardline.sources.scratch import fresh_folder
 from wardline.sources.tables import Tables, empty
@@ -49,6 +50,7 @@ class Entry:
     folders: Sequence[str] = ()
     schema: dict | None = None
     key: Sequence[str] = ()
+    buckets: int | None = None
 
 
 class Version(Tables):
@@ -100,7 +102,9 @@ class Version(Tables):
 
     def _scan(self, table: str, entry: Entry) -> DataFrame:
         schema = DECLARED[table].struct if table in DECLARED else StructType.fromJson(entry.schema)
-        if entry.folders:
+        if entry.buckets:
+            rows = read_bucketed(self.spark, entry.folders[0], schema, entry.buckets)
+        elif entry.folders:
             rows = self.spark.read.schema(schema).parquet(*entry.folders)
         else:
             rows = empty(self.spark, schema)
@@ -134,6 +138,12 @@ class Draft(Version):
         parts = sorted(name for name in Location(self.spark, folder).names() if name.startswith(f"{column}="))
         self.entries[table] = Entry([f"{folder}/{part}" for part in parts])
 
+    def replace_bucketed(self, table: str, rows: DataFrame, buckets: int) -> None:
+        """Replace the table with one that is bucketed by stay, until it is next changed."""
+        folder = self.new_folder(table)
+        write_bucketed(rows, folder, buckets)
+        self.entries[table] = Entry([folder], buckets=buckets)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Add `rows`, one per key, which hide earlier rows with their key. Only `rows` are written."""
         revised = rows.withColumn(_REVISION, F.lit(self.number).cast("long"))
@@ -256,7 +266,7 @@ def _published(spark: SparkSession, root: str, number: int | None = None) -> Ver
     entries = {}
     for table, listed in manifest["tables"].items():
         folders = [folder if ":/" in folder else f"{root}/{folder}" for folder in listed["folders"]]
-        entries[table] = Entry(folders, listed["schema"], listed["key"])
+        entries[table] = replace(Entry(**listed), folders=folders)
     return Version(spark, root, number, entries, manifest["progress"])
 
 

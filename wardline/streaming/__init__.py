@@ -5,8 +5,7 @@ have arrived and returns its table, so it can be run on a schedule; with an `int
 running. `files_per_batch` limits the size of a micro-batch. Neither these, nor restarts, nor the
 order or repetition of deliveries changes a result.
 
-No job sets a watermark: a row counts however late it comes. The price is state that grows with the
-feed, one id per row, which is why `wardline.session` keeps it in RocksDB.
+No job sets a watermark, because a row must count however late it comes.
 
 `sql/` states each final table as DuckDB SQL, which the tests compare it with.
 """

@@ -35,10 +35,10 @@ def stream_readmission_alerts(
         read_feed(spark, input_dir, "admission_changes", files_per_batch)
         .where(is_admission() | F.col("discharge_date").isNotNull())
         .select(*_ADMISSION, "op", "discharge_date")
-        .dropDuplicates(["change_id"])
     )
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    return run_stream(READMISSION_ALERTS, events, warehouse, _update_alerts, interval)[READMISSION_ALERTS]
+    written = run_stream(READMISSION_ALERTS, events, warehouse, _update_alerts, interval, once_per=["change_id"])
+    return written[READMISSION_ALERTS]
 
 
 def find_alerts(admissions: DataFrame, discharges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.audit import turns
+from wardline.functions.dates import MICROSECONDS_PER_HOUR
 from wardline.functions.money import TOTAL, or_zero, total_or_zero
 from wardline.integrity.guard import below_cost, treatment_totals, with_treatment_total
 from wardline.operators.combine import latest_per_key, look_up, union_all
@@ -24,8 +25,8 @@ BILLS_IN_FORCE = "live_hospital_revenue_bills"
 DISCHARGE_TO_BILL = "discharge_to_bill"
 DISCHARGE_TO_BILL_EVENTS = "discharge_to_bill_events"
 
-# A discharge should be billed within 14 days, counted in microseconds so that clock changes do not matter.
-BILLING_DEADLINE = 336 * 3_600_000_000
+# A discharge should be billed within 14 days.
+BILLING_DEADLINE = 14 * 24 * MICROSECONDS_PER_HOUR
 
 
 def stream_billing_guard(
@@ -42,15 +43,14 @@ def stream_billing_guard(
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
     totals = materialize(treatment_totals(warehouse.current.treatments))
 
-    def apply(draft: Draft, rows: DataFrame) -> None:
-        arrived = materialize(rows, spark)
+    def route(draft: Draft, arrived: DataFrame) -> None:
         costed = with_treatment_total(arrived, _of_stays_in(totals, arrived))
-        costed = costed.select(*arrived.columns, "treatment_total")
-        refused = draft.append(REFUSED_BILLS, costed.where(below_cost()))
+        refused = draft.append(REFUSED_BILLS, costed.where(below_cost()).select(*arrived.columns, "treatment_total"))
         draft.append(PASSED_BILLS, arrived.join(refused, "submission_id", "left_anti"))
 
-    submissions = read_feed(spark, input_dir, "bill_submissions", files_per_batch).dropDuplicates(["submission_id"])
-    return run_stream("billing_guard", submissions, warehouse, apply, interval)[REFUSED_BILLS].select(
+    submissions = read_feed(spark, input_dir, "bill_submissions", files_per_batch)
+    written = run_stream("billing_guard", submissions, warehouse, route, interval, once_per=["submission_id"])
+    return written[REFUSED_BILLS].select(
         "submission_id",
         "batch_id",
         "admission_id",
@@ -95,23 +95,18 @@ def stream_discharge_to_bill(
     A discharge shows as unbilled until its bill comes, and either may arrive first. Both feeds are
     put on one timeline per stay, so a stay that is discharged and billed often yields no pairs.
     """
-    discharges = (
-        read_feed(spark, input_dir, "admission_changes", files_per_batch)
-        .where(turns("Discharged"))
-        .selectExpr(
-            "admission_id", "unix_micros(changed_at) as time", "false as is_bill", "change_id as id", "hospital_id"
-        )
+    discharges = read_feed(spark, input_dir, "admission_changes", files_per_batch).where(turns("Discharged"))
+    discharges = discharges.selectExpr(
+        "admission_id", "unix_micros(changed_at) as time", "false as is_bill", "change_id as id", "hospital_id"
     )
-    bills = (
-        read_feed(spark, input_dir, "bill_submissions", files_per_batch)
-        .where("admission_id is not null")
-        .selectExpr(
-            "admission_id", "unix_micros(submitted_at) as time", "true as is_bill", "submission_id as id", "total_amount"
-        )
+    bills = read_feed(spark, input_dir, "bill_submissions", files_per_batch).where("admission_id is not null")
+    bills = bills.selectExpr(
+        "admission_id", "unix_micros(submitted_at) as time", "true as is_bill", "submission_id as id", "total_amount"
     )
-    events = discharges.unionByName(bills, allowMissingColumns=True).dropDuplicates(["is_bill", "id"])
+    events = discharges.unionByName(bills, allowMissingColumns=True)
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    return run_stream(DISCHARGE_TO_BILL, events, warehouse, _update_matches, interval)[DISCHARGE_TO_BILL]
+    written = run_stream(DISCHARGE_TO_BILL, events, warehouse, _update_matches, interval, once_per=["id", "is_bill"])
+    return written[DISCHARGE_TO_BILL]
 
 
 def _of_stays_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
@@ -124,7 +119,7 @@ def _bill() -> Column:
 
 
 def _update_revenue(draft: Draft, submissions: DataFrame) -> None:
-    newest = materialize(latest_per_key(submissions, ["admission_id"], "submission_id"), draft.spark)
+    newest = materialize(latest_per_key(submissions, ["admission_id"], "submission_id"))
     in_force = _of_stays_in(draft.get(BILLS_IN_FORCE, newest.schema), newest)
     stored = _of_stays_in(draft.billing.select("admission_id", _bill()), newest)
     replacements = materialize(

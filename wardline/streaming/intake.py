@@ -18,6 +18,8 @@ from wardline.streaming.runner import read_feed, run_stream
 
 STAGING_QUARANTINE = "staging_quarantine"
 
+_ORIGIN = ("intake_id", "submitted_by", "received_at")
+
 
 def staging_table(table: str) -> str:
     """Holds the valid requests for `table`, typed and with defaults but still without ids."""
@@ -35,29 +37,27 @@ def stream_intake_routing(
 
     Only payloads are checked here, not references or unique keys.
     """
-    requests = read_feed(spark, input_dir, "intake_records", files_per_batch).dropDuplicates(["intake_id"])
-    written = run_stream("intake_routing", requests, Warehouse(spark, output_dir, copy_of=input_dir), _route, interval)
+    requests = read_feed(spark, input_dir, "intake_records", files_per_batch)
+    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
+    written = run_stream("intake_routing", requests, warehouse, _route, interval, once_per=["intake_id"])
     targets = [spec.name for spec in INTAKE_TARGETS]
-    named = F.when(F.col("target_table").isin(*targets), F.col("target_table")).otherwise("unknown")
-    routed = [written[STAGING_QUARANTINE].select(named.alias("target"), "received_at", F.lit(False).alias("valid"))]
-    for target in targets:
-        routed.append(written[staging_table(target)].selectExpr(f"'{target}' as target", "received_at", "true as valid"))
+    staged = [
+        written[staging_table(target)].selectExpr(f"'{target}' as target", "received_at", "true as valid")
+        for target in targets
+    ]
+    intended = F.when(F.col("target_table").isin(*targets), F.col("target_table")).otherwise("unknown")
+    refused = written[STAGING_QUARANTINE].select(intended.alias("target"), "received_at", F.lit(False).alias("valid"))
     return (
-        union_all(routed)
+        union_all([*staged, refused])
         .groupBy("target", utc_day("received_at").alias("received_date"))
         .agg(F.count_if("valid").alias("staged"), F.count_if(~F.col("valid")).alias("quarantined"))
     )
 
 
 def _route(draft: Draft, requests: DataFrame) -> None:
-    checked = materialize(check_payloads(requests), draft.spark)
-
-    def stage(spec: TableSpec) -> None:
+    checked = materialize(check_payloads(requests))
+    outputs = {STAGING_QUARANTINE: checked.where("size(reasons) > 0").select(*INTAKE_RECORDS.columns, "reasons")}
+    for spec in INTAKE_TARGETS:
         valid = checked.where((F.col("target_table") == spec.name) & (F.size("reasons") == 0))
-        draft.append(staging_table(spec.name), valid.select("intake_id", "submitted_by", "received_at", *typed_columns(spec)))
-
-    faulty = checked.where("size(reasons) > 0").select(*INTAKE_RECORDS.columns, "reasons")
-    run_together(
-        draft.spark,
-        [partial(draft.append, STAGING_QUARANTINE, faulty), *(partial(stage, spec) for spec in INTAKE_TARGETS)],
-    )
+        outputs[staging_table(spec.name)] = valid.select(*_ORIGIN, *typed_columns(spec))
+    run_together(draft.spark, (partial(draft.append, table, rows) for table, rows in outputs.items()))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.schema import FEEDS
-from wardline.sources.scratch import scratch_scope
+from wardline.session import run_together
+from wardline.sources.scratch import materialize, scratch_scope
 from wardline.sources.tables import empty
 from wardline.sources.warehouse import Draft, Version, Warehouse, plain_path
 
@@ -27,22 +30,28 @@ def run_stream(
     warehouse: Warehouse,
     apply: Callable[[Draft, DataFrame], object],
     interval: str | None = None,
+    once_per: Sequence[str] = (),
 ) -> Version:
-    """Call `apply(draft, rows)` with the new or changed rows of each micro-batch; return the last version.
+    """Call `apply(draft, rows)` with the materialized rows of each micro-batch; return the last version.
 
-    The number of the batch is published together with what `apply` wrote. So when Spark repeats a
-    batch after a stop, it is applied again only if none of it was published. `apply` must read
-    `rows` exactly once and to the end, because reading them is what advances the stream's state.
+    With `once_per`, rows that are equal in those columns are copies, and only the first to arrive is
+    passed on. The number of the batch is published together with what `apply` wrote. So when Spark
+    repeats a batch after a stop, it is applied again only if none of it was published.
     """
-    step = f"stream {name}"
+    spark, step, ledger = warehouse.spark, f"stream {name}", f"{name}_deliveries"
 
-    def publish(rows: DataFrame, batch: int) -> None:
-        if step in warehouse.current.progress and batch <= warehouse.current.progress[step]:
-            rows.write.format("noop").mode("append").save()
-            return
-        with scratch_scope(warehouse.spark), warehouse.update() as draft:
-            apply(draft, rows)
-            draft.progress[step] = batch
+    def publish(batch: DataFrame, number: int) -> None:
+        if once_per:
+            batch = _first_deliveries(batch, warehouse.current, ledger, once_per)
+        with scratch_scope(spark):
+            # Even a batch that is published already must be read, since that advances a stream's state.
+            rows = materialize(batch, spark)
+            if step in warehouse.current.progress and number <= warehouse.current.progress[step]:
+                return
+            with warehouse.update() as draft:
+                remember = [partial(draft.append, ledger, rows.select(*once_per))] if once_per else []
+                run_together(spark, [partial(apply, draft, rows), *remember])
+                draft.progress[step] = number
 
     query = (
         stream.writeStream.outputMode("update")
@@ -57,5 +66,19 @@ def run_stream(
         query.stop()
     if step not in warehouse.current.progress:
         # No file has arrived yet, but the tables should exist.
-        publish(empty(warehouse.spark, stream.schema), -1)
+        publish(empty(spark, stream.schema), -1)
     return warehouse.current
+
+
+def _first_deliveries(batch: DataFrame, version: Version, ledger: str, key: Sequence[str]) -> DataFrame:
+    """Each row of the batch once, unless the ledger lists it.
+
+    A streaming `dropDuplicates` would send all copies of a row to one task, and without a watermark
+    keep every id in executor state for ever. Here tasks drop copies before the shuffle, and ids are
+    kept in files. Ids mostly rise, so the batch's lowest lets the scan skip most of those.
+    """
+    if ledger not in version:
+        return batch.distinct()
+    lowest = batch.agg(F.min(key[0])).first()[0]
+    recent = version[ledger].where(F.col(key[0]) >= F.lit(lowest))
+    return batch.distinct().join(recent, list(key), "left_anti").select(*batch.columns)

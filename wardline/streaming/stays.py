@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.audit import audit_entries, is_admission, turns
-from wardline.functions.dates import utc_day
-from wardline.functions.labels import count_of
+from wardline.functions.dates import MICROSECONDS_PER_HOUR, utc_day
+from wardline.functions.labels import count_of, named
 from wardline.functions.stays import is_in_care
 from wardline.operators.combine import latest_per_key
 from wardline.sources.scratch import materialize
@@ -18,7 +18,8 @@ AUDIT_TRAIL = "audit_trail"
 OPEN_STAY_BOARD = "open_stay_board"
 DAILY_PATIENT_FLOW = "daily_patient_flow"
 
-LATE_AFTER = "interval 1 hour"
+# A change is late if it is received more than an hour after it was made.
+ON_TIME_WITHIN = MICROSECONDS_PER_HOUR
 
 _BOARD_COLUMNS = (
     "admission_id",
@@ -47,12 +48,8 @@ def audit_stream(
     """
     changes = read_feed(spark, input_dir, "admission_changes", files_per_batch)
     entries = audit_entries(changes.withColumn("log_id", F.col("change_id")), "change_id", "log_id")
-
-    def apply(draft: Draft, rows: DataFrame) -> None:
-        draft.append(AUDIT_TRAIL, rows)
-
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    return run_stream(AUDIT_TRAIL, entries.dropDuplicates(["change_id"]), warehouse, apply, interval)[AUDIT_TRAIL]
+    return run_stream(AUDIT_TRAIL, entries, warehouse, _extend_trail, interval, once_per=["change_id"])[AUDIT_TRAIL]
 
 
 def stream_open_stay_board(
@@ -85,35 +82,40 @@ def stream_daily_patient_flow(
 
     A change counts on the day it was made, so one that arrives late corrects an earlier day.
     """
-    counts = (
-        read_feed(spark, input_dir, "admission_changes", files_per_batch)
-        .select("change_id", "hospital_id", "op", "old_status", "status", "changed_at", "received_at")
-        .dropDuplicates(["change_id"])
-        .groupBy("hospital_id", utc_day("changed_at").alias("change_date"))
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if(is_admission()).alias("admitted"),
-            F.count_if(turns("Discharged")).alias("discharged"),
-            F.count_if(turns("Deceased")).alias("deceased"),
-            F.count_if(turns("Critical")).alias("turned_critical"),
-            count_of("op", "DELETE").alias("deleted"),
-            F.count_if(F.expr(f"received_at > changed_at + {LATE_AFTER}")).alias("late_changes"),
-        )
+    changes = read_feed(spark, input_dir, "admission_changes", files_per_batch).select(
+        "change_id", "hospital_id", "op", "old_status", "status", "changed_at", "received_at"
     )
+    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
+    written = run_stream(DAILY_PATIENT_FLOW, changes, warehouse, _update_flow, interval, once_per=["change_id"])
+    return written[DAILY_PATIENT_FLOW]
 
-    def apply(draft: Draft, days: DataFrame) -> None:
-        draft.upsert(DAILY_PATIENT_FLOW, days, ["hospital_id", "change_date"])
 
-    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    return run_stream(DAILY_PATIENT_FLOW, counts, warehouse, apply, interval)[DAILY_PATIENT_FLOW]
+def _extend_trail(draft: Draft, entries: DataFrame) -> None:
+    draft.append(AUDIT_TRAIL, entries)
 
 
 def _update_board(draft: Draft, newest: DataFrame) -> None:
-    changed = materialize(newest, draft.spark)
     if OPEN_STAY_BOARD in draft:
         board = draft[OPEN_STAY_BOARD]
     else:
         board = draft.admissions.where(is_in_care()).withColumn("last_change_id", F.lit(None).cast("long"))
-    unchanged = board.join(changed, "admission_id", "left_anti").select(*_BOARD_COLUMNS)
-    still_open = changed.where(is_in_care() & (F.col("op") != "DELETE")).select(*_BOARD_COLUMNS)
+    unchanged = board.join(newest, "admission_id", "left_anti").select(*_BOARD_COLUMNS)
+    still_open = newest.where(is_in_care() & (F.col("op") != "DELETE")).select(*_BOARD_COLUMNS)
     draft.replace(OPEN_STAY_BOARD, unchanged.unionByName(still_open))
+
+
+def _update_flow(draft: Draft, changes: DataFrame) -> None:
+    """The table has one row per hospital and day, so it is simply rewritten with the new counts added."""
+    counts = {
+        "changes": F.count("*"),
+        "admitted": F.count_if(is_admission()),
+        "discharged": F.count_if(turns("Discharged")),
+        "deceased": F.count_if(turns("Deceased")),
+        "turned_critical": F.count_if(turns("Critical")),
+        "deleted": count_of("op", "DELETE"),
+        "late_changes": F.count_if(F.unix_micros("received_at") - F.unix_micros("changed_at") > ON_TIME_WITHIN),
+    }
+    new = changes.groupBy("hospital_id", utc_day("changed_at").alias("change_date")).agg(*named(counts))
+    both = new.unionByName(draft.get(DAILY_PATIENT_FLOW, new.schema))
+    totals = both.groupBy("hospital_id", "change_date").agg(*(F.sum(name).alias(name) for name in counts))
+    draft.replace(DAILY_PATIENT_FLOW, totals)
