@@ -14,7 +14,8 @@ from random import Random
 from tests import network
 from wardline.schema import BLOOD_TYPES
 
-NAMES = ["Ann Quorvane", "ANN  QUORVANE ", "Bo Quórvane", "Cy Quórvane", "Di Qu😀rvane", "O'Test, \\ E_", "", "Ζέλμα"]
+NAMES = ["Ann Quorvane", "ANN  QUORVANE ", "Bo Quórvane", "Cy Quo\u0301rvane", "Di Qu😀rvane"]
+NAMES += ["O'Test, \\ E_", "", "Ζέλμα"]
 CONDITIONS = ["Bronchial Infection", "BRONCHIAL INFECTION", "Bronchial Infection ", "Vélorin", "VÉLORIN", "", "😀"]
 STATUSES = ["Admitted", "Admitted", "Discharged", "Discharged", "Critical", "Deceased", None]
 BAD_VALUES = [
@@ -173,7 +174,7 @@ class _Maker(Random):
         return network.submission(n, None) | bill | sent
 
     def request(self, n: int) -> dict:
-        makers = {"patients": self.patient, "admissions": self.stay, "treatments": self.treatment, "doctors": self.doctor}
+        makers = dict(patients=self.patient, admissions=self.stay, treatments=self.treatment, doctors=self.doctor)
         target = self.choice(list(makers))
         fields = {name: value for name, value in makers[target](n).items() if self.random() > 0.03}
         if self.random() < 0.2:

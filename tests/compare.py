@@ -50,15 +50,15 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
-
-
 def sorted_rows(table: pa.Table) -> list[tuple]:
     values = zip(*(column.to_pylist() for column in table.columns), strict=True)
     return sorted(values, key=lambda row: [(value is None, value) for value in row])
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, "instant" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-11)

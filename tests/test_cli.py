@@ -44,6 +44,22 @@ def test_a_writing_job_changes_only_its_output(spark, folder_of, output_dir):
     assert rows(read_tables(spark, folder).admissions, "status") == [("Admitted",)]
 
 
+def test_statements_follow_each_other_on_one_warehouse(spark, folder_of, output_dir, tmp_path):
+    folder, new_rows, key_map = folder_of(admissions=[open_stay(1)]), str(tmp_path / "new"), str(tmp_path / "map")
+    spark.sql("select 1 as admission_id, 40 as total_amount").write.parquet(new_rows)
+    spark.sql("select 1 as old_id, 5 as new_id").write.parquet(key_map)
+
+    def run(job: str, *arguments: str) -> int:
+        return cli.main([job, folder, *arguments, "--output-dir", output_dir])
+
+    assert run("insert_from_files", "billing", new_rows) == 0
+    assert run("update_where", "billing", "bill_id = 1", '{"patient_paid": "total_amount / 2"}') == 0
+    assert run("admission_key_cascade", "--key-map-dir", key_map) == 0
+    assert rows(read_tables(spark, output_dir).billing, "admission_id", "patient_paid") == [(5, 20)]
+    assert [run("delete_where", table, "true") for table in ("admissions", "billing", "admissions")] == [1, 0, 0]
+    assert read_tables(spark, output_dir).admissions.isEmpty()
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(folder_of, caplog):
     assert cli.main(["blood_donor_match", folder_of(), "--patient-ids", "[99]"]) == 1
     assert "Error: Patient not found." in caplog.text

@@ -58,7 +58,8 @@ def test_estimated_tiers_follow_spend_and_are_near_quartiles(spark, folder):
 
 def test_patient_counts_combine_from_small_sketches(spark, folder, output_dir):
     seen = defaultdict(list)
-    for hospital, year, patient in exact("select hospital_id, year(admission_date), patient_id from admissions", folder):
+    stays = exact("select hospital_id, year(admission_date), patient_id from admissions", folder)
+    for hospital, year, patient in stays:
         for scope in (("hospital", hospital), ("network", None)):
             for period in (str(year), "all"):
                 seen[*scope, period].append(patient)

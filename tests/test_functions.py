@@ -75,7 +75,7 @@ def test_percentages_are_exact_for_wide_decimals(evaluate):
 
 @pytest.mark.parametrize("limit", [1, 4, 5, 6, 7, 8])
 def test_text_is_cut_to_whole_characters(evaluate, limit):
-    texts = ["", "abcdefghi", "é" * 5, "→" * 3, "😀" * 3, "a😀é→b", "ab��cd"]
+    texts = ["", "abcdefghi", "é" * 5, "→" * 3, "😀" * 3, "a😀é→b", "ab\ufffd\ufffdcd"]
     expected = [text.encode()[:limit].decode(errors="ignore") for text in texts]
     assert evaluate(cut_to_bytes(F.col("text"), limit), text=texts) == expected
 
@@ -88,7 +88,7 @@ def test_folding_equals_unicode_decomposition(evaluate):
     # Python may know a later version of Unicode than Java does, so this keeps to long-established characters.
     established = (char for char in map(chr, range(0x30000)) if unicodedata.ucd_3_2_0.category(char)[0] != "C")
     texts = [f"x{char}y" for char in established if fold(char) != char]
-    texts += ["QUÓRVANE", "Quórvane", "Ζέλμα", "İz", "Søren Groß", "한국 é😀", ""]
+    texts += ["QUÓRVANE", "Quo\u0301rvane", "Ζέλμα", "İz", "Søren Groß", "한국 é😀", ""]
     assert evaluate(folded(F.col("text")), text=texts) == [fold(text) for text in texts]
 
 

@@ -37,8 +37,8 @@ def test_all_tables_survive_a_round_trip(spark, awkward_dir, tmp_path, output_di
 
 def test_hostile_texts_survive_a_round_trip_through_split_files(spark, tables_of, tmp_path, output_dir, configure):
     # These texts are made up to look like pieces of a script.
-    pieces = ["'", "''", "\\", "\\n", "\n", "\r", "\0", "\x1a", " ", ";", ";\n", "--", "#", "/*", "*/", "),(", " "]
-    pieces += ["NULL", "DEFAULT", "$1", "%", "_", '"', "é", "😀", "n", "INSERT INTO patients VALUES (1);", "﻿"]
+    pieces = ["'", "''", "\\", "\\n", "\n", "\r", "\0", "\x1a", "\u2028", ";", ";\n", "--", "#", "/*", "*/", "),(", " "]
+    pieces += ["NULL", "DEFAULT", "$1", "%", "_", '"', "é", "😀", "n", "INSERT INTO patients VALUES (1);", "\ufeff"]
     random = Random(0)
     texts = ["", *pieces, *("".join(random.choices(pieces, k=6)) for _ in range(400)), "a'\\" * 100_000]
     instant = datetime(2018, 11, 4, 0, 30, 0, 120_001, tzinfo=UTC)
@@ -52,7 +52,7 @@ def test_hostile_texts_survive_a_round_trip_through_split_files(spark, tables_of
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_hand_written_scripts_get_defaults_and_ids_in_script_order(load, line_end):
-    first = """﻿USE network;
+    first = """\ufeffUSE network;
         -- It's a comment; it even ends like a statement;
         INSERT INTO Billing (total_amount, `Admission_Id`) VALUES
         (12.5,  30), (-3, 20),   # two on a line
@@ -76,7 +76,8 @@ def test_hand_written_scripts_get_defaults_and_ids_in_script_order(load, line_en
 
 def test_ids_follow_the_script_when_many_tasks_read_it(load, configure, tiny_slices):
     configure({"spark.sql.files.maxPartitionBytes": 1000})
-    _, tables = load("".join(f"INSERT INTO billing (admission_id) VALUES ({-n}), ({-n - 1});\n" for n in range(1, 400, 2)))
+    statements = (f"INSERT INTO billing (admission_id) VALUES ({-n}), ({-n - 1});\n" for n in range(1, 400, 2))
+    _, tables = load("".join(statements))
     assert by_key(tables.billing, "bill_id", "admission_id") == {n: -n for n in range(1, 401)}
 
 

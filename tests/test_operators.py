@@ -122,7 +122,7 @@ def test_lower_median_is_exact(frame):
         for key in range(200)
     }
     amounts = frame("key amount", [(key, amount) for key, group in groups.items() for amount in group])
-    medians = lower_median(amounts.withColumn("amount", F.col("amount").cast("decimal(10,2)")), ["key"], "amount", "mid")
+    medians = lower_median(amounts.selectExpr("key", "cast(amount as decimal(10,2))"), ["key"], "amount", "mid")
     assert by_key(medians, "key", "mid") == {key: median_low(group) for key, group in groups.items()}
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_definition, rows
@@ -29,6 +29,23 @@ def whole_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": 10_000})
 
 
+@pytest.fixture
+def plans_of_job(spark, awkward_dir, monkeypatch):
+    """The plans of everything that a job writes on the way, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    def run(name: str) -> str:
+        result = all_jobs()[name](spark, awkward_dir)
+        return "\n".join([*plans, plan_of(result)])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return run
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
@@ -39,8 +56,8 @@ def whole_plans(configure):
         ("critical_patients", "IsNull(discharge_date)"),
     ],
 )
-def test_filters_reach_the_scan(spark, awkward_dir, name, pushed):
-    assert pushed in plan_of(all_jobs()[name](spark, awkward_dir))
+def test_filters_reach_the_scan(plans_of_job, name, pushed):
+    assert pushed in plans_of_job(name)
 
 
 def test_scans_read_only_the_columns_that_are_used(spark, awkward_dir):
@@ -63,21 +80,22 @@ def test_scans_read_only_the_columns_that_are_used(spark, awkward_dir):
         "condition_severity",
     ],
 )
-def test_windows_over_unbounded_rows_run_in_slices(spark, awkward_dir, tiny_slices, name):
-    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan_of(all_jobs()[name](spark, awkward_dir)))
+def test_windows_over_unbounded_rows_run_in_slices(plans_of_job, tiny_slices, name):
+    plan = plans_of_job(name)
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
     assert windows
     assert all(SLICE in window for window in windows)
 
 
 @pytest.mark.parametrize("name", ["billing_reconciliation", "patient_dashboard", "open_stay_donor_supply"])
-def test_only_the_first_rows_of_a_group_are_shuffled(spark, awkward_dir, name):
-    assert re.search(r"WindowGroupLimit .*, Partial", plan_of(all_jobs()[name](spark, awkward_dir)))
+def test_only_the_first_rows_of_a_group_are_shuffled(plans_of_job, name):
+    assert re.search(r"WindowGroupLimit .*, Partial", plans_of_job(name))
 
 
 @pytest.mark.parametrize("name", ["admission_summary", "billing_breakdown", "blood_donor_match", "patient_history"])
-def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(spark, awkward_dir, configure, name):
+def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(plans_of_job, configure, name):
     configure(NO_BROADCASTS)
-    assert not re.search("Broadcast|Cartesian", plan_of(all_jobs()[name](spark, awkward_dir)))
+    assert not re.search("Broadcast|Cartesian", plans_of_job(name))
 
 
 def test_accents_are_folded_without_python(spark, awkward_dir):
@@ -112,7 +130,8 @@ def test_bucketed_stays_and_bills_join_without_a_shuffle(spark, awkward_dir, out
         spark.sql(f"drop table {table.name}")
     assert not re.search(r"Exchange|\bSort\b", plan_of(read_tables(spark, output_dir).billed_stays()))
     assert_matches_definition(reports.hospital_revenue(spark, output_dir), "hospital_revenue", awkward_dir)
-    assert_matches_definition(admissions.discharge_update(spark, awkward_dir, output_dir), "discharge_update", awkward_dir)
+    updated = admissions.discharge_update(spark, awkward_dir, output_dir)
+    assert_matches_definition(updated, "discharge_update", awkward_dir)
     assert read_tables(spark, output_dir).entry("admissions").buckets is None
 
 

@@ -103,8 +103,8 @@ def test_readmission_flags_change_after_30_and_90_days(tables_of):
 
 
 def test_bills_are_compared_with_the_unrounded_mean(tables_of):
-    cold = {"medical_condition": "Cold"}
-    tables = tables_of(**billed(("1.00", {}), ("1.01", {}), ("1.01", {"medical_condition": "FLU"}), (5, cold), (5, cold)))
+    shouted, cold = {"medical_condition": "FLU"}, {"medical_condition": "Cold"}
+    tables = tables_of(**billed(("1.00", {}), ("1.01", {}), ("1.01", shouted), (5, cold), (5, cold)))
     above = conditions.bills_above_condition_avg(tables)
     assert rows(above, "medical_condition", "condition_avg_bill", "above_avg_by") == [
         ("FLU", Decimal("1.01"), 0),
@@ -194,7 +194,11 @@ def test_donors_are_adults_up_to_65_with_the_same_hospital_and_then_the_youngest
     [(None, None, [3, 1, 2]), (date(2023, 3, 2), None, [2]), (None, date(2023, 3, 1), [3, 1])],
 )
 def test_history_is_in_order_of_dates_within_optional_bounds(tables_of, start, end, expected):
-    given = [treatment(1, 1), treatment(2, 2, treatment_date="2020-01-01"), treatment(3, 1, treatment_date="2023-03-01")]
+    given = [
+        treatment(1, 1, treatment_date="2023-03-02"),
+        treatment(2, 2, treatment_date="2020-01-01"),
+        treatment(3, 1, treatment_date="2023-03-01"),
+    ]
     tables = tables_of(treatments=given, **billed((1, {}), (1, {"admission_date": "2023-03-02"})))
     history = search.patient_history(tables, "PAT_ENT", AS_OF, start, end)
     assert [row.treatment_id for row in history.collect()] == expected

@@ -97,10 +97,16 @@ STATEMENTS = {
                admission_date < current_date + 36500
         from admissions
         """,
-        "select discharge_date - admission_date, strftime(admission_date, '%Y-%m'), year(admission_date), true from admissions",
+        """
+        select discharge_date - admission_date, strftime(admission_date, '%Y-%m'), year(admission_date), true
+        from admissions
+        """,
     ),
-    "arithmetic and rounding": "select round(total_amount * 3 + 1, 1), round(total_amount, 0), bill_id / 8 from billing",
-    "texts": "select trim(full_name), coalesce(contact_email, 'none'), contact_phone || ' ' || cast(dob as string) from patients",
+    "arithmetic": "select round(total_amount * 3 + 1, 1), round(total_amount, 0), bill_id / 8 from billing",
+    "texts": """
+        select trim(full_name), coalesce(contact_email, 'none'), contact_phone || ' ' || cast(dob as string)
+        from patients
+    """,
 }
 
 

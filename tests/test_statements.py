@@ -45,7 +45,8 @@ def values(spark):
 
 def test_an_insert_fills_defaults_counts_ids_on_and_is_logged(warehouse, run, values):
     given = values(
-        "patient_id, hospital_id, doctor_id, department_id, admission_date, admission_type, room_number, medical_condition",
+        "patient_id, hospital_id, doctor_id, department_id,"
+        " admission_date, admission_type, room_number, medical_condition",
         "(2, 1, 1, 1, '2025-07-01', 'Urgent', 5, 'Gout'), (1, 1, 1, 1, '2025-07-01', 'Urgent', 6, 'Flu')",
     )
     inserted = run(insert_rows, "admissions", given, order=["room_number"], stamp=STAMP)

@@ -82,6 +82,20 @@ def test_upserts_hide_earlier_rows_before_and_after_compaction(spark, warehouse,
     assert by_key(read_tables(spark, output_dir)["notes"], "id", "value") == {0: "a", 1: "b", 2: "c", 3: "c"}
 
 
+def test_many_small_writes_are_merged_without_rewriting_the_bulk(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("wardline.sources.warehouse.MAX_FOLDERS", 3)
+    for number, size in enumerate([100_000, 5, 4, 3, 2, 1]):
+        with warehouse.update() as draft:
+            draft.append("log", spark.range(size))
+            draft.upsert("latest", spark.range(size).withColumn("number", F.lit(number)), ["id"])
+    first = read_tables(spark, warehouse.root, version=1)
+    for table in ("log", "latest"):
+        assert len(warehouse.current.entry(table).folders) <= 3
+        assert warehouse.current.entry(table).folders[0] == first.entry(table).folders[0]
+    assert warehouse.current["log"].count() == 100_015
+    assert rows(warehouse.current["latest"].where("id < 6")) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1), (5, 0)]
+
+
 def test_a_rewrite_leaves_folders_without_a_match_alone(warehouse):
     add_patient(warehouse, 2)
     original, appended = warehouse.current.entry("patients").folders

@@ -150,7 +150,8 @@ def test_intake_stores_logs_and_quarantines_together_and_goes_on_with_later_requ
     with stopping(after_versions=0):
         intake.admission_intake_load(spark, folder, output_dir)
     intake.admission_intake_load(spark, folder, output_dir)
-    deliver(folder, "intake_records", [request(5, "admissions", asked), request(2, "admissions", asked | {"status": None})])
+    later = [request(5, "admissions", asked), request(2, "admissions", asked | {"status": None})]
+    deliver(folder, "intake_records", later)
     verdicts = intake.admission_intake_load(spark, folder, output_dir)
     assert by_key(verdicts, "intake_id", "admission_id") == {2: 42, 5: 41, 6: None, 7: None}
     tables = read_tables(spark, output_dir)
@@ -166,7 +167,8 @@ def test_intake_stores_logs_and_quarantines_together_and_goes_on_with_later_requ
 
 def test_a_late_change_neither_overwrites_a_newer_one_nor_revives_a_stay(spark, folder_of, output_dir):
     newer = [change(5, "UPDATE", stay(1, room_number=5)), change(6, "DELETE", stay(2))]
-    admissions.admission_changes_merge(spark, folder_of(admissions=[stay(1), stay(2)], admission_changes=newer), output_dir)
+    folder = folder_of(admissions=[stay(1), stay(2)], admission_changes=newer)
+    admissions.admission_changes_merge(spark, folder, output_dir)
     late = [change(3, "UPDATE", stay(1, room_number=3)), change(4, "UPDATE", stay(2)), change(1, "INSERT", stay(3))]
     merged = admissions.admission_changes_merge(spark, folder_of(admission_changes=late), output_dir)
     assert rows(merged, "admission_id", "room_number", "last_change_id") == [(1, 5, 5), (3, 101, 1)]

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 ACTIVE_STATUSES = ("Critical", "Admitted")
 ENDED_STATUSES = ("Discharged", "Deceased")
 
+# Stays follow each other by day of admission, and on one day by id.
+STAY_ORDER = ("admission_date", "admission_id")
+
 # A return within this many days of a discharge is a readmission.
 READMISSION_DAYS = 30
 

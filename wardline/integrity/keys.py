@@ -85,7 +85,7 @@ def restricting_references(spec: TableSpec) -> list[Field]:
     return [field for field in spec.references if field.on_delete is OnDelete.RESTRICT]
 
 
-def delete_restrict_check(tables: Tables) -> DataFrame:
+def blocking_rows(tables: Tables) -> DataFrame:
     """For every row that others can block from being deleted: how many do, and so whether it may go.
 
     Each table is read once, for its own id and all its references, and one shuffle counts them all.

@@ -136,7 +136,7 @@ def _distance_from_usual(model: PipelineModel, bills: DataFrame, traits: list[st
     clusters = model.stages[-1]
     sizes = clusters.summary.clusterSizes
     enough = min(USUAL_SHARE * sum(sizes), max(sizes))
-    usual = [centre.tolist() for centre, size in zip(clusters.clusterCenters(), sizes, strict=True) if size >= enough]
+    usual = [centre.tolist() for group, centre in enumerate(clusters.clusterCenters()) if sizes[group] >= enough]
 
     def offsets_from(centre: Column) -> Column:
         squares = F.zip_with("position", centre, lambda own, typical: (own - typical) * (own - typical))

@@ -12,9 +12,11 @@ from wardline.changes.feed import diff_snapshots, merge_changes, status_periods
 from wardline.changes.ids import next_id
 from wardline.changes.statements import change_keys, delete_rows, update_rows
 from wardline.defaults import AS_OF
+from wardline.functions.stays import STAY_ORDER
 from wardline.operators.combine import union_all
 from wardline.operators.numbering import number_rows
 from wardline.schema import STORED
+from wardline.sources.tables import Tables
 from wardline.sources.warehouse import Warehouse, read_tables
 
 STATUS_HISTORY = "admission_status_history"
@@ -75,18 +77,20 @@ def admissions_purge(
 
 
 def admission_key_cascade(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, hospital_id: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    key_map_dir: str | None = None,
+    hospital_id: int | None = None,
 ) -> DataFrame:
-    """Give one hospital's stays fresh ids in order of admission, and carry them into treatments and bills.
+    """Change the ids of stays and carry them into treatments and bills; return one row per changed row.
 
-    By default it is the hospital with the lowest id among the stays. Returns one row per changed row.
+    `key_map_dir` holds Parquet rows of `old_id` and `new_id`. Without it, the stays of one hospital get
+    fresh ids in order of admission, by default those of the lowest `hospital_id` among the stays.
     """
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        if hospital_id is None:
-            hospital_id = draft.admissions.agg(F.min("hospital_id")).first()[0]
-        stays = draft.admissions.where(F.col("hospital_id") == F.lit(hospital_id))
-        numbered = number_rows(stays, ["admission_date", "admission_id"], "new_id", next_id(draft, "admissions"))
-        written = change_keys(draft, "admissions", numbered.selectExpr("admission_id as old_id", "new_id"))
+        key_map = spark.read.parquet(key_map_dir) if key_map_dir else _renumbering(draft, hospital_id)
+        written = change_keys(draft, "admissions", key_map)
     return union_all(
         rows.where("old_id is not null").select(
             F.lit(table).alias("table_name"),
@@ -96,3 +100,11 @@ def admission_key_cascade(
         )
         for table, rows in written.items()
     )
+
+
+def _renumbering(tables: Tables, hospital_id: int | None) -> DataFrame:
+    if hospital_id is None:
+        hospital_id = tables.admissions.agg(F.min("hospital_id")).first()[0]
+    stays = tables.admissions.where(F.col("hospital_id") == F.lit(hospital_id))
+    numbered = number_rows(stays, STAY_ORDER, "new_id", next_id(tables, "admissions"))
+    return numbered.selectExpr("admission_id as old_id", "new_id")

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import AS_OF, AUDIT_BEGINS, RECORDS_BEGIN
-from wardline.integrity import guard, keys
+from wardline.integrity import guard
 from wardline.reports import (
     audit,
     bills,
@@ -241,11 +241,6 @@ def billing_guard(spark: SparkSession, input_dir: str) -> DataFrame:
     return guard.billing_guard(read_tables(spark, input_dir))
 
 
-def delete_restrict_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each parent row may be deleted, and how many rows block it."""
-    return keys.delete_restrict_check(read_tables(spark, input_dir))
-
-
 def recent_audit(spark: SparkSession, input_dir: str, entries: int = 10) -> DataFrame:
     """The newest audit entries."""
     return audit.recent_audit(read_tables(spark, input_dir), entries)

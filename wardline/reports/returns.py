@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import month_label, month_number, month_of
 from wardline.functions.labels import first_label
 from wardline.functions.money import total_or_zero
-from wardline.functions.stays import READMISSION_DAYS
+from wardline.functions.stays import READMISSION_DAYS, STAY_ORDER
 from wardline.operators.timeline import Timeline
 from wardline.sources.tables import Tables
 
@@ -16,11 +16,9 @@ from wardline.sources.tables import Tables
 READMISSION_FLAGS = {30: "🚨 30-Day Readmission", 90: "⚠️  90-Day Readmission"}
 ROUTINE_FLAG = "Routine Admission"
 
-STAY_ORDER = ("admission_date", "admission_id")
-
 
 def patient_timeline(tables: Tables) -> Timeline:
-    """Each patient's stays in order of admission; the id orders stays that begin on one day."""
+    """Each patient's stays in order of admission."""
     return Timeline.of(tables.admissions, "patient_id", STAY_ORDER)
 
 

@@ -22,9 +22,15 @@ class Location:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
-        """What the folder holds; nothing if it does not exist."""
-        entries = self._system.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
+    def last_match(self) -> str | None:
+        """The greatest name that this path matches as a pattern, found without bringing the others to Python."""
+        in_order = self._system.globStatus(self._path)
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def size(self) -> int:
+        return self._system.getContentSummary(self._path).getLength()
 
     def fingerprint(self) -> str:
         """A text that changes when files are added here or replaced."""

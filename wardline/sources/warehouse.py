@@ -39,6 +39,9 @@ from wardline.sources.tables import Tables, empty
 
 YEAR_COLUMN = "admission_year"
 
+# Appends and upserts keep a table within this many folders, so that reading it does not get ever slower.
+MAX_FOLDERS = 32
+
 _MANIFESTS = "_versions"
 _REVISION = "_revision"
 
@@ -101,17 +104,17 @@ class Version(Tables):
         return sha256("\n".join(states).encode()).hexdigest()
 
     def _scan(self, table: str, entry: Entry) -> DataFrame:
+        rows = self._stored_rows(table, entry)
+        return rows.drop(_REVISION) if entry.key else rows
+
+    def _stored_rows(self, table: str, entry: Entry) -> DataFrame:
         schema = DECLARED[table].struct if table in DECLARED else StructType.fromJson(entry.schema)
+        if not entry.folders:
+            return empty(self.spark, schema)
         if entry.buckets:
-            rows = read_bucketed(self.spark, entry.folders[0], schema, entry.buckets)
-        elif entry.folders:
-            rows = self.spark.read.schema(schema).parquet(*entry.folders)
-        else:
-            rows = empty(self.spark, schema)
-        if not entry.key:
-            return rows
-        current = latest_per_key(rows, entry.key, _REVISION) if len(entry.folders) > 1 else rows
-        return current.drop(_REVISION)
+            return read_bucketed(self.spark, entry.folders[0], schema, entry.buckets)
+        rows = self.spark.read.schema(schema).parquet(*entry.folders)
+        return latest_per_key(rows, entry.key, _REVISION) if entry.key and len(entry.folders) > 1 else rows
 
 
 class Draft(Version):
@@ -122,7 +125,7 @@ class Draft(Version):
     """
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, self._folders(table))
+        return self._write(table, rows, self._with_room(table))
 
     def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose `key` is not in the table yet, so that a rerun adds nothing twice."""
@@ -145,9 +148,9 @@ class Draft(Version):
         self.entries[table] = Entry([folder], buckets=buckets)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, one per key, which hide earlier rows with their key. Only `rows` are written."""
+        """Add `rows`, one per key, which hide the rows of earlier versions with their key."""
         revised = rows.withColumn(_REVISION, F.lit(self.number).cast("long"))
-        self._write(table, revised, self._folders(table), key)
+        self._write(table, revised, self._with_room(table), key)
 
     def rewrite(self, table: str, where: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pass through `change` only the folders with a row that matches `where`; return the whole table."""
@@ -165,10 +168,7 @@ class Draft(Version):
 
     def compact(self, table: str) -> None:
         """Rewrite the table as one folder of its own, without the rows that upserts have hidden."""
-        rows, key = self[table], self.entry(table).key
-        if key:
-            rows = rows.withColumn(_REVISION, F.lit(-1).cast("long"))
-        self._write(table, rows, (), key)
+        self._merge_from(table, 0)
 
     def new_folder(self, name: str) -> str:
         """An unused path in the warehouse."""
@@ -181,6 +181,24 @@ class Draft(Version):
         self.entries[table] = Entry([*kept, folder], schema, key)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _merge_from(self, table: str, first: int) -> None:
+        entry = self.entry(table)
+        rows = self._stored_rows(table, replace(entry, folders=entry.folders[first:]))
+        self._write(table, rows, entry.folders[:first], entry.key)
+
+    def _with_room(self, table: str) -> Sequence[str]:
+        """The table's folders, after merging the newest if there is no room for another.
+
+        An older folder joins only once the newer ones together rival it, so a row is rarely rewritten.
+        """
+        if len(self._folders(table)) >= MAX_FOLDERS:
+            sizes = [Location(self.spark, folder).size() for folder in self._folders(table)]
+            first = len(sizes) - 2
+            while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            self._merge_from(table, first)
+        return self._folders(table)
+
     def _folders(self, table: str) -> Sequence[str]:
         return self.entries.get(table, Entry()).folders
 
@@ -257,11 +275,10 @@ def _manifest_path(root: str, number: int) -> str:
 
 def _published(spark: SparkSession, root: str, number: int | None = None) -> Version | None:
     if number is None:
-        names = Location(spark, f"{root}/{_MANIFESTS}").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        newest = Location(spark, f"{root}/{_MANIFESTS}/*.json").last_match()
+        if newest is None:
             return None
-        number = max(numbers)
+        number = int(newest.removesuffix(".json"))
     manifest = json.loads(Location(spark, _manifest_path(root, number)).read_text())
     entries = {}
     for table, listed in manifest["tables"].items():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import utc_day
 from wardline.integrity.payloads import INTAKE_TARGETS, check_payloads, typed_columns
 from wardline.operators.combine import union_all
-from wardline.schema import INTAKE_RECORDS, TableSpec
+from wardline.schema import INTAKE_RECORDS
 from wardline.session import run_together
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Warehouse

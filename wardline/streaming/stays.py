@@ -10,7 +10,6 @@ from wardline.functions.dates import MICROSECONDS_PER_HOUR, utc_day
 from wardline.functions.labels import count_of, named
 from wardline.functions.stays import is_in_care
 from wardline.operators.combine import latest_per_key
-from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Warehouse
 from wardline.streaming.runner import read_feed, run_stream
 
