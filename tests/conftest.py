@@ -13,6 +13,9 @@ from tests.network import write_network
 from wardline import Tables, build_session, read_tables
 from wardline.operators.slices import MIN_ROWS_SETTING
 
+# The tests run thousands of tiny jobs, for which the JVM's optimizing compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -21,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_definition, rows
 from wardline import read_tables
 from wardline.jobs import all_jobs
-from wardline.operators.combine import look_up
+from wardline.operators.combine import look_up, narrowed_to
 from wardline.operators.slices import SLICE
 from wardline.plans import admissions, layout, lookups, reports
 
@@ -123,6 +123,12 @@ def test_a_look_up_splits_a_hot_key_where_a_plain_join_does_not(spark, configure
     assert not is_split(facts.join(totals, "key", "left"))
 
 
+def test_a_small_batch_filters_a_large_table_before_it_is_aggregated(spark):
+    totals = spark.range(10**9).withColumn("key", F.col("id") % 10**8).groupBy("key").count()
+    plan = plan_of(narrowed_to(totals, spark.range(3).toDF("key"), "key"))
+    assert plan.index("partial_count") < plan.index("BroadcastHashJoin")
+
+
 def test_bucketed_stays_and_bills_join_without_a_shuffle(spark, awkward_dir, output_dir, configure):
     configure(NO_BROADCASTS)
     layout.join_layout_write(spark, awkward_dir, output_dir, buckets=3)

@@ -106,6 +106,12 @@ def test_a_rewrite_leaves_folders_without_a_match_alone(warehouse):
     assert appended not in warehouse.current.entry("patients").folders
 
 
+def test_a_warehouse_started_from_another_takes_its_ledgers_along(spark, warehouse, output_dir):
+    with warehouse.update() as draft:
+        draft.append("ledger", spark.range(3))
+    assert rows(Warehouse(spark, copy_of=output_dir).current.unseen("ledger", spark.range(4), "id")) == [(3,)]
+
+
 def test_a_copied_warehouse_reads_its_own_files(spark, warehouse, output_dir, tmp_path):
     with warehouse.update() as draft:
         draft.compact("patients")

@@ -25,7 +25,7 @@ from tests.network import (
 )
 from tests.stops import stopping
 from wardline import read_tables
-from wardline.errors import SchemaError
+from wardline.errors import RequestError, SchemaError
 from wardline.plans import admissions, audit, billing, intake, layout, load, lookups, nightly, publish, references
 from wardline.schema import STORED
 from wardline.sources.warehouse import YEAR_COLUMN
@@ -91,6 +91,12 @@ def test_load_writes_nothing_if_a_file_has_the_wrong_schema(spark, folder_of, ou
     assert not Path(output_dir).exists()
 
 
+def test_load_refuses_a_warehouse_that_holds_other_data(spark, folder_of, output_dir):
+    audit.audit_admission_inserts(spark, folder_of(), output_dir)
+    with pytest.raises(RequestError, match="holds other data"):
+        load.database_load(spark, folder_of(), output_dir)
+
+
 @pytest.mark.parametrize(("job", "steps"), [(load.database_load, 9), (publish.report_suite_run, 12)])
 def test_a_restart_keeps_the_finished_steps_and_does_the_rest(spark, awkward_dir, output_dir, job, steps):
     with stopping(after_versions=5):

@@ -1,15 +1,16 @@
-"""Judging submitted bills against the stored tables."""
+"""Deciding which submitted bills get stored: by whole batches, newest first, or earliest first."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.changes.ids import with_new_ids
 from wardline.integrity.columns import reason, reasons_of, value_fault
 from wardline.integrity.guard import BELOW_COST_REASON, below_cost, treatment_totals, with_treatment_total
 from wardline.integrity.keys import with_orphan_reasons
 from wardline.operators.claims import first_come_winners
-from wardline.operators.combine import look_up
+from wardline.operators.combine import latest_per_key, look_up, narrowed_to, union_all
 from wardline.schema import BILLING
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
@@ -18,22 +19,23 @@ SECOND_BILL_REASON = reason("admission_id", "duplicate")
 
 
 def check_submissions(submissions: DataFrame, tables: Tables) -> DataFrame:
-    """Add all that is needed to decide on each submission, and materialize the result.
+    """Each submission once, with all that is needed to decide on it, materialized.
 
     `reasons` lists its broken column rules and references. `treatment_total` and `stored_bill_id`
     are its stay's, since jobs differ in when they apply the guard and allow a second bill.
     """
+
+    def of_these_stays(rows: DataFrame) -> DataFrame:
+        return narrowed_to(rows, submissions, "admission_id")
+
+    parents = Tables.of(admissions=of_these_stays(tables.admissions), insurance_providers=tables.insurance_providers)
+    stored_bills = of_these_stays(tables.billing).selectExpr("admission_id", "bill_id as stored_bill_id")
+    checked = with_orphan_reasons(submissions.distinct(), BILLING, parents)
+    checked = look_up(checked, stored_bills, "admission_id")
+    checked = with_treatment_total(checked, of_these_stays(treatment_totals(tables.treatments)))
     column_faults = reasons_of(value_fault(field, F.col(field.name)) for field in BILLING.fields[1:])
-    stored_bills = tables.billing.selectExpr("admission_id", "bill_id as stored_bill_id")
-    checked = look_up(with_orphan_reasons(submissions, BILLING, tables), stored_bills, "admission_id")
-    return materialize(
-        with_treatment_total(checked, treatment_totals(tables.treatments)).select(
-            *submissions.columns,
-            F.concat(column_faults, "orphan_reasons").alias("reasons"),
-            "treatment_total",
-            "stored_bill_id",
-        )
-    )
+    reasons = F.concat(column_faults, "orphan_reasons").alias("reasons")
+    return materialize(checked.select(*submissions.columns, reasons, "treatment_total", "stored_bill_id"))
 
 
 def reasons_against_insert() -> Column:
@@ -41,20 +43,45 @@ def reasons_against_insert() -> Column:
     return F.concat("reasons", reasons_of([F.when(below_cost(), BELOW_COST_REASON)]))
 
 
-def judge_batches(checked: DataFrame) -> DataFrame:
+def settle_batches(checked: DataFrame) -> DataFrame:
     """Add the `verdict` on each checked submission's batch, as if batches were tried in order of id.
 
     A batch is invalid if any of its bills is. It is a conflict if it names a stay twice, or one that
     has a stored bill or gets one from an earlier committed batch. Otherwise it is committed.
     """
-    judged = checked.withColumn("reasons", reasons_against_insert())
+    bills = checked.withColumn("reasons", reasons_against_insert())
     repeats_a_stay = (F.count("stored_bill_id") > 0) | (F.count_distinct("admission_id") < F.count("*"))
     failure = F.when(F.bool_or(F.size("reasons") > 0), "invalid").when(repeats_a_stay, "conflict")
-    judged = look_up(judged, judged.groupBy("batch_id").agg(failure.alias("failure")), "batch_id", "inner")
-    claims = judged.where("failure is null").selectExpr("batch_id as claimant", "admission_id as resource")
+    bills = look_up(bills, bills.groupBy("batch_id").agg(failure.alias("failure")), "batch_id", "inner")
+    claims = bills.where("failure is null").selectExpr("batch_id as claimant", "admission_id as resource")
     committed = first_come_winners(claims).selectExpr("claimant as batch_id", "'committed' as success")
     return (
-        look_up(judged, committed, "batch_id")
+        look_up(bills, committed, "batch_id")
         .withColumn("verdict", F.coalesce("failure", "success", F.lit("conflict")))
         .drop("failure", "success")
     )
+
+
+def newest_usable(checked: DataFrame) -> DataFrame:
+    """Each stay's newest submission without `reasons`, and its `action`, which is null if the guard refuses it."""
+    action = F.when(F.col("stored_bill_id").isNotNull(), "updated").when(~below_cost(), "inserted")
+    newest = latest_per_key(checked.where("size(reasons) = 0"), ["admission_id"], "submission_id")
+    return newest.withColumn("action", action)
+
+
+def merged_bills(tables: Tables, newest: DataFrame) -> DataFrame:
+    """All bills after the actions of `newest_usable`, each with its `action`. An updated bill keeps its id."""
+    updated = newest.where("action = 'updated'").withColumnRenamed("stored_bill_id", "bill_id")
+    inserted = with_new_ids(newest.where("action = 'inserted'"), tables, "billing", ["submission_id"])
+    kept = tables.billing.join(updated, "bill_id", "left_anti").withColumn("action", F.lit("kept"))
+    return union_all(part.select(*BILLING.columns, "action") for part in (kept, updated, inserted))
+
+
+def earliest_acceptable(checked: DataFrame) -> DataFrame:
+    """For each stay without a bill, the first of its submissions that may be inserted, if any."""
+    return (
+        checked.where(F.col("stored_bill_id").isNull() & (F.size(reasons_against_insert()) == 0))
+        .groupBy("admission_id")
+        .agg(F.min_by(F.struct("submission_id", *BILLING.columns[2:]), "submission_id").alias("earliest"))
+        .select("admission_id", "earliest.*")
+    )

@@ -8,7 +8,7 @@ statement with an `IntegrityError`, which leaves the draft as it was.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial, wraps
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from wardline.errors import IntegrityError, SchemaError
 from wardline.integrity.columns import Stamp, with_defaults
 from wardline.integrity.guard import BILL_BELOW_COST, below_cost, treatment_totals, with_treatment_total
 from wardline.integrity.keys import violations
-from wardline.operators.combine import union_all
+from wardline.operators.combine import narrowed_to, union_all
 from wardline.schema import ADMISSIONS, BILLING, STORED, OnDelete, TableSpec, children_of
-from wardline.session import run_together
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft
 
@@ -83,8 +82,7 @@ def update_rows(
     """Assign new values, plain or as columns, to the rows for which `where` is true.
 
     Both the condition and the values read a row as it was before. Returns the whole table with the
-    flag `updated`, and for admissions also `audited`. Like the database trigger that it stands for,
-    the billing guard does not apply to updates.
+    flag `updated`, and for admissions also `audited`. The billing guard does not apply to updates.
     """
     spec, stamp = STORED[table], stamp or Stamp()
     _require_declared(spec, assignments)
@@ -116,16 +114,15 @@ def delete_rows(draft: Draft, table: str, where: Column, skip_referenced: bool =
     those with such references with the flag `cleared`.
     """
     spec = STORED[table]
-    doomed = draft[table].where(where).select(spec.id)
+    doomed = materialize(draft[table].where(where).select(spec.id))
     restricting = [child for child, field in children_of(table) if field.on_delete is OnDelete.RESTRICT]
     if restricting:
         referenced = union_all(draft[child.name].select(spec.id) for child in restricting).distinct()
+        blocked = referenced.join(doomed, spec.id, "left_semi")
         if skip_referenced:
-            doomed = doomed.join(referenced, spec.id, "left_anti")
+            doomed = materialize(doomed.join(blocked, spec.id, "left_anti"))
         else:
-            blocked = doomed.join(referenced, spec.id, "left_semi")
             _refuse(spec, blocked.withColumn("reason", F.lit("other rows refer to it")))
-    doomed = materialize(doomed)
 
     def clear_references(part: DataFrame) -> DataFrame:
         marked = part.join(doomed.withColumn("cleared", F.lit(True)), spec.id, "left")
@@ -163,14 +160,14 @@ def change_keys(draft: Draft, table: str, key_map: DataFrame) -> dict[str, DataF
     ]
     _refuse(spec, union_all(faults))
 
-    def rekey(name: str) -> DataFrame:
+    def rekeyed(name: str) -> DataFrame:
         rows = draft[name].join(moves, spec.id, "left")
         former = F.when(F.col("new_id").isNotNull(), F.col(spec.id))
         rows = rows.withColumns({"old_id": former, spec.id: F.coalesce("new_id", spec.id)})
-        return draft.replace(name, rows.select(*STORED[name].columns, "old_id"))
+        return rows.select(*STORED[name].columns, "old_id")
 
     names = [table, *(child.name for child, _ in children_of(table))]
-    return dict(zip(names, run_together(draft.spark, (partial(rekey, name) for name in names)), strict=True))
+    return draft.replace_each({name: rekeyed(name) for name in names})
 
 
 def _require_declared(spec: TableSpec, columns: Iterable[str]) -> None:
@@ -187,5 +184,6 @@ def _refuse(spec: TableSpec, faults: DataFrame) -> None:
 
 
 def _refuse_bills_below_cost(draft: Draft, bills: DataFrame) -> None:
-    if not with_treatment_total(bills, treatment_totals(draft.treatments)).where(below_cost()).isEmpty():
+    totals = narrowed_to(treatment_totals(draft.treatments), bills, "admission_id")
+    if not with_treatment_total(bills, totals).where(below_cost()).isEmpty():
         raise IntegrityError(BILL_BELOW_COST)

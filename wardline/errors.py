@@ -6,7 +6,7 @@ class WardlineError(Exception):
 
 
 class RequestError(WardlineError):
-    """A lookup was given an argument that it cannot serve, such as an unknown id."""
+    """A job was given an argument that it cannot serve, such as an unknown id."""
 
 
 class SchemaError(WardlineError):

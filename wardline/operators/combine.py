@@ -26,6 +26,15 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str | Sequence[str], how:
     return rows.withColumns(restated).join(per_key.withColumns(restated), keys, how).withColumns(restated)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large `table` whose `key` occurs in `batch`, for the batch to look up next.
+
+    An outer join cannot broadcast the side that it keeps, so even a tiny batch would have the whole
+    table shuffled. This join can, and if `table` is an aggregate it then runs before the aggregation.
+    """
+    return table.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """The row with the highest `order` for each key. Each task passes on one row per key at most."""
     others = [column for column in rows.columns if column not in key]

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.changes.bills import SECOND_BILL_REASON, check_submissions, judge_batches, reasons_against_insert
+from wardline.changes.bills import (
+    SECOND_BILL_REASON,
+    check_submissions,
+    merged_bills,
+    newest_usable,
+    reasons_against_insert,
+    settle_batches,
+)
 from wardline.changes.ids import with_new_ids
 from wardline.changes.statements import delete_rows
 from wardline.functions.labels import first_label
 from wardline.integrity.columns import reasons_of
-from wardline.integrity.guard import below_cost
-from wardline.operators.combine import latest_per_key, look_up, union_all
+from wardline.operators.combine import look_up
 from wardline.schema import BILL_SUBMISSIONS, BILLING
-from wardline.session import run_together
 from wardline.sources.scratch import materialize
-from wardline.sources.warehouse import Warehouse, read_tables
+from wardline.sources.warehouse import Draft, Warehouse, read_tables
 
 BATCH_LEDGER = "bill_batch_ledger"
 BATCH_QUARANTINE = "bill_batch_quarantine"
@@ -37,24 +40,13 @@ def billing_batch_insert(spark: SparkSession, input_dir: str, output_dir: str |
 
     A batch is settled once. A bill of it that arrives only after that run goes to the quarantine.
     """
-    submissions = read_tables(spark, input_dir).delivered_once("bill_submissions")
+    submissions = read_tables(spark, input_dir).bill_submissions
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        settled = draft.get(BATCH_LEDGER, "batch_id bigint").select("batch_id").distinct()
         checked = check_submissions(draft.unseen(BATCH_LEDGER, submissions, "submission_id"), draft)
-        late = look_up(checked, settled, "batch_id", "left_semi").withColumn("verdict", F.lit("late"))
-        judged = materialize(judge_batches(look_up(checked, settled, "batch_id", "left_anti")).unionByName(late))
-        numbered = with_new_ids(judged.where("verdict = 'committed'"), draft, "billing", ["batch_id", "submission_id"])
-        outcome = ["submission_id", "batch_id", "verdict"]
-        stored = draft.append("billing", numbered.select(*BILLING.columns, *outcome))
-        failed = judged.where("verdict != 'committed'")
-        ledger = stored.select(*outcome, "bill_id").unionByName(failed.select(*outcome), allowMissingColumns=True)
-        run_together(
-            spark,
-            [
-                partial(draft.append, BATCH_LEDGER, ledger),
-                partial(draft.append, BATCH_QUARANTINE, _with_batch_reasons(failed)),
-            ],
-        )
+        closed = draft.get(BATCH_LEDGER, "batch_id bigint").select("batch_id").distinct()
+        in_time = settle_batches(look_up(checked, closed, "batch_id", "left_anti"))
+        late = look_up(checked, closed, "batch_id", "left_semi").withColumn("verdict", F.lit("late"))
+        _store_batches(draft, materialize(in_time.unionByName(late)))
     return (
         draft[BATCH_LEDGER]
         .where("verdict != 'late'")
@@ -67,37 +59,16 @@ def billing_batch_insert(spark: SparkSession, input_dir: str, output_dir: str |
 def billing_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each stay's newest usable submission into the bills; return them all with their `action`.
 
-    It replaces the stay's bill, which keeps its id, or else is inserted if it passes the guard. An
-    older submission that arrives after a newer one was merged changes nothing.
+    It replaces the stay's bill, or else is inserted if it passes the guard. An older submission that
+    arrives after a newer one was merged changes nothing.
     """
-    submissions = read_tables(spark, input_dir).delivered_once("bill_submissions")
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        checked = check_submissions(submissions, draft)
-        merged_before = draft.get(UPSERT_LEDGER, "admission_id bigint, last_submission_id bigint")
-        action = F.when(F.col("stored_bill_id").isNotNull(), "updated").when(~below_cost(), "inserted")
-        newest = materialize(
-            latest_per_key(checked.where("size(reasons) = 0"), ["admission_id"], "submission_id")
-            .join(merged_before, "admission_id", "left")
-            .where("(submission_id < last_submission_id) is not true")
-            .select(*checked.columns, action.alias("action"))
-        )
-        updated = newest.where("action = 'updated'").withColumnRenamed("stored_bill_id", "bill_id")
-        inserted = with_new_ids(newest.where("action = 'inserted'"), draft, "billing", ["submission_id"])
-        kept = draft.billing.join(updated, "bill_id", "left_anti").withColumn("action", F.lit("kept"))
-        bills = union_all(part.select(*BILLING.columns, "action") for part in (kept, updated, inserted))
-        refused = newest.where("action is null").withColumn("reasons", reasons_against_insert())
-        set_aside = union_all(
-            part.select(*BILL_SUBMISSIONS.columns, "reasons") for part in (checked.where("size(reasons) > 0"), refused)
-        )
-        reached = newest.where("action is not null").selectExpr("admission_id", "submission_id as last_submission_id")
-        merged, _, _ = run_together(
-            spark,
-            [
-                partial(draft.replace, "billing", bills),
-                partial(draft.append_unseen, UPSERT_QUARANTINE, set_aside, "submission_id"),
-                partial(draft.upsert, UPSERT_LEDGER, reached, ["admission_id"]),
-            ],
-        )
+        checked = check_submissions(read_tables(spark, input_dir).bill_submissions, draft)
+        newest = materialize(_without_superseded(draft, newest_usable(checked)))
+        merged = draft.replace("billing", merged_bills(draft, newest))
+        applied = newest.where("action is not null").select("admission_id", "submission_id")
+        draft.upsert(UPSERT_LEDGER, applied, ["admission_id"])
+        draft.append_unseen(UPSERT_QUARANTINE, _unusable_or_refused(checked, newest), "submission_id")
     return merged
 
 
@@ -112,8 +83,32 @@ def insurer_delete_set_null(
         return delete_rows(draft, "insurance_providers", F.expr(where))["billing"]
 
 
+def _store_batches(draft: Draft, settled: DataFrame) -> None:
+    outcome = ["submission_id", "batch_id", "verdict"]
+    committed, failed = settled.where("verdict = 'committed'"), settled.where("verdict != 'committed'")
+    numbered = with_new_ids(committed, draft, "billing", ["batch_id", "submission_id"])
+    stored = draft.append("billing", numbered.select(*BILLING.columns, *outcome))
+    ledger = stored.select(*outcome, "bill_id").unionByName(failed.select(*outcome), allowMissingColumns=True)
+    draft.append_each({BATCH_LEDGER: ledger, BATCH_QUARANTINE: _with_batch_reasons(failed)})
+
+
 def _with_batch_reasons(failed: DataFrame) -> DataFrame:
     own = F.concat("reasons", reasons_of([F.when(F.col("stored_bill_id").isNotNull(), SECOND_BILL_REASON)]))
     shared = F.array(first_label(BATCH_REASONS, lambda verdict: F.col("verdict") == verdict))
     reasons = F.when(F.size(own) > 0, own).otherwise(shared)
     return failed.select(*BILL_SUBMISSIONS.columns, "verdict", reasons.alias("reasons"))
+
+
+def _without_superseded(draft: Draft, newest: DataFrame) -> DataFrame:
+    merged_before = draft.get(UPSERT_LEDGER, "admission_id bigint, submission_id bigint")
+    return (
+        newest.join(merged_before.withColumnRenamed("submission_id", "merged_id"), "admission_id", "left")
+        .where("merged_id is null or submission_id >= merged_id")
+        .drop("merged_id")
+    )
+
+
+def _unusable_or_refused(checked: DataFrame, newest: DataFrame) -> DataFrame:
+    columns = [*BILL_SUBMISSIONS.columns, "reasons"]
+    refused = newest.where("action is null").withColumn("reasons", reasons_against_insert())
+    return checked.where("size(reasons) > 0").select(columns).unionByName(refused.select(columns))

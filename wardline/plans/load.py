@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.ids import with_new_ids
-from wardline.errors import SchemaError
+from wardline.errors import RequestError, SchemaError
 from wardline.functions.labels import count_of
 from wardline.integrity.columns import Stamp
 from wardline.integrity.keys import violations
@@ -30,7 +30,7 @@ def rejected_table(table: str) -> str:
 
 
 def database_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the nine tables into a warehouse, keeping rows that break a rule in a quarantine.
+    """Load the nine tables into a new warehouse, keeping rows that break a rule in a quarantine.
 
     A row whose parent was rejected is rejected too. All files are checked against their declared
     schemas before anything is written. Each table is published when it is done, and a restart on the
@@ -40,6 +40,9 @@ def database_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     run_together(spark, (partial(_check_file_schema, source, spec) for spec in STORED.values()))
     warehouse = Warehouse(spark, output_dir)
     inputs = source.fingerprint(*STORED)
+    if warehouse.current.number and inputs not in warehouse.current.progress.values():
+        # Its ledgers would no longer describe its tables, and a stop would leave it with parts of both.
+        raise RequestError(f"{warehouse.root} holds other data. Load into a new folder.")
 
     def load(table: str) -> None:
         warehouse.run_once(f"load {table}", inputs, partial(_load_table, STORED[table], source[table]))
@@ -114,11 +117,8 @@ def _load_table(spec: TableSpec, rows: DataFrame, draft: Draft) -> None:
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
     is_rejected = F.col(spec.id).eqNullSafe(F.col("rejected_id"))
-    outputs = {
-        spec.name: rows.join(rejections, is_rejected, "left_anti"),
-        rejected_table(spec.name): rows.join(rejections, is_rejected).drop("rejected_id"),
-    }
-    run_together(draft.spark, (partial(draft.replace, table, part) for table, part in outputs.items()))
+    loaded, rejected = rows.join(rejections, is_rejected, "left_anti"), rows.join(rejections, is_rejected)
+    draft.replace_each({spec.name: loaded, rejected_table(spec.name): rejected.drop("rejected_id")})
 
 
 def _load_counts(source: Version, loaded: Version) -> DataFrame:

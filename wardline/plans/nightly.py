@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.audit import log_changes
-from wardline.changes.bills import SECOND_BILL_REASON, check_submissions, reasons_against_insert
+from wardline.changes.bills import SECOND_BILL_REASON, check_submissions, earliest_acceptable, reasons_against_insert
 from wardline.changes.feed import merge_changes
 from wardline.changes.ids import next_id
 from wardline.functions.money import total_or_zero
@@ -36,7 +36,7 @@ def nightly_refresh(spark: SparkSession, input_dir: str, output_dir: str | None
     night = feeds.fingerprint("admission_changes", "bill_submissions")
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
     warehouse.run_once("nightly stays", night, partial(_refresh_stays, feeds.admission_changes))
-    warehouse.run_once("nightly bills", night, partial(_add_bills, feeds.delivered_once("bill_submissions")))
+    warehouse.run_once("nightly bills", night, partial(_add_bills, feeds.bill_submissions))
     warehouse.run_once("nightly totals", night, _total_hospitals)
     return warehouse.current[HOSPITAL_TOTALS]
 
@@ -48,26 +48,17 @@ def _refresh_stays(changes: DataFrame, draft: Draft) -> None:
 def _add_bills(submissions: DataFrame, draft: Draft) -> None:
     """Give each stay without a bill its earliest acceptable submission, and quarantine all others."""
     checked = check_submissions(draft.unseen(BILLED_SUBMISSIONS, submissions, "submission_id"), draft)
-    checked = checked.withColumn("reasons", reasons_against_insert())
-    chosen = materialize(
-        checked.where("size(reasons) = 0 and stored_bill_id is null")
-        .groupBy("admission_id")
-        .agg(F.min_by(F.struct("submission_id", *BILLING.columns[2:]), "submission_id").alias("earliest"))
-        .select("admission_id", "earliest.*")
-    )
+    chosen = materialize(earliest_acceptable(checked))
     first_id = draft.progress[_FIRST_NEW_BILL] = next_id(draft, "billing")
-    bills = number_rows(chosen, ["submission_id"], "bill_id", first_id).select(*BILLING.columns)
-    reasons = F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(F.lit([SECOND_BILL_REASON]))
-    unused = checked.join(chosen, "submission_id", "left_anti").select(
-        *BILL_SUBMISSIONS.columns, reasons.alias("reasons")
-    )
-    run_together(
-        draft.spark,
-        [
-            partial(draft.append, "billing", bills),
-            partial(draft.append, BILLED_SUBMISSIONS, chosen.select("submission_id", "admission_id")),
-            partial(draft.append_unseen, UNUSED_SUBMISSIONS, unused, "submission_id"),
-        ],
+    own = reasons_against_insert()
+    reasons = F.when(F.size(own) > 0, own).otherwise(F.lit([SECOND_BILL_REASON])).alias("reasons")
+    unused = checked.join(chosen, "submission_id", "left_anti").select(*BILL_SUBMISSIONS.columns, reasons)
+    draft.append_each(
+        {
+            "billing": number_rows(chosen, ["submission_id"], "bill_id", first_id).select(*BILLING.columns),
+            BILLED_SUBMISSIONS: chosen.select("submission_id", "admission_id"),
+            UNUSED_SUBMISSIONS: draft.unseen(UNUSED_SUBMISSIONS, unused, "submission_id"),
+        }
     )
 
 

@@ -15,10 +15,11 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import partial
 from hashlib import sha256
 from threading import Lock
 from typing import Any
@@ -32,6 +33,7 @@ from wardline.errors import ConcurrentWriteError
 from wardline.functions.dates import within
 from wardline.operators.combine import latest_per_key, union_all
 from wardline.schema import DECLARED, FEEDS, STORED
+from wardline.session import run_together
 from wardline.sources.buckets import read_bucketed, write_bucketed
 from wardline.sources.files import Location
 from wardline.sources.scratch import fresh_folder
@@ -127,6 +129,10 @@ class Draft(Version):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, self._with_room(table))
 
+    def append_each(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables at the same time."""
+        run_together(self.spark, (partial(self.append, *write) for write in tables.items()))
+
     def append_unseen(self, table: str, rows: DataFrame, key: str) -> DataFrame:
         """Append the rows whose `key` is not in the table yet, so that a rerun adds nothing twice."""
         return self.append(table, self.unseen(table, rows, key))
@@ -134,6 +140,11 @@ class Draft(Version):
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         return self._write(table, rows, ())
 
+    def replace_each(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables at the same time."""
+        written = run_together(self.spark, (partial(self.replace, *write) for write in tables.items()))
+        return dict(zip(tables, written, strict=True))
+
     def replace_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace the table with one folder for each value of `column`."""
         folder = self.new_folder(table)
@@ -237,8 +248,7 @@ class Warehouse:
                 draft.progress[step] = inputs
 
     def _first_version(self, copy_of: str | None) -> Version:
-        original = read_tables(self.spark, copy_of) if copy_of else None
-        entries = {table: original.entry(table) if original else Entry() for table in STORED}
+        entries = read_tables(self.spark, copy_of).entries if copy_of else dict.fromkeys(STORED, Entry())
         return Version(self.spark, self.root, 0, entries, {})
 
     def _publish(self, entries: dict[str, Entry], progress: dict[str, Any]) -> None:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +9,8 @@ from wardline.changes.audit import turns
 from wardline.functions.dates import MICROSECONDS_PER_HOUR
 from wardline.functions.money import TOTAL, or_zero, total_or_zero
 from wardline.integrity.guard import below_cost, treatment_totals, with_treatment_total
-from wardline.operators.combine import latest_per_key, look_up, union_all
+from wardline.operators.combine import latest_per_key, look_up, narrowed_to, union_all
 from wardline.operators.timeline import Timeline
-from wardline.session import run_together
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Warehouse
 from wardline.streaming.runner import read_feed, run_stream
@@ -44,7 +41,7 @@ def stream_billing_guard(
     totals = materialize(treatment_totals(warehouse.current.treatments))
 
     def route(draft: Draft, arrived: DataFrame) -> None:
-        costed = with_treatment_total(arrived, _of_stays_in(totals, arrived))
+        costed = with_treatment_total(arrived, narrowed_to(totals, arrived, "admission_id"))
         refused = draft.append(REFUSED_BILLS, costed.where(below_cost()).select(*arrived.columns, "treatment_total"))
         draft.append(PASSED_BILLS, arrived.join(refused, "submission_id", "left_anti"))
 
@@ -109,45 +106,38 @@ def stream_discharge_to_bill(
     return written[DISCHARGE_TO_BILL]
 
 
-def _of_stays_in(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    """An outer join cannot broadcast the side that it keeps, so a large table is first cut down to the batch."""
-    return rows.join(batch.select("admission_id").distinct(), "admission_id", "left_semi")
-
-
 def _bill() -> Column:
     return F.struct("total_amount", "insurance_covered", "patient_paid", "payment_status").alias("bill")
 
 
 def _update_revenue(draft: Draft, submissions: DataFrame) -> None:
-    newest = materialize(latest_per_key(submissions, ["admission_id"], "submission_id"))
-    in_force = _of_stays_in(draft.get(BILLS_IN_FORCE, newest.schema), newest)
-    stored = _of_stays_in(draft.billing.select("admission_id", _bill()), newest)
-    replacements = materialize(
-        newest.join(draft.admissions.select("admission_id", "hospital_id"), "admission_id")
-        .join(in_force.toDF("admission_id", "id_in_force", "bill_in_force"), "admission_id", "left")
-        .join(stored.toDF("admission_id", "stored_bill"), "admission_id", "left")
-        .where("id_in_force is null or submission_id > id_in_force")
-        .select(*newest.columns, "hospital_id", F.coalesce("bill_in_force", "stored_bill").alias("replaced"))
-    )
+    successors = materialize(_successors(draft, submissions))
     if LIVE_REVENUE in draft:
         so_far = draft[LIVE_REVENUE]
     else:
         so_far = _share_of_totals(draft.billed_stays().select("hospital_id", _bill()), "bill", 1)
-    shares = union_all(
-        [so_far, _share_of_totals(replacements, "bill", 1), _share_of_totals(replacements, "replaced", -1)]
-    )
+    shares = union_all([so_far, _share_of_totals(successors, "bill", 1), _share_of_totals(successors, "replaced", -1)])
     amounts = ("gross_revenue", "insurance_revenue", "patient_revenue", "total_outstanding")
     totals = shares.groupBy("hospital_id").agg(
         F.sum("billed_stays").alias("billed_stays"),
         *(total_or_zero(name).alias(name) for name in amounts),
         F.sum("pending_payments").alias("pending_payments"),
     )
-    run_together(
-        draft.spark,
-        [
-            partial(draft.replace, LIVE_REVENUE, totals),
-            partial(draft.upsert, BILLS_IN_FORCE, replacements.select(*newest.columns), ["admission_id"]),
-        ],
+    draft.replace(LIVE_REVENUE, totals)
+    draft.upsert(BILLS_IN_FORCE, successors.select(*submissions.columns), ["admission_id"])
+
+
+def _successors(draft: Draft, submissions: DataFrame) -> DataFrame:
+    """The submissions that become a known stay's bill, with its hospital and the bill they `replaced`, if any."""
+    in_force = narrowed_to(draft.get(BILLS_IN_FORCE, submissions.schema), submissions, "admission_id")
+    stored = narrowed_to(draft.billing.select("admission_id", _bill()), submissions, "admission_id")
+    return (
+        latest_per_key(submissions, ["admission_id"], "submission_id")
+        .join(draft.admissions.select("admission_id", "hospital_id"), "admission_id")
+        .join(in_force.toDF("admission_id", "id_in_force", "bill_in_force"), "admission_id", "left")
+        .join(stored.toDF("admission_id", "stored_bill"), "admission_id", "left")
+        .where("id_in_force is null or submission_id > id_in_force")
+        .select(*submissions.columns, "hospital_id", F.coalesce("bill_in_force", "stored_bill").alias("replaced"))
     )
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from wardline.functions.dates import utc_day
 from wardline.integrity.payloads import INTAKE_TARGETS, check_payloads, typed_columns
 from wardline.operators.combine import union_all
 from wardline.schema import INTAKE_RECORDS
-from wardline.session import run_together
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Warehouse
 from wardline.streaming.runner import read_feed, run_stream
@@ -60,4 +57,4 @@ def _route(draft: Draft, requests: DataFrame) -> None:
     for spec in INTAKE_TARGETS:
         valid = checked.where((F.col("target_table") == spec.name) & (F.size("reasons") == 0))
         outputs[staging_table(spec.name)] = valid.select(*_ORIGIN, *typed_columns(spec))
-    run_together(draft.spark, (partial(draft.append, table, rows) for table, rows in outputs.items()))
+    draft.append_each(outputs)
