@@ -137,15 +137,16 @@ def _distance_from_usual(model: PipelineModel, bills: DataFrame, traits: list[st
     sizes = clusters.summary.clusterSizes
     enough = min(USUAL_SHARE * sum(sizes), max(sizes))
     usual = [centre.tolist() for group, centre in enumerate(clusters.clusterCenters()) if sizes[group] >= enough]
+    position = [F.col("position")[index] for index in range(len(traits))]
 
-    def offsets_from(centre: Column) -> Column:
-        squares = F.zip_with("position", centre, lambda own, typical: (own - typical) * (own - typical))
-        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b).alias("sum"), squares.alias("squares"))
+    def offsets_from(centre: list[float]) -> Column:
+        squares = [(own - typical) ** 2 for own, typical in zip(position, centre, strict=True)]
+        return F.struct(sum(squares).alias("sum"), F.array(*squares).alias("squares"))
 
     furthest = F.array_position("nearest.squares", F.array_max("nearest.squares")).cast("int")
     return (
         model.transform(bills)
         .withColumn("position", vector_to_array("point"))
-        .withColumn("nearest", F.array_min(F.transform(F.lit(usual), offsets_from)))
+        .withColumn("nearest", F.array_min(F.array(*map(offsets_from, usual))))
         .withColumns({"score": F.sqrt("nearest.sum"), "main_reason": F.element_at(F.lit(traits), furthest)})
     )

@@ -12,17 +12,22 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.operators.combine import look_up
 from wardline.operators.slices import SLICE, sample_cuts, with_slice
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Add consecutive numbers from `start`. Rows that tie in `order` should be alike in all columns."""
-    return _count_off(rows, order, name, F.row_number(), start)
+    return _count_off(rows, order, F.lit(1), name, start)
 
 
 def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add 1 plus the number of rows that come strictly earlier in `order`."""
-    return _count_off(rows, order, name, F.rank(), 1)
+    """Add 1 plus the number of rows that come strictly earlier in `order`, whose columns must be filled.
+
+    A tie cannot be cut into slices, so ties are counted first and only the counts are put in order.
+    """
+    ranks = _count_off(rows.groupBy(*order).count(), order, F.col("count"), name, 1)
+    return look_up(rows, ranks.drop("count"), order, "inner").select(*rows.columns, name)
 
 
 def tile_of(row_number: Column, rows: int, tiles: int) -> Column:
@@ -32,13 +37,12 @@ def tile_of(row_number: Column, rows: int, tiles: int) -> Column:
     return sum(((row_number > end).cast("int") for end in ends), F.lit(1))
 
 
-def _count_off(rows: DataFrame, order: Sequence[str], name: str, counter: Column, start: int) -> DataFrame:
+def _count_off(rows: DataFrame, order: Sequence[str], weight: Column, name: str, start: int) -> DataFrame:
+    """Add `start` plus the `weight` of all earlier rows: those of the row's slice, and all of earlier slices."""
     cuts = sample_cuts(rows, order)
     sliced = with_slice(rows, order, cuts)
-    in_slice = counter.over(Window.partitionBy(SLICE).orderBy(*order)).cast("long") + (start - 1)
-    if not cuts:
-        return sliced.withColumn(name, in_slice).drop(SLICE)
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    rows_before = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=0)
-    offsets = F.from_json(F.lit(str(list(rows_before))), "array<bigint>")
-    return sliced.withColumn(name, in_slice + F.get(offsets, SLICE)).drop(SLICE)
+    weights = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect()) if cuts else {}
+    starts = accumulate((weights.get(index, 0) for index in range(len(cuts))), initial=start)
+    start_of_slice = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), SLICE)
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sliced.withColumn(name, start_of_slice + F.sum(weight).over(so_far) - weight).drop(SLICE)
