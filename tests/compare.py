@@ -10,12 +10,19 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from wardline.jobs import Job, all_jobs
 from wardline.schema import DECLARED
 from wardline.sql_definitions import sql_definitions
 
 definitions = cache(sql_definitions)
 
 
+def ready_job(name: str) -> Job:
+    """The job of that name, or its sample request if it needs more arguments than a folder."""
+    jobs = all_jobs()
+    return jobs.get(f"sample_{name}", jobs[name])
+
+
 def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`, each a Parquet file or a folder of them."""
     with duckdb.connect() as connection:

@@ -24,9 +24,10 @@ def test_help_lists_every_job():
 
 def test_options_are_read_by_their_types():
     parse = cli.build_parser().parse_args
-    options = parse(["patient_history", "in", "--name", "none", "--start", "none", "--end", "2024-02-29"])
+    options = parse(["patient_history", "in", "none", "--start", "none", "--end", "2024-02-29"])
     assert (options.name, options.start, options.end) == ("none", None, date(2024, 2, 29))
-    assert parse(["hospital_revenue_summary", "in", "--requests", "[[4, null]]"]).requests == [[4, None]]
+    assert parse(["hospital_revenue_summary", "in", "4"]).hospital_id == 4
+    assert parse(["compact_tables", "in", '["billing"]']).tables == ["billing"]
 
 
 def test_a_report_is_printed_or_saved(spark, folder_of, tmp_path, capsys):
@@ -61,5 +62,5 @@ def test_statements_follow_each_other_on_one_warehouse(spark, folder_of, output_
 
 
 def test_a_refusal_is_a_message_and_an_exit_status(folder_of, caplog):
-    assert cli.main(["blood_donor_match", folder_of(), "--patient-ids", "[99]"]) == 1
+    assert cli.main(["blood_donor_match", folder_of(), "99"]) == 1
     assert "Error: Patient not found." in caplog.text

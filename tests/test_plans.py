@@ -10,9 +10,8 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_definition, rows
+from tests.compare import assert_matches_definition, ready_job, rows
 from wardline import read_tables
-from wardline.jobs import all_jobs
 from wardline.operators.combine import look_up, narrowed_to
 from wardline.operators.slices import SLICE
 from wardline.plans import admissions, layout, lookups, reports
@@ -39,7 +38,7 @@ def plans_of_job(spark, awkward_dir, monkeypatch):
         write(writer, path)
 
     def run(name: str) -> str:
-        result = all_jobs()[name](spark, awkward_dir)
+        result = ready_job(name)(spark, awkward_dir)
         return "\n".join([*plans, plan_of(result)])
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record)
@@ -99,7 +98,7 @@ def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(pl
 
 
 def test_accents_are_folded_without_python(spark, awkward_dir):
-    assert "Python" not in plan_of(lookups.patient_name_search(spark, awkward_dir))
+    assert "Python" not in plan_of(lookups.patient_name_search(spark, awkward_dir, "é"))
 
 
 def test_a_look_up_splits_a_hot_key_where_a_plain_join_does_not(spark, configure):

@@ -7,12 +7,11 @@ from decimal import Decimal
 
 import pytest
 
-from tests.compare import by_key, rows
+from tests.compare import by_key, ready_job, rows
 from tests.network import bill, doctor, hospital, open_stay, patient, stay, treatment
 from wardline import Tables, read_tables
 from wardline.defaults import AS_OF
 from wardline.errors import RequestError
-from wardline.jobs import all_jobs
 from wardline.reports import bills, conditions, donors, hospitals, patients, quality, returns, search, stays, workforce
 from wardline.schema import BLOOD_TYPES
 
@@ -45,7 +44,7 @@ def billed(*amounts_and_stays: tuple[object, dict]) -> dict[str, list[dict]]:
     ],
 )
 def test_reports_come_in_their_order(spark, awkward_dir, name, columns, descending):
-    keys = [[row[column] for column in columns] for row in all_jobs()[name](spark, awkward_dir).collect()]
+    keys = [[row[column] for column in columns] for row in ready_job(name)(spark, awkward_dir).collect()]
     assert len(keys) > 1
     assert keys == sorted(keys, reverse=descending)
 

@@ -138,7 +138,7 @@ def test_layout_sorts_every_file_and_lets_a_lookup_skip_other_years(spark, awkwa
             keys = pq.ParquetFile(file.removeprefix("file://")).read([c for c in order if c != YEAR_COLUMN])
             listed = [tuple(row.values()) for row in keys.to_pylist()]
             assert listed == sorted(listed)
-    one_year = lookups.admissions_in_year(spark, output_dir)
+    one_year = lookups.admissions_in_year(spark, output_dir, 2023)
     assert {Path(file).parent.name for file in one_year.inputFiles()} == {f"{YEAR_COLUMN}=2023"}
     assert_matches_definition(one_year, "admissions_in_year", awkward_dir)
 

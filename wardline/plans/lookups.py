@@ -1,33 +1,22 @@
-"""Lookups with arguments, run on a folder. The defaults are sample requests that show each one at work."""
+"""The lookups, run on a folder. The functions that they call say exactly what each returns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.defaults import AS_OF
-from wardline.operators.combine import union_all
 from wardline.reports import donors, hospitals, search, stays
-from wardline.schema import STORED
-from wardline.sources.tables import Tables, empty
 from wardline.sources.warehouse import read_tables
 
-SAMPLE_YEAR = 2023
-SAMPLE_START = date(2022, 1, 1)
-SAMPLE_END = date(2024, 12, 31)
-
-# A hospital's id and a year of admission, or None for all years.
-RevenueRequest = tuple[int, int | None]
-
 
 def patient_history(
     spark: SparkSession,
     input_dir: str,
-    name: str = "quorvane",
-    start: date | None = SAMPLE_START,
-    end: date | None = SAMPLE_END,
+    name: str,
+    start: date | None = None,
+    end: date | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
     """The treatment history of patients found by part of their name, within optional admission dates."""
@@ -35,89 +24,48 @@ def patient_history(
 
 
 def patient_bill_search(
-    spark: SparkSession,
-    input_dir: str,
-    name: str = "qu_rvane",
-    start: date | None = SAMPLE_START,
-    end: date | None = SAMPLE_END,
+    spark: SparkSession, input_dir: str, name: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """Billed stays found by a pattern for the patient's name and by admission dates."""
+    """Billed stays found by a pattern for the patient's name, within optional admission dates."""
     return search.patient_bill_search(read_tables(spark, input_dir), name, start, end)
 
 
-def patient_name_search(spark: SparkSession, input_dir: str, name: str = "QUÓRVANE") -> DataFrame:
+def patient_name_search(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Patients found by part of their name, ignoring case and accents."""
     return search.patient_name_search(read_tables(spark, input_dir), name)
 
 
-def patients_with_condition(
-    spark: SparkSession, input_dir: str, condition: str = "Bronchial Infection"
-) -> DataFrame:
+def patients_with_condition(spark: SparkSession, input_dir: str, condition: str) -> DataFrame:
     """The patients who were ever admitted for a condition."""
     return search.patients_with_condition(read_tables(spark, input_dir), condition)
 
 
-def admissions_in_year(spark: SparkSession, input_dir: str, year: int = SAMPLE_YEAR) -> DataFrame:
+def admissions_in_year(spark: SparkSession, input_dir: str, year: int) -> DataFrame:
     """All stays admitted in one calendar year."""
     return stays.admissions_in_year(read_tables(spark, input_dir), year)
 
 
 def patient_admissions(
-    spark: SparkSession,
-    input_dir: str,
-    patient_id: int | None = None,
-    start: date | None = SAMPLE_START,
-    end: date | None = SAMPLE_END,
+    spark: SparkSession, input_dir: str, patient_id: int, start: date | None = None, end: date | None = None
 ) -> DataFrame:
-    """One patient's stays within admission dates; by default those of the patient with the lowest id."""
-    tables = read_tables(spark, input_dir)
-    if patient_id is None:
-        patient_id = min(_lowest_ids(tables, "patients", 1), default=None)
-    return stays.patient_admissions(tables, patient_id, start, end)
+    """One patient's stays, within optional admission dates."""
+    return stays.patient_admissions(read_tables(spark, input_dir), patient_id, start, end)
 
 
 def hospital_revenue_summary(
-    spark: SparkSession, input_dir: str, requests: Sequence[RevenueRequest] | None = None
+    spark: SparkSession, input_dir: str, hospital_id: int, year: int | None = None
 ) -> DataFrame:
-    """One row of revenue totals for each requested pair of hospital id and year."""
-    tables = read_tables(spark, input_dir)
-    return _revenue_reports(spark, tables, requests, hospitals.hospital_revenue_summary, hospitals.SUMMARY_SCHEMA)
+    """One hospital's revenue totals, for a year of admission or for all time."""
+    return hospitals.hospital_revenue_summary(read_tables(spark, input_dir), hospital_id, year)
 
 
 def hospital_revenue_monthly(
-    spark: SparkSession, input_dir: str, requests: Sequence[RevenueRequest] | None = None
-) -> DataFrame:
-    """Revenue by month for each requested pair of hospital id and year."""
-    tables = read_tables(spark, input_dir)
-    return _revenue_reports(spark, tables, requests, hospitals.hospital_revenue_monthly, hospitals.MONTHLY_SCHEMA)
-
-
-def blood_donor_match(
-    spark: SparkSession, input_dir: str, patient_ids: Sequence[int] | None = None, as_of: date = AS_OF
-) -> DataFrame:
-    """Compatible blood donors for each of some patients; by default the fourth and fifth by id."""
-    tables = read_tables(spark, input_dir)
-    if patient_ids is None:
-        patient_ids = _lowest_ids(tables, "patients", 5)[3:]
-    matches = [donors.blood_donor_match(tables, patient_id, as_of) for patient_id in patient_ids]
-    return union_all(matches) if matches else empty(spark, donors.MATCH_SCHEMA)
-
-
-def _revenue_reports(
-    spark: SparkSession,
-    tables: Tables,
-    requests: Sequence[RevenueRequest] | None,
-    report: Callable[[Tables, int, int | None], DataFrame],
-    schema: str,
+    spark: SparkSession, input_dir: str, hospital_id: int, year: int | None = None
 ) -> DataFrame:
-    """The sample requests are the fourth hospital by id in `SAMPLE_YEAR`, and the first in all years."""
-    if requests is None:
-        ids = _lowest_ids(tables, "hospitals", 4)
-        requests = [(fourth, SAMPLE_YEAR) for fourth in ids[3:]] + [(first, None) for first in ids[:1]]
-    answers = [report(tables, hospital_id, year) for hospital_id, year in requests]
-    return union_all(answers) if answers else empty(spark, schema)
+    """One hospital's revenue by month, for a year of admission or for all time."""
+    return hospitals.hospital_revenue_monthly(read_tables(spark, input_dir), hospital_id, year)
 
 
-def _lowest_ids(tables: Tables, table: str, count: int) -> list[int]:
-    column = STORED[table].id
-    return [row[0] for row in tables[table].select(column).orderBy(column).take(count)]
+def blood_donor_match(spark: SparkSession, input_dir: str, patient_id: int, as_of: date = AS_OF) -> DataFrame:
+    """Compatible blood donors for one patient, those of the same hospital first."""
+    return donors.blood_donor_match(read_tables(spark, input_dir), patient_id, as_of)

@@ -25,12 +25,6 @@ DONOR_AGES = (18, 65)
 SAME_HOSPITAL_LABEL = "⭐ Priority — Same Hospital"
 OTHER_HOSPITAL_LABEL = "   Available — Different Hospital"
 
-MATCH_SCHEMA = """
-    recipient_id bigint, donor_id bigint, donor_hospital_id bigint, recipient_hospital_id bigint,
-    recipient_name string, recipient_blood_type string, donor_name string, donor_blood_type string,
-    donor_age int, same_hospital int, donor_hospital string, match_priority string
-"""
-
 
 def donor_types(recipient_type: str) -> list[str]:
     """The blood types that carry no antigen (A, B or Rh) that the recipient lacks."""

@@ -16,16 +16,6 @@ from wardline.sources.tables import Tables
 
 HOSPITAL_NOT_FOUND = "Error: Hospital not found."
 
-SUMMARY_SCHEMA = """
-    hospital_id bigint, hospital string, report_year int, total_admissions bigint,
-    gross_revenue decimal(24,2), insured_amount decimal(24,2), collected_from_patients decimal(24,2),
-    uncollected decimal(24,2), fully_paid_bills bigint, outstanding_bills bigint
-"""
-MONTHLY_SCHEMA = """
-    hospital_id bigint, month string, admissions bigint,
-    revenue decimal(24,2), insured decimal(24,2), collected decimal(24,2)
-"""
-
 
 def hospital_scorecard(tables: Tables, as_of: date, min_admissions: int = 3) -> DataFrame:
     """Volume, length of stay, revenue and acuity of each hospital with enough stays, top revenue first."""
