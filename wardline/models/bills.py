@@ -128,7 +128,7 @@ def _billing_traits(as_of: date) -> dict[str, Column]:
         "treatments_per_day": F.log1p(treatments / days),
         "covered_share": _signed_log(covered / size),
         "paid_share": _signed_log(paid / size),
-        "cover_over_limit": F.log1p(F.greatest(covered - F.col("max_coverage"), F.lit(0.0)) / size),
+        "share_of_plan_limit": _signed_log(or_zero(F.try_divide(covered, "max_coverage"))),
     }
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.defaults import FORECAST_BEGINS
 from wardline.functions.dates import month_label, month_number
+from wardline.functions.money import or_zero
 from wardline.models.training import report
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
@@ -19,6 +20,9 @@ ADMISSION_FORECAST = "admission_forecast"
 # A season's factor is drawn toward 1 as if it had this many more stays that follow the trend.
 SEASON_PRIOR_STAYS = 20
 
+# With this many stays in its history, a hospital's own trend counts as much as the network's.
+TREND_PRIOR_STAYS = 500
+
 
 def admission_volume_forecast(
     spark: SparkSession,
@@ -30,20 +34,24 @@ def admission_volume_forecast(
 ) -> DataFrame:
     """Forecast each hospital's admissions from `first_month` on, beside what then happened.
 
-    The forecast is the hospital's own linear trend times a factor for the calendar month. Seasons
-    are learned from the whole network, since one hospital has too few stays to tell them from
-    noise. The baseline that it is measured against is the hospital's mean month.
+    The forecast is a linear trend times a factor for the calendar month. Seasons are learned from
+    the whole network, since one hospital has too few stays to tell them from noise. For the same
+    reason a small hospital's trend leans on the network's. The baseline that the forecast is measured
+    against is the hospital's mean month.
     """
     months = materialize(_monthly_stays(read_tables(spark, input_dir), first_month, months_of_history, months_ahead))
     step, stays, season = F.col("step"), F.col("stays"), F.col("season")
     hospital = Window.partitionBy("hospital_id")
+    mean_month = F.avg(F.when(step < 0, stays)).over(hospital)
+    trust = mean_month / (mean_month + TREND_PRIOR_STAYS / months_of_history)
+    trend = trust * _trend(stays / season, hospital) + (1 - trust) * mean_month * F.col("growth")
     figures = {
         "month": month_label(F.add_months(F.lit(first_month), step)),
         "actual_admissions": stays,
-        "forecast_admissions": _trend(stays / season, hospital) * season,
-        "baseline_admissions": F.avg(F.when(step < 0, stays)).over(hospital),
+        "forecast_admissions": trend * season,
+        "baseline_admissions": mean_month,
     }
-    ahead = months.join(_seasons(months), "step").withColumns(figures).where(step >= 0)
+    ahead = months.join(_network_factors(months), "step").withColumns(figures).where(step >= 0)
     errors = {
         "model_error": F.expr("sum(abs(actual_admissions - forecast_admissions))"),
         "baseline_error": F.expr("sum(abs(actual_admissions - baseline_admissions))"),
@@ -62,17 +70,22 @@ def _monthly_stays(tables: Tables, first_month: date, history: int, ahead: int)
     return tables.hospitals.select("hospital_id", steps).join(counts, ["hospital_id", "step"], "left").fillna(0)
 
 
-def _seasons(months: DataFrame) -> DataFrame:
-    """For each `step`, how the network's stays in that calendar month have compared with their trend."""
-    # One row per month is left, so the window needs no partitioning.
+def _network_factors(months: DataFrame) -> DataFrame:
+    """For each `step`: the network's trend over its mean month, and its calendar month's stays over that trend."""
+    # One row per month is left, so the windows need no finer partitioning.
+    all_months, same_month = Window.partitionBy(), Window.partitionBy(F.pmod("step", F.lit(12)))
     network = months.groupBy("step").agg(F.sum("stays").alias("stays"))
-    same_month = Window.partitionBy(F.pmod("step", F.lit(12)))
 
-    def in_history(column: str) -> Column:
-        return F.sum(F.when(F.col("step") < 0, F.col(column)).otherwise(0)).over(same_month) + SEASON_PRIOR_STAYS
+    def past(column: str) -> Column:
+        return F.when(F.col("step") < 0, F.col(column))
+
+    def in_season(column: str) -> Column:
+        return or_zero(F.sum(past(column)).over(same_month)) + SEASON_PRIOR_STAYS
 
-    return network.withColumn("trend", _trend(F.col("stays"), Window.partitionBy())).select(
-        "step", (in_history("stays") / in_history("trend")).alias("season")
+    return network.withColumn("trend", _trend(F.col("stays"), all_months)).select(
+        "step",
+        or_zero(F.try_divide("trend", F.avg(past("stays")).over(all_months))).alias("growth"),
+        (in_season("stays") / in_season("trend")).alias("season"),
     )
 
 
