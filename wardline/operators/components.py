@@ -7,12 +7,16 @@ expectation. So a chain of n nodes takes about log n passes, and finished compon
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.combine import look_up
 from wardline.sources.scratch import materialize
 
+# The first passes go by the ids themselves. That barely shortens a chain, but it finishes the stars
+# and small clusters that are far more common, which hashes would only halve.
+PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (`a`, `b`) to (`node`, `component`) for each node on an edge.
@@ -27,20 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later passes have fewer nodes, so resolving from the last keeps the joins small.
     components = merges.pop()
     while merges:
-        onward = components.toDF("component", "merged_into")
-        components = (
-            look_up(merges.pop(), onward, "component")
-            .select("node", F.coalesce("merged_into", "component").alias("component"))
-        )
-        if merges:
-            components = materialize(components)
-    return components
+        followed = look_up(merges.pop(), components.toDF("component", "merged_into"), "component")
+        components = followed.select("node", F.coalesce("merged_into", "component").alias("component"))
+    return materialize(components)
 
 
 def _choose_neighbours(edges: DataFrame, pass_number: int) -> DataFrame:
-    # The first pass goes by the ids themselves, which collapses a star around its lowest id at once.
-    def priority(node: str):
-        return F.xxhash64(node, F.lit(pass_number)) if pass_number else F.col(node)
+    def priority(node: str) -> Column:
+        return F.col(node) if pass_number < PASSES_BY_ID else F.xxhash64(node, F.lit(pass_number))
 
     better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
     return (
