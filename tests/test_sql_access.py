@@ -102,6 +102,14 @@ STATEMENTS = {
         from admissions
         """,
     ),
+    "ages, the time and the user": (
+        "select timestampdiff(year, dob, date '2030-06-30'), isnotnull(now()), isnotnull(current_user()) from patients",
+        "select date_sub('year', dob, date '2030-06-30'), true, true from patients",
+    ),
+    "a second join to the stays of one patient": """
+        select distinct other.patient_id, other.hospital_id = own.hospital_id
+        from admissions other join admissions own on own.patient_id = 1
+    """,
     "arithmetic": "select round(total_amount * 3 + 1, 1), round(total_amount, 0), bill_id / 8 from billing",
     "texts": """
         select trim(full_name), coalesce(contact_email, 'none'), contact_phone || ' ' || cast(dob as string)

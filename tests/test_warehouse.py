@@ -82,6 +82,13 @@ def test_upserts_hide_earlier_rows_before_and_after_compaction(spark, warehouse,
     assert by_key(read_tables(spark, output_dir)["notes"], "id", "value") == {0: "a", 1: "b", 2: "c", 3: "c"}
 
 
+def test_the_last_of_several_upserts_in_one_version_wins(spark, warehouse):
+    with warehouse.update() as draft:
+        for value in ("b", "c", "a"):
+            draft.upsert("notes", spark.range(1).withColumn("value", F.lit(value)), ["id"])
+    assert rows(warehouse.current["notes"]) == [(0, "a")]
+
+
 def test_many_small_writes_are_merged_without_rewriting_the_bulk(spark, warehouse, monkeypatch):
     monkeypatch.setattr("wardline.sources.warehouse.MAX_FOLDERS", 3)
     for number, size in enumerate([100_000, 5, 4, 3, 2, 1]):

@@ -11,7 +11,7 @@ RECORDS_BEGIN = date(2021, 1, 1)
 # Stays entered before this instant are not expected in the audit log.
 AUDIT_BEGINS = datetime(2024, 10, 1, tzinfo=UTC)
 
-# Models learn from what was known before this day and are judged on what came after.
+# Models learn from what was known before this day and are assessed on what came after.
 SCORING_BEGINS = date(2024, 7, 1)
 
 # The first month that is forecast rather than learned from.

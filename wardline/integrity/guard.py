@@ -34,7 +34,7 @@ def below_cost() -> Column:
 
 
 def billing_guard(tables: Tables) -> DataFrame:
-    """The guard's verdict on every submitted bill, each judged by itself."""
+    """The guard's verdict on every submitted bill, each assessed by itself."""
     submissions = tables.bill_submissions.select("submission_id", "admission_id", "total_amount").distinct()
     return with_treatment_total(submissions, treatment_totals(tables.treatments)).select(
         "submission_id",

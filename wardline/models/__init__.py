@@ -2,5 +2,5 @@
 
 They take the same folders as the jobs in `wardline.plans`. Each publishes its scores, its fitted
 model and its quality figures as one version of the warehouse, and returns the scores. Predictive
-models train on earlier stays and are judged on later ones.
+models train on earlier stays and are assessed on later ones.
 """

@@ -1,13 +1,11 @@
 """Checking raw insert requests and appending the good ones to their tables.
 
-Each request is judged once. Its verdict is published in a ledger together with the rows, quarantine
+Each request is assessed once. Its verdict is published in a ledger together with the rows, quarantine
 and audit entries that follow from it, so a rerun takes only the requests that have arrived since.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +14,7 @@ from wardline.changes.ids import rows_listed_in, with_new_ids
 from wardline.integrity.columns import REASON_SEPARATOR, reason
 from wardline.integrity.keys import repeats, with_orphan_reasons
 from wardline.integrity.payloads import check_payloads, typed_columns
-from wardline.schema import ADMISSIONS, DOCTORS, INTAKE_RECORDS, PATIENTS, TREATMENTS, TableSpec
-from wardline.session import run_together
+from wardline.schema import ADMISSIONS, DOCTORS, INTAKE_RECORDS, PATIENTS, TREATMENTS, Field, TableSpec
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 from wardline.sources.warehouse import Draft, Warehouse, read_tables
@@ -26,7 +23,7 @@ FAULTY_RECORDS = "intake_quarantine"
 
 
 def ledger_table(table: str) -> str:
-    """Lists each judged request for `table`: its `intake_id`, its `verdict` and the id that it got."""
+    """Lists each assessed request for `table`: its `intake_id`, its `verdict` and the id that it got."""
     return f"{table}_intake_ledger"
 
 
@@ -73,41 +70,40 @@ def doctor_intake_load(spark: SparkSession, input_dir: str, output_dir: str | No
 def _load(spark: SparkSession, input_dir: str, output_dir: str | None, spec: TableSpec) -> DataFrame:
     requests = read_tables(spark, input_dir).intake_records.where(F.col("target_table") == spec.name).distinct()
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        judged = _judge(draft.unseen(ledger_table(spec.name), requests, "intake_id"), spec, draft)
-        refused = judged.where("verdict != 'accepted'").select(*INTAKE_RECORDS.columns, "verdict", "reasons")
-        run_together(
-            spark, [partial(_store, draft, spec, judged), partial(draft.append, quarantine_table(spec.name), refused)]
-        )
+        assessed = _assess(draft.unseen(ledger_table(spec.name), requests, "intake_id"), spec, draft)
+        refused = assessed.where("verdict != 'accepted'").select(*INTAKE_RECORDS.columns, "verdict", "reasons")
+        stored = _store(draft, spec, assessed.where("verdict = 'accepted'"))
+        ledger = stored.unionByName(refused, allowMissingColumns=True).select("intake_id", "verdict", spec.id)
+        draft.append_each({quarantine_table(spec.name): refused, ledger_table(spec.name): ledger})
     return rows_listed_in(draft[ledger_table(spec.name)], draft, spec.name)
 
 
-def _judge(requests: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
+def _assess(requests: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
     """Each request with its typed row, and the first `verdict` that applies with its `reasons`."""
     typed = check_payloads(requests, [spec]).select(*INTAKE_RECORDS.columns, "reasons", *typed_columns(spec))
     is_invalid = F.size("reasons") > 0
     verdict = F.when(is_invalid, "invalid").when(F.size("orphan_reasons") > 0, "orphan").otherwise("accepted")
     reasons = F.when(is_invalid, F.col("reasons")).otherwise(F.col("orphan_reasons"))
-    judged = with_orphan_reasons(typed, spec, tables).withColumns({"verdict": verdict, "reasons": reasons})
-    judged = materialize(judged.drop("orphan_reasons"))
+    assessed = with_orphan_reasons(typed, spec, tables).withColumns({"verdict": verdict, "reasons": reasons})
+    assessed = materialize(assessed.drop("orphan_reasons"))
     for field in spec.fields:
         if field.unique:
-            taken = repeats(judged.where("verdict = 'accepted'"), field, "intake_id", tables[spec.name])
-            is_taken = F.col("taken")
-            overruled = {
-                "verdict": F.when(is_taken, "duplicate").otherwise(F.col("verdict")),
-                "reasons": F.when(is_taken, F.lit([reason(field.name, "duplicate")])).otherwise(F.col("reasons")),
-            }
-            marked = judged.join(taken.withColumn("taken", F.lit(True)), "intake_id", "left")
-            judged = materialize(marked.withColumns(overruled).drop("taken"))
-    return judged
-
-
-def _store(draft: Draft, spec: TableSpec, judged: DataFrame) -> None:
-    accepted = with_new_ids(judged.where("verdict = 'accepted'"), draft, spec.name, ["intake_id"])
-    stored = draft.append(spec.name, accepted.select(*spec.columns, "intake_id", "verdict", "submitted_by"))
-    verdicts = stored.select("intake_id", "verdict", spec.id).unionByName(
-        judged.where("verdict != 'accepted'").select("intake_id", "verdict"), allowMissingColumns=True
-    )
-    draft.append(ledger_table(spec.name), verdicts)
+            assessed = materialize(_refuse_duplicates(assessed, field, tables[spec.name]))
+    return assessed
+
+
+def _refuse_duplicates(assessed: DataFrame, field: Field, stored: DataFrame) -> DataFrame:
+    """Only a request that is otherwise accepted can take a unique value away from later ones."""
+    taken = repeats(assessed.where("verdict = 'accepted'"), field, "intake_id", stored).withColumn("taken", F.lit(True))
+    refusal = {"verdict": "duplicate", "reasons": [reason(field.name, "duplicate")]}
+    overruled = {name: F.when(F.col("taken"), F.lit(value)).otherwise(F.col(name)) for name, value in refusal.items()}
+    return assessed.join(taken, "intake_id", "left").withColumns(overruled).drop("taken")
+
+
+def _store(draft: Draft, spec: TableSpec, accepted: DataFrame) -> DataFrame:
+    """Append the accepted rows with new ids. A new stay is logged as made by its submitter on receipt."""
+    numbered = with_new_ids(accepted, draft, spec.name, ["intake_id"])
+    stored = draft.append(spec.name, numbered.select(*spec.columns, "intake_id", "verdict", "submitted_by"))
     if spec is ADMISSIONS:
         log_admissions(draft, stored, F.col("submitted_by"), F.col("created_at"))
+    return stored

@@ -68,7 +68,7 @@ def load_scripts(
 
     Rows without an id are numbered in the order of the scripts. Statements and rows that cannot be
     read go to `SCRIPT_ERRORS`, and those are what the job returns. Values are converted but not
-    judged; run `database_load` on the result for that.
+    assessed; run `database_load` on the result for that.
     """
     statements = materialize(read_statements(spark, input_dir, line_end))
     is_known = F.col("table").isin(*STORED)

@@ -38,7 +38,7 @@ with rules (target_table, column_name, required, kind, size, choices) as (
 ), records as (
     select distinct intake_id, target_table, if(try(json_type(payload)) = 'OBJECT', payload, null) as object
     from intake_records
-), judged as (
+), assessed as (
     select intake_id, '*' as column_name, target_table,
            case
                when (target_table in (select target_table from rules)) is not true then 'unknown_target'
@@ -63,4 +63,4 @@ with rules (target_table, column_name, required, kind, size, choices) as (
     from (select *, json_extract_string(object, column_name) as sent from records join rules using (target_table))
     where object is not null
 )
-from judged where rule is not null
+from assessed where rule is not null

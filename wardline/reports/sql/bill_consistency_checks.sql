@@ -1,7 +1,7 @@
 with bills as (
     select *, coalesce(insurance_covered, 0) as covered, total_amount - covered - coalesce(patient_paid, 0) as owed
     from billing left join admissions using (admission_id) left join insurance_providers using (provider_id)
-), judged as (
+), assessed as (
     select bill_id, admission_id, hospital_id,
            total_amount < 0 as negative_total,
            owed < 0 as overpaid,
@@ -14,5 +14,5 @@ with bills as (
     from bills
 )
 select bill_id, rule, admission_id, hospital_id
-from (unpivot judged on columns(* exclude (bill_id, admission_id, hospital_id)) into name rule value broken)
+from (unpivot assessed on columns(* exclude (bill_id, admission_id, hospital_id)) into name rule value broken)
 where broken

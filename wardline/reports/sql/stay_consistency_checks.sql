@@ -1,4 +1,4 @@
-with judged as (
+with assessed as (
     select s.admission_id, s.patient_id, s.hospital_id,
            s.discharge_date < s.admission_date as ends_before_start,
            s.admission_date < p.dob as before_birth,
@@ -18,5 +18,5 @@ with judged as (
     left join departments dep on dep.department_id = s.department_id
 )
 select admission_id, rule, patient_id, hospital_id
-from (unpivot judged on columns(* exclude (admission_id, patient_id, hospital_id)) into name rule value broken)
+from (unpivot assessed on columns(* exclude (admission_id, patient_id, hospital_id)) into name rule value broken)
 where broken

@@ -159,8 +159,9 @@ class Draft(Version):
         self.entries[table] = Entry([folder], buckets=buckets)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, one per key, which hide the rows of earlier versions with their key."""
-        revised = rows.withColumn(_REVISION, F.lit(self.number).cast("long"))
+        """Add `rows`, one per key, which hide the earlier rows with their key."""
+        revision = self.progress[f"revision {table}"] = self.progress.get(f"revision {table}", 0) + 1
+        revised = rows.withColumn(_REVISION, F.lit(revision).cast("long"))
         self._write(table, revised, self._with_room(table), key)
 
     def rewrite(self, table: str, where: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -69,7 +69,8 @@ def stream_hospital_revenue(
 
     The stored bills are summed once. After that, a micro-batch takes out the bills that it replaces
     and adds their successors. A submission counts only if it is newer than the one in force for its
-    stay, which also makes repeated deliveries harmless.
+    stay, which also makes repeated deliveries harmless. The totals build on the stored stays and bills,
+    so use a warehouse in which no other job changes those.
     """
     submissions = (
         read_feed(spark, input_dir, "bill_submissions", files_per_batch)
