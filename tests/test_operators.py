@@ -91,6 +91,7 @@ def test_numbers_and_ranks_run_across_slices(events, tiny_slices):
     )
     numbered = number_rows(events, ["value", "id"], "number", start=100)
     assert by_key(numbered, "id", "number") == by_key(expected, "id", "number")
+    assert [row.number for row in numbered.collect()] == list(range(100, 1600))
     assert by_key(rank_rows(events, ["key"], "rank"), "id", "rank") == by_key(expected, "id", "rank")
 
 

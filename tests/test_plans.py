@@ -97,6 +97,10 @@ def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(pl
     assert not re.search("Broadcast|Cartesian", plans_of_job(name))
 
 
+def test_exact_tiers_and_their_order_take_one_shuffle_of_the_patients(spark, awkward_dir, tiny_slices):
+    assert plan_of(reports.patient_spend_tiers(spark, awkward_dir)).count("Exchange") == 1
+
+
 def test_accents_are_folded_without_python(spark, awkward_dir):
     assert "Python" not in plan_of(lookups.patient_name_search(spark, awkward_dir, "é"))
 

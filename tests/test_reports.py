@@ -43,7 +43,7 @@ def billed(*amounts_and_stays: tuple[object, dict]) -> dict[str, list[dict]]:
         ("recent_audit", ["changed_at", "log_id"], True),
     ],
 )
-def test_reports_come_in_their_order(spark, awkward_dir, name, columns, descending):
+def test_reports_come_in_their_order(spark, awkward_dir, tiny_slices, name, columns, descending):
     keys = [[row[column] for column in columns] for row in ready_job(name)(spark, awkward_dir).collect()]
     assert len(keys) > 1
     assert keys == sorted(keys, reverse=descending)

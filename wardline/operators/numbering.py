@@ -17,7 +17,7 @@ from wardline.operators.slices import SLICE, sample_cuts, with_slice
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Add consecutive numbers from `start`. Rows that tie in `order` should be alike in all columns."""
+    """Sort by `order` and add consecutive numbers from `start`. Rows that tie should be alike in all columns."""
     return _count_off(rows, order, F.lit(1), name, start)
 
 
@@ -45,4 +45,6 @@ def _count_off(rows: DataFrame, order: Sequence[str], weight: Column, name: str,
     starts = accumulate((weights.get(index, 0) for index in range(len(cuts))), initial=start)
     start_of_slice = F.get(F.from_json(F.lit(str(list(starts))), "array<bigint>"), SLICE)
     so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return sliced.withColumn(name, start_of_slice + F.sum(weight).over(so_far) - weight).drop(SLICE)
+    # Slice n goes to partition n, so no two slices share a task and the partitions are in order too.
+    in_order = sliced.repartitionById(len(cuts) + 1, SLICE).sortWithinPartitions(SLICE, *order)
+    return in_order.withColumn(name, start_of_slice + F.sum(weight).over(so_far) - weight).drop(SLICE)

@@ -29,7 +29,7 @@ MAX_ROWS = 5_000_000
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
-# Slices are hashed to shuffle partitions, so several per partition even out collisions.
+# Several slices for each shuffle partition keep the tasks even although slices differ in size.
 SLICES_PER_PARTITION = 4
 
 
