@@ -138,6 +138,7 @@ def test_bucketed_stays_and_bills_join_without_a_shuffle(spark, awkward_dir, out
     for table in spark.catalog.listTables():
         spark.sql(f"drop table {table.name}")
     assert not re.search(r"Exchange|\bSort\b", plan_of(read_tables(spark, output_dir).billed_stays()))
+    assert "partitioning(admission_id" not in plan_of(lookups.hospital_revenue_summary(spark, output_dir, 1, 2023))
     assert_matches_definition(reports.hospital_revenue(spark, output_dir), "hospital_revenue", awkward_dir)
     updated = admissions.discharge_update(spark, awkward_dir, output_dir)
     assert_matches_definition(updated, "discharge_update", awkward_dir)

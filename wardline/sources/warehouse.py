@@ -96,8 +96,9 @@ class Version(Tables):
             year = re.search(rf"/{YEAR_COLUMN}=(\d+)$", folder)
             return year is None or first <= int(year[1]) <= last
 
-        folders = [folder for folder in self.entry("admissions").folders if may_match(folder)]
-        return self._scan("admissions", Entry(folders)).where(within("admission_date", start, end))
+        entry = self.entry("admissions")
+        entry = replace(entry, folders=[folder for folder in entry.folders if may_match(folder)])
+        return self._scan("admissions", entry).where(within("admission_date", start, end))
 
     def fingerprint(self, *tables: str) -> str:
         """A digest that changes when the files of these tables do, for telling a restart from a new run."""
