@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tests.awkward import awkward_network
 from tests.network import write_network
 from wardline import Tables, build_session, read_tables
-from wardline.operators.slices import MIN_ROWS_SETTING
+from wardline.operators.slices import MAX_ROWS_SETTING
 
 # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler never pays off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -39,6 +39,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample networks sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -85,4 +87,4 @@ def configure(spark):
 @pytest.fixture
 def tiny_slices(configure) -> None:
     """Makes small tables take the paths that are meant for huge ones."""
-    configure({MIN_ROWS_SETTING: 5})
+    configure({MAX_ROWS_SETTING: 20})

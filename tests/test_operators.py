@@ -17,8 +17,8 @@ from wardline.operators.claims import first_come_winners
 from wardline.operators.combine import latest_per_key
 from wardline.operators.components import connected_components
 from wardline.operators.groups import join_texts, lower_median
-from wardline.operators.numbering import number_rows, rank_rows, tile_of
-from wardline.operators.slices import SLICE, sample_cuts, with_slice
+from wardline.operators.numbering import number_rows, tile_of, total_before
+from wardline.operators.slices import MAX_ROWS_SETTING, SLICE, sample_cuts, with_slice
 from wardline.operators.timeline import Timeline
 from wardline.sources.scratch import materialize
 
@@ -59,7 +59,12 @@ def test_slices_follow_the_order_and_are_about_even(events, tiny_slices):
     assert max(map(slices.count, set(slices))) < 3 * len(slices) / len(cuts)
 
 
-def test_timeline_equals_plain_windows_while_splitting_hot_keys(events, tiny_slices):
+def test_slices_grow_in_number_with_the_rows(spark):
+    assert [len(sample_cuts(spark.range(count), ["id"])) + 1 for count in (0, 1000, 2**16, 2**22)] == [1, 1, 8, 64]
+
+
+def test_timeline_equals_plain_windows_while_splitting_hot_keys(events, configure):
+    configure({MAX_ROWS_SETTING: 47})
     value = F.col("value")
     timeline = Timeline.of(events, "key", ["day", "id"])
     assert timeline.hot_keys == [7, 20]
@@ -82,17 +87,18 @@ def test_timeline_leaves_ordinary_keys_whole(spark, tiny_slices):
     assert Timeline.of(even, "key", ["id"]).hot_keys == []
 
 
-def test_numbers_and_ranks_run_across_slices(events, tiny_slices):
+def test_numbers_and_totals_run_across_slices(events, tiny_slices):
     expected = events.withColumns(
         {
             "number": F.row_number().over(Window.orderBy("value", "id")) + 99,
-            "rank": F.rank().over(Window.orderBy("key")),
+            "total": F.sum("key").over(Window.orderBy("day", "id")) - F.col("key"),
         }
     )
     numbered = number_rows(events, ["value", "id"], "number", start=100)
     assert by_key(numbered, "id", "number") == by_key(expected, "id", "number")
     assert [row.number for row in numbered.collect()] == list(range(100, 1600))
-    assert by_key(rank_rows(events, ["key"], "rank"), "id", "rank") == by_key(expected, "id", "rank")
+    totals = total_before(events, ["day", "id"], F.col("key"), "total")
+    assert by_key(totals, "id", "total") == by_key(expected, "id", "total")
 
 
 @pytest.mark.parametrize("count", [1, 3, 4, 5, 10, 11])
@@ -144,11 +150,10 @@ def test_components_equal_flood_fill_and_a_long_chain_takes_few_passes(frame, mo
     assert len(writes) < 50
 
 
-@pytest.mark.parametrize("max_walked", [151, 10_000])
-def test_claims_are_settled_as_if_one_by_one_and_a_long_chain_takes_few_passes(frame, monkeypatch, max_walked):
+def test_claims_are_settled_as_if_one_by_one_and_a_long_chain_takes_few_passes(frame, monkeypatch):
     random = Random(0)
     wants = {n: {random.choice([-1, random.randrange(150)]) for _ in range(random.randint(1, 3))} for n in range(150)}
-    wants |= {n: {n, n + 1} for n in range(1000, 1200)}
+    wants |= {n: {n, n + 1} for n in range(1000, 1200)} | {n: {n, n + 2} for n in range(2000, 2200)}
     expected, taken = [], set()
     for claimant, resources in sorted(wants.items()):
         if not taken & resources:
@@ -156,5 +161,5 @@ def test_claims_are_settled_as_if_one_by_one_and_a_long_chain_takes_few_passes(f
             expected.append((claimant,))
     writes = count_passes(monkeypatch, claims)
     pairs = frame("claimant resource", [(claimant, resource) for claimant in wants for resource in wants[claimant]])
-    assert rows(first_come_winners(pairs, max_walked)) == expected
+    assert rows(first_come_winners(pairs)) == expected
     assert len(writes) < 20

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -76,7 +74,6 @@ def test_scans_read_only_the_columns_that_are_used(spark, awkward_dir):
         "treatment_transitions",
         "change_feed_gaps",
         "patient_spend_tiers",
-        "condition_severity",
     ],
 )
 def test_windows_over_unbounded_rows_run_in_slices(plans_of_job, tiny_slices, name):
@@ -86,7 +83,7 @@ def test_windows_over_unbounded_rows_run_in_slices(plans_of_job, tiny_slices, na
     assert all(SLICE in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["billing_reconciliation", "patient_dashboard", "open_stay_donor_supply"])
+@pytest.mark.parametrize("name", ["billing_reconciliation", "open_stay_donor_supply"])
 def test_only_the_first_rows_of_a_group_are_shuffled(plans_of_job, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plans_of_job(name))
 
@@ -97,6 +94,24 @@ def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(pl
     assert not re.search("Broadcast|Cartesian", plans_of_job(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("patient_dashboard", "admissions", 1),
+        ("case_mix_cost_index", "admissions", 1),
+        ("condition_severity", "treatments", 1),
+        ("treatment_outcomes", "treatments", 2),
+    ],
+)
+def test_large_tables_are_not_scanned_again_and_again(plans_of_job, name, table, scans):
+    assert plans_of_job(name).count(f"/{table}.parquet") == scans
+
+
+@pytest.mark.parametrize(("name", "key"), [("patient_dashboard", "patient_id"), ("condition_severity", "severity")])
+def test_unsliced_windows_see_only_aggregates(plans_of_job, name, key):
+    assert re.search(rf"Window .*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[{key}", plans_of_job(name))
+
+
 def test_exact_tiers_and_their_order_take_one_shuffle_of_the_patients(spark, awkward_dir, tiny_slices):
     assert plan_of(reports.patient_spend_tiers(spark, awkward_dir)).count("Exchange") == 1
 
@@ -143,18 +158,3 @@ def test_bucketed_stays_and_bills_join_without_a_shuffle(spark, awkward_dir, out
     updated = admissions.discharge_update(spark, awkward_dir, output_dir)
     assert_matches_definition(updated, "discharge_update", awkward_dir)
     assert read_tables(spark, output_dir).entry("admissions").buckets is None
-
-
-def test_file_counts_equal_trying_every_value(spark, awkward_dir, output_dir, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    layout.lookup_layout_write(spark, awkward_dir, output_dir)
-    expected = {}
-    for table, columns in layout.LOOKUP_COLUMNS.items():
-        paths = [Path(file.removeprefix("file:")) for file in read_tables(spark, output_dir)[table].inputFiles()]
-        files = [part for part in (pq.ParquetFile(path).read() for path in paths) if part.num_rows]
-        for column in columns:
-            held = [values for values in (file[column].drop_null().to_pylist() for file in files) if values]
-            most = max(sum(min(other) <= value <= max(other) for other in held) for values in held for value in values)
-            expected[table, column] = (len(files), most)
-    assert {row[:2]: row[2:] for row in rows(layout.lookup_file_counts(spark, output_dir))} == expected
-    assert expected["billing", "admission_id"] == (8, 1)

@@ -2,51 +2,50 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.combine import look_up, union_all
+from wardline.operators.components import connected_components
 from wardline.sources.scratch import materialize
 
-# The most claims that one pass may walk through in order.
-MAX_WALKED_CLAIMS = 200_000
+PARALLEL_PASSES = 3
 
+_WINNERS_PER_BATCH = 10_000
 
-def first_come_winners(claims: DataFrame, max_walked: int = MAX_WALKED_CLAIMS) -> DataFrame:
-    """From distinct integer pairs (`claimant`, `resource`) to the `claimant`s who get all they claim.
+
+def first_come_winners(claims: DataFrame) -> DataFrame:
+    """From distinct pairs of a bigint `claimant` and a `resource` to the `claimant`s who get all they claim.
 
     Claimants are served in ascending order. One who finds a resource taken gets nothing, and so
-    blocks nobody. Each pass lets everyone win who is first in line for all their resources and
-    drops those they beat, which settles independent groups of any size at once. Only a chain, in
-    which each outcome hangs on the one before, resists that. When passes stall, the head of the
-    queue is also walked in order, `max_walked` claims at a time, so a chain needs few passes too.
+    blocks nobody. Each of a few passes lets everyone win who is first in line for all their resources
+    and drops those they beat, which settles a crowd around one resource at once, however large. What
+    is left are chains, in which each outcome hangs on the one before. Those fall into groups that
+    share no resource, and the executors walk each group in order.
     """
     pending = materialize(claims)
-    left = pending.count()
     winners = [pending.select("claimant").limit(0)]
-    stalled = False
-    while left:
-        won = _first_in_line(pending)
-        if stalled:
-            won = won.union(_walk_head(pending, max_walked)).distinct()
-        winners.append(materialize(won))
+    for _ in range(PARALLEL_PASSES):
+        winners.append(materialize(_first_in_line(pending)))
         pending = materialize(_still_open(pending, winners[-1]))
-        before, left = left, pending.count()
-        stalled = left > before / 2
-    return union_all(winners)
+        if pending.isEmpty():
+            return union_all(winners)
+    return union_all([*winners, materialize(_walk_groups(pending))])
 
 
-def _first_in_line(pending: DataFrame) -> DataFrame:
+def _with_first(pending: DataFrame) -> DataFrame:
     firsts = pending.groupBy("resource").agg(F.min("claimant").alias("first"))
-    return (
-        look_up(pending, firsts, "resource", "inner")
-        .groupBy("claimant")
-        .agg(F.min("first").alias("first"))
-        .where("first = claimant")
-        .select("claimant")
-    )
+    return look_up(pending, firsts, "resource", "inner")
+
+
+def _first_in_line(pending: DataFrame) -> DataFrame:
+    earliest_rival = _with_first(pending).groupBy("claimant").agg(F.min("first").alias("first"))
+    return earliest_rival.where("first = claimant").select("claimant")
 
 
 def _still_open(pending: DataFrame, winners: DataFrame) -> DataFrame:
@@ -56,16 +55,24 @@ def _still_open(pending: DataFrame, winners: DataFrame) -> DataFrame:
     return look_up(pending, settled, "claimant", "left_anti")
 
 
-def _walk_head(pending: DataFrame, max_walked: int) -> DataFrame:
-    head = pending.select("claimant", "resource").orderBy("claimant").limit(max_walked).collect()
-    queue = [(claimant, {row[1] for row in rows}) for claimant, rows in groupby(head, lambda row: row[0])]
-    if len(head) == max_walked:
-        # The last claimant's claims may be incomplete, so a later pass decides on them.
-        queue.pop()
-    taken, won = set(), []
-    for claimant, resources in queue:
-        if taken.isdisjoint(resources):
-            taken |= resources
-            won.append(claimant)
-    listed = F.from_json(F.lit(str(won)), "array<bigint>")
-    return pending.sparkSession.range(1).select(F.explode(listed).alias("claimant"))
+def _walk_groups(pending: DataFrame) -> DataFrame:
+    """A task streams its groups' claims, and holds only the resources taken so far in the current group."""
+
+    def winners(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        claims = (claim for batch in batches for claim in batch.to_pylist())
+        for _, group in groupby(claims, itemgetter("component")):
+            taken = set()
+            for claimant, own in groupby(group, itemgetter("claimant")):
+                wanted = [claim["resource"] for claim in own]
+                if taken.isdisjoint(wanted):
+                    taken.update(wanted)
+                    yield claimant
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = winners(batches)
+        while some := list(islice(found, _WINNERS_PER_BATCH)):
+            yield pa.record_batch({"claimant": some})
+
+    groups = connected_components(_with_first(pending).selectExpr("first as a", "claimant as b"))
+    grouped = pending.join(groups.withColumnRenamed("node", "claimant"), "claimant").repartition("component")
+    return grouped.sortWithinPartitions("component", "claimant").mapInArrow(walk, "claimant bigint")

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.text import cut_to_bytes
 from wardline.operators.combine import look_up
+from wardline.sources.scratch import materialize
 
 # Lists in reports are cut to this many UTF-8 bytes, as MySQL's GROUP_CONCAT does by default.
 LIST_BYTES = 1024
@@ -26,16 +27,17 @@ def join_texts(
     Even empty texts fill the list with separators, so only a fixed number of rows can show. Spark
     applies that limit in every task before the shuffle, so a huge group is never brought together.
     """
-    can_show = ceil(max_bytes / len(separator.encode())) + 1
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    in_order = F.sort_array(F.collect_list(F.struct("place", text)))[text]
-    return (
-        rows.select(key, text, place.alias("place"))
-        .where(F.col("place") <= can_show)
-        .groupBy(key)
-        .agg(F.array_join(in_order, separator).alias(text))
-        .withColumn(text, cut_to_bytes(F.col(text), max_bytes))
-    )
+    shown = rows.select(key, text, place.alias("place")).where(F.col("place") <= _can_show(separator, max_bytes))
+    return shown.groupBy(key).agg(joined_by_place(text, separator, max_bytes).alias(text))
+
+
+def joined_by_place(text: str, separator: str, max_bytes: int = LIST_BYTES) -> Column:
+    """Aggregate: `text` joined in order of the row number `place` and cut. Only rows that can show are gathered."""
+    shown = F.when(F.col("place") <= _can_show(separator, max_bytes), F.struct("place", text))
+    joined = F.array_join(F.sort_array(F.collect_list(shown))[text], separator)
+    # The cut uses its text several times; as the argument of a function it is joined only once.
+    return F.transform(F.array(joined), lambda whole: cut_to_bytes(whole, max_bytes))[0]
 
 
 def lower_median(rows: DataFrame, key: Sequence[str], amount: str, name: str) -> DataFrame:
@@ -45,19 +47,24 @@ def lower_median(rows: DataFrame, key: Sequence[str], amount: str, name: str) ->
     band find it. Both windows run over counts, so their size is bounded by the type of `amount`.
     """
     group = Window.partitionBy(*key)
-    banded = rows.select(*key, amount, F.floor(amount, F.lit(-_MEDIAN_BAND_DIGITS)).alias("band"))
+    counts = materialize(rows.groupBy(*key, amount).count())
+    banded = counts.withColumn("band", F.floor(amount, F.lit(-_MEDIAN_BAND_DIGITS)))
     below_band = F.sum("count").over(group.orderBy("band")) - F.col("count")
     middle_band = (
         banded.groupBy(*key, "band")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumn("place", F.shiftright(F.sum("count").over(group) + 1, 1) - below_band)
         .where(F.col("place").between(1, F.col("count")))
         .drop("count")
     )
     return (
-        look_up(banded.groupBy(*key, "band", amount).count(), middle_band, [*key, "band"], "inner")
+        look_up(banded, middle_band, [*key, "band"], "inner")
         .withColumn("reached", F.sum("count").over(group.orderBy(amount)))
         .where("reached >= place")
         .groupBy(*key)
         .agg(F.min(amount).alias(name))
     )
+
+
+def _can_show(separator: str, max_bytes: int) -> int:
+    return ceil(max_bytes / len(separator.encode())) + 1

@@ -1,4 +1,4 @@
-"""Row numbers, ranks and tiles over a whole table, without moving it into one task.
+"""Row numbers, running totals and tiles over a whole table, without moving it into one task.
 
 These read their input several times, so materialize it first unless it is a plain scan. Orders are
 ascending; order by a negated column for the opposite.
@@ -12,22 +12,17 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.operators.combine import look_up
 from wardline.operators.slices import SLICE, sample_cuts, with_slice
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Sort by `order` and add consecutive numbers from `start`. Rows that tie should be alike in all columns."""
-    return _count_off(rows, order, F.lit(1), name, start)
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, count: int | None = None
+) -> DataFrame:
+    """Sort by `order` and add consecutive numbers from `start`. Rows that tie should be alike in all columns.
 
-
-def rank_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add 1 plus the number of rows that come strictly earlier in `order`, whose columns must be filled.
-
-    A tie cannot be cut into slices, so ties are counted first and only the counts are put in order.
+    Give the `count` of the rows if it is known already.
     """
-    ranks = _count_off(rows.groupBy(*order).count(), order, F.col("count"), name, 1)
-    return look_up(rows, ranks.drop("count"), order, "inner").select(*rows.columns, name)
+    return total_before(rows, order, F.lit(1), name, start, count)
 
 
 def tile_of(row_number: Column, rows: int, tiles: int) -> Column:
@@ -37,9 +32,11 @@ def tile_of(row_number: Column, rows: int, tiles: int) -> Column:
     return sum(((row_number > end).cast("int") for end in ends), F.lit(1))
 
 
-def _count_off(rows: DataFrame, order: Sequence[str], weight: Column, name: str, start: int) -> DataFrame:
-    """Add `start` plus the `weight` of all earlier rows: those of the row's slice, and all of earlier slices."""
-    cuts = sample_cuts(rows, order)
+def total_before(
+    rows: DataFrame, order: Sequence[str], weight: Column, name: str, start: int = 0, count: int | None = None
+) -> DataFrame:
+    """Add `start` plus the integer `weight` of all earlier rows: those of the row's slice and of earlier slices."""
+    cuts = sample_cuts(rows, order, count)
     sliced = with_slice(rows, order, cuts)
     weights = dict(sliced.groupBy(SLICE).agg(F.sum(weight)).collect()) if cuts else {}
     starts = accumulate((weights.get(index, 0) for index in range(len(cuts))), initial=start)

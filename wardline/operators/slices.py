@@ -9,7 +9,7 @@ lost one did, and a poor sample can only make slices uneven, never results wrong
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,36 +18,29 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 SLICE = "_slice"
 _POSITION = "_position"
 
-# Session setting: no order of at most this many rows is worth cutting.
-MIN_ROWS_SETTING = "spark.wardline.minSliceRows"
-MIN_ROWS = 25_000
-
-# Slices aim to be no larger than this, however few shuffle partitions the session has.
+# Session setting: slices aim to be no larger than this.
+MAX_ROWS_SETTING = "spark.wardline.maxSliceRows"
 MAX_ROWS = 5_000_000
 
-# Together these bound what reaches the session's own process, whatever the size of the table.
-MAX_SLICES = 16_384
+# Below that, the size and the number of slices both grow as the square root of the rows.
+_ROWS_PER_ROOT = 32
+
+# Only these reach the session's own process.
 SAMPLES_PER_SLICE = 20
 
-# Several slices for each shuffle partition keep the tasks even although slices differ in size.
-SLICES_PER_PARTITION = 4
-
-
-def sample_cuts(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    """Ascending cut points that leave about equally many rows between them, each a JSON object."""
-    settings = rows.sparkSession.conf
-    count = rows.count()
-    for_cluster = SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    worthwhile = ceil(count / int(settings.get(MIN_ROWS_SETTING, str(MIN_ROWS))))
-    slices = min(max(for_cluster, ceil(count / MAX_ROWS)), worthwhile, MAX_SLICES)
-    if slices <= 1:
-        return []
-    wanted = slices * SAMPLES_PER_SLICE
-    sample = rows.select(*order).sample(min(1.0, wanted / count), seed=0).orderBy(*order).limit(2 * wanted)
-    points = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()]
-    if not points:
-        return []
-    return list(dict.fromkeys(points[len(points) * cut // slices] for cut in range(1, slices)))
+
+def sample_cuts(rows: DataFrame, order: Sequence[str], count: int | None = None) -> list[str]:
+    """Ascending cut points that leave about equally many rows between them, each a JSON object.
+
+    Give the `count` of the rows if it is known already.
+    """
+    count = max(rows.count() if count is None else count, 1)
+    most_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
+    slices = ceil(count / min(_ROWS_PER_ROOT * sqrt(count), most_rows))
+    sample = rows.select(*order).sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+    points = sample.agg(F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda point: F.to_json(point)))
+    in_order = points.first()[0]
+    return list(dict.fromkeys(in_order[len(in_order) * cut // slices] for cut in range(1, slices) if in_order))
 
 
 def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:

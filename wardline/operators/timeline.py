@@ -100,7 +100,7 @@ class Timeline:
                 .agg(summary.alias(_CARRIED))
                 .withColumn(_CARRIED, look_back(F.col(_CARRIED), along_slices))
             )
-            # One row per slice of a hot key, so fewer than twice `slices.MAX_SLICES`.
+            # One row per slice of a hot key, so fewer than twice the cuts that the plan holds anyway.
             rows = rows.join(F.broadcast(carried), groups, "left")
             rows = rows.withColumn(name, merge(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
         return replace(self, _sliced=rows)

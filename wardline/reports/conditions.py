@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.labels import count_of, first_label
 from wardline.functions.money import average, balance, exact_mean, mean, ratio, total
 from wardline.functions.stays import condition_key, is_emergency, length_of_stay
-from wardline.operators.numbering import rank_rows
+from wardline.operators.combine import look_up
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
@@ -21,6 +21,8 @@ LOWEST_RISK_CLASS = "🟢 Manageable"
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+_MEAN = "decimal(26,16)"
+
 
 @dataclass(frozen=True)
 class SeverityWeights:
@@ -84,19 +86,28 @@ def bills_above_condition_avg(tables: Tables) -> DataFrame:
 
 def case_mix_cost_index(tables: Tables) -> DataFrame:
     """Each hospital's billing against what its mix of conditions costs on average in the network."""
-    # Dropping the last digits of the means lets expected amounts that cancel out come to exactly 0.
-    expected = F.round(F.sum("condition_mean"), 12).cast("double")
-    return (
-        _with_condition_mean(tables)
-        .groupBy("hospital_id")
+    amount, stays = F.col("total_amount"), F.col("count")
+    billed = tables.billed_stays().withColumn("condition", condition_key())
+    alike = materialize(billed.groupBy("hospital_id", "condition", amount).count())
+    means = alike.groupBy("condition").agg(exact_mean(F.sum(amount * stays), F.sum(stays)).cast(_MEAN).alias("mean"))
+    by_condition = (
+        look_up(alike, means, "condition", "inner")
+        .groupBy("hospital_id", "condition", "mean")
         .agg(
-            F.count("*").alias("stays"),
-            total("total_amount").alias("observed_total"),
-            expected.alias("expected_total"),
-            F.try_divide(F.sum("total_amount").cast("double"), expected).alias("cost_index"),
-            F.count_if(F.col("total_amount") > F.col("condition_mean")).alias("bills_above_expected"),
+            F.sum(stays).alias("stays"),
+            total(amount * stays).alias("observed"),
+            F.sum(F.when(amount > F.col("mean"), stays).otherwise(0)).alias("above"),
         )
     )
+    # Dropping the last digits of the means lets expected amounts that cancel out come to exactly 0.
+    expected = F.round(F.sum(F.col("mean") * F.col("stays").cast("decimal(13,0)")), 12).cast("double")
+    return by_condition.groupBy("hospital_id").agg(
+        F.sum("stays").alias("stays"),
+        total("observed").alias("observed_total"),
+        expected.alias("expected_total"),
+        F.try_divide(F.sum("observed").cast("double"), expected).alias("cost_index"),
+        F.sum("above").alias("bills_above_expected"),
+    )
 
 
 def approx_bill_quantiles(tables: Tables, accuracy: int = 2_000) -> DataFrame:
@@ -154,11 +165,13 @@ def condition_severity(tables: Tables, as_of: date, weights: SeverityWeights = S
         )
         .withColumn("severity_score", _exact_score(weights))
     )
-    # Conditions are free text, so there can be too many to rank in one task.
+    # Conditions are free text, so there can be too many to rank in one task. Their rounded scores are few.
     score = F.col("severity_score")
+    ahead = F.sum("count").over(Window.orderBy(score.desc())) - F.col("count")
+    ranks = scored.groupBy(score).count().select(score, (ahead + 1).alias("severity_rank"))
     return (
-        rank_rows(scored.withColumn("mildness", -score), ["mildness"], "severity_rank")
-        .drop("mildness")
+        scored.join(ranks, "severity_score")
+        .select(*scored.columns, "severity_rank")
         .withColumn("risk_classification", first_label(RISK_CLASSES, lambda s: score >= s, LOWEST_RISK_CLASS))
         .orderBy("severity_rank", "medical_condition")
     )
@@ -212,7 +225,7 @@ def _with_condition_mean(tables: Tables) -> DataFrame:
     stays = tables.billed_stays().withColumn("condition", condition_key())
     unrounded = exact_mean(F.sum("total_amount"), F.count("*"))
     means = stays.groupBy("condition").agg(
-        unrounded.cast("decimal(26,16)").alias("condition_mean"),
+        unrounded.cast(_MEAN).alias("condition_mean"),
         unrounded.cast("decimal(12,2)").alias("rounded_mean"),
     )
     return stays.join(materialize(means), "condition")
