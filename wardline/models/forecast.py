@@ -30,26 +30,27 @@ def admission_volume_forecast(
     output_dir: str | None = None,
     first_month: date = FORECAST_BEGINS,
     months_ahead: int = 6,
-    months_of_history: int = 48,
+    baseline_months: int = 48,
 ) -> DataFrame:
     """Forecast each hospital's admissions from `first_month` on, beside what then happened.
 
     The forecast is a linear trend times a factor for the calendar month. Seasons are learned from
     the whole network, since one hospital has too few stays to tell them from noise. For the same
-    reason a small hospital's trend leans on the network's. The baseline that the forecast is measured
-    against is the hospital's mean month.
+    reason a small hospital's trend leans on the network's. It learns from every month since the first
+    stay on record, and is measured against the hospital's mean of the last `baseline_months`.
     """
-    months = materialize(_monthly_stays(read_tables(spark, input_dir), first_month, months_of_history, months_ahead))
+    months = materialize(_monthly_stays(read_tables(spark, input_dir), first_month, baseline_months, months_ahead))
     step, stays, season = F.col("step"), F.col("stays"), F.col("season")
     hospital = Window.partitionBy("hospital_id")
     mean_month = F.avg(F.when(step < 0, stays)).over(hospital)
-    trust = mean_month / (mean_month + TREND_PRIOR_STAYS / months_of_history)
+    past_stays = F.sum(F.when(step < 0, stays)).over(hospital)
+    trust = past_stays / (past_stays + TREND_PRIOR_STAYS)
     trend = trust * _trend(stays / season, hospital) + (1 - trust) * mean_month * F.col("growth")
     figures = {
         "month": month_label(F.add_months(F.lit(first_month), step)),
         "actual_admissions": stays,
         "forecast_admissions": trend * season,
-        "baseline_admissions": mean_month,
+        "baseline_admissions": F.avg(F.when(step.between(-baseline_months, -1), stays)).over(hospital),
     }
     ahead = months.join(_network_factors(months), "step").withColumns(figures).where(step >= 0)
     errors = {
@@ -62,11 +63,12 @@ def admission_volume_forecast(
     return forecasts.drop("baseline_admissions")
 
 
-def _monthly_stays(tables: Tables, first_month: date, history: int, ahead: int) -> DataFrame:
+def _monthly_stays(tables: Tables, first_month: date, least_history: int, ahead: int) -> DataFrame:
     """The stays of every hospital in every month, by its `step` from `first_month`. History is below 0."""
     step = month_number("admission_date") - month_number(F.lit(first_month))
-    counts = tables.admissions.groupBy("hospital_id", step.alias("step")).agg(F.count("*").alias("stays"))
-    steps = F.explode(F.sequence(F.lit(-history), F.lit(ahead - 1))).alias("step")
+    counts = materialize(tables.admissions.groupBy("hospital_id", step.alias("step")).agg(F.count("*").alias("stays")))
+    earliest = counts.agg(F.least(F.min("step"), F.lit(-least_history))).first()[0]
+    steps = F.explode(F.sequence(F.lit(earliest), F.lit(ahead - 1))).alias("step")
     return tables.hospitals.select("hospital_id", steps).join(counts, ["hospital_id", "step"], "left").fillna(0)
 
 

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.defaults import AS_OF, RECORDS_BEGIN, SCORING_BEGINS
@@ -15,6 +15,7 @@ from wardline.functions.dates import years_between
 from wardline.functions.labels import first_label
 from wardline.functions.stays import READMISSION_DAYS, condition_key
 from wardline.models.training import STOPPING, errors_beside_median, fit_and_store, on_hashed_features, report
+from wardline.operators.numbering import total_before
 from wardline.reports.returns import patient_timeline
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
@@ -28,9 +29,6 @@ OLDEST_AGE = 110
 # How soon a stay followed the patient's last discharge, by the most days that each kind allows.
 RETURN_KINDS = {-1: "overlapping", 30: "within 30 days", 90: "within 90 days", 365: "within a year"}
 
-# The area under the curve treats risks that agree in this many places as ties.
-_RISK_PLACES = 5
-
 
 def length_of_stay_model(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: date = SCORING_BEGINS
@@ -98,12 +96,11 @@ def readmission_risk_model(
 
 def area_under_roc(scored: DataFrame, probability: str, outcome: str) -> float | None:
     """The chance that a positive row outscores a negative one, or None if either kind is missing."""
-    # Rounding leaves a bounded number of different probabilities, so the window needs no partitioning.
-    levels = scored.groupBy(F.round(probability, _RISK_PLACES).alias("level")).agg(
+    levels = scored.groupBy(probability).agg(
         F.count_if(outcome).cast("double").alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    outscored = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
-    pairs = levels.withColumn("wins", F.col("positives") * outscored)
+    ranked = total_before(materialize(levels), [probability], F.col("negatives"), "outscored")
+    pairs = ranked.withColumn("wins", F.expr("positives * (outscored + negatives / 2)"))
     return pairs.agg(F.try_divide(F.sum("wins"), F.sum("positives") * F.sum("negatives"))).first()[0]
 
 

@@ -6,12 +6,13 @@ import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.labels import named
+from wardline.operators.groups import lower_median
 from wardline.sources.warehouse import Draft, Version
 
 logger = logging.getLogger(__name__)
@@ -21,7 +22,7 @@ logger = logging.getLogger(__name__)
 HASHED_FEATURES = 2**14
 
 # Every iteration is a pass over the training rows, so fitting stops once the loss has all but settled.
-STOPPING = {"maxIter": 30, "tol": 1e-4}
+STOPPING = {"maxIter": 300, "tol": 1e-4}
 
 
 def metrics_table(model: str) -> str:
@@ -42,17 +43,24 @@ def standardized_k_means(traits: Iterable[str], groups: int, name: str) -> Pipel
             VectorAssembler(inputCols=list(traits), outputCol="traits"),
             StandardScaler(inputCol="traits", outputCol="point", withMean=True),
             # The block solver fails when there are fewer different points than groups.
-            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=50, tol=0.01, solver="row"),
+            KMeans(featuresCol="point", predictionCol=name, k=groups, seed=0, maxIter=300, tol=0.01, solver="row"),
         ]
     )
 
 
 def fit_and_store(draft: Draft, name: str, pipeline: Pipeline, training: DataFrame) -> PipelineModel | None:
-    """Fit the pipeline and make it the draft's model of that `name`. With no rows there is none."""
+    """Fit the pipeline and make it the draft's model of that `name`. With no rows there is none.
+
+    Whether the fit settled before its limit of iterations is noted for `has_converged`, and logged if not.
+    """
     if training.isEmpty():
         logger.warning("%s has no rows to learn from", name)
         return None
     model = pipeline.fit(training)
+    iterations = _iterations(model)
+    converged = draft.progress[f"converged {name}"] = iterations < model.stages[-1].getMaxIter()
+    if not converged:
+        logger.warning("%s had not converged after %d iterations", name, iterations)
     folder = draft.new_folder(f"{name}_model")
     model.save(folder)
     draft.progress[f"model {name}"] = folder.removeprefix(f"{draft.root}/")
@@ -64,6 +72,10 @@ def load_model(version: Version, name: str) -> PipelineModel:
     return PipelineModel.load(f"{version.root}/{version.progress[f'model {name}']}")
 
 
+def has_converged(version: Version, name: str) -> bool:
+    return version.progress[f"converged {name}"]
+
+
 def report(draft: Draft, name: str, scored: DataFrame, figures: Mapping[str, Column]) -> None:
     """Aggregate the quality `figures` over the scored rows, store them and log them."""
     stored = draft.replace(metrics_table(name), scored.agg(F.count("*").alias("scored_rows"), *named(figures)))
@@ -74,8 +86,16 @@ def report(draft: Draft, name: str, scored: DataFrame, figures: Mapping[str, Col
 def errors_beside_median(training: DataFrame, actual: str, predicted: str) -> dict[str, Column]:
     """The mean absolute error of a model, and that of always predicting the training rows' median."""
     truth = F.col(actual).cast("double")
-    median = training.agg(F.percentile_approx(truth, 0.5)).first()[0]
+    # The upper of two middle values is the lower one of the negated values.
+    signed = training.select(actual, F.explode(F.lit([1, -1])).alias("sign"))
+    middles = lower_median(signed.withColumn(actual, F.col(actual) * F.col("sign")), ["sign"], actual, "middle")
+    median = middles.agg(F.avg(F.expr("double(middle * sign)"))).first()[0]
     return {
         "model_error": F.avg(F.abs(truth - F.col(predicted))),
         "baseline_error": F.avg(F.abs(truth - F.lit(median))),
     }
+
+
+def _iterations(model: PipelineModel) -> int:
+    fitted = model.stages[-1]
+    return fitted.summary.numIter if isinstance(fitted, KMeansModel) else fitted.summary.totalIterations
