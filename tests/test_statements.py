@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows
 from tests.network import NOON, bill, doctor, open_stay, patient, stay, treatment
+from tests.usage import measured
 from wardline import Warehouse
 from wardline.changes.statements import change_keys, delete_rows, insert_rows, update_rows
 from wardline.errors import IntegrityError, SchemaError
 from wardline.integrity.columns import Stamp
+from wardline.plans.load import database_load
 
 STAMP = Stamp("nurse", NOON)
 
@@ -153,3 +155,18 @@ def test_a_key_map_must_leave_every_row_one_id_of_its_own(warehouse, run, values
     with pytest.raises(IntegrityError):
         run(change_keys, "admissions", values("old_id, new_id", pairs))
     assert warehouse.current.number == 0
+
+
+def test_one_row_statements_on_a_loaded_network_move_few_rows(spark, data_dir, output_dir, values):
+    database_load(spark, str(data_dir / "sf0.01"), output_dir)
+    loaded = Warehouse(spark, output_dir)
+    before = loaded.current
+    unbilled = before.admissions.join(before.billing, "admission_id", "left_anti").first().admission_id
+    with measured(spark) as usage, loaded.update() as draft:
+        insert_rows(draft, "billing", values("admission_id, total_amount", f"({unbilled}, 999999999)"))
+    assert 0 < usage["rows shuffled"] < 100 < before.billing.count()
+    with loaded.update() as draft:
+        update_rows(draft, "admissions", F.col("admission_id") == unbilled, {"room_number": 7})
+    assert len(set(before.entry("admissions").folders) ^ set(draft.entry("admissions").folders)) == 2
+    assert rows(draft.admissions.exceptAll(before.admissions), "admission_id", "room_number") == [(unbilled, 7)]
+    assert draft.admissions.count() == before.admissions.count()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import shutil
 import time
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.awkward import awkward_network
 from tests.compare import assert_matches_definition, by_key, rows
@@ -16,6 +18,7 @@ from tests.network import NOON, change, deliver, doctor, open_stay, request, sta
 from tests.stops import stopping
 from wardline import read_tables
 from wardline.schema import FEEDS
+from wardline.sources.partitions import PARTITION
 from wardline.streaming import alerts, bills, intake, stays
 
 STREAMS = [
@@ -45,6 +48,35 @@ def test_shuffled_repeated_deliveries_and_stops_do_not_change_the_result(spark,
     assert_matches_definition(job(spark, folder, output_dir), job.__name__, folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "most_partitions"),
+    [
+        (bills.stream_billing_guard, 1),
+        (bills.stream_hospital_revenue, 1),
+        (bills.stream_discharge_to_bill, 3),
+        (alerts.stream_readmission_alerts, 3),
+    ],
+)
+def test_one_more_row_reads_only_the_partitions_that_it_touches(
+    spark, folder_of, output_dir, monkeypatch, job, most_partitions
+):
+    folder = folder_of(**awkward_network(seed=2))
+    job(spark, folder, output_dir)
+    deliver(folder, "admission_changes", [change(9000, "UPDATE", stay(1), old_status="Admitted")])
+    deliver(folder, "bill_submissions", [submission(9000, 1)])
+    paths, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *some: paths.extend(some) or read(reader, *some))
+    with stopping(after_versions=0, once_published=True):
+        job(spark, folder, output_dir)
+    partitions = defaultdict(set)
+    for path in map(Path, paths):
+        if path.name.startswith(PARTITION):
+            partitions[path.parents[1].name].add(path.name)
+    assert not [path for path in paths if folder in path]
+    assert max(map(len, partitions.values())) <= most_partitions
+    assert_matches_definition(job(spark, folder, output_dir), job.__name__, folder)
+
+
 def test_a_late_discharge_raises_and_then_corrects_an_alert(spark, folder_of, output_dir):
     folder = folder_of(admission_changes=[change(9, "INSERT", open_stay(9, admission_date="2023-04-03"))])
     arrivals = [

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import by_key, rows
+from tests.stops import stopping
 from wardline import Warehouse, read_tables
-from wardline.errors import ConcurrentWriteError, ConfigurationError
+from wardline.errors import ConcurrentWriteError, ConfigurationError, RequestError
 from wardline.plans.layout import compact_tables
+from wardline.sources.folders import label_of, publish_folder
 from wardline.sources.scratch import fresh_folder, materialize, scratch_scope
 
 
@@ -69,38 +71,52 @@ def test_overlapping_updates_merge_unless_they_change_the_same_table(spark, ware
         add_patient(warehouse, 3)
 
 
-def test_upserts_hide_earlier_rows_before_and_after_compaction(spark, warehouse, output_dir):
-    def upsert(target: Warehouse, start: int, value: str) -> None:
-        with target.update() as draft:
-            draft.upsert("notes", spark.range(start, start + 2).withColumn("value", F.lit(value)), ["id"])
+def test_a_put_replaces_rows_by_rewriting_only_their_partitions(spark, warehouse, output_dir):
+    def put(ids: range, value: str) -> set[str]:
+        with Warehouse(spark, output_dir).update() as draft:
+            draft.put("notes", spark.range(ids.start, ids.stop).withColumn("value", F.lit(value)), ["id"])
+        return set(draft.entry("notes").folders)
 
-    upsert(warehouse, 0, "a")
-    upsert(warehouse, 1, "b")
-    assert rows(compact_tables(spark, output_dir, ["notes"])) == [("notes", 3)]
-    assert len(read_tables(spark, output_dir).entry("notes").folders) == 1
-    upsert(Warehouse(spark, output_dir), 2, "c")
-    assert by_key(read_tables(spark, output_dir)["notes"], "id", "value") == {0: "a", 1: "b", 2: "c", 3: "c"}
+    before, after = put(range(100), "old"), put(range(7, 8), "new")
+    assert len(before) > 1
+    assert len(before - after) == len(after - before) == 1
+    assert put(range(0), "none") == after
+    put(range(99, 101), "new")
+    expected = dict.fromkeys(range(100), "old") | dict.fromkeys([7, 99, 100], "new")
+    assert by_key(read_tables(spark, output_dir)["notes"], "id", "value") == expected
 
 
-def test_the_last_of_several_upserts_in_one_version_wins(spark, warehouse):
+def test_the_last_of_several_puts_in_one_version_wins(spark, warehouse):
     with warehouse.update() as draft:
         for value in ("b", "c", "a"):
-            draft.upsert("notes", spark.range(1).withColumn("value", F.lit(value)), ["id"])
+            draft.put("notes", spark.range(1).withColumn("value", F.lit(value)), ["id"])
     assert rows(warehouse.current["notes"]) == [(0, "a")]
 
 
-def test_many_small_writes_are_merged_without_rewriting_the_bulk(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("wardline.sources.warehouse.MAX_FOLDERS", 3)
-    for number, size in enumerate([100_000, 5, 4, 3, 2, 1]):
-        with warehouse.update() as draft:
-            draft.append("log", spark.range(size))
-            draft.upsert("latest", spark.range(size).withColumn("number", F.lit(number)), ["id"])
-    first = read_tables(spark, warehouse.root, version=1)
-    for table in ("log", "latest"):
-        assert len(warehouse.current.entry(table).folders) <= 3
-        assert warehouse.current.entry(table).folders[0] == first.entry(table).folders[0]
-    assert warehouse.current["log"].count() == 100_015
-    assert rows(warehouse.current["latest"].where("id < 6")) == [(0, 5), (1, 4), (2, 3), (3, 2), (4, 1), (5, 0)]
+def test_only_compaction_merges_folders_and_it_splits_partitions_that_have_grown(spark, warehouse, monkeypatch):
+    with warehouse.update() as draft:
+        for _ in range(3):
+            draft.append("log", spark.range(2))
+        draft.put("notes", spark.range(3000), ["id"])
+    assert len(warehouse.current.entry("log").folders) == 3
+    monkeypatch.setattr("wardline.sources.partitions.ROWS_PER_PARTITION", 100)
+    assert rows(compact_tables(spark, warehouse.root, ["log", "notes"])) == [("log", 6), ("notes", 3000)]
+    compacted = read_tables(spark, warehouse.root)
+    assert len(compacted.entry("log").folders) == 1
+    assert len(compacted.entry("notes").folders) >= 30
+
+
+def test_a_plain_folder_is_replaced_whole_or_not_at_all(spark, tmp_path):
+    folder = str(tmp_path / "published")
+    publish_folder(spark, folder, spark.range(3).write.parquet, "first")
+    with stopping(after_versions=0):
+        publish_folder(spark, folder, spark.range(5).write.parquet, "second")
+    assert (label_of(spark, folder), spark.read.parquet(folder).count()) == ("first", 3)
+    assert [path.name for path in tmp_path.iterdir()] == ["published"]
+    publish_folder(spark, folder, spark.range(1).write.parquet, "third")
+    assert (label_of(spark, folder), spark.read.parquet(folder).count()) == ("third", 1)
+    with pytest.raises(RequestError, match="holds other data"):
+        publish_folder(spark, str(tmp_path), spark.range(1).write.parquet)
 
 
 def test_a_rewrite_leaves_folders_without_a_match_alone(warehouse):
@@ -135,7 +151,8 @@ def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     assert outside.count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError):
         fresh_folder(SimpleNamespace(conf={}, sparkContext=context))

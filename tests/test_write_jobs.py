@@ -91,28 +91,60 @@ def test_load_writes_nothing_if_a_file_has_the_wrong_schema(spark, folder_of, ou
     assert not Path(output_dir).exists()
 
 
+@pytest.mark.parametrize(
+    ("column", "replacement", "message"),
+    [
+        ("discharge_date", None, "discharge_date is missing from the files that hold 1 of its rows"),
+        ("created_at", None, "created_at is missing"),
+        ("status", None, "status is missing"),
+        ("room_number", None, "room_number is missing"),
+        ("room_number", "101", "different types"),
+    ],
+)
+def test_load_checks_every_file_of_a_table(spark, folder_of, output_dir, column, replacement, message):
+    folder = folder_of(admissions=[open_stay(1)])
+    deliver(folder, "admissions", [stay(2)])
+    file = max(Path(folder, "admissions.parquet").iterdir())
+    table = pq.read_table(file).drop_columns(column)
+    pq.write_table(table.append_column(column, pa.array([replacement])) if replacement else table, file)
+    with pytest.raises(SchemaError, match=message):
+        load.database_load(spark, folder, output_dir)
+    assert not Path(output_dir).exists()
+
+
 def test_load_refuses_a_warehouse_that_holds_other_data(spark, folder_of, output_dir):
     audit.audit_admission_inserts(spark, folder_of(), output_dir)
     with pytest.raises(RequestError, match="holds other data"):
         load.database_load(spark, folder_of(), output_dir)
 
 
-@pytest.mark.parametrize(("job", "steps"), [(load.database_load, 9), (publish.report_suite_run, 12)])
-def test_a_restart_keeps_the_finished_steps_and_does_the_rest(spark, awkward_dir, output_dir, job, steps):
+def test_a_restarted_load_keeps_the_finished_tables_and_loads_the_rest(spark, awkward_dir, output_dir):
     with stopping(after_versions=5):
-        job(spark, awkward_dir, output_dir)
+        load.database_load(spark, awkward_dir, output_dir)
     finished = {table: entry for table, entry in read_tables(spark, output_dir).entries.items() if entry.folders}
-    assert_matches_definition(job(spark, awkward_dir, output_dir), job.__name__, awkward_dir)
+    assert_matches_definition(load.database_load(spark, awkward_dir, output_dir), "database_load", awkward_dir)
     resumed = read_tables(spark, output_dir)
-    assert resumed.number == steps
+    assert resumed.number == len(STORED)
     assert {table: resumed.entry(table) for table in finished} == finished
 
 
+def test_a_restarted_suite_keeps_the_finished_reports_and_has_each_once_in_a_plain_folder(spark, awkward_dir, tmp_path):
+    with stopping(after_versions=5):
+        publish.report_suite_run(spark, awkward_dir, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 5
+    finished = set(tmp_path.rglob("*.parquet"))
+    result = publish.report_suite_run(spark, awkward_dir, str(tmp_path))
+    assert_matches_definition(result, "report_suite_run", awkward_dir)
+    assert finished < set(tmp_path.rglob("*.parquet")) == set(tmp_path.glob("*/*.parquet"))
+    read_back = {folder.name: spark.read.parquet(str(folder)).count() for folder in tmp_path.iterdir()}
+    assert read_back == by_key(result, "report", "row_count")
+
+
 def test_the_suite_is_produced_anew_for_another_day_or_other_files(spark, folder_of, output_dir):
     folder = folder_of(admissions=[open_stay(1)])
     publish.report_suite_run(spark, folder, output_dir, date(2023, 3, 2))
     publish.report_suite_run(spark, folder, output_dir, date(2023, 3, 3))
-    assert rows(read_tables(spark, output_dir)["admission_summary"], "los_days") == [(2,)]
+    assert rows(spark.read.parquet(f"{output_dir}/admission_summary"), "los_days") == [(2,)]
     deliver(folder, "admissions", [stay(2)])
     counts = publish.report_suite_run(spark, folder, output_dir, date(2023, 3, 3))
     assert by_key(counts, "report", "row_count")["admission_summary"] == 2
@@ -143,6 +175,16 @@ def test_layout_sorts_every_file_and_lets_a_lookup_skip_other_years(spark, awkwa
     assert_matches_definition(one_year, "admissions_in_year", awkward_dir)
 
 
+def test_stays_can_be_laid_out_for_lookups_by_hospital(spark, awkward_dir, output_dir):
+    result = layout.lookup_layout_write(spark, awkward_dir, output_dir, stays_by=["hospital_id"])
+    assert_matches_definition(result, "lookup_layout_write", awkward_dir)
+    for file in read_tables(spark, output_dir).admissions.inputFiles():
+        hospitals = pq.ParquetFile(file.removeprefix("file://")).read()["hospital_id"].to_pylist()
+        assert hospitals == sorted(hospitals)
+    with pytest.raises(RequestError):
+        layout.lookup_layout_write(spark, awkward_dir, stays_by=["ward"])
+
+
 def test_intake_stores_logs_and_quarantines_together_and_goes_on_with_later_requests(spark, folder_of, output_dir):
     asked = {name: value for name, value in open_stay(0).items() if name != "status"}
     folder = folder_of(
@@ -193,7 +235,7 @@ def test_a_failed_batch_blocks_nothing_and_a_settled_one_stays_closed(spark, fol
     billing.billing_batch_insert(spark, folder, output_dir)
     deliver(folder, "bill_submissions", [submission(12, 5, batch_id=1)])
     assert rows(billing.billing_batch_insert(spark, folder, output_dir)) == [
-        (1, 2, "invalid", None),
+        (1, 3, "invalid", None),
         (2, 2, "committed", 1),
         (3, 2, "conflict", None),
         (4, 1, "committed", 3),
@@ -227,6 +269,14 @@ def test_upserting_the_same_or_older_submissions_changes_nothing(spark, folder_o
         }
 
 
+def test_a_refused_submission_still_outranks_an_older_one_that_comes_later(spark, folder_of, output_dir):
+    folder = folder_of(admissions=[stay(1)], treatments=[treatment(1, 1)], bill_submissions=[submission(7, 1, 1)])
+    billing.billing_upsert(spark, folder, output_dir)
+    assert billing.billing_upsert(spark, folder_of(bill_submissions=[submission(4, 1, 50)]), output_dir).isEmpty()
+    merged = billing.billing_upsert(spark, folder_of(bill_submissions=[submission(8, 1, 60)]), output_dir)
+    assert rows(merged, "total_amount", "action") == [(60, "inserted")]
+
+
 def test_orphans_are_written_with_their_missing_keys(spark, folder_of, output_dir):
     folder = folder_of(admissions=[stay(1, doctor_id=8)], bill_submissions=[submission(3, 9), submission(4, None)])
     references.foreign_key_orphans(spark, folder, output_dir)

@@ -96,7 +96,7 @@ def update_rows(
     if spec is ADMISSIONS:
         changes["old_status"] = F.when(where, F.col("status"))
     rows = draft.rewrite(table, where, lambda part: part.withColumns(changes))
-    updated, others = rows.where("updated"), rows.where("updated is not true")
+    updated, others = materialize(rows.where("updated")), rows.where("updated is not true")
     _refuse(spec, violations(updated, spec, draft, others, assignments))
     flags = ["updated is true as updated"]
     if spec is ADMISSIONS:

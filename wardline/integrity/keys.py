@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardline.integrity.columns import reason, reasons_of, value_fault
-from wardline.operators.combine import look_up, union_all
+from wardline.operators.combine import look_up, narrowed_to, union_all
 from wardline.schema import STORED, Field, OnDelete, TableSpec
 from wardline.sources.tables import Tables
 
@@ -25,6 +25,11 @@ def orphans(rows: DataFrame, field: Field, tables: Tables) -> DataFrame:
     return rows.where(F.col(field.name).isNotNull()).join(parent_ids, field.name, "left_anti")
 
 
+def parents_of(rows: DataFrame, tables: Tables) -> Tables:
+    """The parent tables narrowed to what `rows` refer to, so that checking a few rows shuffles none of them."""
+    return Tables(lambda parent: narrowed_to(tables[parent], rows, STORED[parent].id))
+
+
 def with_orphan_reasons(rows: DataFrame, spec: TableSpec, tables: Tables) -> DataFrame:
     """Add `orphan_reasons`, an array with one reason for each reference that names no parent."""
     columns, faults = rows.columns, []
@@ -40,7 +45,8 @@ def repeats(rows: DataFrame, field: Field, row_id: str, stored: DataFrame | None
     claims = rows.select(row_id, key_of(field).alias("key")).where("key is not null")
     holders = claims
     if stored is not None:
-        holders = claims.unionByName(stored.select(key_of(field).alias("key")), allowMissingColumns=True)
+        taken = narrowed_to(stored.select(key_of(field).alias("key")), claims, "key")
+        holders = claims.unionByName(taken, allowMissingColumns=True)
     contested = (
         holders.groupBy("key")
         .agg(F.min(row_id).alias("first"), F.count(row_id).alias("claims"), F.count("*").alias("holders"))
@@ -60,7 +66,8 @@ def violations(
     """The id and a `reason` for each rule on `columns`, by default all, that a row of `rows` breaks.
 
     Parents are looked up in `tables`, and keys must also differ from those of the `stored` rows.
-    Rows that share an id are all at fault. Only ids and keys are shuffled, never whole rows.
+    Rows that share an id are all at fault. Only ids and keys are shuffled, never whole rows. With
+    `stored`, `rows` are taken for a change, and the tables are first narrowed to the keys in it.
     """
     fields = [field for field in spec.fields if columns is None or field.name in columns]
     faults = reasons_of(value_fault(field, F.col(field.name)) for field in fields)
@@ -71,12 +78,14 @@ def violations(
 
     for field in fields:
         if field.name == spec.id:
-            ids = rows.select(spec.id) if stored is None else rows.select(spec.id).union(stored.select(spec.id))
+            ids = rows.select(spec.id)
+            if stored is not None:
+                ids = ids.union(narrowed_to(stored.select(spec.id), rows, spec.id))
             report(ids.dropna().groupBy(spec.id).count().where("count > 1"), field, "duplicate")
         if field.unique:
             report(repeats(rows, field, spec.id, stored), field, "duplicate")
         if field.parent:
-            report(orphans(rows, field, tables), field, "orphan")
+            report(orphans(rows, field, tables if stored is None else parents_of(rows, tables)), field, "orphan")
     return union_all(found)
 
 

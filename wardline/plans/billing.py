@@ -24,7 +24,7 @@ from wardline.sources.warehouse import Draft, Warehouse, read_tables
 
 BATCH_LEDGER = "bill_batch_ledger"
 BATCH_QUARANTINE = "bill_batch_quarantine"
-UPSERT_LEDGER = "last_merged_submissions"
+UPSERT_LEDGER = "newest_usable_submissions"
 UPSERT_QUARANTINE = "bill_upsert_quarantine"
 
 # Why a bill that is sound in itself was not stored, by the verdict on its batch.
@@ -38,7 +38,8 @@ BATCH_REASONS = {
 def billing_batch_insert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append each batch of submitted bills whole, or quarantine it whole; return the verdict per batch.
 
-    A batch is settled once. A bill of it that arrives only after that run goes to the quarantine.
+    A batch is settled once. A bill of it that arrives only after that run counts in its `bill_count`,
+    but goes to the quarantine.
     """
     submissions = read_tables(spark, input_dir).bill_submissions
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
@@ -47,12 +48,10 @@ def billing_batch_insert(spark: SparkSession, input_dir: str, output_dir: str |
         in_time = settle_batches(look_up(checked, closed, "batch_id", "left_anti"))
         late = look_up(checked, closed, "batch_id", "left_semi").withColumn("verdict", F.lit("late"))
         _store_batches(draft, materialize(in_time.unionByName(late)))
-    return (
-        draft[BATCH_LEDGER]
-        .where("verdict != 'late'")
-        .groupBy("batch_id", "verdict")
-        .agg(F.count("*").alias("bill_count"), F.min("bill_id").alias("first_bill_id"))
-        .select("batch_id", "bill_count", "verdict", "first_bill_id")
+    return draft[BATCH_LEDGER].groupBy("batch_id").agg(
+        F.count("*").alias("bill_count"),
+        F.min(F.nullif("verdict", F.lit("late"))).alias("verdict"),
+        F.min("bill_id").alias("first_bill_id"),
     )
 
 
@@ -60,14 +59,13 @@ def billing_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     """Merge each stay's newest usable submission into the bills; return them all with their `action`.
 
     It replaces the stay's bill, or else is inserted if it passes the guard. An older submission that
-    arrives after a newer one was merged changes nothing.
+    arrives after a newer one changes nothing, even if the guard refused the newer.
     """
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
         checked = check_submissions(read_tables(spark, input_dir).bill_submissions, draft)
         newest = materialize(_without_superseded(draft, newest_usable(checked)))
         merged = draft.replace("billing", merged_bills(draft, newest))
-        applied = newest.where("action is not null").select("admission_id", "submission_id")
-        draft.upsert(UPSERT_LEDGER, applied, ["admission_id"])
+        draft.put(UPSERT_LEDGER, newest.select("admission_id", "submission_id"), ["admission_id"])
         draft.append_unseen(UPSERT_QUARANTINE, _unusable_or_refused(checked, newest), "submission_id")
     return merged
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
 
+from wardline.errors import RequestError
 from wardline.operators.combine import union_all
 from wardline.schema import STORED
 from wardline.session import run_together
-from wardline.sources.warehouse import YEAR_COLUMN, Draft, Warehouse, read_tables
+from wardline.sources.warehouse import YEAR_COLUMN, Draft, Warehouse
 
 # Sorted files have narrow min/max statistics, so a lookup by the leading columns skips nearly all
 # of them. Each order ends in a unique column, which lets a hot key spread over several files.
@@ -23,23 +23,21 @@ SORT_ORDERS = {
     "patients": ("blood_type", "patient_id"),
 }
 
-# The columns by which rows are commonly looked up.
-LOOKUP_COLUMNS = {
-    "admissions": ("patient_id", "admission_date", "hospital_id", "doctor_id", "medical_condition", "status"),
-    "treatments": ("admission_id", "outcome"),
-    "billing": ("admission_id", "payment_status", "provider_id", "total_amount"),
-    "patients": ("full_name", "blood_type"),
-    "doctors": ("specialization", "status"),
-}
-
 
-def lookup_layout_write(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def lookup_layout_write(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, stays_by: Sequence[str] = ()
+) -> DataFrame:
     """Rewrite the four large tables in `SORT_ORDERS`, with admissions in one folder per year.
 
-    Returns the row count and range of ids of each year, blood type or whole table as read back.
+    `stays_by` names columns to sort a year's stays by first, for other lookups than by patient:
+    `hospital_id` for the revenue reports, or `discharge_date` for open stays. Returns the row count
+    and range of ids of each year, blood type or whole table as read back.
     """
+    if not set(stays_by) <= set(STORED["admissions"].columns):
+        raise RequestError(f"Stays cannot be sorted by {', '.join(stays_by)}.")
+    orders = SORT_ORDERS | {"admissions": tuple(dict.fromkeys([YEAR_COLUMN, *stays_by, *SORT_ORDERS["admissions"]]))}
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        run_together(spark, (partial(_write_sorted, draft, table) for table in SORT_ORDERS))
+        run_together(spark, (partial(_write_sorted, draft, table, order) for table, order in orders.items()))
     slices = {"admissions": F.year("admission_date").cast("string"), "patients": F.col("blood_type")}
     written = union_all(
         draft[table].select(
@@ -65,60 +63,19 @@ def join_layout_write(
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables = ("admissions", "billing")
     with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
-        run_together(spark, (partial(draft.replace_bucketed, table, draft[table], buckets) for table in tables))
+        run_together(spark, (partial(draft.arrange_in_buckets, table, draft[table], buckets) for table in tables))
     return draft.row_counts(tables)
 
 
-def lookup_file_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each of the `LOOKUP_COLUMNS`: the most files that a search for one value has to read.
-
-    A file is skipped if the value lies outside its lowest and highest. So this is the greatest number
-    of such ranges that overlap, beside the number of files with rows. The nearer the two, the less
-    the layout helps that lookup, and the more appends have worn it down.
-    """
-    tables = read_tables(spark, input_dir)
-    edges = union_all(_range_edges(tables[table], table) for table in LOOKUP_COLUMNS)
-    # A partition holds two rows per file. At equal values, ranges open before others close.
-    sweep = Window.partitionBy("table_name", "column_name").orderBy("number", "text", F.desc("opens"))
-    has_range = F.col("number").isNotNull() | F.col("text").isNotNull()
-    step = F.when(~has_range, 0).when(F.col("opens"), 1).otherwise(-1)
-    return (
-        edges.withColumn("overlapping", F.sum(step).over(sweep))
-        .groupBy("table_name", "column_name")
-        .agg(F.count_if("opens").alias("files"), F.max("overlapping").alias("most_files_read"))
-    )
-
-
 def compact_tables(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> DataFrame:
-    """Rewrite tables of the warehouse `input_dir` as one folder each, after many appends or upserts."""
+    """Rewrite tables of the warehouse `input_dir` in few folders, after many appends or much growth."""
     with Warehouse(spark, input_dir, copy_of=input_dir).update() as draft:
         run_together(spark, (partial(draft.compact, table) for table in tables))
     return draft.row_counts(tables)
 
 
-def _range_edges(rows: DataFrame, table: str) -> DataFrame:
-    """The lowest and highest value of each lookup column in each file, as a `number` or a `text`."""
-
-    def edge(column: str, opens: bool) -> Column:
-        value, kind = F.min(column) if opens else F.max(column), rows.schema[column].dataType
-        is_text = isinstance(kind, StringType)
-        number = F.unix_date(value) if isinstance(kind, DateType) else value
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(None if is_text else number).cast("decimal(38,2)").alias("number"),
-            F.lit(value if is_text else None).cast("string").alias("text"),
-            F.lit(opens).alias("opens"),
-        )
-
-    edges = F.array(*(edge(column, opens) for column in LOOKUP_COLUMNS[table] for opens in (True, False)))
-    per_file = rows.groupBy("_metadata.file_path").agg(edges.alias("edges"))
-    return per_file.select(F.lit(table).alias("table_name"), F.inline("edges"))
-
-
-def _write_sorted(draft: Draft, table: str) -> None:
-    order = SORT_ORDERS[table]
+def _write_sorted(draft: Draft, table: str, order: Sequence[str]) -> None:
     if YEAR_COLUMN in order:
-        by_year = draft[table].withColumn(YEAR_COLUMN, F.year("admission_date"))
-        draft.replace_partitioned(table, by_year.orderBy(*order), YEAR_COLUMN)
+        draft.arrange_by_year(draft[table].withColumn(YEAR_COLUMN, F.year("admission_date")).orderBy(*order))
     else:
-        draft.replace(table, draft[table].orderBy(*order))
+        draft.arrange(table, draft[table].orderBy(*order))

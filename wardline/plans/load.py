@@ -10,19 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.ids import with_new_ids
-from wardline.errors import RequestError, SchemaError
+from wardline.errors import RequestError
 from wardline.functions.labels import count_of
 from wardline.integrity.columns import Stamp
 from wardline.integrity.keys import violations
 from wardline.operators.combine import union_all
 from wardline.schema import STORED, TableSpec
 from wardline.session import run_together
+from wardline.sources.file_schemas import check_file_schemas
 from wardline.sources.insert_scripts import SCRIPT_ORDER, read_rows, read_statements, write_scripts
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Version, Warehouse, read_tables
 
 SCRIPT_ERRORS = "script_errors"
 
+# The tables that grow and get updated are partitioned by these keys, so that a small change rewrites little.
+PARTITION_KEYS = {
+    "patients": ["patient_id"],
+    "admissions": ["admission_id"],
+    "treatments": ["admission_id"],
+    "billing": ["admission_id"],
+}
+
 
 def rejected_table(table: str) -> str:
     """The quarantine that holds the rows which `database_load` kept out of `table`, with their `reasons`."""
@@ -37,7 +46,8 @@ def database_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     same input loads only the rest. Returns each table's row counts and next free id.
     """
     source = read_tables(spark, input_dir)
-    run_together(spark, (partial(_check_file_schema, source, spec) for spec in STORED.values()))
+    checks = (partial(check_file_schemas, spark, source.entry(name).folders, spec) for name, spec in STORED.items())
+    run_together(spark, checks)
     warehouse = Warehouse(spark, output_dir)
     inputs = source.fingerprint(*STORED)
     if warehouse.current.number and inputs not in warehouse.current.progress.values():
@@ -83,22 +93,6 @@ def load_scripts(
         return draft.replace(SCRIPT_ERRORS, union_all([unreadable, *run_together(spark, loads)]))
 
 
-def _check_file_schema(source: Version, spec: TableSpec) -> None:
-    """Reading with a declared schema would silently fill a missing column with nulls."""
-    folders = source.entry(spec.name).folders
-    if not folders:
-        return
-    schema = source.spark.read.option("mergeSchema", True).parquet(*folders).schema
-    found = {field.name: field.dataType.simpleString() for field in schema}
-    faults = [
-        f"{field.name} is {found.get(field.name, 'missing')} but should be {field.type.simpleString()}"
-        for field in spec.fields
-        if found.get(field.name) != field.type.simpleString()
-    ]
-    if faults:
-        raise SchemaError(f"Cannot load {spec.name}: {'; '.join(faults)}.")
-
-
 def _parents_first() -> Iterator[tuple[str, ...]]:
     """Groups of tables that refer only to tables of earlier groups."""
     order = TopologicalSorter({name: [field.parent for field in spec.references] for name, spec in STORED.items()})
@@ -118,7 +112,8 @@ def _load_table(spec: TableSpec, rows: DataFrame, draft: Draft) -> None:
     )
     is_rejected = F.col(spec.id).eqNullSafe(F.col("rejected_id"))
     loaded, rejected = rows.join(rejections, is_rejected, "left_anti"), rows.join(rejections, is_rejected)
-    draft.replace_each({spec.name: loaded, rejected_table(spec.name): rejected.drop("rejected_id")})
+    store = partial(draft.arrange, spec.name, loaded, PARTITION_KEYS.get(spec.name, ()), rows.count())
+    run_together(draft.spark, [store, partial(draft.replace, rejected_table(spec.name), rejected.drop("rejected_id"))])
 
 
 def _load_counts(source: Version, loaded: Version) -> DataFrame:

@@ -15,6 +15,8 @@ from wardline.operators.combine import union_all
 from wardline.reports import bills, conditions, hospitals, patients, reach, returns, stays, workforce
 from wardline.schema import STORED
 from wardline.session import run_together
+from wardline.sources.folders import label_of, publish_folder
+from wardline.sources.scratch import fresh_folder
 from wardline.sources.tables import Tables
 from wardline.sources.warehouse import Warehouse, read_tables
 
@@ -32,21 +34,23 @@ _BILLED_COLUMNS = {
 def report_suite_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Write the twelve analytical reports, each as a table of its own, and return their row counts.
+    """Write each of the twelve analytical reports to `<output_dir>/<report>`, and return their row counts.
 
-    A report is published once it is complete. A restart with the same date and input files keeps
-    the published ones and produces only the rest.
+    Those are plain Parquet folders, and one appears only once it is complete. A restart with the same
+    date and input files keeps the published ones and produces only the rest.
     """
     tables = read_tables(spark, input_dir)
-    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
+    output_dir = output_dir or fresh_folder(spark)
     inputs = f"{as_of} {tables.fingerprint(*_SUITE_INPUTS)}"
     suite = _suite(as_of)
 
     def publish(name: str) -> None:
-        warehouse.run_once(f"report {name}", inputs, lambda draft: draft.replace(name, suite[name](tables)))
+        folder = f"{output_dir}/{name}"
+        if label_of(spark, folder) != inputs:
+            publish_folder(spark, folder, lambda staged: suite[name](tables).write.parquet(staged), inputs)
 
     run_together(spark, (partial(publish, name) for name in suite))
-    counts = warehouse.current.row_counts(suite)
+    counts = Tables(lambda name: spark.read.parquet(f"{output_dir}/{name}")).row_counts(suite)
     return counts.select(F.col("table_name").alias("report"), F.lit(as_of).alias("as_of"), "row_count")
 
 

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# File systems on which a rename is one step and fails if its target exists.
+_EXCLUSIVE_RENAME = ("hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss")
+
 
 class Location:
     """A file or folder, reached through the Hadoop configuration of a session."""
@@ -47,13 +52,26 @@ class Location:
 
     def create_text(self, text: str) -> bool:
         """Make this file appear whole, in one step. Returns False if it is there already."""
-        unfinished = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")._path
-        stream = self._system.create(unfinished, False)
+        unfinished = Location(self._spark, f"{self._path.getParent().toString()}/.{uuid4().hex}")
+        stream = self._system.create(unfinished._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._system.rename(unfinished, self._path)
+        return unfinished.rename(self.absolute())
+
+    def rename(self, path: str) -> bool:
+        """Move this to `path`. Returns False if something is there already."""
+        _warn_unless_exclusive(self._system.getUri().getScheme())
+        target = Location(self._spark, path)
+        return not target.exists() and self._system.rename(self._path, target._path)
 
     def remove(self) -> None:
         self._system.delete(self._path, True)
+
+
+@cache
+def _warn_unless_exclusive(scheme: str) -> None:
+    if scheme not in _EXCLUSIVE_RENAME:
+        message = "On %s: paths, two jobs that publish at the same moment can both succeed. Run one writer at a time."
+        logging.getLogger(__name__).warning(message, scheme)

@@ -6,10 +6,13 @@ whether it may be broadcast.
 
 from __future__ import annotations
 
-import tempfile
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +21,17 @@ from wardline.errors import ConfigurationError
 from wardline.sources.files import Location
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_making_own_folder = Lock()
 
 
 def fresh_folder(spark: SparkSession) -> str:
     """An unused path under `spark.checkpoint.dir`, which only a local session may leave unset."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        with _making_own_folder:
+            shared = _own_folder().name
     return f"{shared.rstrip('/')}/wardline/{uuid4().hex}"
 
 
@@ -56,3 +60,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             Location(spark, folder).remove()
+
+
+@cache
+def _own_folder() -> TemporaryDirectory:
+    """Serves a session that runs in one process, and is removed when that ends."""
+    return TemporaryDirectory(prefix="wardline-", ignore_cleanup_errors=True)

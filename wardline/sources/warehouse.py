@@ -4,11 +4,12 @@ Spark writes every result to a new folder, and a small manifest lists the folder
 each table::
 
     <root>/<table>/<random name>/part-*.parquet
+    <root>/<partitioned table>/<random name>/key_partition=5/part-*.parquet
     <root>/_versions/0000000007.json
 
 Readers follow the newest manifest, and a manifest appears in one step. So a job that stops
 half-way has changed nothing, a stay and its audit entry become visible together, and earlier
-versions stay readable. Nothing here overwrites or removes data.
+versions stay readable. A table is simply all rows of its folders. Nothing here overwrites or removes data.
 """
 
 from __future__ import annotations
@@ -31,30 +32,29 @@ from pyspark.sql.types import StructType
 
 from wardline.errors import ConcurrentWriteError
 from wardline.functions.dates import within
-from wardline.operators.combine import latest_per_key, union_all
 from wardline.schema import DECLARED, FEEDS, STORED
 from wardline.session import run_together
 from wardline.sources.buckets import read_bucketed, write_bucketed
 from wardline.sources.files import Location
+from wardline.sources.partitions import PARTITION, Partitioning
 from wardline.sources.scratch import fresh_folder
 from wardline.sources.tables import Tables, empty
 
 YEAR_COLUMN = "admission_year"
 
-# Appends and upserts keep a table within this many folders, so that reading it does not get ever slower.
-MAX_FOLDERS = 32
-
 _MANIFESTS = "_versions"
-_REVISION = "_revision"
+
+# The end of a path that says which of the folders that a warehouse wrote a file lies in.
+_OWN_FOLDER = r"/([0-9a-f]{32}(?:/\w+=\w+)?)/part-[^/]*$"
 
 
 @dataclass(frozen=True)
 class Entry:
-    """Where a table lies. Declared tables need no `schema`; only upserted ones have a `key`."""
+    """Where a table lies and how it is arranged. Declared tables need no `schema`."""
 
     folders: Sequence[str] = ()
     schema: dict | None = None
-    key: Sequence[str] = ()
+    partitioning: Partitioning | None = None
     buckets: int | None = None
 
 
@@ -88,6 +88,10 @@ class Version(Tables):
             return rows
         return rows.join(self[table].select(key), key, "left_anti").select(*rows.columns)
 
+    def around(self, table: str, keys: DataFrame) -> DataFrame:
+        """The partitions of the table that the rows of `keys` belong in; all of it if it has none."""
+        return self._scan(table, replace(self.entry(table), folders=self._folders_for(table, keys)))
+
     def admitted_between(self, start: date | None, end: date | None) -> DataFrame:
         """As in `Tables`, but folders that hold one year outside the range are not even listed."""
         first, last = (start or date.min).year, (end or date.max).year
@@ -106,18 +110,25 @@ class Version(Tables):
         states = [Location(self.spark, folder).fingerprint() for folder in folders]
         return sha256("\n".join(states).encode()).hexdigest()
 
-    def _scan(self, table: str, entry: Entry) -> DataFrame:
-        rows = self._stored_rows(table, entry)
-        return rows.drop(_REVISION) if entry.key else rows
+    def _folders_for(self, table: str, keys: DataFrame) -> Sequence[str]:
+        entry = self.entry(table)
+        if not entry.partitioning or not entry.folders:
+            return entry.folders
+        touched = entry.partitioning.touched_by(keys)
+        return [folder for folder in entry.folders if int(folder.rpartition("=")[2]) in touched]
 
-    def _stored_rows(self, table: str, entry: Entry) -> DataFrame:
+    def _scan(self, table: str, entry: Entry) -> DataFrame:
         schema = DECLARED[table].struct if table in DECLARED else StructType.fromJson(entry.schema)
-        if not entry.folders:
-            return empty(self.spark, schema)
-        if entry.buckets:
+        if entry.buckets and entry.folders:
             return read_bucketed(self.spark, entry.folders[0], schema, entry.buckets)
-        rows = self.spark.read.schema(schema).parquet(*entry.folders)
-        return latest_per_key(rows, entry.key, _REVISION) if entry.key and len(entry.folders) > 1 else rows
+        return self._read_folders(entry.folders, schema)
+
+    def _read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*folders)
+        # Spark moves the columns that name subfolders to the end.
+        return rows if rows.columns == schema.names else rows.select(*schema.names)
 
 
 class Draft(Version):
@@ -125,10 +136,11 @@ class Draft(Version):
 
     Each write returns the rows as written. They may carry more columns than a stored table
     declares, such as what a statement did to each row; readers of the table do not see those.
+    A partitioned table stays so until it is arranged otherwise.
     """
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, self._with_room(table))
+        return self._write(table, rows, self._listed(table).folders)
 
     def append_each(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables at the same time."""
@@ -146,74 +158,91 @@ class Draft(Version):
         written = run_together(self.spark, (partial(self.replace, *write) for write in tables.items()))
         return dict(zip(tables, written, strict=True))
 
-    def replace_partitioned(self, table: str, rows: DataFrame, column: str) -> None:
-        """Replace the table with one folder for each value of `column`."""
+    def arrange(self, table: str, rows: DataFrame, key: Sequence[str] = (), size: int = 0) -> DataFrame:
+        """Replace the table with one that is partitioned by `key` for `size` rows, or without a key is not."""
+        self.entries[table] = Entry(partitioning=Partitioning.for_table(self.spark, key, size) if key else None)
+        return self.replace(table, rows)
+
+    def arrange_by_year(self, rows: DataFrame) -> None:
+        """Replace the stays with one folder for each value of `YEAR_COLUMN`."""
+        self.entries["admissions"] = Entry(self._write_split("admissions", rows, YEAR_COLUMN))
+
+    def arrange_by_values(self, table: str, rows: DataFrame, columns: Sequence[str]) -> None:
+        """Replace a derived table with one in subfolders by `columns`, which Spark skips when filtering on those."""
         folder = self.new_folder(table)
-        rows.write.partitionBy(column).parquet(folder)
-        parts = sorted(name for name in Location(self.spark, folder).names() if name.startswith(f"{column}="))
-        self.entries[table] = Entry([f"{folder}/{part}" for part in parts])
+        rows.write.partitionBy(*columns).parquet(folder)
+        self.entries[table] = Entry([folder], rows.schema.jsonValue())
 
-    def replace_bucketed(self, table: str, rows: DataFrame, buckets: int) -> None:
+    def arrange_in_buckets(self, table: str, rows: DataFrame, buckets: int) -> None:
         """Replace the table with one that is bucketed by stay, until it is next changed."""
         folder = self.new_folder(table)
         write_bucketed(rows, folder, buckets)
         self.entries[table] = Entry([folder], buckets=buckets)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add `rows`, one per key, which hide the earlier rows with their key."""
-        revision = self.progress[f"revision {table}"] = self.progress.get(f"revision {table}", 0) + 1
-        revised = rows.withColumn(_REVISION, F.lit(revision).cast("long"))
-        self._write(table, revised, self._with_room(table), key)
-
     def rewrite(self, table: str, where: Column, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Pass through `change` only the folders with a row that matches `where`; return the whole table."""
-        folders = self._folders(table)
-        touched = folders
+        touched = folders = self._listed(table).folders
         if len(folders) > 1:
-            matches = union_all(
-                self._scan(table, Entry([folder])).where(where).select(F.lit(folder).alias("folder"))
-                for folder in folders
-            )
-            touched = [row.folder for row in matches.distinct().collect()]
-        untouched = [folder for folder in folders if folder not in touched]
-        changed = self._write(table, change(self._scan(table, Entry(touched))), untouched)
-        return changed.unionByName(self._scan(table, Entry(untouched)), allowMissingColumns=True)
+            holder = F.regexp_extract("_metadata.file_path", _OWN_FOLDER, 1)
+            holders = {row[0] for row in self[table].where(where).select(holder).distinct().collect()}
+            touched = [folder for folder in folders if "".join(re.findall(_OWN_FOLDER, f"{folder}/part-")) in holders]
+        changed, others = self._rewrite(table, touched, change)
+        return changed.unionByName(self._scan(table, others), allowMissingColumns=True)
+
+    def rewrite_around(self, table: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass through `change` only the partitions that the rows of `keys` belong in; no other is read."""
+        self._rewrite(table, self._folders_for(table, keys), change)
+
+    def put(self, table: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+        """Store materialized `rows`, one per `key`, in place of any with their key, by rewriting their partitions.
+
+        A table that is new is partitioned by `partition_by`, which the key must determine, or else by the key.
+        """
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(rows, list(key), "left_anti"))
+
+        if table in self:
+            self.rewrite_around(table, rows, merged)
+        else:
+            self.arrange(table, rows, partition_by or key, rows.count())
 
     def compact(self, table: str) -> None:
-        """Rewrite the table as one folder of its own, without the rows that upserts have hidden."""
-        self._merge_from(table, 0)
+        """Rewrite the table as one folder of its own, or one per partition of as many as its size now calls for."""
+        rows, partitioning = self[table], self.entry(table).partitioning
+        self.arrange(table, rows, partitioning.key if partitioning else (), rows.count())
 
     def new_folder(self, name: str) -> str:
         """An unused path in the warehouse."""
         return f"{self.root}/{name}/{uuid4().hex}"
 
-    def _write(self, table: str, rows: DataFrame, kept: Sequence[str], key: Sequence[str] = ()) -> DataFrame:
-        folder = self.new_folder(table)
-        rows.write.parquet(folder)
+    def _rewrite(
+        self, table: str, touched: Sequence[str], change: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, Entry]:
+        """The rows that were written in place of the `touched` folders, and where the others lie."""
+        entry, replaced = self._listed(table), set(touched)
+        others = replace(entry, folders=[folder for folder in entry.folders if folder not in replaced])
+        return self._write(table, change(self._scan(table, replace(entry, folders=touched))), others.folders), others
+
+    def _write(self, table: str, rows: DataFrame, kept: Sequence[str]) -> DataFrame:
+        partitioning = self._listed(table).partitioning
+        if partitioning:
+            folders = self._write_split(table, partitioning.dealt(rows), PARTITION)
+        else:
+            folders = [self.new_folder(table)]
+            rows.write.parquet(folders[0])
         schema = None if table in DECLARED else rows.schema.jsonValue()
-        self.entries[table] = Entry([*kept, folder], schema, key)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        self.entries[table] = Entry([*kept, *folders], schema, partitioning)
+        return self._read_folders(folders, rows.schema)
 
-    def _merge_from(self, table: str, first: int) -> None:
-        entry = self.entry(table)
-        rows = self._stored_rows(table, replace(entry, folders=entry.folders[first:]))
-        self._write(table, rows, entry.folders[:first], entry.key)
-
-    def _with_room(self, table: str) -> Sequence[str]:
-        """The table's folders, after merging the newest if there is no room for another.
-
-        An older folder joins only once the newer ones together rival it, so a row is rarely rewritten.
-        """
-        if len(self._folders(table)) >= MAX_FOLDERS:
-            sizes = [Location(self.spark, folder).size() for folder in self._folders(table)]
-            first = len(sizes) - 2
-            while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-                first -= 1
-            self._merge_from(table, first)
-        return self._folders(table)
+    def _write_split(self, table: str, rows: DataFrame, column: str) -> list[str]:
+        folder = self.new_folder(table)
+        rows.write.partitionBy(column).parquet(folder)
+        names = sorted(Location(self.spark, folder).names())
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{column}=")]
 
-    def _folders(self, table: str) -> Sequence[str]:
-        return self.entries.get(table, Entry()).folders
+    def _listed(self, table: str) -> Entry:
+        return self.entries.get(table, Entry())
 
 
 class Warehouse:
@@ -295,7 +324,8 @@ def _published(spark: SparkSession, root: str, number: int | None = None) -> Ver
     entries = {}
     for table, listed in manifest["tables"].items():
         folders = [folder if ":/" in folder else f"{root}/{folder}" for folder in listed["folders"]]
-        entries[table] = replace(Entry(**listed), folders=folders)
+        partitioning = listed["partitioning"] and Partitioning(**listed["partitioning"])
+        entries[table] = Entry(folders, listed["schema"], partitioning, listed["buckets"])
     return Version(spark, root, number, entries, manifest["progress"])
 
 

@@ -5,7 +5,9 @@ have arrived and returns its table, so it can be run on a schedule; with an `int
 running. `files_per_batch` limits the size of a micro-batch. Neither these, nor restarts, nor the
 order or repetition of deliveries changes a result.
 
-No job sets a watermark, because a row must count however late it comes.
+No job sets a watermark, because a row must count however late it comes. What a job has to
+remember or look up lies in tables that are partitioned by key, and a micro-batch reads and rewrites
+only the partitions of its own keys.
 
 `sql/` states each final table as DuckDB SQL, which the tests compare it with.
 """

@@ -13,7 +13,8 @@ from wardline.sources.warehouse import Draft, Warehouse
 from wardline.streaming.runner import read_feed, run_stream
 
 READMISSION_ALERTS = "readmission_alerts"
-EVENTS = "readmission_alert_events"
+NEW_ADMISSIONS = "readmission_alert_admissions"
+KNOWN_DISCHARGES = "readmission_alert_discharges"
 
 _ADMISSION = ["change_id", "admission_id", "patient_id", "hospital_id", "admission_date"]
 _PATIENT_PERIOD = ["patient_id", "period"]
@@ -30,6 +31,7 @@ def stream_readmission_alerts(
 
     A discharge is known to an admission if it is stored or comes in a change with a lower id. If such
     a change arrives after the admission, it still raises the alert or moves it to a later discharge.
+    The stored stays are read once, for the first micro-batch.
     """
     events = (
         read_feed(spark, input_dir, "admission_changes", files_per_batch)
@@ -37,8 +39,7 @@ def stream_readmission_alerts(
         .select(*_ADMISSION, "op", "discharge_date")
     )
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    written = run_stream(READMISSION_ALERTS, events, warehouse, _update_alerts, interval, once_per=["change_id"])
-    return written[READMISSION_ALERTS]
+    return run_stream(READMISSION_ALERTS, events, warehouse, _update_alerts, interval)[READMISSION_ALERTS]
 
 
 def find_alerts(admissions: DataFrame, discharges: DataFrame) -> DataFrame:
@@ -70,36 +71,39 @@ def find_alerts(admissions: DataFrame, discharges: DataFrame) -> DataFrame:
 def _update_alerts(draft: Draft, events: DataFrame) -> None:
     """Find the alerts again for just the admissions that are new or that a new discharge may concern.
 
-    More discharges can only add an alert or move it, never withdraw it, so an upsert is enough.
+    More discharges can only add an alert or move it, never withdraw it. A repeated delivery only
+    stores the same rows again.
     """
-    arrived = draft.append(EVENTS, events)
-    days = F.array_compact(F.array("discharge_date", F.when(is_admission(), F.col("admission_date"))))
-    touched = materialize(
-        arrived.select("patient_id", "change_id", F.explode(days).alias("day"))
-        .groupBy("patient_id", _period("day").alias("period"))
-        .agg(F.min("change_id").alias("since"))
-    )
-    patients = touched.select("patient_id").distinct()
-    history = draft[EVENTS]
-    admissions = (
-        look_up(_looking_back(history.where(is_admission())), touched, _PATIENT_PERIOD, "inner")
-        .where("change_id >= since")
-        .select(*_ADMISSION)
-        .distinct()
-    )
-    discharge = ["patient_id", "admission_id", "discharge_date"]
-    discharges = (
-        history.select(*discharge, "change_id")
-        .unionByName(draft.admissions.select(*discharge), allowMissingColumns=True)
-        .where("discharge_date is not null")
-    )
-    alerts = find_alerts(admissions, look_up(discharges, patients, "patient_id", "left_semi"))
-    draft.upsert(READMISSION_ALERTS, alerts, ["change_id"])
+    new_admissions = materialize(events.where(is_admission()).select(*_ADMISSION, _period("admission_date")).distinct())
+    new_discharges = materialize(_discharges(events).distinct())
+    draft.put(NEW_ADMISSIONS, new_admissions, ["change_id"], _PATIENT_PERIOD)
+    if KNOWN_DISCHARGES in draft:
+        draft.put(KNOWN_DISCHARGES, new_discharges, ["change_id"])
+    else:
+        stored = _discharges(draft.admissions.withColumn("change_id", F.lit(None)))
+        draft.arrange(KNOWN_DISCHARGES, new_discharges.union(stored), _PATIENT_PERIOD, draft.admissions.count())
+
+    concerned = _in_periods(draft, NEW_ADMISSIONS, new_discharges, also=1)
+    admissions = materialize(new_admissions.unionByName(concerned).distinct())
+    alerts = find_alerts(admissions, _in_periods(draft, KNOWN_DISCHARGES, admissions, also=-1))
+    draft.put(READMISSION_ALERTS, materialize(alerts), ["change_id"])
+
+
+def _discharges(stays: DataFrame) -> DataFrame:
+    ended = stays.where("discharge_date is not null")
+    return ended.select("patient_id", "admission_id", "discharge_date", "change_id", _period("discharge_date"))
+
+
+def _in_periods(draft: Draft, table: str, rows: DataFrame, also: int) -> DataFrame:
+    """What `table` holds on the patients of `rows`, for each row's period and the one that is `also` away."""
+    period = F.col("period")
+    keys = rows.select("patient_id", F.explode(F.array(period, period + also)).alias("period"))
+    return draft.around(table, keys).join(keys.distinct(), _PATIENT_PERIOD, "left_semi")
 
 
 def _period(day: str) -> Column:
     """Periods are as long as the look back, so that lies within an admission's period and the one before."""
-    return F.floor(F.unix_date(day) / READMISSION_DAYS)
+    return F.floor(F.unix_date(day) / READMISSION_DAYS).alias("period")
 
 
 def _looking_back(admissions: DataFrame) -> DataFrame:

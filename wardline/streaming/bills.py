@@ -15,6 +15,7 @@ from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft, Warehouse
 from wardline.streaming.runner import read_feed, run_stream
 
+TREATMENT_TOTALS = "treatment_totals"
 PASSED_BILLS = "passed_submissions"
 REFUSED_BILLS = "refused_submissions"
 LIVE_REVENUE = "live_hospital_revenue"
@@ -35,16 +36,20 @@ def stream_billing_guard(
 ) -> DataFrame:
     """Route each submitted bill to `PASSED_BILLS` or `REFUSED_BILLS` as it arrives; return the refused.
 
-    Treatment costs are summed once when the job starts, not again for every micro-batch.
+    Treatment costs are summed and stored when the job first starts, and again only if the treatments change.
     """
-    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    totals = materialize(treatment_totals(warehouse.current.treatments))
+
+    def store_totals(draft: Draft) -> None:
+        draft.arrange(TREATMENT_TOTALS, treatment_totals(draft.treatments), ["admission_id"], draft.treatments.count())
 
     def route(draft: Draft, arrived: DataFrame) -> None:
-        costed = with_treatment_total(arrived, narrowed_to(totals, arrived, "admission_id"))
+        totals = narrowed_to(draft.around(TREATMENT_TOTALS, arrived), arrived, "admission_id")
+        costed = with_treatment_total(arrived, totals)
         refused = draft.append(REFUSED_BILLS, costed.where(below_cost()).select(*arrived.columns, "treatment_total"))
         draft.append(PASSED_BILLS, arrived.join(refused, "submission_id", "left_anti"))
 
+    warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
+    warehouse.run_once(TREATMENT_TOTALS, warehouse.current.fingerprint("treatments"), store_totals)
     submissions = read_feed(spark, input_dir, "bill_submissions", files_per_batch)
     written = run_stream("billing_guard", submissions, warehouse, route, interval, once_per=["submission_id"])
     return written[REFUSED_BILLS].select(
@@ -67,10 +72,9 @@ def stream_hospital_revenue(
 ) -> DataFrame:
     """Keep `LIVE_REVENUE`, each hospital's billed totals, current as submissions replace earlier bills.
 
-    The stored bills are summed once. After that, a micro-batch takes out the bills that it replaces
-    and adds their successors. A submission counts only if it is newer than the one in force for its
-    stay, which also makes repeated deliveries harmless. The totals build on the stored stays and bills,
-    so use a warehouse in which no other job changes those.
+    The stored stays and bills are read once. After that, a micro-batch takes out the bills that it
+    replaces and adds their successors. A submission counts only if it is newer than the one in force for
+    its stay, which also makes repeated deliveries harmless.
     """
     submissions = (
         read_feed(spark, input_dir, "bill_submissions", files_per_batch)
@@ -103,8 +107,7 @@ def stream_discharge_to_bill(
     )
     events = discharges.unionByName(bills, allowMissingColumns=True)
     warehouse = Warehouse(spark, output_dir, copy_of=input_dir)
-    written = run_stream(DISCHARGE_TO_BILL, events, warehouse, _update_matches, interval, once_per=["id", "is_bill"])
-    return written[DISCHARGE_TO_BILL]
+    return run_stream(DISCHARGE_TO_BILL, events, warehouse, _update_matches, interval)[DISCHARGE_TO_BILL].drop("period")
 
 
 def _bill() -> Column:
@@ -112,11 +115,14 @@ def _bill() -> Column:
 
 
 def _update_revenue(draft: Draft, submissions: DataFrame) -> None:
-    successors = materialize(_successors(draft, submissions))
     if LIVE_REVENUE in draft:
         so_far = draft[LIVE_REVENUE]
     else:
-        so_far = _share_of_totals(draft.billed_stays().select("hospital_id", _bill()), "bill", 1)
+        bills = draft.billing.select("admission_id", F.lit(None).cast("long").alias("submission_id"), _bill())
+        stays = draft.admissions.select("admission_id", "hospital_id").join(bills, "admission_id", "left")
+        stored = draft.arrange(BILLS_IN_FORCE, stays, ["admission_id"], draft.admissions.count())
+        so_far = _share_of_totals(stored, "bill", 1)
+    successors = materialize(_successors(draft, submissions))
     shares = union_all([so_far, _share_of_totals(successors, "bill", 1), _share_of_totals(successors, "replaced", -1)])
     amounts = ("gross_revenue", "insurance_revenue", "patient_revenue", "total_outstanding")
     totals = shares.groupBy("hospital_id").agg(
@@ -125,20 +131,17 @@ def _update_revenue(draft: Draft, submissions: DataFrame) -> None:
         F.sum("pending_payments").alias("pending_payments"),
     )
     draft.replace(LIVE_REVENUE, totals)
-    draft.upsert(BILLS_IN_FORCE, successors.select(*submissions.columns), ["admission_id"])
+    draft.put(BILLS_IN_FORCE, successors.drop("replaced"), ["admission_id"])
 
 
 def _successors(draft: Draft, submissions: DataFrame) -> DataFrame:
     """The submissions that become a known stay's bill, with its hospital and the bill they `replaced`, if any."""
-    in_force = narrowed_to(draft.get(BILLS_IN_FORCE, submissions.schema), submissions, "admission_id")
-    stored = narrowed_to(draft.billing.select("admission_id", _bill()), submissions, "admission_id")
+    in_force = draft.around(BILLS_IN_FORCE, submissions)
     return (
-        latest_per_key(submissions, ["admission_id"], "submission_id")
-        .join(draft.admissions.select("admission_id", "hospital_id"), "admission_id")
-        .join(in_force.toDF("admission_id", "id_in_force", "bill_in_force"), "admission_id", "left")
-        .join(stored.toDF("admission_id", "stored_bill"), "admission_id", "left")
+        in_force.withColumnsRenamed({"submission_id": "id_in_force", "bill": "replaced"})
+        .join(latest_per_key(submissions, ["admission_id"], "submission_id"), "admission_id")
         .where("id_in_force is null or submission_id > id_in_force")
-        .select(*submissions.columns, "hospital_id", F.coalesce("bill_in_force", "stored_bill").alias("replaced"))
+        .select(*in_force.columns, "replaced")
     )
 
 
@@ -159,15 +162,23 @@ def _share_of_totals(rows: DataFrame, bill: str, sign: int) -> DataFrame:
 
 
 def _update_matches(draft: Draft, events: DataFrame) -> None:
-    """Match again the discharges of the batch's stays, back to one deadline before their first new event."""
-    arrived = draft.append(DISCHARGE_TO_BILL_EVENTS, events)
-    touched = arrived.groupBy("admission_id").agg((F.min("time") - BILLING_DEADLINE).alias("since"))
-    recent = look_up(draft[DISCHARGE_TO_BILL_EVENTS], touched, "admission_id", "inner").where("time >= since")
+    """Match again the discharges in the periods of the new events and in those just before.
+
+    Periods are as long as the deadline, so a discharge's bill lies in its own period or the next.
+    A repeated delivery only stores the same rows again.
+    """
+    stay_period, period = ["admission_id", "period"], F.col("period")
+    arrived = materialize(events.distinct().withColumn("period", F.expr(f"time div {BILLING_DEADLINE}")))
+    draft.put(DISCHARGE_TO_BILL_EVENTS, arrived, ["id", "is_bill"], stay_period)
+    nearby = arrived.select(*stay_period, F.explode(F.lit([-1, 0, 1])).alias("step"))
+    nearby = nearby.withColumn("period", period + F.col("step"))
+    touched = nearby.groupBy(*stay_period).agg((F.min("step") <= 0).alias("rematch"))
+    recent = look_up(draft.around(DISCHARGE_TO_BILL_EVENTS, nearby), touched, stay_period, "inner")
     # At equal times discharges come before bills, so a bill of the same instant still follows.
     matches = (
         Timeline.of(materialize(recent), "admission_id", ["time", "is_bill", "id"])
         .min_after("next", F.when(F.col("is_bill"), F.struct("time", "id", "total_amount")))
-        .rows.where("not is_bill")
+        .rows.where("rematch and not is_bill")
         .withColumn("bill", F.when(F.col("next.time") - F.col("time") <= BILLING_DEADLINE, F.col("next")))
         .selectExpr(
             "id as change_id",
@@ -177,6 +188,7 @@ def _update_matches(draft: Draft, events: DataFrame) -> None:
             "bill.id as submission_id",
             "timestamp_micros(bill.time) as submitted_at",
             "bill.total_amount",
+            "period",
         )
     )
-    draft.upsert(DISCHARGE_TO_BILL, matches, ["change_id"])
+    draft.put(DISCHARGE_TO_BILL, materialize(matches), ["change_id"], stay_period)
