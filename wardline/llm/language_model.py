@@ -26,7 +26,9 @@ from wardline.llm.corpus import filled, utf8
 from wardline.llm.tally import Blocks, Tally, totals
 from wardline.llm.words import Words, chain, ranges, run_sums
 
-_SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double
+"""
 
 _ROOT = 0
 _END_HASH = 1
