@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -30,6 +30,12 @@ def test_options_are_read_by_their_types():
     assert parse(["compact_tables", "in", '["billing"]']).tables == ["billing"]
 
 
+def test_today_is_the_current_utc_date():
+    before = datetime.now(UTC).date()
+    as_of = cli.build_parser().parse_args(["discharge_update", "in", "--as-of", "today"]).as_of
+    assert before <= as_of <= datetime.now(UTC).date()
+
+
 def test_a_report_is_printed_or_saved(spark, folder_of, tmp_path, capsys):
     folder = folder_of(admissions=[open_stay(1)], billing=[bill(1)])
     assert cli.main(["patient_spend_tiers", folder]) == 0

@@ -9,23 +9,24 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_type_hints
 
 from wardline.errors import WardlineError
+from wardline.functions.dates import to_day
 from wardline.jobs import Job, all_jobs
 from wardline.session import build_session
 from wardline.sources.scratch import scratch_scope
 
 # Options of any other type, such as lists, are written as JSON.
-_READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {str: str, int: int, date: to_day, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save what it returns. The exit status is 1 if the job refuses."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one of `jobs`, by default all, and show or save what it returns. The exit status is 1 if it refuses."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_to, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logger = logging.getLogger(__package__)
@@ -44,10 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wardline", description="Run a job on a hospital network's tables.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wardline", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         _add_job_options(command, job)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,13 @@ MICROSECONDS_PER_HOUR = 3_600_000_000
 SECONDS_PER_DAY = 86_400
 
 
+def to_day(day: date | str) -> date:
+    """A date, also from its ISO text or from "today", which is the UTC date at the moment of this call."""
+    if day == "today":
+        return datetime.now(UTC).date()
+    return date.fromisoformat(day) if isinstance(day, str) else day
+
+
 def age_on(day: date, dob: str = "dob") -> Column:
     """Whole years from `dob` to `day`; see `years_between`."""
     return years_between(F.col(dob), F.lit(day))

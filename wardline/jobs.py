@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,15 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of the job packages whose first arguments are `spark` and `input_dir`."""
-    modules = [
+    return jobs_in(
         import_module(found.name)
         for package in (plans, streaming, models)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """The public functions of the modules whose first arguments are `spark` and `input_dir`."""
     return {
         name: function
         for module in modules
