@@ -18,9 +18,10 @@ _TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
 _END_OF_DECOMPOSABLE = 0x30000
 
 
-def matches_pattern(column: str, pattern: str) -> Column:
+def matches_pattern(column: str, pattern: str, ignore_accents: bool = False) -> Column:
     """Whether the text contains `pattern`, ignoring case. Only `%` and `_` are special, as in LIKE."""
-    return F.col(column).ilike("%" + pattern.replace("\\", "\\\\") + "%")
+    anywhere = "%" + pattern.replace("\\", "\\\\") + "%"
+    return F.like(folded(F.col(column)), folded(F.lit(anywhere))) if ignore_accents else F.col(column).ilike(anywhere)
 
 
 def squeezed(column: str) -> Column:

@@ -18,16 +18,22 @@ def patient_history(
     start: date | None = None,
     end: date | None = None,
     as_of: date = AS_OF,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """The treatment history of patients found by part of their name, within optional admission dates."""
-    return search.patient_history(read_tables(spark, input_dir), name, as_of, start, end)
+    return search.patient_history(read_tables(spark, input_dir), name, as_of, start, end, ignore_accents)
 
 
 def patient_bill_search(
-    spark: SparkSession, input_dir: str, name: str, start: date | None = None, end: date | None = None
+    spark: SparkSession,
+    input_dir: str,
+    name: str,
+    start: date | None = None,
+    end: date | None = None,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Billed stays found by a pattern for the patient's name, within optional admission dates."""
-    return search.patient_bill_search(read_tables(spark, input_dir), name, start, end)
+    return search.patient_bill_search(read_tables(spark, input_dir), name, start, end, ignore_accents)
 
 
 def patient_name_search(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

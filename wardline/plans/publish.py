@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.defaults import AS_OF
+from wardline.functions.dates import to_day
 from wardline.functions.money import total_or_zero
 from wardline.operators.combine import union_all
-from wardline.reports import bills, conditions, hospitals, patients, reach, returns, stays, workforce
+from wardline.reports import bills, conditions, hospitals, mart, patients, reach, returns, stays, workforce
 from wardline.schema import STORED
 from wardline.session import run_together
 from wardline.sources.folders import label_of, publish_folder
@@ -21,6 +22,7 @@ from wardline.sources.tables import Tables
 from wardline.sources.warehouse import Warehouse, read_tables
 
 PATIENT_SKETCHES = "patient_sketches"
+STAY_MART = "stay_mart"
 
 _SUITE_INPUTS = [table for table in STORED if table != "audit_log"]
 _VIEW_INPUTS = ("patients", "admissions", "billing", "hospitals", "doctors")
@@ -54,6 +56,21 @@ def report_suite_run(
     return counts.select(F.col("table_name").alias("report"), F.lit(as_of).alias("as_of"), "row_count")
 
 
+def stay_mart_publish(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: date | str = AS_OF
+) -> DataFrame:
+    """Publish and return `STAY_MART`, one wide row per stay with the totals of its care and its bill.
+
+    It lies in subfolders by `hospital_id` and `is_open`, so a filter on either reads only its own
+    files. Each file is in order of admission, and a large hospital's stays are written by many tasks.
+    """
+    folders = ["hospital_id", "is_open"]
+    wide = mart.stay_mart(read_tables(spark, input_dir), to_day(as_of))
+    with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
+        draft.arrange_by_values(STAY_MART, wide.orderBy(*folders, "admission_date", "admission_id"), folders)
+    return draft[STAY_MART]
+
+
 def serving_views_publish(spark: SparkSession, input_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Define or replace the three reporting views and their base tables in the session, for use in SQL.
 

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.combine import union_all
-from wardline.plans import lookups
+from wardline.plans import lookups, patients
 from wardline.schema import STORED
 from wardline.sources.tables import empty
 from wardline.sources.warehouse import read_tables
@@ -51,6 +51,11 @@ def sample_patient_name_search(spark: SparkSession, input_dir: str) -> DataFrame
     return lookups.patient_name_search(spark, input_dir, "QUÓRVANE")
 
 
+def sample_patient_record_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The records for a surname given in capitals, with an accent and with one letter left open."""
+    return patients.patient_record_export(spark, input_dir, "QUÓR_ANE")
+
+
 def sample_patients_with_condition(spark: SparkSession, input_dir: str) -> DataFrame:
     """The patients who were admitted for a bronchial infection."""
     return lookups.patients_with_condition(spark, input_dir, "Bronchial Infection")

@@ -12,11 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.changes.audit import AUDITED_TABLE
 from wardline.errors import RequestError
 from wardline.functions.dates import age_on
 from wardline.functions.stays import condition_key, length_of_stay
 from wardline.functions.text import folded, matches_pattern
 from wardline.operators.combine import look_up
+from wardline.schema import STORED
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
@@ -24,16 +26,19 @@ NAME_IS_EMPTY = "Error: Patient name cannot be empty."
 
 
 def patient_history(
-    tables: Tables, name: str | None, as_of: date, start: date | None = None, end: date | None = None
+    tables: Tables,
+    name: str | None,
+    as_of: date,
+    start: date | None = None,
+    end: date | None = None,
+    ignore_accents: bool = False,
 ) -> DataFrame:
     """Every treatment in the billed stays of patients whose name contains the pattern `name`, by date.
 
     Bill amounts repeat for each treatment of a stay. A blank name would list everybody, so it
     raises `RequestError`.
     """
-    if name is None or not name.strip(" "):
-        raise RequestError(NAME_IS_EMPTY)
-    stays = _stays_by_name(tables, name, start, end)
+    stays = _stays_by_name(tables, _required(name), start, end, ignore_accents)
     treatments = tables.treatments.join(stays, "admission_id", "left_semi")
     return (
         look_up(treatments, stays.join(tables.billing, "admission_id"), "admission_id", "inner")
@@ -70,10 +75,10 @@ def patient_history(
 
 
 def patient_bill_search(
-    tables: Tables, name: str, start: date | None = None, end: date | None = None
+    tables: Tables, name: str, start: date | None = None, end: date | None = None, ignore_accents: bool = False
 ) -> DataFrame:
     """The billed stays, within inclusive admission dates, of patients whose name contains the pattern."""
-    billed = _stays_by_name(tables, name, start, end).join(tables.billing, "admission_id")
+    billed = _stays_by_name(tables, name, start, end, ignore_accents).join(tables.billing, "admission_id")
     return billed.select("admission_id", "full_name", "admission_date", "medical_condition", "total_amount")
 
 
@@ -92,7 +97,28 @@ def patients_with_condition(tables: Tables, condition: str) -> DataFrame:
     )
 
 
-def _stays_by_name(tables: Tables, name: str, start: date | None, end: date | None) -> DataFrame:
-    found = tables.patients.where(matches_pattern("full_name", name))
+def patient_records(tables: Tables, name: str | None) -> dict[str, DataFrame]:
+    """By table, all rows about the patients whose name contains the pattern, whatever its case and accents."""
+    found = materialize(tables.patients.where(matches_pattern("full_name", _required(name), ignore_accents=True)))
+    stays = materialize(tables.admissions.join(found, "patient_id", "left_semi"))
+    entries = tables.audit_log.where(F.col("table_name") == AUDITED_TABLE)
+    records = {
+        "patients": found,
+        "admissions": stays,
+        "treatments": tables.treatments.join(stays, "admission_id", "left_semi"),
+        "billing": tables.billing.join(stays, "admission_id", "left_semi"),
+        "audit_log": entries.join(stays, F.col("record_id") == F.col("admission_id"), "left_semi"),
+    }
+    return {table: rows.select(*STORED[table].columns) for table, rows in records.items()}
+
+
+def _required(name: str | None) -> str:
+    if name is None or not name.strip(" "):
+        raise RequestError(NAME_IS_EMPTY)
+    return name
+
+
+def _stays_by_name(tables: Tables, name: str, start: date | None, end: date | None, ignore_accents: bool) -> DataFrame:
+    found = tables.patients.where(matches_pattern("full_name", name, ignore_accents))
     patients = materialize(found.select("patient_id", "full_name", "dob", "blood_type"))
     return materialize(tables.admitted_between(start, end).join(patients, "patient_id"))
