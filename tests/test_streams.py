@@ -17,12 +17,14 @@ from tests.compare import assert_matches_definition, by_key, rows
 from tests.network import NOON, change, deliver, doctor, open_stay, request, stay, submission, treatment
 from tests.stops import stopping
 from wardline import read_tables
+from wardline.plans.reports import recent_audit
 from wardline.schema import FEEDS
 from wardline.sources.partitions import PARTITION
-from wardline.streaming import alerts, bills, intake, stays
+from wardline.streaming import alerts, bills, changes, intake, stays
 
 STREAMS = [
     stays.audit_stream,
+    changes.stream_change_apply,
     stays.stream_open_stay_board,
     stays.stream_daily_patient_flow,
     alerts.stream_readmission_alerts,
@@ -101,6 +103,32 @@ def test_a_discharge_takes_the_earliest_bill_within_its_deadline(spark, folder_o
         assert by_key(matches, "change_id", "submission_id") == {1: expected}
 
 
+def test_applied_changes_reach_the_stored_log_and_refused_ones_the_quarantine(spark, folder_of, output_dir):
+    folder = folder_of(
+        admissions=[open_stay(1), open_stay(2)],
+        treatments=[treatment(1, 1)],
+        audit_log=[{"log_id": 50, "table_name": "Admissions", "operation": "INSERT", "record_id": 1}],
+        admission_changes=[
+            change(5, "UPDATE", stay(1), old_status="Admitted"),
+            change(6, "DELETE", stay(1)),
+            change(7, "DELETE", stay(2, patient_id=9)),
+            change(8, "INSERT", stay(3, patient_id=9, doctor_id=9)),
+        ],
+    )
+    changes.stream_change_apply(spark, folder, output_dir)
+    deliver(folder, "admission_changes", [change(1, "UPDATE", open_stay(2, status="Critical"), old_status="Admitted")])
+    assert rows(changes.stream_change_apply(spark, folder, output_dir).drop("discharge_date")) == [
+        (1, True, "Discharged", 1, 2, NOON),
+        (2, False, None, 0, 1, NOON),
+        (3, False, None, 1, 0, None),
+    ]
+    assert rows(recent_audit(spark, output_dir), "log_id", "record_id") == [(50, 1), (51, 1), (52, 2)]
+    assert by_key(read_tables(spark, output_dir)[changes.REFUSED_CHANGES], "change_id", "reasons") == {
+        6: [changes.STILL_REFERENCED_REASON],
+        8: ["patient_id: orphan", "doctor_id: orphan"],
+    }
+
+
 def test_every_bill_ends_in_exactly_one_output(spark, folder_of, output_dir):
     sent = [submission(1, 1, "9.99"), submission(2, 1, 10), submission(3, 1, None), submission(4, None, -1)]
     bills.stream_billing_guard(spark, folder_of(treatments=[treatment(1, 1)], bill_submissions=sent * 2), output_dir)

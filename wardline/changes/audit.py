@@ -13,13 +13,16 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.changes.ids import with_new_ids
+from wardline.changes.ids import next_id
+from wardline.operators.numbering import number_rows
 from wardline.sources.scratch import materialize
 from wardline.sources.warehouse import Draft
 
 # The ledger of which change of the feed became which entry.
 LOGGED_CHANGES = "logged_changes"
 
+_LAST_APPEND = "first log id of the last append"
+
 # The table name and the notes of an audit entry, with the names of the change's columns in braces.
 AUDITED_TABLE = "Admissions"
 ADMISSION_NOTE = (
@@ -67,13 +70,19 @@ def audit_entries(changes: DataFrame, *keep: str) -> DataFrame:
 
 def append_entries(draft: Draft, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number `entries` in `order` and append them to the audit log."""
-    return draft.append("audit_log", with_new_ids(entries, draft, "audit_log", order))
+    first_id = draft.progress[_LAST_APPEND] = next_id(draft, "audit_log", draft.progress.get(_LAST_APPEND))
+    return draft.append("audit_log", number_rows(entries, order, "log_id", first_id))
 
 
 def log_changes(draft: Draft, changes: DataFrame) -> None:
     """Append an entry for each change of the feed that calls for one and has none yet."""
-    unlogged = draft.unseen(LOGGED_CHANGES, audit_entries(changes, "change_id").distinct(), "change_id")
-    logged = append_entries(draft, materialize(unlogged), ["change_id"])
+    entries = audit_entries(changes, "change_id").distinct()
+    if LOGGED_CHANGES in draft:
+        # Ids mostly rise, so the lowest among the changes lets the scan skip most of the ledger.
+        lowest = changes.agg(F.min("change_id")).first()[0]
+        recent = draft[LOGGED_CHANGES].where(F.col("change_id") >= F.lit(lowest))
+        entries = entries.join(recent, "change_id", "left_anti")
+    logged = append_entries(draft, materialize(entries), ["change_id"])
     draft.append(LOGGED_CHANGES, logged.select("change_id", "log_id"))
 
 

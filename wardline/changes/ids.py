@@ -12,10 +12,17 @@ from wardline.schema import STORED
 from wardline.sources.tables import Tables
 
 
-def next_id(tables: Tables, table: str) -> int:
-    """One above the highest id in the table, or 1 if it is empty."""
-    highest = tables[table].agg(F.max(STORED[table].id)).first()[0]
-    return 1 if highest is None else highest + 1
+def next_id(tables: Tables, table: str, earlier_answer: int | None = None) -> int:
+    """One above the highest id in the table, or 1 if it is empty.
+
+    An `earlier_answer` lets the scan skip the files that were there by then.
+    """
+    row_id, rows = F.col(STORED[table].id), tables[table]
+    for candidates in [rows.where(row_id >= earlier_answer - 1), rows] if earlier_answer else [rows]:
+        highest = candidates.agg(F.max(row_id)).first()[0]
+        if highest is not None:
+            return highest + 1
+    return 1
 
 
 def with_new_ids(rows: DataFrame, tables: Tables, table: str, order: Sequence[str]) -> DataFrame:

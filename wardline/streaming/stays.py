@@ -43,7 +43,8 @@ def audit_stream(
 ) -> DataFrame:
     """Append one entry to `AUDIT_TRAIL` for each new stay and change of status as they arrive.
 
-    An entry's `log_id` is its `change_id`, so it needs no counter and is the same on a replay.
+    An entry's `log_id` is its `change_id`, so it needs no counter and is the same on a replay. To have
+    entries go to the stored audit log instead, along with their changes, run `stream_change_apply`.
     """
     changes = read_feed(spark, input_dir, "admission_changes", files_per_batch)
     entries = audit_entries(changes.withColumn("log_id", F.col("change_id")), "change_id", "log_id")
