@@ -9,11 +9,20 @@ from random import Random
 import pytest
 
 from tests.compare import by_key, rows
-from tests.network import patient
+from tests.network import bill, patient, stay, treatment
+from tests.stops import stopping
 from wardline import read_tables
-from wardline.plans.load import export_scripts, load_scripts
-from wardline.schema import PATIENTS, STORED
-from wardline.sources.insert_scripts import write_scripts
+from wardline.changes.scripts import REFUSED_STATEMENTS, TAKEN_EARLIER_REASON
+from wardline.errors import IntegrityError
+from wardline.plans.load import apply_scripts, database_load, export_scripts, load_scripts
+from wardline.schema import BILLING, PATIENTS, STORED
+from wardline.sources.insert_scripts import read_statements, write_numbered_scripts, write_scripts
+
+ADMIT = (
+    "INSERT INTO admissions (patient_id, hospital_id, doctor_id, department_id, admission_date, admission_type,"
+    " room_number, medical_condition) VALUES ({}, 1, 1, 1, CURDATE(), 'Urgent', 5, 'Gout');\n"
+)
+BILL = "INSERT INTO billing (admission_id, total_amount) VALUES {};\n"
 
 
 @pytest.fixture
@@ -102,3 +111,64 @@ def test_what_cannot_be_read_is_reported_and_the_rest_is_loaded(load):
         ["unknown table"],
         ["wrong number of values"],
     ]
+
+
+def test_each_file_is_cut_at_its_own_line_ends(spark, tmp_path):
+    for name, line_end in (("a.sql", "\n"), ("b.sql", "\r\n")):
+        (tmp_path / name).write_bytes(BILL.format("(1, 1)").replace("\n", line_end).encode() * 50)
+    assert read_statements(spark, str(tmp_path)).select("file", "record").distinct().count() == 100
+
+
+def test_appended_scripts_obey_the_rules_and_are_logged(spark, folder_of, output_dir, load):
+    database_load(spark, folder_of(admissions=[stay(1)], treatments=[treatment(1, 1)]), output_dir)
+    with pytest.raises(IntegrityError, match="less than sum of treatment costs"):
+        load(BILL.format("(1, 9)"), append=True)
+    _, tables = load(BILL.format("(2, 0), (1, 10)") + ADMIT.format(1), append=True)
+    assert by_key(tables.billing, "bill_id", "admission_id") == {1: 2, 2: 1}
+    assert rows(tables.audit_log, "operation", "record_id") == [("INSERT", 2)]
+
+
+def test_numbered_statements_are_applied_once_in_order_and_each_whole(spark, folder_of, tmp_path, output_dir):
+    folder = folder_of(admissions=[stay(n) for n in (1, 2, 3, 4)], treatments=[treatment(1, 1)], billing=[bill(4)])
+    bills = {6: "(3, 1)", 5: "(3, 1), (3, 1)", 4: "(4, 1)"}
+    bills |= {3: "(2, 1), (3, 1)", 2: "(5, 1), (2, 1)", 1: "(1, 9), (2, 1)"}
+    numbered = [*((n, BILL.format(listed)) for n, listed in bills.items()), (1, ADMIT.format(9)), (2, ADMIT.format(1))]
+    scripts = tmp_path / "scripts"
+    scripts.mkdir()
+    (scripts / "a.sql").write_text("".join(f"-- statement {n}\n{text}" for n, text in numbered))
+    (scripts / "b.sql").write_text("DROP TABLE billing;\n" + BILL.format("(1, 50)"))
+    with stopping(after_versions=0):
+        apply_scripts(spark, folder, str(scripts), output_dir)
+    for _ in range(2):
+        assert rows(apply_scripts(spark, folder, str(scripts), output_dir, run_date="2026-02-03")) == [
+            ("admissions", 1, 1, False, None, 0),
+            ("admissions", 2, 1, True, 5, 1),
+            ("billing", 1, 2, False, None, 0),
+            ("billing", 2, 2, True, 5, 0),
+            ("billing", 3, 2, False, None, 0),
+            ("billing", 4, 1, False, None, 0),
+            ("billing", 5, 2, False, None, 0),
+            ("billing", 6, 1, True, 7, 0),
+        ]
+    tables = read_tables(spark, output_dir)
+    assert by_key(tables.billing, "bill_id", "admission_id") == {4: 4, 5: 5, 6: 2, 7: 3}
+    assert rows(tables.admissions, "admission_id", "admission_date", "status")[-1] == (5, date(2026, 2, 3), "Admitted")
+    assert rows(tables.audit_log, "record_id", "changed_at") == [(5, datetime(2026, 2, 3, tzinfo=UTC))]
+    assert rows(tables[REFUSED_STATEMENTS], "table", "statement_no", "reasons") == [
+        ("admissions", 1, ["patient_id: orphan"]),
+        ("billing", 1, ["total_amount: below treatment cost"]),
+        ("billing", 3, [TAKEN_EARLIER_REASON]),
+        ("billing", 4, ["admission_id: duplicate"]),
+        ("billing", 5, ["admission_id: duplicate"]),
+        ("billing", None, ["no number"]),
+        (None, None, ["not a readable INSERT"]),
+    ]
+
+
+def test_a_long_statement_is_written_in_parts_and_still_applied_as_one(spark, folder_of, tmp_path, output_dir):
+    folder, scripts = folder_of(admissions=[stay(n) for n in range(1200)]), str(tmp_path / "scripts")
+    bills = spark.range(1200).selectExpr("7L as batch", "id as admission_id", "id as total_amount")
+    write_numbered_scripts(bills, BILLING, "batch", "admission_id", scripts)
+    assert rows(read_statements(spark, scripts), "statement_no", "part") == [(7, 1), (7, 2), (7, 3)]
+    assert rows(apply_scripts(spark, folder, scripts, output_dir)) == [("billing", 7, 1200, True, 1, 0)]
+    assert read_tables(spark, output_dir).billing.where("bill_id != admission_id + 1").isEmpty()

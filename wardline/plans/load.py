@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from datetime import UTC, date, datetime, time
 from functools import partial
 from graphlib import TopologicalSorter
 
@@ -10,7 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.changes.ids import with_new_ids
+from wardline.changes.scripts import APPLIED_STATEMENTS, OUTCOME_SCHEMA, apply_statements, quarantine
+from wardline.changes.statements import insert_rows
+from wardline.defaults import AS_OF
 from wardline.errors import RequestError
+from wardline.functions.dates import to_day
 from wardline.functions.labels import count_of
 from wardline.integrity.columns import Stamp
 from wardline.integrity.keys import violations
@@ -72,25 +77,66 @@ def export_scripts(
 
 
 def load_scripts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_end: str = "\n"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, append: bool = False
 ) -> DataFrame:
     """Replace tables of a warehouse with what the INSERT scripts in and below `input_dir` put into them.
 
     Rows without an id are numbered in the order of the scripts. Statements and rows that cannot be
     read go to `SCRIPT_ERRORS`, and those are what the job returns. Values are converted but not
     assessed; run `database_load` on the result for that.
+
+    With `append` the rows are instead inserted under all rules, parents first, with the billing guard
+    and the audit trail. One that breaks a rule refuses them all.
     """
-    statements = materialize(read_statements(spark, input_dir, line_end))
-    is_known = F.col("table").isin(*STORED)
-    named = [row.table for row in statements.where(is_known).select("table").distinct().collect()]
-    why = F.when(F.col("table").isNull(), "not a readable INSERT").when(~is_known, "unknown table")
-    unreadable = statements.where(why.isNotNull()).select(
-        "file", F.col("statement").alias("text"), F.array(why).alias("reasons")
-    )
+    statements = materialize(read_statements(spark, input_dir))
     stamp = Stamp()
+    errors = [_unreadable(statements).select("file", F.col("statement").alias("text"), "reasons")]
     with Warehouse(spark, output_dir).update() as draft:
-        loads = (partial(_load_script_rows, draft, STORED[table], statements, stamp) for table in named)
-        return draft.replace(SCRIPT_ERRORS, union_all([unreadable, *run_together(spark, loads)]))
+        for spec in _named_tables(statements):
+            rows = materialize(read_rows(statements, spec, stamp))
+            errors.append(rows.where("size(reasons) > 0").select("file", "text", "reasons"))
+            readable = rows.where("size(reasons) = 0").select(*spec.columns, *SCRIPT_ORDER)
+            with_id, without_id = readable.dropna(subset=spec.id), readable.where(F.isnull(spec.id)).drop(spec.id)
+            if append:
+                for part in (with_id, without_id):
+                    insert_rows(draft, spec.name, part, SCRIPT_ORDER, stamp)
+            else:
+                _replace_from_scripts(draft, spec, with_id, without_id)
+        return draft.replace(SCRIPT_ERRORS, union_all(errors))
+
+
+def apply_scripts(
+    spark: SparkSession, input_dir: str, scripts_dir: str, output_dir: str | None = None, run_date: date | str = AS_OF
+) -> DataFrame:
+    """Run the numbered INSERT statements in `scripts_dir` against the stored tables, each all or nothing.
+
+    Parent tables go first, and a table's statements in order of number. Column rules, unique keys,
+    references and the billing guard apply, and new stays are logged. Statements that are refused,
+    unreadable or unnumbered go to a quarantine. A number that a table has seen is not run again.
+    `run_date`, which may be "today", is what a script gets for the current date. Returns the outcome of
+    every statement so far.
+    """
+    statements = materialize(read_statements(spark, scripts_dir))
+    stamp = Stamp(time=datetime.combine(to_day(run_date), time(), UTC))
+    numbered = statements.where("statement_no is not null")
+    unnumbered = statements.where(F.col("table").isin(*STORED) & F.isnull("statement_no"))
+    with Warehouse(spark, output_dir, copy_of=input_dir).update() as draft:
+        quarantine(draft, _unreadable(statements).union(unnumbered.withColumn("reasons", F.lit(["no number"]))))
+        for spec in _named_tables(numbered):
+            apply_statements(draft, spec, numbered, stamp)
+    return draft.get(APPLIED_STATEMENTS, OUTCOME_SCHEMA)
+
+
+def _named_tables(statements: DataFrame) -> list[TableSpec]:
+    """The stored tables that the statements insert into, parents first."""
+    named = {row.table for row in statements.where(F.col("table").isin(*STORED)).select("table").distinct().collect()}
+    return [STORED[table] for ready in _parents_first() for table in ready if table in named]
+
+
+def _unreadable(statements: DataFrame) -> DataFrame:
+    table = F.col("table")
+    why = F.when(table.isNull(), "not a readable INSERT").when(~table.isin(*STORED), "unknown table")
+    return statements.where(why.isNotNull()).withColumn("reasons", F.array(why))
 
 
 def _parents_first() -> Iterator[tuple[str, ...]]:
@@ -136,12 +182,7 @@ def _load_counts(source: Version, loaded: Version) -> DataFrame:
     )
 
 
-def _load_script_rows(draft: Draft, spec: TableSpec, statements: DataFrame, stamp: Stamp) -> DataFrame:
-    """Store the readable rows of one table and return the others."""
-    rows = materialize(read_rows(statements, spec, stamp))
-    readable, has_id = rows.where("size(reasons) = 0"), F.col(spec.id).isNotNull()
-    draft.replace(spec.name, readable.where(has_id).select(*spec.columns))
-    if not readable.where(~has_id).isEmpty():
-        numbered = with_new_ids(readable.where(~has_id), draft, spec.name, SCRIPT_ORDER)
-        draft.append(spec.name, numbered.select(*spec.columns))
-    return rows.where("size(reasons) > 0").select("file", "text", "reasons")
+def _replace_from_scripts(draft: Draft, spec: TableSpec, with_id: DataFrame, without_id: DataFrame) -> None:
+    draft.replace(spec.name, with_id.select(*spec.columns))
+    if not without_id.isEmpty():
+        draft.append(spec.name, with_new_ids(without_id, draft, spec.name, SCRIPT_ORDER).select(*spec.columns))

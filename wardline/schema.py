@@ -69,6 +69,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def keys(self) -> list[Field]:
+        """The id and the other columns whose values must be unique."""
+        return [field for field in self.fields if field.unique or field.name == self.id]
+
     @property
     def references(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

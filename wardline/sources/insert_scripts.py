@@ -3,6 +3,9 @@
 Text is quoted as in MySQL. A statement ends with a semicolon at the end of a line, and that is
 where Spark splits a file, so one huge script is read by many tasks. A line break inside a text is
 therefore best written as an escape, which `write_scripts` always does. Times are in UTC.
+
+A comment `-- statement 12` before a statement numbers it. A long one may come in several pieces, each
+under a comment such as `-- statement 12 part 3`.
 """
 
 from __future__ import annotations
@@ -11,9 +14,11 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType, TimestampType
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampType
 
+from wardline.functions.dates import utc_day
 from wardline.integrity.columns import Stamp, default_of, from_text, reason, reasons_of
+from wardline.operators.timeline import Timeline
 from wardline.schema import Field, TableSpec
 
 ROWS_PER_STATEMENT = 500
@@ -27,12 +32,17 @@ _ESCAPES = {"\0": "0", "\b": "b", "\n": "n", "\r": "r", "\t": "t", "\x1a": "Z"}
 # All repetition is possessive, so matching takes linear time and no stack, however long a statement is.
 _TEXT = r"'(?:[^'\\]++|\\.|'')*+'"
 _COMMENT = r"--[^\n]*+|#[^\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/"
-_VALUE = rf"(?:{_TEXT}|[-+.\w]++)"
+_VALUE = rf"(?:{_TEXT}|[-+.\w]++(?:\(\))?+)"
 _ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
 _HEADER = r"\A\s*+INSERT\s++INTO\s++(?:`?\w++`?\.)?`?(\w++)`?\s*+(?:\(([\w`,\s]++)\))?\s*+VALUES\s*+"
 _INSERT = rf"{_HEADER}{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+\z"
 _STATEMENT = rf"(?:{_TEXT}|[^;']++|'.*+)++"
 _CARRIES_NO_ROWS = r"\A\s*+(?:\z|(?:USE|SET|LOCK|UNLOCK|START|BEGIN|COMMIT)\b)"
+_NUMBERING = r"(?m)^[ \t\x{FEFF}]*+-- statement (-?[0-9]++)(?: part ([0-9]++))?+[ \t]*+$"
+
+# The ways of asking for the current date and the current time.
+_TODAY = ("CURDATE()", "CURRENT_DATE", "CURRENT_DATE()")
+_NOW = ("NOW()", "CURRENT_TIMESTAMP", "CURRENT_TIMESTAMP()")
 
 
 def write_scripts(
@@ -40,35 +50,39 @@ def write_scripts(
 ) -> None:
     """Write `rows` to a new `folder` as statements of about `rows_per_statement` rows each."""
     statements = max(1, ceil(rows.count() / rows_per_statement))
-    row = F.concat(F.lit("("), F.concat_ws(", ", *map(_literal, spec.fields)), F.lit(")"))
-    header = f"INSERT INTO {spec.name} ({', '.join(spec.columns)}) VALUES\n"
-    comment = F.format_string(f"-- {spec.name}, part %d of {statements}\n", F.col("part") + 1)
-    (
-        rows.groupBy(F.pmod(F.xxhash64(spec.id), F.lit(statements)).alias("part"))
-        .agg(F.array_join(F.sort_array(F.collect_list(row)), ",\n").alias("rows"))
-        .select(F.concat(comment, F.lit(header), "rows", F.lit(";")))
-        .write.text(folder)
-    )
+    part = F.pmod(F.xxhash64(spec.id), F.lit(statements)) + 1
+    _write(rows, spec, F.format_string(f"-- {spec.name}, part %d of {statements}", part), spec.id, folder)
+
 
+def write_numbered_scripts(rows: DataFrame, spec: TableSpec, number: str, order: str, folder: str) -> None:
+    """Write one statement for each value of the column `number`, with its rows in the order of the column `order`.
 
-def read_statements(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
+    It lists those of the table's columns that `rows` has. `rows` is read several times.
+    """
+    counted = Timeline.of(rows.withColumn("place", F.col(order)), number, ["place"]).sum_before("before", F.lit(1))
+    part = F.expr(f"coalesce(before, 0) div {ROWS_PER_STATEMENT} + 1")
+    _write(counted.rows, spec, F.format_string("-- statement %d part %d", number, part), order, folder)
+
+
+def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The statements of all scripts in `folder`, without comments and session commands such as USE.
 
-    Beside `statement` and its place, a row has the lower-case `table` and `columns` of a
-    well-formed INSERT; for any other statement `table` is null.
+    Beside `statement` and its place, a row has its `statement_no` and `part` if a comment gives them,
+    and the lower-case `table` and `columns` of a well-formed INSERT; for any other `table` is null.
     """
-    records = spark.read.text(folder, lineSep=f";{line_end}", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("record"),
-        F.regexp_replace("value", rf"(?s)({_TEXT})|{_COMMENT}|\A\x{{FEFF}}", "$1").alias("text"),
+    records = _records(spark, folder).withColumns(
+        {
+            "statement_no": F.regexp_extract("value", _NUMBERING, 1).try_cast("long"),
+            "part": F.regexp_extract("value", _NUMBERING, 2).try_cast("long"),
+            "text": F.regexp_replace("value", rf"(?s)({_TEXT})|{_COMMENT}|\A\x{{FEFF}}", "$1"),
+        }
     )
     statement = F.col("statement")
     names = F.regexp_extract(statement, f"(?is){_HEADER}", 2)
     return (
         records.select("*", F.posexplode(_find_all("text", _STATEMENT)).alias("statement_number", "statement"))
         .where(~statement.rlike(f"(?i){_CARRIES_NO_ROWS}"))
-        .drop("text")
+        .drop("value", "text")
         .withColumn("table", F.nullif(F.lower(F.regexp_extract(statement, f"(?is){_INSERT}", 1)), F.lit("")))
         .withColumn("columns", _find_all(F.lower(names), r"\w+"))
     )
@@ -97,19 +111,59 @@ def read_rows(statements: DataFrame, spec: TableSpec, stamp: Stamp) -> DataFrame
     for index, field in enumerate(spec.fields):
         token = F.get("values", F.col("places")[index])
         word = F.when(token.isNull(), "DEFAULT").when(~token.startswith("'"), F.upper(token)).otherwise("")
-        typed[field.name] = F.when(word == "DEFAULT", default_of(field, stamp)).otherwise(_value(field, token))
+        given = F.coalesce(_value(field, token), _clock(field, word, stamp))
+        typed[field.name] = F.when(word == "DEFAULT", default_of(field, stamp)).otherwise(given)
         faults.append(F.when(F.col(field.name).isNull() & ~word.isin("NULL", "DEFAULT"), reason(field.name, "type")))
+    origin = ["statement_no", "part", *SCRIPT_ORDER]
     return (
         statements.where(F.col("table") == spec.name)
         .withColumns(header)
-        .select(*SCRIPT_ORDER[:-1], *header, F.posexplode(_find_all(body, _ROW)).alias("row_number", "text"))
+        .select(*origin[:-1], *header, F.posexplode(_find_all(body, _ROW)).alias("row_number", "text"))
         .withColumn("values", _find_all("text", _VALUE))
         .withColumns(typed)
-        .select(*SCRIPT_ORDER, *spec.columns, reasons_of(faults).alias("reasons"), "text")
+        .select(*origin, *spec.columns, reasons_of(faults).alias("reasons"), "text")
         .withColumn("text", F.when(F.size("reasons") > 0, F.col("text")))
     )
 
 
+def _write(rows: DataFrame, spec: TableSpec, comment: Column, order: str, folder: str) -> None:
+    """Rows with the same `comment` become one statement below it."""
+    fields = [field for field in spec.fields if field.name in rows.columns]
+    row = F.concat(F.lit("("), F.concat_ws(", ", *map(_literal, fields)), F.lit(")")).alias("row")
+    header = f"\nINSERT INTO {spec.name} ({', '.join(field.name for field in fields)}) VALUES\n"
+    (
+        rows.groupBy(comment.alias("comment"))
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct(order, row)))["row"], ",\n").alias("rows"))
+        .select(F.concat("comment", F.lit(header), "rows", F.lit(";")))
+        .write.text(folder)
+    )
+
+
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file cut at the semicolons that end its lines. A first pass finds the files whose lines end in CR LF."""
+    file = F.col("_metadata.file_path")
+
+    def cut_at(separator: str) -> DataFrame:
+        return spark.read.text(folder, lineSep=separator, recursiveFileLookup=True)
+
+    def placed(records: DataFrame) -> DataFrame:
+        place = file, "_metadata.file_block_start", F.monotonically_increasing_id()
+        return records.select(*place, "value").toDF(*SCRIPT_ORDER[:3], "value")
+
+    found = cut_at("\n").where(F.col("value").endswith(";\r")).select(file).distinct()
+    has_cr = file.isin([row[0] for row in found.collect()])
+    return placed(cut_at(";\n").where(~has_cr)).union(placed(cut_at(";\r\n").where(has_cr)))
+
+
+def _clock(field: Field, word: Column, stamp: Stamp) -> Column:
+    """The date or time of `stamp`, where `word` asks for it and the column can hold it; otherwise null."""
+    if not isinstance(field.type, DateType | TimestampType):
+        return F.lit(None)
+    today = from_text(field, utc_day(F.lit(stamp.time)).cast("string"))
+    now = F.lit(stamp.time) if isinstance(field.type, TimestampType) else today
+    return F.when(word.isin(*_TODAY), today).when(word.isin(*_NOW), now)
+
+
 def _find_all(text: Column | str, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 0)
 
