@@ -84,7 +84,7 @@ def test_windows_over_unbounded_rows_run_in_slices(plans_of_job, tiny_slices, na
 
 
 @pytest.mark.parametrize("name", ["billing_reconciliation", "open_stay_donor_supply"])
-def test_only_the_first_rows_of_a_group_are_shuffled(plans_of_job, name):
+def test_only_the_first_rows_of_a_hot_group_are_shuffled(plans_of_job, tiny_slices, name):
     assert re.search(r"WindowGroupLimit .*, Partial", plans_of_job(name))
 
 
@@ -112,6 +112,12 @@ def test_unsliced_windows_see_only_aggregates(plans_of_job, name, key):
     assert re.search(rf"Window .*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[{key}", plans_of_job(name))
 
 
+def test_the_treatments_of_ordinary_stays_are_read_once_for_reconciliation(plans_of_job, tiny_slices):
+    filters = re.findall(r"/treatments.parquet.*PushedFilters: (.*)", plans_of_job("billing_reconciliation"))
+    assert all("EqualTo(admission_id,1)" in pushed for pushed in filters)
+    assert sum("Not(EqualTo(admission_id,1))" in pushed for pushed in filters) == 1
+
+
 def test_exact_tiers_and_their_order_take_one_shuffle_of_the_patients(spark, awkward_dir, tiny_slices):
     assert plan_of(reports.patient_spend_tiers(spark, awkward_dir)).count("Exchange") == 1
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import cut_to_bytes
 from wardline.operators.combine import look_up
+from wardline.operators.slices import hot_keys
 from wardline.sources.scratch import materialize
 
 # Lists in reports are cut to this many UTF-8 bytes, as MySQL's GROUP_CONCAT does by default.
@@ -32,6 +33,28 @@ def join_texts(
     return shown.groupBy(key).agg(joined_by_place(text, separator, max_bytes).alias(text))
 
 
+def summarise_groups(
+    rows: DataFrame, key: str, text: str, amount: str, order: Sequence[str], separator: str
+) -> DataFrame:
+    """As `join_texts`, and in the same pass each group's `count` of rows and sum of `amount`.
+
+    Totals need all rows, so no limit applies before the shuffle. Instead each hot group is first
+    reduced to one row that stands for it. `rows` is sampled to find those, so it should be a plain scan.
+    """
+    counted = rows.select(key, text, amount, *order, F.lit(1).alias("count"))
+    totals = F.sum("count").alias("count"), F.sum(amount).alias(amount)
+    is_hot = F.col(key).isin(hot_keys(rows, key))
+    crowds = counted.where(is_hot)
+    stand_ins = crowds.groupBy(key).agg(*totals).join(join_texts(crowds, key, text, order, separator), key)
+    return (
+        counted.where(~is_hot)
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+        .groupBy(key)
+        .agg(joined_by_place(text, separator).alias(text), *totals)
+    )
+
+
 def joined_by_place(text: str, separator: str, max_bytes: int = LIST_BYTES) -> Column:
     """Aggregate: `text` joined in order of the row number `place` and cut. Only rows that can show are gathered."""
     shown = F.when(F.col("place") <= _can_show(separator, max_bytes), F.struct("place", text))

@@ -8,6 +8,8 @@ lost one did, and a poor sample can only make slices uneven, never results wrong
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from math import ceil, sqrt
 
@@ -34,13 +36,13 @@ def sample_cuts(rows: DataFrame, order: Sequence[str], count: int | None = None)
 
     Give the `count` of the rows if it is known already.
     """
-    count = max(rows.count() if count is None else count, 1)
-    most_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
-    slices = ceil(count / min(_ROWS_PER_ROOT * sqrt(count), most_rows))
-    sample = rows.select(*order).sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
-    points = sample.agg(F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda point: F.to_json(point)))
-    in_order = points.first()[0]
-    return list(dict.fromkeys(in_order[len(in_order) * cut // slices] for cut in range(1, slices) if in_order))
+    return list(dict.fromkeys(_evenly_spaced(rows, order, count)))
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The values of a filled integer column that each fill a whole slice, and so lie under two cuts or more."""
+    under_cuts = Counter(json.loads(point)[key] for point in _evenly_spaced(rows, [key]))
+    return [value for value, cuts in under_cuts.items() if cuts > 1]
 
 
 def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:
@@ -52,3 +54,13 @@ def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Da
         in_upper_half = F.when(F.col(_POSITION) >= F.get(middles, SLICE), 1).otherwise(0)
         rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + in_upper_half)
     return rows.drop(_POSITION)
+
+
+def _evenly_spaced(rows: DataFrame, order: Sequence[str], count: int | None = None) -> list[str]:
+    count = max(rows.count() if count is None else count, 1)
+    most_rows = int(rows.sparkSession.conf.get(MAX_ROWS_SETTING, str(MAX_ROWS)))
+    slices = ceil(count / min(_ROWS_PER_ROOT * sqrt(count), most_rows))
+    sample = rows.select(*order).sample(min(1.0, slices * SAMPLES_PER_SLICE / count), seed=0)
+    points = sample.agg(F.transform(F.sort_array(F.collect_list(F.struct(*order))), lambda point: F.to_json(point)))
+    in_order = points.first()[0]
+    return [in_order[len(in_order) * cut // slices] for cut in range(1, slices) if in_order]

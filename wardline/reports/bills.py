@@ -11,7 +11,7 @@ from wardline.functions.dates import month_label, month_of
 from wardline.functions.labels import count_of, first_label
 from wardline.functions.money import TOTAL, balance, known_balance, mean, or_zero, percent, total
 from wardline.integrity.guard import treatment_totals
-from wardline.operators.groups import join_texts
+from wardline.operators.groups import summarise_groups
 from wardline.sources.tables import Tables
 
 UNPAID_LABEL = "Not Yet Paid"
@@ -76,15 +76,14 @@ def billing_reconciliation(tables: Tables, flags: dict[int, str] = GAP_FLAGS) ->
 
     The journey is cut like every list in a report; the count and the costs cover all treatments.
     """
-    journeys = join_texts(
-        tables.treatments, "admission_id", "treatment_name", ["treatment_date", "treatment_id"], " → "
-    )
+    care = summarise_groups(
+        tables.treatments, "admission_id", "treatment_name", "treatment_cost", ["treatment_date", "treatment_id"], " → "
+    ).withColumns({"num_treatments": F.col("count"), "treatment_total": F.col("treatment_cost").cast(TOTAL)})
     gap = (F.col("total_amount") - F.col("treatment_total")).cast(TOTAL)
     # A sort runs the stage before it twice, once to sample it. Joining patients last keeps that stage cheap.
     return (
         tables.billed_stays()
-        .join(treatment_totals(tables.treatments), "admission_id")
-        .join(journeys, "admission_id")
+        .join(care, "admission_id")
         .join(tables.patients.selectExpr("patient_id", "full_name as patient_name"), "patient_id")
         .select(
             "admission_id",
