@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wardline.jobs import Job, all_jobs
-from wardline.schema import DECLARED
 from wardline.sql_definitions import sql_definitions
 
 definitions = cache(sql_definitions)
@@ -27,10 +26,9 @@ def run_sql(sql: str, folder: str | Path) -> pa.Table:
     """Run DuckDB SQL over the tables in `folder`, each a Parquet file or a folder of them."""
     with duckdb.connect() as connection:
         connection.execute("set timezone = 'UTC'")
-        for table in DECLARED:
-            path = Path(folder, f"{table}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"create view {table} as from read_parquet('{files}')")
+            connection.execute(f"create view {path.stem} as from read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
