@@ -47,6 +47,7 @@ def test_the_cut_is_the_cheapest_labelling(from_source, to_sink, edges):
         f"<form><div class='page has-sidebar'><main>{STORY}</main><aside>{OTHER}</aside></div></form>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact</table>",
         f"<title>{OTHER}</title><script>'<p>{OTHER}'</script><!-- {OTHER} --><![if x]>{STORY}<p hidden>{OTHER}",
+        f"<div><div class='post-meta'><a href='/me'>By me</a></div></div><div>{STORY}</div>",
         f"<div><p>{OTHER}</p></div><div class='post-body'>{STORY}<ul>{LINKS}</ul><button>{OTHER}</button>",
     ],
 )

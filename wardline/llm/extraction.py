@@ -79,13 +79,20 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 def main_text(html: str, weights: Weights = Weights()) -> str:
     """The main text of one page. Content is the source's side, so a block cut off from it pays as boilerplate."""
     blocks = parse_blocks(html)
-    marks_article = any(block.element.article and not block.element.furniture for block in blocks)
+    marks_article = _marks_article(blocks)
     odds = [weights.log_odds(block, marks_article) for block in blocks]
     as_boilerplate, as_content = [_cost(-value) for value in odds], [_cost(value) for value in odds]
     content = source_side(as_boilerplate, as_content, _smoothness(blocks, weights))
     return "\n\n".join(blocks[index].text for index in content)
 
 
+def _marks_article(blocks: list[Block]) -> bool:
+    """Whether the markup says where the article is. A mark on a mere byline or teaser does not."""
+    candidates = [block for block in blocks if not block.element.furniture]
+    marked = sum(len(block.text) for block in candidates if block.element.article)
+    return 4 * marked > sum(len(block.text) * (1 - block.share("link")) for block in candidates)
+
+
 def _cost(log_odds: float) -> int:
     """Minus the logarithm of the probability with these odds."""
     return round(_PER_NAT * log1p(exp(-log_odds)))
