@@ -122,7 +122,7 @@ class JaccardJoin:
         classes, threshold = self._classes(), self._threshold
         visits = materialize(self._visits().join(classes.select("signature", "n_shingles"), "signature"))
         load = F.sum(F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))) / (_USUAL_SHINGLES * self._part_sets)
-        parts = visits.groupBy("hub").agg(F.ceil(load).alias("parts"))
+        parts = visits.groupBy("hub").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
         members = (
             look_up(visits, parts, "hub")
             .join(classes.select("signature", "representative", "copies", "shared"), "signature")
