@@ -82,6 +82,14 @@ def test_timeline_equals_plain_windows_while_splitting_hot_keys(events, configur
         assert by_key(sliced.rows, "id", "found") == by_key(events.withColumn("found", plain), "id", "found")
 
 
+def test_timeline_splits_a_hot_null_key_too(events, tiny_slices):
+    nameless = events.withColumn("key", F.nullif("key", F.lit(7)))
+    timeline = Timeline.of(nameless, "key", ["id"])
+    assert None in timeline.hot_keys
+    plain = nameless.withColumn("found", F.lag(F.struct("id")).over(Window.partitionBy("key").orderBy("id")))
+    assert by_key(timeline.previous("found", "id").rows, "id", "found") == by_key(plain, "id", "found")
+
+
 def test_timeline_leaves_ordinary_keys_whole(spark, tiny_slices):
     even = spark.range(3000).withColumn("key", F.col("id") % 1000)
     assert Timeline.of(even, "key", ["id"]).hot_keys == []

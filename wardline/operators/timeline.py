@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.slices import SLICE, sample_cuts, with_slice
 
+_GROUP = "_group"
 _CARRIED = "_carried"
 
 
@@ -28,20 +29,21 @@ class Timeline:
     _sliced: DataFrame
     key: str
     order: Sequence[str]
-    hot_keys: Sequence[int]
+    hot_keys: Sequence[int | None]
 
     @staticmethod
     def of(rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
-        """`key` and `order` must be filled and together identify a row.
+        """`order` must be filled, and rows that tie in it should be alike. Rows with a null key belong together.
 
         `rows` is counted and sampled here, so materialize it first unless it is a plain scan.
         """
         columns = [key, *order]
-        cuts = {cut: json.loads(cut)[key] for cut in sample_cuts(rows, columns)}
+        cuts = {cut: json.loads(cut).get(key) for cut in sample_cuts(rows, columns)}
         # Some key lies under every cut, but one that lies under two fills a whole slice.
-        hot_keys = {value for value, count in Counter(cuts.values()).items() if count > 1}
-        hot_cuts = [cut for cut, value in cuts.items() if value in hot_keys]
-        return Timeline(with_slice(rows, columns, hot_cuts), key, order, sorted(hot_keys))
+        under_cuts = Counter(cuts.values())
+        hot_keys = [value for value, count in under_cuts.items() if count > 1]
+        hot_cuts = [cut for cut, value in cuts.items() if under_cuts[value] > 1]
+        return Timeline(with_slice(rows, columns, hot_cuts), key, order, hot_keys)
 
     @property
     def rows(self) -> DataFrame:
@@ -94,13 +96,14 @@ class Timeline:
         rows = self._sliced.withColumn(name, look_back(value, along_rows))
         if self.hot_keys:
             along_slices = Window.partitionBy(self.key).orderBy(direction(SLICE))
+            is_hot = f"coalesce({self.key} in ({json.dumps(self.hot_keys)[1:-1]}), {self.key} is null)"
             carried = (
-                self._sliced.where(f"{self.key} in ({', '.join(map(str, self.hot_keys))})")
+                self._sliced.where(is_hot)
                 .groupBy(*groups)
                 .agg(summary.alias(_CARRIED))
-                .withColumn(_CARRIED, look_back(F.col(_CARRIED), along_slices))
+                .select(F.struct(*groups).alias(_GROUP), look_back(F.col(_CARRIED), along_slices).alias(_CARRIED))
             )
             # One row per slice of a hot key, so fewer than twice the cuts that the plan holds anyway.
-            rows = rows.join(F.broadcast(carried), groups, "left")
-            rows = rows.withColumn(name, merge(F.col(name), F.col(_CARRIED))).drop(_CARRIED)
+            rows = rows.join(F.broadcast(carried), F.struct(*groups) == F.col(_GROUP), "left")
+            rows = rows.withColumn(name, merge(F.col(name), F.col(_CARRIED))).drop(_GROUP, _CARRIED)
         return replace(self, _sliced=rows)
