@@ -172,3 +172,11 @@ def test_a_long_statement_is_written_in_parts_and_still_applied_as_one(spark, fo
     assert rows(read_statements(spark, scripts), "statement_no", "part") == [(7, 1), (7, 2), (7, 3)]
     assert rows(apply_scripts(spark, folder, scripts, output_dir)) == [("billing", 7, 1200, True, 1, 0)]
     assert read_tables(spark, output_dir).billing.where("bill_id != admission_id + 1").isEmpty()
+
+
+def test_an_unreadable_part_refuses_the_rest_of_its_statement(spark, folder_of, tmp_path):
+    # The second part is cut off on purpose.
+    parts = (f"-- statement 1 part {n}\n{BILL.format(listed)}" for n, listed in enumerate(["(1, 5)", "(2, "]))
+    (tmp_path / "script.sql").write_text("".join(parts))
+    outcomes = apply_scripts(spark, folder_of(admissions=[stay(1), stay(2)]), str(tmp_path / "script.sql"))
+    assert rows(outcomes, "statement_no", "committed") == [(1, False)]

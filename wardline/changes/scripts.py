@@ -26,6 +26,7 @@ OUTCOME_SCHEMA = (
     "table_name string, statement_no bigint, row_count bigint, committed boolean, first_id bigint, audit_rows bigint"
 )
 TAKEN_EARLIER_REASON = "statement: an earlier one took one of its keys"
+DAMAGED_PART_REASON = "statement: another of its parts cannot be read"
 
 _NUMBER = "statement_no"
 
@@ -37,9 +38,12 @@ def apply_statements(draft: Draft, spec: TableSpec, statements: DataFrame, stamp
     for all statements at once, and those that pass then compete for their keys.
     """
     done = draft.get(APPLIED_STATEMENTS, OUTCOME_SCHEMA).where(F.col("table_name") == spec.name)
+    damaged = statements.where(f"`table` is null and part is not null and (target = '{spec.name}') is not false")
     statements = statements.where(F.col("table") == spec.name).join(done, _NUMBER, "left_anti")
     rows = materialize(read_rows(statements, spec, stamp))
-    faults = materialize(_row_faults(draft, spec, rows).union(_key_faults(draft, spec, rows)).distinct())
+    incomplete = damaged.select(_NUMBER, F.lit(DAMAGED_PART_REASON).alias("reason"))
+    found = [incomplete, _row_faults(draft, spec, rows), _key_faults(draft, spec, rows)]
+    faults = materialize(union_all(found).distinct())
     sound = rows.join(faults, _NUMBER, "left_anti")
     keys = F.array(*(F.concat(F.lit(f"{field.name} "), key_of(field)) for field in spec.keys))
     claims = sound.select(F.col(_NUMBER).alias("claimant"), F.explode(F.array_compact(keys)).alias("resource"))

@@ -68,7 +68,8 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     """The statements of all scripts in `folder`, without comments and session commands such as USE.
 
     Beside `statement` and its place, a row has its `statement_no` and `part` if a comment gives them,
-    and the lower-case `table` and `columns` of a well-formed INSERT; for any other `table` is null.
+    and the lower-case `table` and `columns` of a well-formed INSERT; for any other `table` is null, and
+    `target` has the table if at least its beginning can be read.
     """
     records = _records(spark, folder).withColumns(
         {
@@ -78,13 +79,14 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
         }
     )
     statement = F.col("statement")
-    names = F.regexp_extract(statement, f"(?is){_HEADER}", 2)
+    target, names = (F.lower(F.regexp_extract(statement, f"(?is){_HEADER}", group)) for group in (1, 2))
     return (
         records.select("*", F.posexplode(_find_all("text", _STATEMENT)).alias("statement_number", "statement"))
         .where(~statement.rlike(f"(?i){_CARRIES_NO_ROWS}"))
         .drop("value", "text")
-        .withColumn("table", F.nullif(F.lower(F.regexp_extract(statement, f"(?is){_INSERT}", 1)), F.lit("")))
-        .withColumn("columns", _find_all(F.lower(names), r"\w+"))
+        .withColumn("target", F.nullif(target, F.lit("")))
+        .withColumn("table", F.when(statement.rlike(f"(?is){_INSERT}"), F.col("target")))
+        .withColumn("columns", _find_all(names, r"\w+"))
     )
 
 
