@@ -47,5 +47,11 @@ def test_a_text_leaves_each_task_once_however_often_it_is_copied(spark):
     assert rows(copies.select("keep_id", "group_size").distinct()) == [(2, 10_000)]
 
 
+def test_no_task_gets_all_copies_of_a_text(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    copies = find_copies(spark.range(10_000).selectExpr("id as doc_id", "'same' as text"))
+    assert max(count for _, count in copies.groupBy(F.spark_partition_id()).count().collect()) < 3_000
+
+
 def test_sample_matches_its_definition(spark, sample):
     assert_same_table(exact_copies(spark, sample).toArrow(), defined(read(sample, "documents")))

@@ -6,6 +6,8 @@ decides alone:
 1. Every task keeps one row per text. Its rows all have the same salt, so Spark's partial aggregation does this.
 2. The tasks' winners meet by digest and salt, which spreads a much-copied text over many reducers.
 3. The salts' winners, a bounded number per text, meet by digest.
+
+The documents then look up their group, and the largest groups are salted for that join too.
 """
 
 from __future__ import annotations
@@ -18,9 +20,12 @@ from pyspark.sql import functions as F
 
 from wardline.llm.corpus import texts_of
 from wardline.llm.words import WHITE_SPACE
-from wardline.operators.combine import look_up
 from wardline.sources.scratch import materialize
 
+# Only so many digests are broadcast as hot. Any other is in under a thousandth of the rows.
+_LARGEST_GROUPS = 1000
+_ROWS_PER_SALT = 100
+
 
 def without_white_space(text: Column) -> Column:
     """Plain replacements work on the bytes, and together take a fraction of the time of one pattern."""
@@ -51,9 +56,9 @@ def find_copies(
     groups = materialize(_combine(contents, salts))
     # Where the comparison found one text under a digest, the digest names the group and no text need move again.
     if groups.where("told_by is not null").isEmpty():
-        members = look_up(contents.select("doc_id", "digest"), groups, "digest")
+        members = _with_groups(contents.select("doc_id", "digest"), groups, salts)
     else:
-        members = look_up(contents, groups, "digest").where("told_by is null or told_by = content")
+        members = _with_groups(contents, groups, salts).where("told_by is null or told_by = content")
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     return members.select("doc_id", "keep_id", "group_size", kept, "digest")
 
@@ -73,3 +78,17 @@ def _combine(contents: DataFrame, salts: int) -> DataFrame:
     )
     collided = F.count("*").over(Window.partitionBy("digest")) > 1
     return groups.select("digest", "keep_id", "group_size", F.when(collided, F.col("content")).alias("told_by"))
+
+
+def _with_groups(rows: DataFrame, groups: DataFrame, salts: int) -> DataFrame:
+    """Join on `digest`. The rows of a large group are dealt over salts, and the group is repeated for each."""
+    largest = groups.orderBy(F.desc("group_size"), "digest").limit(_LARGEST_GROUPS)
+    spreads = largest.groupBy("digest").agg(F.least(F.ceil(F.sum("group_size") / _ROWS_PER_SALT), F.lit(salts)))
+    spread = F.coalesce("spread", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(spreads.toDF("digest", "spread")), "digest", "left")
+        return marked.withColumn("salt", salt).drop("spread")
+
+    repeated = salted(groups, F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted(rows, F.pmod(F.xxhash64("doc_id"), spread)).join(repeated, ["digest", "salt"])
