@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.compare import by_key, rows
 from tests.llm.texts import read
-from wardline.llm.extraction import Weights, extract_main_text, main_text
+from wardline.llm.extraction import Weights, extract_main_text, fit_weights, main_text
 from wardline.llm.min_cut import source_side
 from wardline.llm.queries import page_texts
 
@@ -61,6 +61,18 @@ def test_neighbours_decide_doubtful_blocks():
     assert main_text(page, Weights(adjacency=0, same_parent=0)) == f"{OTHER}\n\n{FIRST}\n\n{SECOND}"
 
 
+def test_weights_are_learned_for_a_site_whose_content_is_links(table):
+    def page(number: int) -> tuple[str, str]:
+        titles = [f"Title {number} {n}" for n in range(number + 2)]
+        listed = "".join(f"<li><a href='/'>{title}</a>" for title in titles)
+        return f"<nav><ul>{LINKS}</ul></nav><ul>{listed}</ul><div><p>{OTHER}</div>", "\n\n".join(titles)
+
+    known = table("html string, text string", [*map(page, range(8)), (None, ""), (STORY, None)])
+    unseen, expected = page(9)
+    assert main_text(unseen) != expected == main_text(unseen, fit_weights(known))
+    assert fit_weights(known.limit(0)) == Weights()
+
+
 def test_references_are_decoded_and_white_space_is_reduced():
     page = "<article><header><h1> A &amp;amp;\n B</h1></header><p>f<b>is</b>h&nbsp;&#x1F41F;<br>&lt;p&gt;</i><p> </p>"
     assert main_text(page) == "A &amp; B\n\nfish 🐟 <p>"

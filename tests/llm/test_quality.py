@@ -83,6 +83,6 @@ def test_held_out_labels_are_predicted_but_never_learned_from(spark, sample, tmp
     known = scores.merge(read(sample, "labels"))
     assert (known.predicted == known.quality)[known.held_out].mean() > 0.97
     read(sample, "documents").assign(lang="xx", source="other").to_parquet(tmp_path / "documents.parquet")
-    known.assign(quality=known.quality ^ known.held_out).astype({"quality": int}).to_parquet(tmp_path / "labels.parquet")
+    known.assign(quality=(known.quality ^ known.held_out).astype(int)).to_parquet(tmp_path / "labels.parquet")
     again = quality_scores(spark, str(tmp_path)).toPandas().sort_values("doc_id")
     assert again.score.values == pytest.approx(scores.score.values)

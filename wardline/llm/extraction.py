@@ -9,20 +9,25 @@ sentence among menus goes. Pages are independent, so the job is one pass without
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import exp, log1p, log2
 
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.corpus import filled, import_on_workers
 from wardline.llm.html_blocks import Block, Element, parse_blocks
 from wardline.llm.min_cut import source_side
+from wardline.sources.scratch import materialize
 
 _SENTENCE_ENDS = tuple(".!?…。！？\"”»)")
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
+_FEATURES = ("length", "ends_sentence", "prose_tag", "linked", "in_article", "beside_article", "furniture")
+
 # Capacities are whole hundredths of a nat, which keeps the flow exact.
 _PER_NAT = 100
 
@@ -45,18 +50,8 @@ class Weights:
     adjacency: float = 1.2
     same_parent: float = 0.4
 
-    def log_odds(self, block: Block, page_marks_article: bool) -> float:
-        in_article = block.share("article")
-        return (
-            self.bias
-            + self.length * min(log2(1 + len(block.text) / 40), 3)
-            + self.ends_sentence * block.text.endswith(_SENTENCE_ENDS)
-            + self.prose_tag * (block.element.tag in _PROSE_TAGS)
-            + self.linked * block.share("link")
-            + self.in_article * in_article
-            + self.beside_article * page_marks_article * (1 - in_article) * (block.element.tag != "h1")
-            + self.furniture * block.share("furniture") ** 2
-        )
+    def log_odds(self, features: dict[str, float]) -> float:
+        return self.bias + sum(getattr(self, name) * value for name, value in features.items())
 
 
 def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFrame:
@@ -69,23 +64,66 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
 
     @F.arrow_udf("string")
     def extracted(htmls: pa.Array) -> pa.Array:
-        raw = htmls.cast(pa.large_binary())
-        return pa.array([main_text(html.as_py().decode(errors="replace"), weights) for html in raw], pa.string())
+        return pa.array([main_text(html, weights) for html in _decoded(htmls)], pa.string())
 
     texts = pages.withColumn("text", extracted(filled("html"))).drop("html")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def fit_weights(pages: DataFrame, start: Weights = Weights(), penalty: float = 1e-3) -> Weights:
+    """Learn the classifier by logistic regression from pages whose `html` comes with its known main `text`.
+
+    A block is content if it is one of the text's blocks. Pages with a null text teach nothing. What
+    neighbours pay stays as in `start`, and so does all else unless both kinds of block occur.
+    """
+    import_on_workers(pages.sparkSession)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for html, text in zip(_decoded(batch["html"]), _decoded(batch["text"]), strict=True):
+                blocks, content = parse_blocks(html), set(text.split("\n\n"))
+                values = [[float(features[name]) for name in _FEATURES] for features in _describe(blocks)]
+                if blocks:
+                    yield pa.record_batch({"values": values, "label": [int(block.text in content) for block in blocks]})
+
+    known = pages.where("text is not null").select(filled("html").alias("html"), "text")
+    examples = materialize(known.mapInArrow(label, "values array<double>, label long"))
+    if examples.select("label").distinct().count() < 2:
+        return start
+    regression = LogisticRegression(regParam=penalty, standardization=False)
+    model = regression.fit(examples.withColumn("features", array_to_vector(F.col("values"))))
+    return replace(start, bias=model.intercept, **dict(zip(_FEATURES, model.coefficients.toArray(), strict=True)))
+
+
 def main_text(html: str, weights: Weights = Weights()) -> str:
     """The main text of one page. Content is the source's side, so a block cut off from it pays as boilerplate."""
     blocks = parse_blocks(html)
-    marks_article = _marks_article(blocks)
-    odds = [weights.log_odds(block, marks_article) for block in blocks]
+    odds = [weights.log_odds(features) for features in _describe(blocks)]
     as_boilerplate, as_content = [_cost(-value) for value in odds], [_cost(value) for value in odds]
     content = source_side(as_boilerplate, as_content, _smoothness(blocks, weights))
     return "\n\n".join(blocks[index].text for index in content)
 
 
+def _decoded(texts: pa.Array) -> Iterator[str]:
+    return (text.as_py().decode(errors="replace") for text in texts.cast(pa.large_binary()))
+
+
+def _describe(blocks: list[Block]) -> Iterator[dict[str, float]]:
+    """The `_FEATURES` of each block of a page."""
+    marks_article = _marks_article(blocks)
+    for block in blocks:
+        in_article = block.share("article")
+        yield {
+            "length": min(log2(1 + len(block.text) / 40), 3),
+            "ends_sentence": block.text.endswith(_SENTENCE_ENDS),
+            "prose_tag": block.element.tag in _PROSE_TAGS,
+            "linked": block.share("link"),
+            "in_article": in_article,
+            "beside_article": (marks_article and block.element.tag != "h1") * (1 - in_article),
+            "furniture": block.share("furniture") ** 2,
+        }
+
+
 def _marks_article(blocks: list[Block]) -> bool:
     """Whether the markup says where the article is. A mark on a mere byline or teaser does not."""
     candidates = [block for block in blocks if not block.element.furniture]
