@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_definition, ready_job, rows
+from tests.compare import assert_matches_definition, ready_job
 from wardline import read_tables
 from wardline.operators.combine import look_up, narrowed_to
 from wardline.operators.slices import SLICE

@@ -40,9 +40,9 @@ def sample_cuts(rows: DataFrame, order: Sequence[str], count: int | None = None)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of a filled integer column that each fill a whole slice, and so lie under two cuts or more."""
-    under_cuts = Counter(json.loads(point)[key] for point in _evenly_spaced(rows, [key]))
-    return [value for value, cuts in under_cuts.items() if cuts > 1]
+    """The values of an integer column that each fill a whole slice, and so lie under two cuts or more."""
+    under_cuts = Counter(json.loads(point).get(key) for point in _evenly_spaced(rows, [key]))
+    return [value for value, cuts in under_cuts.items() if cuts > 1 and value is not None]
 
 
 def with_slice(rows: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> DataFrame:

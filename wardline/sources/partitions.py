@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PARTITION = "key_partition"
 
-# A partition is what a change to one row has to read and write.
+# A partition is what a change to one row has to read and write. Up to this size, the size and the
+# number of partitions both grow as the square root of a table's rows.
 ROWS_PER_PARTITION = 2_000_000
+_ROWS_PER_ROOT = 12
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,8 @@ class Partitioning:
     @staticmethod
     def for_table(spark: SparkSession, key: Sequence[str], rows: int = 0) -> Partitioning:
         """Enough partitions for so many `rows`, and at least one for each core of the cluster."""
-        return Partitioning(list(key), max(ceil(rows / ROWS_PER_PARTITION), spark.sparkContext.defaultParallelism))
+        for_size = max(isqrt(rows) // _ROWS_PER_ROOT, ceil(rows / ROWS_PER_PARTITION))
+        return Partitioning(list(key), max(for_size, spark.sparkContext.defaultParallelism))
 
     def number(self) -> Column:
         return F.pmod(F.xxhash64(*(F.col(name).cast("long") for name in self.key)), F.lit(self.count))
