@@ -27,7 +27,6 @@ from wardline.operators.timeline import Timeline
 # The state before the first turn.
 START = None
 
-_NO_ID = -(2**63)
 _NO_TURN = 2**63 - 1
 
 _READ_BACK = pa.schema(
@@ -140,13 +139,12 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = CHATML) -> D
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.coalesce("conv_id", F.lit(_NO_ID)).alias("conversation"),
         F.coalesce("turn", F.lit(_NO_TURN)).alias("turn"),
         filled("role").alias("role"),
         filled("text").alias("text"),
         F.md5(filled("text")).alias("tie"),
     )
-    timeline = Timeline.of(rows, "conversation", ["turn", "role", "tie"])
+    timeline = Timeline.of(rows, "conv_id", ["turn", "role", "tie"])
     role = F.col("role")
     return (
         timeline.previous("state", "role")
