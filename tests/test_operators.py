@@ -16,7 +16,7 @@ from wardline.operators import claims, components
 from wardline.operators.claims import first_come_winners
 from wardline.operators.combine import latest_per_key
 from wardline.operators.components import connected_components
-from wardline.operators.groups import join_texts, lower_median
+from wardline.operators.groups import joined_texts, lower_median
 from wardline.operators.numbering import number_rows, tile_of, total_before
 from wardline.operators.slices import MAX_ROWS_SETTING, SLICE, sample_cuts, with_slice
 from wardline.operators.timeline import Timeline
@@ -124,7 +124,7 @@ def test_latest_per_key_keeps_whole_rows_with_their_nulls(frame):
 def test_joined_texts_equal_the_whole_list_cut_short(frame, max_bytes):
     lists = {1: ["b", "a"], 2: [""] * 100, 3: ["😀é"] * 100, 4: ["", "", "", "", "x", "y"]}
     parts = frame("key place text", [(key, n, text) for key, texts in lists.items() for n, text in enumerate(texts)])
-    joined = join_texts(parts, "key", "text", ["place"], " → ", max_bytes)
+    joined = parts.groupBy("key").agg(joined_texts("text", ["place"], " → ", max_bytes).alias("text"))
     expected = {key: " → ".join(texts).encode()[:max_bytes].decode(errors="ignore") for key, texts in lists.items()}
     assert by_key(joined, "key", "text") == expected
 

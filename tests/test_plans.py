@@ -83,9 +83,9 @@ def test_windows_over_unbounded_rows_run_in_slices(plans_of_job, tiny_slices, na
     assert all(SLICE in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["billing_reconciliation", "open_stay_donor_supply"])
-def test_only_the_first_rows_of_a_hot_group_are_shuffled(plans_of_job, tiny_slices, name):
-    assert re.search(r"WindowGroupLimit .*, Partial", plans_of_job(name))
+@pytest.mark.parametrize("name", ["billing_reconciliation", "patient_dashboard", "open_stay_donor_supply"])
+def test_only_the_first_rows_of_a_group_are_shuffled(plans_of_job, name):
+    assert re.search(r"WindowGroupLimit .*, Partial|partial_collect_top_k", plans_of_job(name))
 
 
 @pytest.mark.parametrize("name", ["admission_summary", "billing_breakdown", "blood_donor_match", "patient_history"])
@@ -97,6 +97,7 @@ def test_no_table_is_broadcast_regardless_of_its_size_or_paired_with_all_rows(pl
 @pytest.mark.parametrize(
     ("name", "table", "scans"),
     [
+        ("billing_reconciliation", "treatments", 1),
         ("patient_dashboard", "admissions", 1),
         ("case_mix_cost_index", "admissions", 1),
         ("condition_severity", "treatments", 1),
@@ -107,15 +108,9 @@ def test_large_tables_are_not_scanned_again_and_again(plans_of_job, name, table,
     assert plans_of_job(name).count(f"/{table}.parquet") == scans
 
 
-@pytest.mark.parametrize(("name", "key"), [("patient_dashboard", "patient_id"), ("condition_severity", "severity")])
-def test_unsliced_windows_see_only_aggregates(plans_of_job, name, key):
-    assert re.search(rf"Window .*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[{key}", plans_of_job(name))
-
-
-def test_the_treatments_of_ordinary_stays_are_read_once_for_reconciliation(plans_of_job, tiny_slices):
-    filters = re.findall(r"/treatments.parquet.*PushedFilters: (.*)", plans_of_job("billing_reconciliation"))
-    assert all("EqualTo(admission_id,1)" in pushed for pushed in filters)
-    assert sum("Not(EqualTo(admission_id,1))" in pushed for pushed in filters) == 1
+def test_severity_is_ranked_over_distinct_scores_and_not_over_conditions(plans_of_job):
+    over_scores = r"Window .*\n.*Sort .*\n.*Exchange .*\n.*HashAggregate\(keys=\[severity_score#\d+\]"
+    assert re.search(over_scores, plans_of_job("condition_severity"))
 
 
 def test_exact_tiers_and_their_order_take_one_shuffle_of_the_patients(spark, awkward_dir, tiny_slices):

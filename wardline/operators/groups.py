@@ -7,10 +7,10 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 from wardline.functions.text import cut_to_bytes
 from wardline.operators.combine import look_up
-from wardline.operators.slices import hot_keys
 from wardline.sources.scratch import materialize
 
 # Lists in reports are cut to this many UTF-8 bytes, as MySQL's GROUP_CONCAT does by default.
@@ -20,45 +20,17 @@ LIST_BYTES = 1024
 _MEDIAN_BAND_DIGITS = 3
 
 
-def join_texts(
-    rows: DataFrame, key: str, text: str, order: Sequence[str], separator: str, max_bytes: int = LIST_BYTES
-) -> DataFrame:
-    """One row per `key`, with its `text` values joined in `order` and cut to `max_bytes`.
+def joined_texts(text: str, order: Sequence[str], separator: str, max_bytes: int = LIST_BYTES) -> Column:
+    """Aggregate: the values of `text` joined in `order`, and then by themselves, and cut to `max_bytes`.
 
-    Even empty texts fill the list with separators, so only a fixed number of rows can show. Spark
-    applies that limit in every task before the shuffle, so a huge group is never brought together.
+    Even empty texts fill the list with separators, so only a fixed number of rows can show. Every task
+    keeps just that many in a heap, so a huge group is never brought together, and sums over all its
+    rows can share the pass. That aggregate is the one behind Spark's own recommenders; it has no
+    public name in Spark 4.1.
     """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    shown = rows.select(key, text, place.alias("place")).where(F.col("place") <= _can_show(separator, max_bytes))
-    return shown.groupBy(key).agg(joined_by_place(text, separator, max_bytes).alias(text))
-
-
-def summarise_groups(
-    rows: DataFrame, key: str, text: str, amount: str, order: Sequence[str], separator: str
-) -> DataFrame:
-    """As `join_texts`, and in the same pass each group's `count` of rows and sum of `amount`.
-
-    Totals need all rows, so no limit applies before the shuffle. Instead each hot group is first
-    reduced to one row that stands for it. `rows` is sampled to find those, so it should be a plain scan.
-    """
-    counted = rows.select(key, text, amount, *order, F.lit(1).alias("count"))
-    totals = F.sum("count").alias("count"), F.sum(amount).alias(amount)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    crowds = counted.where(is_hot)
-    stand_ins = crowds.groupBy(key).agg(*totals).join(join_texts(crowds, key, text, order, separator), key)
-    return (
-        counted.where(~is_hot)
-        .unionByName(stand_ins, allowMissingColumns=True)
-        .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-        .groupBy(key)
-        .agg(joined_by_place(text, separator).alias(text), *totals)
-    )
-
-
-def joined_by_place(text: str, separator: str, max_bytes: int = LIST_BYTES) -> Column:
-    """Aggregate: `text` joined in order of the row number `place` and cut. Only rows that can show are gathered."""
-    shown = F.when(F.col("place") <= _can_show(separator, max_bytes), F.struct("place", text))
-    joined = F.array_join(F.sort_array(F.collect_list(shown))[text], separator)
+    can_show = ceil(max_bytes / len(separator.encode())) + 1
+    first_rows = InternalFunction.collect_top_k(F.struct(*order, text), can_show, reverse=True)
+    joined = F.array_join(first_rows[text], separator)
     # The cut uses its text several times; as the argument of a function it is joined only once.
     return F.transform(F.array(joined), lambda whole: cut_to_bytes(whole, max_bytes))[0]
 
@@ -87,7 +59,3 @@ def lower_median(rows: DataFrame, key: Sequence[str], amount: str, name: str) ->
         .groupBy(*key)
         .agg(F.min(amount).alias(name))
     )
-
-
-def _can_show(separator: str, max_bytes: int) -> int:
-    return ceil(max_bytes / len(separator.encode())) + 1

@@ -11,7 +11,7 @@ from wardline.functions.dates import month_label, month_of
 from wardline.functions.labels import count_of, first_label
 from wardline.functions.money import TOTAL, balance, known_balance, mean, or_zero, percent, total
 from wardline.integrity.guard import treatment_totals
-from wardline.operators.groups import summarise_groups
+from wardline.operators.groups import joined_texts
 from wardline.sources.tables import Tables
 
 UNPAID_LABEL = "Not Yet Paid"
@@ -76,9 +76,11 @@ def billing_reconciliation(tables: Tables, flags: dict[int, str] = GAP_FLAGS) ->
 
     The journey is cut like every list in a report; the count and the costs cover all treatments.
     """
-    care = summarise_groups(
-        tables.treatments, "admission_id", "treatment_name", "treatment_cost", ["treatment_date", "treatment_id"], " → "
-    ).withColumns({"num_treatments": F.col("count"), "treatment_total": F.col("treatment_cost").cast(TOTAL)})
+    care = tables.treatments.groupBy("admission_id").agg(
+        F.count("*").alias("num_treatments"),
+        total("treatment_cost").alias("treatment_total"),
+        joined_texts("treatment_name", ["treatment_date", "treatment_id"], " → ").alias("treatment_journey"),
+    )
     gap = (F.col("total_amount") - F.col("treatment_total")).cast(TOTAL)
     # A sort runs the stage before it twice, once to sample it. Joining patients last keeps that stage cheap.
     return (
@@ -94,7 +96,7 @@ def billing_reconciliation(tables: Tables, flags: dict[int, str] = GAP_FLAGS) ->
             F.col("total_amount").alias("billed_amount"),
             gap.alias("unexplained_gap"),
             first_label(flags, lambda limit: gap > limit, NORMAL_GAP_FLAG).alias("gap_flag"),
-            F.col("treatment_name").alias("treatment_journey"),
+            "treatment_journey",
             "payment_status",
         )
         .orderBy(F.desc("unexplained_gap"), "admission_id")
