@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardline.errors import RequestError
-from wardline.llm.corpus import filled, import_on_workers
+from wardline.llm.corpus import filled, prepare_workers
 from wardline.operators.timeline import Timeline
 
 # The state before the first turn.
@@ -170,7 +170,7 @@ def read_back(segments: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
     A digest has to be computed in order, so one task streams each conversation, holding a turn at a time.
     """
-    import_on_workers(segments.sparkSession)
+    prepare_workers(segments.sparkSession)
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())

@@ -19,6 +19,8 @@ CHUNK_BYTES = 4 * 2**20
 # What a row costs besides its text, so that a run of empty texts is cut up too.
 ROW_BYTES = 64
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -39,11 +41,14 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(filled("text")).alias("text_hash"))
 
 
-def import_on_workers(spark: SparkSession) -> None:
-    """Let Python workers also look for this package where the session's own process found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Have Spark send texts to Python in small batches, unless the session has a limit of its own for those.
 
-    That is enough for a local session or a shared install. Elsewhere, ship it with `--py-files`.
+    Workers also look for this package where the session's own process found it. That is enough for a
+    local session or a shared install. Elsewhere, ship it with `--py-files`.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     root = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.errors import RequestError
-from wardline.llm.corpus import document_key, filled, import_on_workers, in_chunks
+from wardline.llm.corpus import document_key, filled, in_chunks, prepare_workers
 from wardline.llm.slots import SLOT_BITS, Canonical, Lexicon, Slot
 from wardline.llm.words import GOLDEN
 from wardline.operators.combine import look_up
@@ -90,7 +90,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: MatchRules =
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    import_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     wanted = materialize(_item_windows(benchmark, rules))
     widths = [row[0] for row in wanted.select(F.size("item_words")).distinct().collect()]
     texts = docs.select(document_key().alias("key"), filled("text").alias("text"))

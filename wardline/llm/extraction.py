@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import filled, import_on_workers
+from wardline.llm.corpus import filled, prepare_workers
 from wardline.llm.html_blocks import Block, Element, parse_blocks
 from wardline.llm.min_cut import source_side
 from wardline.sources.scratch import materialize
@@ -60,7 +60,7 @@ def extract_main_text(pages: DataFrame, weights: Weights = Weights()) -> DataFra
     Blocks keep their order and are joined by an empty line. A null or empty page, or one without
     content, gives the empty text. Every row stays, and so do other columns unless they have those names.
     """
-    import_on_workers(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extracted(htmls: pa.Array) -> pa.Array:
@@ -76,7 +76,7 @@ def fit_weights(pages: DataFrame, start: Weights = Weights(), penalty: float = 1
     A block is content if it is one of the text's blocks. Pages with a null text teach nothing. What
     neighbours pay stays as in `start`, and so does all else unless both kinds of block occur.
     """
-    import_on_workers(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardline.errors import RequestError
-from wardline.llm.corpus import import_on_workers, in_chunks, texts_of
+from wardline.llm.corpus import in_chunks, prepare_workers, texts_of
 from wardline.llm.tokenizing import ID_TYPE, Encoder, shared_encoder
 
 # A pool is closed once it has this many tokens or this many documents.
@@ -73,7 +73,7 @@ def pack_documents(
     """
     if capacity < 1:
         raise RequestError("A sequence must hold at least one token.")
-    import_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.corpus import filled, import_on_workers, in_chunks, texts_of, utf8
+from wardline.llm.corpus import filled, in_chunks, prepare_workers, texts_of, utf8
 from wardline.llm.words import Words, chain
 from wardline.sources.scratch import materialize
 
@@ -65,8 +65,12 @@ class FourierFeatures:
 
     def __call__(self, statistics: pa.Array) -> np.ndarray:
         points = statistics.flatten().to_numpy().reshape(-1, len(self.centre))
-        waves = np.cos((points - self.centre) @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
-        return np.column_stack([np.ones(len(points)), waves])
+        features = np.ones((len(points), 1 + len(self.phases)))
+        waves = np.matmul(points - self.centre, self.frequencies, out=features[:, 1:])
+        waves += self.phases
+        np.cos(waves, out=waves)
+        waves *= np.sqrt(2 / len(self.phases))
+        return features
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,7 @@ def text_statistics(text: Column) -> Column:
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """A stored table with the `doc_id` and `statistics` of each input row. A null text counts as empty."""
-    import_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return materialize(texts_of(docs).select("doc_id", text_statistics(F.col("text")).alias("statistics")))
 
 
@@ -136,7 +140,7 @@ def fit_quality(
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, with all their columns, that `model` accepts. Nothing is shuffled."""
-    import_on_workers(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.where(model.probability(text_statistics(filled("text"))) >= threshold)
 
 

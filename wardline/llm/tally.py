@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardline.llm.corpus import CHUNK_BYTES, ROW_BYTES, document_key, import_on_workers
+from wardline.llm.corpus import CHUNK_BYTES, ROW_BYTES, document_key, prepare_workers
 from wardline.llm.words import offsets_of
 
 # Session settings: the text in one block, and the most nodes that a block or node writes to.
@@ -58,7 +58,7 @@ class Blocks:
     @staticmethod
     def of(docs: DataFrame) -> Blocks:
         """`docs` has `doc_id` and a never-null `text`, and is measured here."""
-        import_on_workers(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         n_bytes = docs.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
         blocks = ceil(n_bytes / int(docs.sparkSession.conf.get(BLOCK_BYTES_SETTING, str(CHUNK_BYTES))))
         return Blocks(docs.withColumn("key", document_key()).withColumn("block", _block_of(blocks)), blocks, n_bytes)

@@ -7,6 +7,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,9 +16,8 @@ from wardline.llm.words import offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, each of at most this many bytes. That takes about 100 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 32
+# A worker remembers words and their ids until they take this much memory. The first to occur are the commonest.
+_REMEMBERED_BYTES = 20 * 2**20
 
 # Texts given to the tokenizer in one call; its results take far more memory than the ids in them.
 _CALL_SIZE = 256
@@ -35,7 +35,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_into_words(self._tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as values of `ID_TYPE`."""
@@ -56,19 +56,22 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         words = words.dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        _, offsets, values = ids.take(words.indices).buffers()
+        _, offsets, values = self._look_up(words.dictionary).take(words.indices).buffers()
         per_text = pa.py_buffer(np.frombuffer(offsets, np.int64)[cuts.searchsorted(text_offsets)])
         return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, per_text, values]).to_pylist()
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for index, encoded in zip(new, self._encode_whole(words[new].tolist()), strict=True):
-            ids[index] = encoded
-            if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _REMEMBERED_BYTES:
-                self._known[words[index]] = encoded
-        return ids
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are new are encoded, and go after the known ones."""
+        among_words = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        recurring = np.flatnonzero(among_words >= 0)
+        places = np.full(len(words), -1)
+        places[among_words[recurring]] = recurring
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, pa.array(self._encode_whole(new.to_pylist()), pa.large_binary())])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
 
 
 @lru_cache(maxsize=1)
