@@ -50,7 +50,8 @@ def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentPars
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_job_options(command, job)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not saved")
