@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from itertools import combinations
 
 import pytest
@@ -84,6 +85,18 @@ def test_broken_markup_is_no_error(fragments):
     assert isinstance(main_text("".join(fragments)), str)
 
 
+@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<!--", "<script>", "</", "<b>x", "&#" + "9" * 5000])
+def test_endless_broken_markup_takes_linear_time(piece):
+    started = time.process_time()
+    assert main_text(f"<main>{STORY}</main>" + piece * (200_000 // len(piece))).startswith(FIRST)
+    assert time.process_time() - started < 5
+
+
+def test_quoted_brackets_and_empty_comments_do_not_derail_the_parser():
+    page = f"<!--><svg/><P title='a > b' CLASS=lead>{FIRST}<SCRIPT>if (a<b) '</p>'</Script ><p>1 < 2 &#00065;. {SECOND}"
+    assert main_text(page) == f"{FIRST}\n\n1 < 2 A. {SECOND}"
+
+
 def test_odd_pages(table):
     long, deep = "<main>" + f"<p>{FIRST}" * 5000, "<div>" * 5000 + STORY
     pages = table("page_id long, html string", [(1, None), (1, ""), (2, long), (3, deep), (None, f"<nav>{STORY}")])

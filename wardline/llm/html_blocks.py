@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Tags that start a block, have no content, show no prose, or surround an article on a page.
 _BLOCK_TAGS = frozenset(
@@ -32,6 +32,20 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+# A comment, tag or declaration. As in a browser, one that is never closed runs to the end of the page. So
+# nothing is scanned twice, whereas Python's own parser can take minutes over a page of broken tags.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(?P<closes>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+
+# Eight digits are already beyond Unicode, and thousands cannot be converted at all.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _DESCRIBES_OTHERS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -67,18 +81,27 @@ class Block:
 
 def parse_blocks(html: str) -> list[Block]:
     """The blocks in page order, with references decoded and white space reduced. Broken markup is tolerated."""
-    parser = _BlockParser()
-    # Browsers read a marked section as a comment; some versions of the parser reject those they do not know.
-    parser.feed(html.replace("<![", "<! ["))
-    parser.close()
-    parser.end_block()
-    _spread_furniture(parser.elements)
-    return parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    builder, position = _BlockBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        tag, position = (markup["tag"] or "").lower(), markup.end()
+        if markup["closes"]:
+            builder.close(tag)
+        elif tag:
+            attributes = _ATTRIBUTE.findall(markup["attributes"])
+            builder.open(tag, {name.lower(): value.strip("\"'") for name, value in attributes})
+            if markup["attributes"].endswith("/") and tag in _SILENT_TAGS:
+                builder.close(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                position = _RAW_TEXT_ENDS[tag].search(html, position).start()
+    builder.add_text(html[position:])
+    builder.end_block()
+    _spread_furniture(builder.elements)
+    return builder.blocks
+
+
+class _BlockBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.elements = [Element("")]
         self.blocks: list[Block] = []
         self._current = self.elements[0]
@@ -86,23 +109,23 @@ class _BlockParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[tuple[Element, str]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCK_TAGS:
             for implied in ("p", *_CLOSED_BY.get(tag, ())):
                 if self._open_blocks[-1].tag == implied and self._current.tag not in _SILENT_TAGS:
-                    self.handle_endtag(implied)
+                    self.close(implied)
             if not self._current.silent:
                 self.end_block()
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag not in _VOID_TAGS:
-            self._current = _element(tag, dict(attrs), self._current)
+            self._current = _element(tag, attributes, self._current)
             self.elements.append(self._current)
             self._open_tags[tag] += 1
             if tag in _BLOCK_TAGS:
                 self._open_blocks.append(self._current)
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         still_open = max(self._open_tags[tag] - 1, 0)
         while self._open_tags[tag] > still_open:
             if self._current.tag in _BLOCK_TAGS:
@@ -112,9 +135,9 @@ class _BlockParser(HTMLParser):
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.silent:
-            self._pieces.append((self._current, data))
+    def add_text(self, text: str) -> None:
+        if text and not self._current.silent:
+            self._pieces.append((self._current, unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))))
 
     def end_block(self) -> None:
         text = " ".join("".join(piece for _, piece in self._pieces).split())
@@ -126,13 +149,13 @@ class _BlockParser(HTMLParser):
         self._pieces = []
 
 
-def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
+def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     words = set()
     if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", names))}
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     # An article's own header holds its headline.
     heads_article = marks == {"header"} and parent.tag == "article"
     return Element(
