@@ -91,4 +91,5 @@ def _with_groups(rows: DataFrame, groups: DataFrame, salts: int) -> DataFrame:
         return marked.withColumn("salt", salt).drop("spread")
 
     repeated = salted(groups, F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted(rows, F.pmod(F.xxhash64("doc_id"), spread)).join(repeated, ["digest", "salt"])
+    # Every row has a group, but an inner join would compute each digest twice, once to see that it is not null.
+    return salted(rows, F.pmod(F.xxhash64("doc_id"), spread)).join(repeated, ["digest", "salt"], "left")
