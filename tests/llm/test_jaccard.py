@@ -47,14 +47,28 @@ def test_links_and_components_equal_those_of_all_pairs(corpus, tiny_blocks, widt
     groups = {doc_id: {doc_id} for doc_id in sets}
     for a, b, _ in links:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
-    first_copy = {a: min(b for b in sets if a == b or sets[a] and sets[a] == sets[b]) for a in sets}
 
     join = JaccardJoin.of(corpus(docs), width, float(threshold), part_sets=5)
     expected = [(a, len(sets[a]), min(groups[a]), sum(a in link[:2] for link in links)) for a in sorted(sets)]
     assert rows(join.components()) == expected
-    assert by_key(join.membership(), "doc_id", "representative") == first_copy
-    between_representatives = [link for link in links if set(link[:2]) <= set(first_copy.values())]
-    assert rows(join.pairs(), "doc_id", "other_id", "intersection") == between_representatives
+
+    first = by_key(join.membership(), "doc_id", "representative")
+    assert first == {a: min(b for b in sets if first[b] == first[a]) for a in sets}
+    assert all(first[a] == first[b] for a, b, _ in links if sets[a] == sets[b])
+    pairs = rows(join.pairs(), "doc_id", "other_id", "intersection")
+    assert pairs == [link for link in links if set(link[:2]) <= set(first.values())]
+    linked_classes = {frozenset(pair[:2]) for pair in pairs} | {frozenset([a]) for a in sets}
+    expanded = [(a, b) for a, b in combinations(sorted(sets), 2) if {first[a], first[b]} in linked_classes]
+    assert expanded == [link[:2] for link in links]
+
+
+def test_copies_with_stamps_of_their_own_are_one_class_only_if_they_link(corpus):
+    random = Random(0)
+    page, note = prose(random, 8), prose(random, 7)
+    docs = [(n, f"{page if n < 4 else note} stamp{n}") for n in range(6)] + [(6, f"{page} two stamps")]
+    join = JaccardJoin.of(corpus(docs), width=1, threshold=0.8)
+    assert by_key(join.membership(), "doc_id", "representative") == {0: 0, 1: 0, 2: 0, 3: 0, 4: 4, 5: 5, 6: 6}
+    assert by_key(join.components(), "doc_id", "n_links") == {0: 3, 1: 3, 2: 3, 3: 3, 4: 0, 5: 0, 6: 0}
 
 
 def test_a_similarity_of_exactly_the_threshold_links(corpus):

@@ -2,7 +2,8 @@
 
 1. Shingles are ordered by the number of documents that hold them. Two sets can only be similar if
    they share one of their rarest few, their prefix.
-2. Documents with equal sets become one class, so copies never meet in pairs.
+2. Documents become one class if their sets are equal, or are similar, of one size and differ only in
+   shingles that no other document holds. So copies never meet in pairs, even if each has its own stamp.
 3. The classes under each prefix shingle are sent to its hub, which is named after the first of them.
    Near copies share most of their hubs, so a set travels once per hub and not once per shingle.
 4. A hub is cut into parts of bounded size, and each two parts form a tile. A task joins a tile on
@@ -94,7 +95,10 @@ class JaccardJoin:
         return pairs.selectExpr("least(a, b) as doc_id", "greatest(a, b) as other_id", "intersection", jaccard)
 
     def membership(self) -> DataFrame:
-        """Each row's `doc_id` and `representative`, the smallest id of a document with the same shingles."""
+        """Each row's `doc_id` and `representative`, the smallest id of its class.
+
+        The members of a class all link with each other, and all have the same similarity to any other document.
+        """
         alone = self._sets.where("signature is null").select("doc_id", "doc_id")
         return self._members().select("doc_id", "representative").union(alone)
 
@@ -178,9 +182,9 @@ def _order_sets(width: int, threshold: Fraction, block: pa.Table, replies: pa.Ta
     signatures, prefixes, shared = ([None] * len(block) for _ in range(3))
     for row, (first, end) in enumerate(pairwise(offsets_of(sizes))):
         if may_link[row]:
-            own = held[first:end]
-            signatures[row] = xxh3_128_digest(hashes[own])
-            own = own[frequencies[own] > 1]
+            whole = held[first:end]
+            own = whole[frequencies[whole] > 1]
+            signatures[row] = _signature(hashes[whole], hashes[own], threshold)
             rare_first = np.sort(_rarity(frequencies[own]) << 56 | hashes[own] >> 8)
             prefixes[row], shared[row] = rare_first[: shared_in_prefix[row]].view(np.int64), rare_first.tobytes()
     return pa.table(
@@ -194,6 +198,12 @@ def _order_sets(width: int, threshold: Fraction, block: pa.Table, replies: pa.Ta
     )
 
 
+def _signature(whole: np.ndarray, shared: np.ndarray, threshold: Fraction) -> bytes:
+    """Names a set's class: by its size and shared shingles if two sets that agree in those must link."""
+    shared_suffice = threshold.denominator * len(shared) >= threshold.numerator * (2 * len(whole) - len(shared))
+    return xxh3_128_digest(shared if shared_suffice else whole, seed=len(whole))
+
+
 def _rarity(frequencies: np.ndarray) -> np.ndarray:
     """Document frequencies in one byte: exact up to 128, and in three steps per doubling beyond."""
     return np.minimum(frequencies, 107 + 3 * np.log2(frequencies)).astype(np.uint64)
