@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same_table, by_key, rows
 from tests.llm.texts import odd_rows, prose, read, words_of
+from tests.usage import measured
 from wardline.errors import RequestError
 from wardline.llm.definitions import NEAR_COPIES_SQL
 from wardline.llm.jaccard import JaccardJoin, drop_near_duplicates
@@ -51,6 +52,7 @@ def test_links_and_components_equal_those_of_all_pairs(corpus, tiny_blocks, widt
     join = JaccardJoin.of(corpus(docs), width, float(threshold), part_sets=5)
     expected = [(a, len(sets[a]), min(groups[a]), sum(a in link[:2] for link in links)) for a in sorted(sets)]
     assert rows(join.components()) == expected
+    assert rows(join.groups()) == [row[:3] for row in expected]
 
     first = by_key(join.membership(), "doc_id", "representative")
     assert first == {a: min(b for b in sets if first[b] == first[a]) for a in sets}
@@ -71,6 +73,16 @@ def test_copies_with_stamps_of_their_own_are_one_class_only_if_they_link(corpus)
     assert by_key(join.components(), "doc_id", "n_links") == {0: 3, 1: 3, 2: 3, 3: 3, 4: 0, 5: 0, 6: 0}
 
 
+def test_a_crowd_of_different_near_copies_is_grouped_without_pairing_them_all(spark, corpus):
+    words = prose(Random(0), 36).split()
+    crowd = [" ".join(word for word in words if word not in left_out) for left_out in combinations(words, 2)]
+    join = JaccardJoin.of(corpus(enumerate(crowd)), width=1, threshold=0.8, part_sets=2)
+    with measured(spark) as usage:
+        assert rows(join.groups(), "component_id") == [(0,)] * len(crowd)
+    sets_in_all_tiles = len(crowd) ** 2 / 2
+    assert usage["rows shuffled"] < sets_in_all_tiles / 5
+
+
 def test_a_similarity_of_exactly_the_threshold_links(corpus):
     words = prose(Random(0), 12).split()
     docs = [(1, " ".join(words)), (2, " ".join(words[:11])), (3, " ".join(words[:10]))]

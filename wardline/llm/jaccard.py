@@ -9,6 +9,9 @@
 4. A hub is cut into parts of bounded size, and each two parts form a tile. A task joins a tile on
    the hub's shingles, filters, and verifies each pair once (`prefix_join`).
 
+Where only the groups are wanted, sets that are known to be in one group are not paired. So the work
+on a crowd of near copies grows with its size, and not with the square of that.
+
 Shingles are compared by hashes of 56 bits or more. Nothing is capped or sampled.
 """
 
@@ -22,7 +25,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -43,6 +46,7 @@ _USUAL_SHINGLES = 2048
 _SPARE_BITS = 7
 
 _SETS = "doc_id long, n_shingles long, signature binary, prefix array<long>, shared binary"
+_FOREST = "signature binary, doc_id long, root long, n_links long"
 
 
 @dataclass(frozen=True)
@@ -75,22 +79,34 @@ class JaccardJoin:
         The component is the smallest id that links lead to, the document's own included. `n_links`
         counts the other rows that it links with. Tiles hand on counts and a spanning forest, not pairs.
         """
-        forest = materialize(self._in_tiles(_span, "signature binary, doc_id long, root long, n_links long"))
+        forest = materialize(self._in_tiles(self._in_parts(self._visits()), _span, _FOREST))
         members = materialize(self._members())
-        edges = forest.select("doc_id", "root").union(members.select("doc_id", "representative")).toDF("a", "b")
-        nodes = connected_components(edges.where("a != b"))
-        names = nodes.groupBy("component").agg(F.min("node").alias("component_id"))
-        named = look_up(nodes, names, "component").select(F.col("node").alias("doc_id"), "component_id")
         own_copies = members.groupBy("signature").agg((F.count("*") - 1).alias("n_links"))
         links = forest.select("signature", "n_links").union(own_copies).groupBy("signature").sum("n_links")
-        linked = look_up(look_up(members, links.toDF("signature", "n_links"), "signature"), named, "doc_id")
+        linked = look_up(_with_component_ids(members, forest), links.toDF("signature", "n_links"), "signature")
         alone = self._sets.where("signature is null").select("doc_id", "n_shingles", "doc_id", F.lit(0))
-        component = F.coalesce("component_id", "doc_id").alias("component_id")
-        return linked.select("doc_id", "n_shingles", component, "n_links").union(alone)
+        return linked.select("doc_id", "n_shingles", "component_id", "n_links").union(alone)
+
+    def groups(self) -> DataFrame:
+        """The same as `components` without `n_links`, which is far cheaper where near copies are many.
+
+        The sets of a crowded hub first meet just one of its parts, which connects most that belong
+        together. Each hub's largest group is then settled, and only the other sets meet all.
+        """
+        visits = self._visits()
+        # The set that a hub is named after keeps that one part from being empty.
+        against_one = {"open_parts": F.lit(1), "part": F.expr("if(representative = hub, 0, part)")}
+        crowded = self._in_parts(visits).where("parts > 1").withColumns(against_one)
+        known = _roots(self._in_tiles(crowded, _span, _FOREST))
+        rest = self._in_tiles(self._in_parts(materialize(_settle(visits, known))), _span, _FOREST)
+        linked = _with_component_ids(materialize(self._members()), known.union(rest.select(*known.columns)))
+        alone = self._sets.where("signature is null").select("doc_id", "n_shingles", "doc_id")
+        return linked.select("doc_id", "n_shingles", "component_id").union(alone)
 
     def pairs(self) -> DataFrame:
         """Every link between two representatives: `doc_id` <= `other_id`, `intersection` and `jaccard`."""
-        pairs = self._in_tiles(_list_pairs, "a long, b long, intersection long, sizes long")
+        visits = self._in_parts(self._visits())
+        pairs = self._in_tiles(visits, _list_pairs, "a long, b long, intersection long, sizes long")
         jaccard = "intersection / (sizes - intersection) as jaccard"
         return pairs.selectExpr("least(a, b) as doc_id", "greatest(a, b) as other_id", "intersection", jaccard)
 
@@ -113,29 +129,40 @@ class JaccardJoin:
 
     def _visits(self) -> DataFrame:
         """For each class and `hub`, the `positions` of the prefix shingles that lead there and to another class."""
-        prefixes = F.posexplode("prefix").alias("position", "shingle")
-        postings = self._classes().select("signature", "representative", prefixes)
+        classes = self._classes()
+        postings = classes.select("signature", "representative", F.posexplode("prefix").alias("position", "shingle"))
         hubs = postings.groupBy("shingle").agg(F.min("representative").alias("hub"), F.count("*").alias("classes"))
-        return (
+        visits = (
             look_up(postings.drop("representative"), hubs.where("classes > 1"), "shingle", "inner")
             .groupBy("signature", "hub")
             .agg(F.collect_list("position").alias("positions"))
+            .join(classes.select("signature", "representative", "n_shingles"), "signature")
         )
+        return materialize(visits).withColumn("settled", F.lit(False))
+
+    def _in_parts(self, visits: DataFrame) -> DataFrame:
+        """Give each visit a `part` of its hub's `parts`. Those not `settled` fill the first `open_parts`."""
+
+        def parts_for(chosen: Column) -> Column:
+            load = F.sum(F.when(chosen, F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))))
+            return F.least(F.ceil(load / (_USUAL_SHINGLES * self._part_sets)), F.count_if(chosen))
+
+        settled, open_parts, lot = F.col("settled"), F.col("open_parts"), F.xxhash64("signature")
+        counts = parts_for(~settled).alias("open_parts"), (parts_for(~settled) + parts_for(settled)).alias("parts")
+        hubs = visits.groupBy("hub").agg(*counts).where(open_parts > 0)
+        part = F.when(settled, open_parts + F.pmod(lot, F.col("parts") - open_parts)).otherwise(F.pmod(lot, open_parts))
+        return look_up(visits, hubs, "hub", "inner").withColumn("part", part).drop("settled")
 
-    def _in_tiles(self, function: Callable[[pa.Table, Tile], pa.Table], schema: str) -> DataFrame:
-        classes, threshold = self._classes(), self._threshold
-        visits = materialize(self._visits().join(classes.select("signature", "n_shingles"), "signature"))
-        load = F.sum(F.greatest("n_shingles", F.lit(_USUAL_SHINGLES))) / (_USUAL_SHINGLES * self._part_sets)
-        parts = visits.groupBy("hub").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
+    def _in_tiles(self, visits: DataFrame, function: Callable[[pa.Table, Tile], pa.Table], schema: str) -> DataFrame:
+        """Apply `function` to each two parts of a hub of which at least one is open."""
+        threshold = self._threshold
         members = (
-            look_up(visits, parts, "hub")
-            .join(classes.select("signature", "representative", "copies", "shared"), "signature")
-            .withColumn("part", F.pmod(F.xxhash64("signature"), "parts"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            visits.join(self._classes().select("signature", "copies", "shared"), "signature")
+            .withColumn("other", F.expr("explode(sequence(0, if(part < open_parts, parts, open_parts) - 1))"))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
             .withColumns({"probe": F.expr("part = low"), "indexed": F.expr("part = high")})
         )
-        tiles = members.drop("parts", "part", "other").groupBy("hub", "low", "high")
+        tiles = members.drop("parts", "open_parts", "part", "other").groupBy("hub", "low", "high")
         return tiles.applyInArrow(lambda tile: function(tile, Tile(tile, threshold)), schema)
 
 
@@ -144,13 +171,34 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Rows that link with nothing stay. If the row that stays is repeated, it stays once.
     """
-    linked = JaccardJoin.of(docs, width, threshold).components().where("n_links > 0")
-    by_id = linked.groupBy("doc_id", F.expr("doc_id = component_id as stays")).count()
+    grouped = JaccardJoin.of(docs, width, threshold).groups().where("doc_id is not null and n_shingles > 0")
+    by_id = grouped.groupBy("doc_id", F.expr("doc_id = component_id as stays")).count()
     affected = materialize(by_id.where("not stays or count > 1").drop("count"))
     repeated = docs.join(affected.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.limit(0).unionByName(docs.join(affected, "doc_id", "left_anti")).unionByName(repeated)
 
 
+def _roots(forest: DataFrame) -> DataFrame:
+    """From edges between `doc_id` and `root` to one row per linked id, whose root names its whole component."""
+    edges = forest.selectExpr("doc_id as a", "root as b").where("a != b")
+    return connected_components(edges).toDF("doc_id", "root")
+
+
+def _with_component_ids(members: DataFrame, forest: DataFrame) -> DataFrame:
+    roots = _roots(forest.select("doc_id", "root").union(members.select("doc_id", "representative")))
+    named = look_up(roots, roots.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").drop("root")
+    return look_up(members, named, "doc_id").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
+def _settle(visits: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as `settled` the visits with the commonest root in their hub. A link between two of them adds nothing."""
+    rooted = look_up(visits, roots.toDF("representative", "root"), "representative")
+    sizes = rooted.where("root is not null").groupBy("hub", "root").count()
+    commonest = sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("commonest"))
+    settled = F.expr("coalesce(root = commonest, false)")
+    return look_up(rooted, commonest, "hub").withColumn("settled", settled).select(*visits.columns)
+
+
 def _shingle_sets(width: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's ascending shingle hashes; each text's set as ascending indexes into them; and the sets' sizes."""
     words = Words.of(utf8(block["text"]), lower=True)
