@@ -10,16 +10,19 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 
 from tests.awkward import awkward_network
 from tests.compare import assert_matches_definition, by_key, rows
 from tests.network import NOON, change, deliver, doctor, open_stay, request, stay, submission, treatment
 from tests.stops import stopping
+from tests.usage import measured
 from wardline import read_tables
+from wardline.changes.audit import append_entries
 from wardline.plans.reports import recent_audit
 from wardline.schema import FEEDS
 from wardline.sources.partitions import PARTITION
+from wardline.sources.warehouse import Warehouse
 from wardline.streaming import alerts, bills, changes, intake, stays
 
 STREAMS = [
@@ -129,6 +132,17 @@ def test_applied_changes_reach_the_stored_log_and_refused_ones_the_quarantine(sp
     }
 
 
+def test_the_next_log_id_is_found_without_reading_the_last_append_again(spark, output_dir):
+    def entries(count: int) -> DataFrame:
+        return spark.range(count).selectExpr("id as record_id")
+
+    with Warehouse(spark, output_dir).update() as draft:
+        append_entries(draft, entries(60_000), ["record_id"])
+        with measured(spark) as usage:
+            assert rows(append_entries(draft, entries(1), ["record_id"]), "log_id") == [(60_001,)]
+    assert usage["rows read"] < 20_000
+
+
 def test_every_bill_ends_in_exactly_one_output(spark, folder_of, output_dir):
     sent = [submission(1, 1, "9.99"), submission(2, 1, 10), submission(3, 1, None), submission(4, None, -1)]
     bills.stream_billing_guard(spark, folder_of(treatments=[treatment(1, 1)], bill_submissions=sent * 2), output_dir)

@@ -21,7 +21,7 @@ from wardline.sources.warehouse import Draft
 # The ledger of which change of the feed became which entry.
 LOGGED_CHANGES = "logged_changes"
 
-_LAST_APPEND = "first log id of the last append"
+_NEXT_LOG_ID = "log id after the last append"
 
 # The table name and the notes of an audit entry, with the names of the change's columns in braces.
 AUDITED_TABLE = "Admissions"
@@ -70,8 +70,9 @@ def audit_entries(changes: DataFrame, *keep: str) -> DataFrame:
 
 def append_entries(draft: Draft, entries: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number `entries` in `order` and append them to the audit log."""
-    first_id = draft.progress[_LAST_APPEND] = next_id(draft, "audit_log", draft.progress.get(_LAST_APPEND))
-    return draft.append("audit_log", number_rows(entries, order, "log_id", first_id))
+    first_id, count = next_id(draft, "audit_log", draft.progress.get(_NEXT_LOG_ID)), entries.count()
+    draft.progress[_NEXT_LOG_ID] = first_id + count
+    return draft.append("audit_log", number_rows(entries, order, "log_id", first_id, count))
 
 
 def log_changes(draft: Draft, changes: DataFrame) -> None:

@@ -12,13 +12,13 @@ from wardline.schema import STORED
 from wardline.sources.tables import Tables
 
 
-def next_id(tables: Tables, table: str, earlier_answer: int | None = None) -> int:
+def next_id(tables: Tables, table: str, guess: int | None = None) -> int:
     """One above the highest id in the table, or 1 if it is empty.
 
-    An `earlier_answer` lets the scan skip the files that were there by then.
+    A `guess` of the answer lets the scan skip the files with lower ids. A wrong one only costs time.
     """
     row_id, rows = F.col(STORED[table].id), tables[table]
-    for candidates in [rows.where(row_id >= earlier_answer - 1), rows] if earlier_answer else [rows]:
+    for candidates in [rows.where(row_id >= guess - 1), rows] if guess else [rows]:
         highest = candidates.agg(F.max(row_id)).first()[0]
         if highest is not None:
             return highest + 1
