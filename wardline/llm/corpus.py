@@ -21,6 +21,13 @@ ROW_BYTES = 64
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_WORKER_ENVIRONMENT = {
+    # Arrow's own allocator keeps what it has freed, in every idle worker and out of NumPy's reach.
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    # A task has one core, but a tokenizer would start a thread for each that the machine has.
+    "TOKENIZERS_PARALLELISM": "false",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -42,7 +49,9 @@ def document_key() -> Column:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Have Spark send texts to Python in small batches, unless the session has a limit of its own for those.
+    """Keep Python workers small: short batches, one thread, and no freed memory held back.
+
+    A session's own batch limit and `spark.executorEnv` settings are left as they are.
 
     Workers also look for this package where the session's own process found it. That is enough for a
     local session or a shared install. Elsewhere, ship it with `--py-files`.
@@ -51,6 +60,7 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     root = str(Path(__file__).resolve().parents[2])
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_ENVIRONMENT | environment)
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
