@@ -56,6 +56,23 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == f"{FIRST}\n\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f"<article><div><header><h1>Flood</h1></header>{STORY}</div></article>",
+        f"<div class='post'><div class='post-header'><h1>Flood</h1></div>{STORY}</div>",
+    ],
+)
+def test_the_header_of_a_story_stays_and_those_of_the_site_and_of_comments_go(story):
+    site = "<header class='main-header'><h1>Site</h1></header>"
+    comments = f"<div id='comments'><article><header><h3>A reader</h3></header><p>{OTHER}</article></div>"
+    assert main_text(f"<div class='single-post'>{site}{story}{comments}</div>") == f"Flood\n\n{FIRST}\n\n{SECOND}"
+
+
+def test_a_closing_line_break_separates_words():
+    assert main_text(f"<main>{FIRST}</br>{SECOND}</main>") == f"{FIRST} {SECOND}"
+
+
 def test_neighbours_decide_doubtful_blocks():
     page = f"<ul>{LINKS}<li>{OTHER}{LINKS}</ul><div><p>{FIRST}<p>Later<p>{SECOND}</div>"
     assert main_text(page) == f"{FIRST}\n\nLater\n\n{SECOND}"

@@ -30,7 +30,8 @@ _FURNITURE_WORDS = frozenset(
     "newsletter notice pager pagination popup promo related replies reply search share sharing side sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 
 # A comment, tag or declaration. As in a browser, one that is never closed runs to the end of the page. So
 # nothing is scanned twice, whereas Python's own parser can take minutes over a page of broken tags.
@@ -61,6 +62,7 @@ class Element:
     silent: bool = False
     link: bool = False
     article: bool = False
+    in_article_tag: bool = False
     furniture: bool = False
     holds_landmark: bool = False
     n_chars: int = 0
@@ -85,7 +87,8 @@ def parse_blocks(html: str) -> list[Block]:
     while markup := _MARKUP.search(html, position):
         builder.add_text(html[position : markup.start()])
         tag, position = (markup["tag"] or "").lower(), markup.end()
-        if markup["closes"]:
+        # Browsers read </br> as a line break.
+        if markup["closes"] and tag != "br":
             builder.close(tag)
         elif tag:
             attributes = _ATTRIBUTE.findall(markup["attributes"])
@@ -156,8 +159,8 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         words = {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_OTHERS.sub("", names))}
     marks = words & _FURNITURE_WORDS | {tag} & _FURNITURE_TAGS
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-    # An article's own header holds its headline.
-    heads_article = marks == {"header"} and parent.tag == "article"
+    # An article's own header holds its headline. A wrapper's class is no proof, as it may hold the site's header too.
+    heads_article = marks == {"header"} and (parent.in_article_tag or not _STORY_WORDS.isdisjoint(words))
     return Element(
         tag,
         parent,
@@ -165,6 +168,7 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         silent=parent.silent or hidden or tag in _SILENT_TAGS,
         link=parent.link or (tag == "a" and "href" in attributes),
         article=parent.article or not _ARTICLE_WORDS.isdisjoint({tag, *words}),
+        in_article_tag=parent.in_article_tag or tag == "article",
         furniture=bool(marks) and not heads_article,
         holds_landmark=tag in ("main", "h1"),
     )
