@@ -26,6 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
+            # Beyond this many stages Spark forgets the skipped ones first, even those that a test is measuring.
+            "spark.ui.retainedStages": "100000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # No result may depend on the time zone. This one is behind UTC and has skipped midnights.

@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the counter holds its `rows read` from files and `rows shuffled`."""
+    """Once the block has ended, the counter holds its `rows read` from files and `rows shuffled`.
+
+    It also holds the `bytes shuffled`, and the `most rows fetched` from shuffles by one task.
+    """
     context, group, usage = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -20,7 +23,13 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker = context.statusTracker()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
-        metrics = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        metrics = store.lastStageAttempt(stage)
         usage.update({"rows read": metrics.inputRecords(), "rows shuffled": metrics.shuffleWriteRecords()})
+        usage["bytes shuffled"] += metrics.shuffleWriteBytes()
+        if metrics.shuffleReadRecords() > usage["most rows fetched"]:
+            tasks = store.taskList(stage, metrics.attemptId(), metrics.numTasks())
+            for task in (tasks.apply(n).taskMetrics() for n in range(tasks.size())):
+                fetched = task.get().shuffleReadMetrics().recordsRead() if task.isDefined() else 0
+                usage["most rows fetched"] = max(usage["most rows fetched"], fetched)

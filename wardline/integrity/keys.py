@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,9 @@ from pyspark.sql.types import StringType
 
 from wardline.integrity.columns import reason, reasons_of, value_fault
 from wardline.operators.combine import look_up, narrowed_to, union_all
+from wardline.operators.spread import distinct_keys, fit_one_task, spread_by
 from wardline.schema import STORED, Field, OnDelete, TableSpec
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import Tables
 
 
@@ -19,10 +22,22 @@ def key_of(field: Field) -> Column:
     return F.lower(field.name) if isinstance(field.type, StringType) else F.col(field.name)
 
 
-def orphans(rows: DataFrame, field: Field, tables: Tables) -> DataFrame:
-    """The rows whose reference `field` names no row of its parent. A null reference passes."""
-    parent_ids = tables[field.parent].select(field.name)
-    return rows.where(F.col(field.name).isNotNull()).join(parent_ids, field.name, "left_anti")
+def orphans(rows: DataFrame, field: Field, tables: Tables, parents: int | None = None) -> DataFrame:
+    """The rows whose reference `field` names no row of its parent. A null reference passes.
+
+    A large parent is compared with the distinct references, now, so a hot one counts once. Those that
+    are missing are normally few. Written out first, they are broadcast and `rows` never shuffle.
+    Give the number of `parents`, or a bound on it, if that is known already.
+    """
+    key = field.name
+    referring, parent_ids = rows.where(F.col(key).isNotNull()), tables[field.parent].select(key)
+    parents = parent_ids.count() if parents is None else parents
+    if fit_one_task(rows.sparkSession, parents):
+        return referring.join(F.broadcast(parent_ids), key, "left_anti")
+    # An anti join could be moved below the `distinct`, and so back to all rows.
+    known = spread_by(parent_ids, key, parents).withColumn("found", F.lit(True))
+    missing = distinct_keys(referring, key, parents).join(known, key, "left").where("found is null").select(key)
+    return referring.join(materialize(missing), key, "left_semi")
 
 
 def parents_of(rows: DataFrame, tables: Tables) -> Tables:
@@ -72,6 +87,7 @@ def violations(
     fields = [field for field in spec.fields if columns is None or field.name in columns]
     faults = reasons_of(value_fault(field, F.col(field.name)) for field in fields)
     found = [rows.select(spec.id, F.explode(faults).alias("reason"))]
+    count = cache(rows.count)
 
     def report(faulty: DataFrame, field: Field, rule: str) -> None:
         found.append(faulty.select(spec.id, F.lit(reason(field.name, rule)).alias("reason")))
@@ -85,7 +101,8 @@ def violations(
         if field.unique:
             report(repeats(rows, field, spec.id, stored), field, "duplicate")
         if field.parent:
-            report(orphans(rows, field, tables if stored is None else parents_of(rows, tables)), field, "orphan")
+            parents, at_most = (tables, None) if stored is None else (parents_of(rows, tables), count())
+            report(orphans(rows, field, parents, at_most), field, "orphan")
     return union_all(found)
 
 
