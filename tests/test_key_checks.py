@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_matches_definition, rows
-from tests.network import stay, treatment
+from tests.network import bill, stay, treatment
 from tests.usage import measured
 from wardline import read_tables
-from wardline.plans import references
+from wardline.integrity.keys import violations
+from wardline.plans import load, references
+from wardline.schema import BILLING
 
 TASK_KEYS = 1000
 STAYS = range(1, 8001)
@@ -38,3 +40,21 @@ def test_no_task_of_the_search_for_orphans_gets_all_keys(spark, folder_of, outpu
 def test_orphans_of_large_parents_equal_their_definition(spark, awkward_dir, configure):
     configure({"spark.wardline.maxTaskKeys": 20})
     assert_matches_definition(references.foreign_key_orphans(spark, awkward_dir), "foreign_key_orphans", awkward_dir)
+
+
+def test_no_task_of_a_load_checks_all_keys(spark, tables_of, small_tasks):
+    faulty = [bill(1, bill_id=9001), bill(9000), bill(None, bill_id=2)]
+    tables = tables_of(admissions=[stay(n) for n in STAYS], billing=[*map(bill, STAYS), *faulty])
+    with measured(spark) as usage:
+        assert rows(violations(tables.billing, BILLING, tables)) == [
+            (2, "admission_id: required"),
+            (2, "bill_id: duplicate"),
+            (9000, "admission_id: orphan"),
+            (9001, "admission_id: duplicate"),
+        ]
+    assert 0 < usage["most rows fetched"] < 3 * TASK_KEYS
+
+
+def test_a_load_of_large_tables_equals_its_definition(spark, awkward_dir, configure):
+    configure({"spark.wardline.maxTaskKeys": 20})
+    assert_matches_definition(load.database_load(spark, awkward_dir), "database_load", awkward_dir)

@@ -55,18 +55,28 @@ def with_orphan_reasons(rows: DataFrame, spec: TableSpec, tables: Tables) -> Dat
     return rows.select(*columns, reasons_of(faults).alias("orphan_reasons"))
 
 
-def repeats(rows: DataFrame, field: Field, row_id: str, stored: DataFrame | None = None) -> DataFrame:
-    """The `row_id` of each row whose unique `field` is taken, in `stored` or by a row with a lower id."""
+def repeats(
+    rows: DataFrame, field: Field, row_id: str, stored: DataFrame | None = None, count: int | None = None
+) -> DataFrame:
+    """The `row_id` of each row whose unique `field` is taken, in `stored` or by a row with a lower id.
+
+    Give the `count` of the rows if it is known already.
+    """
+    count = rows.count() if count is None else count
     claims = rows.select(row_id, key_of(field).alias("key")).where("key is not null")
     holders = claims
     if stored is not None:
         taken = narrowed_to(stored.select(key_of(field).alias("key")), claims, "key")
         holders = claims.unionByName(taken, allowMissingColumns=True)
     contested = (
-        holders.groupBy("key")
+        spread_by(holders, "key", count)
+        .groupBy("key")
         .agg(F.min(row_id).alias("first"), F.count(row_id).alias("claims"), F.count("*").alias("holders"))
         .where("claims > 0 and holders > 1")
     )
+    if not fit_one_task(rows.sparkSession, count):
+        # Contested keys are normally few. Written out first, they are broadcast and the claims shuffle only once.
+        contested = materialize(contested)
     loses = (F.col("holders") > F.col("claims")) | (F.col(row_id) > F.col("first"))
     return look_up(claims, contested, "key", "inner").where(loses).select(row_id)
 
@@ -97,9 +107,11 @@ def violations(
             ids = rows.select(spec.id)
             if stored is not None:
                 ids = ids.union(narrowed_to(stored.select(spec.id), rows, spec.id))
-            report(ids.dropna().groupBy(spec.id).count().where("count > 1"), field, "duplicate")
+            # Ids rarely repeat, so counting them before the shuffle would only fill each scanning task's memory.
+            uses = spread_by(ids.dropna(), spec.id, count()).groupBy(spec.id).count()
+            report(uses.where("count > 1"), field, "duplicate")
         if field.unique:
-            report(repeats(rows, field, spec.id, stored), field, "duplicate")
+            report(repeats(rows, field, spec.id, stored, count()), field, "duplicate")
         if field.parent:
             parents, at_most = (tables, None) if stored is None else (parents_of(rows, tables), count())
             report(orphans(rows, field, parents, at_most), field, "orphan")
