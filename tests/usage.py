@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 def measured(spark: SparkSession) -> Iterator[Counter]:
     """Once the block has ended, the counter holds its `rows read` from files and `rows shuffled`.
 
-    It also holds the `bytes shuffled`, and the `most rows fetched` from shuffles by one task.
+    It also holds the `most rows fetched` from shuffles by one task.
     """
     context, group, usage = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -27,7 +27,6 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
     for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         metrics = store.lastStageAttempt(stage)
         usage.update({"rows read": metrics.inputRecords(), "rows shuffled": metrics.shuffleWriteRecords()})
-        usage["bytes shuffled"] += metrics.shuffleWriteBytes()
         if metrics.shuffleReadRecords() > usage["most rows fetched"]:
             tasks = store.taskList(stage, metrics.attemptId(), metrics.numTasks())
             for task in (tasks.apply(n).taskMetrics() for n in range(tasks.size())):
