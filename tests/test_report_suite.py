@@ -10,7 +10,9 @@ from pyspark.sql import DataFrameWriter
 
 from tests.compare import assert_same_table, ready_job, rows
 from tests.network import bill, patient, stay, treatment
+from wardline import read_tables
 from wardline.plans import publish
+from wardline.sources.joined import joined_once
 
 
 def plan_of(frame) -> str:
@@ -66,6 +68,36 @@ def test_published_reports_equal_those_run_alone(spark, unchecked_dir, output_di
         assert values == sorted(values, reverse=True)
 
 
+def test_treatments_are_grouped_once_into_a_table_that_is_gone_afterwards(spark, unchecked_dir, configure, monkeypatch):
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    plans, write = {}, DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str) -> None:
+        plans[path] = plan_of(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    publish.report_suite_run(spark, unchecked_dir)
+    assert sum(plan.count("/treatments.parquet") for plan in plans.values()) == 1
+    (folder,) = (path for path, plan in plans.items() if "collect_top_k" in plan)
+    assert "rangepartitioning" not in plans[folder]
+    assert not Path(folder).exists()
+
+
+def test_treated_stays_keep_their_weight_whether_the_patient_is_unknown_or_listed_twice(spark, unchecked_dir):
+    tables = read_tables(spark, unchecked_dir)
+    figures = ("admission_id", "num_treatments")
+    with joined_once(spark, tables) as joined:
+        for source in (tables, joined):
+            assert rows(source.treated_stays(), *figures) == [(1, 1), *[(2, 2)] * 4, (4, 1), (7, 1)]
+            assert rows(source.treated_patient_stays(), *figures) == [(1, 1), *[(2, 2)] * 8, (7, 1)]
+
+
+def test_counting_treatments_alone_builds_no_journeys(spark, unchecked_dir):
+    counts = read_tables(spark, unchecked_dir).treated_stays().select("num_treatments", "num_failed")
+    assert "treatment_name" not in plan_of(counts)
+
+
 @pytest.mark.parametrize("name", ["admission_summary", "billing_breakdown"])
 def test_names_from_small_tables_are_not_shuffled_for_the_sort(spark, data_dir, name):
     plan = plan_of(ready_job(name)(spark, str(data_dir / "sf0.01")))
