database_load: stop rescanning each table for every check

Symptom: A load read more than eleven times as many rows as its input holds.
Evidence: Over 0.10 GB it read 71,872,249 rows for 6.3 million: each table twice to find missing columns, three times to count it and once more per reference, and each parent again for its size.
Fix: Tables are counted once, Parquet's statistics rule out missing columns before any nulls are counted, and references to small parents share the scan for the column rules.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1494 -> 1043 s, shuffle 3.76 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.78 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5020 -> 4070 s, shuffle 22.80 -> 22.80 GB, spill 0.00 -> 0.00 GB, read 26.43 -> 16.53 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1580 -> 1407 s, shuffle 3.77 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 4.38 -> 2.74 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -22,22 +22,33 @@ def key_of(field: Field) -> Column:
     return F.lower(field.name) if isinstance(field.type, StringType) else F.col(field.name)
 
 
-def orphans(rows: DataFrame, field: Field, tables: Tables, parents: int | None = None) -> DataFrame:
+def orphans(
+    rows: DataFrame, field: Field, tables: Tables, parents: int | None = None, flag: str | None = None
+) -> DataFrame:
     """The rows whose reference `field` names no row of its parent. A null reference passes.
 
     A large parent is compared with the distinct references, now, so a hot one counts once. Those that
     are missing are normally few. Written out first, they are broadcast and `rows` never shuffle.
     Give the number of `parents`, or a bound on it, if that is known already.
+
+    With `flag` all rows are returned, and a column of that name marks the orphans. Other checks can then
+    share the scan.
     """
-    key = field.name
-    referring, parent_ids = rows.where(F.col(key).isNotNull()), tables[field.parent].select(key)
+    key, child = field.name, rows.alias("child")
+    refers, parent_ids = F.col(key).isNotNull(), tables[field.parent].select(key)
     parents = parent_ids.count() if parents is None else parents
+
+    def is_among(ids: DataFrame) -> Column:
+        return ids.where(F.col(key) == F.col(f"child.{key}").outer()).exists()
+
     if fit_one_task(rows.sparkSession, parents):
-        return referring.join(F.broadcast(parent_ids), key, "left_anti")
-    # An anti join could be moved below the `distinct`, and so back to all rows.
-    known = spread_by(parent_ids, key, parents).withColumn("found", F.lit(True))
-    missing = distinct_keys(referring, key, parents).join(known, key, "left").where("found is null").select(key)
-    return referring.join(materialize(missing), key, "left_semi")
+        is_orphan = refers & ~is_among(F.broadcast(parent_ids))
+    else:
+        # An anti join could be moved below the `distinct`, and so back to all rows.
+        known = spread_by(parent_ids, key, parents).withColumn("found", F.lit(True))
+        missing = distinct_keys(rows.where(refers), key, parents).join(known, key, "left").where("found is null")
+        is_orphan = refers & is_among(materialize(missing.select(key)))
+    return child.withColumn(flag, is_orphan) if flag else child.where(is_orphan)
 
 
 def parents_of(rows: DataFrame, tables: Tables) -> Tables:
@@ -87,17 +98,24 @@ def violations(
     tables: Tables,
     stored: DataFrame | None = None,
     columns: Iterable[str] | None = None,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """The id and a `reason` for each rule on `columns`, by default all, that a row of `rows` breaks.
 
     Parents are looked up in `tables`, and keys must also differ from those of the `stored` rows.
     Rows that share an id are all at fault. Only ids and keys are shuffled, never whole rows. With
     `stored`, `rows` are taken for a change, and the tables are first narrowed to the keys in it.
+    Give the `sizes` of `rows` and of their parents by table, or bounds on them, if those are known already.
     """
     fields = [field for field in spec.fields if columns is None or field.name in columns]
-    faults = reasons_of(value_fault(field, F.col(field.name)) for field in fields)
-    found = [rows.select(spec.id, F.explode(faults).alias("reason"))]
-    count = cache(rows.count)
+    faults = [value_fault(field, F.col(field.name)) for field in fields]
+    flagged, found = rows, []
+
+    @cache
+    def count(table: str = spec.name) -> int:
+        if sizes:
+            return sizes[table]
+        return (rows if table == spec.name else tables[table]).count()
 
     def report(faulty: DataFrame, field: Field, rule: str) -> None:
         found.append(faulty.select(spec.id, F.lit(reason(field.name, rule)).alias("reason")))
@@ -113,9 +131,15 @@ def violations(
         if field.unique:
             report(repeats(rows, field, spec.id, stored, count()), field, "duplicate")
         if field.parent:
-            parents, at_most = (tables, None) if stored is None else (parents_of(rows, tables), count())
-            report(orphans(rows, field, parents, at_most), field, "orphan")
-    return union_all(found)
+            parents, at_most = (tables, count(field.parent)) if stored is None else (parents_of(rows, tables), count())
+            # Broadcast parents share the scan for column rules. Others may need a shuffle, which must stay narrow.
+            if fit_one_task(rows.sparkSession, at_most):
+                flag = f"orphan_{field.name}"
+                flagged = orphans(flagged, field, parents, at_most, flag)
+                faults.append(F.when(F.col(flag), reason(field.name, "orphan")))
+            else:
+                report(orphans(rows, field, parents, at_most), field, "orphan")
+    return union_all([flagged.select(spec.id, F.explode(reasons_of(faults)).alias("reason")), *found])
 
 
 def restricting_references(spec: TableSpec) -> list[Field]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import UTC, date, datetime, time
 from functools import partial
 from graphlib import TopologicalSorter
@@ -16,7 +16,7 @@ from wardline.changes.statements import insert_rows
 from wardline.defaults import AS_OF
 from wardline.errors import RequestError
 from wardline.functions.dates import to_day
-from wardline.functions.labels import count_of
+from wardline.functions.labels import count_of, first_label
 from wardline.integrity.columns import Stamp
 from wardline.integrity.keys import violations
 from wardline.operators.combine import union_all
@@ -58,13 +58,14 @@ def database_load(spark: SparkSession, input_dir: str, output_dir: str | None =
     if warehouse.current.number and inputs not in warehouse.current.progress.values():
         # Its ledgers would no longer describe its tables, and a stop would leave it with parts of both.
         raise RequestError(f"{warehouse.root} holds other data. Load into a new folder.")
+    sizes = dict(source.row_counts(STORED).collect())
 
     def load(table: str) -> None:
-        warehouse.run_once(f"load {table}", inputs, partial(_load_table, STORED[table], source[table]))
+        warehouse.run_once(f"load {table}", inputs, partial(_load_table, STORED[table], source[table], sizes))
 
     for ready in _parents_first():
         run_together(spark, (partial(load, table) for table in ready))
-    return _load_counts(source, warehouse.current)
+    return _load_counts(sizes, warehouse.current)
 
 
 def export_scripts(
@@ -149,24 +150,24 @@ def _parents_first() -> Iterator[tuple[str, ...]]:
         order.done(*ready)
 
 
-def _load_table(spec: TableSpec, rows: DataFrame, draft: Draft) -> None:
+def _load_table(spec: TableSpec, rows: DataFrame, sizes: Mapping[str, int], draft: Draft) -> None:
     # Rejections are normally few. Written out first, they are broadcast and whole rows never shuffle.
     rejections = materialize(
-        violations(rows, spec, draft)
+        violations(rows, spec, draft, sizes=sizes)
         .groupBy(F.col(spec.id).alias("rejected_id"))
         .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
     )
     is_rejected = F.col(spec.id).eqNullSafe(F.col("rejected_id"))
     loaded, rejected = rows.join(rejections, is_rejected, "left_anti"), rows.join(rejections, is_rejected)
-    store = partial(draft.arrange, spec.name, loaded, PARTITION_KEYS.get(spec.name, ()), rows.count())
+    store = partial(draft.arrange, spec.name, loaded, PARTITION_KEYS.get(spec.name, ()), sizes[spec.name])
     run_together(draft.spark, [store, partial(draft.replace, rejected_table(spec.name), rejected.drop("rejected_id"))])
 
 
-def _load_counts(source: Version, loaded: Version) -> DataFrame:
-    names = source.spark.range(1).select(F.explode(F.lit(list(STORED))).alias("table_name"))
+def _load_counts(sizes: Mapping[str, int], loaded: Version) -> DataFrame:
+    names = loaded.spark.range(1).select(F.explode(F.lit(list(STORED))).alias("table_name"))
     rows = []
     for name, spec in STORED.items():
-        parts = {"read": source[name], "loaded": loaded[name], "rejected": loaded[rejected_table(name)]}
+        parts = {"loaded": loaded[name], "rejected": loaded[rejected_table(name)]}
         for fate, part in parts.items():
             rows.append(part.selectExpr(f"'{name}' as table_name", f"'{fate}' as fate", f"{spec.id} as id"))
     return (
@@ -174,7 +175,7 @@ def _load_counts(source: Version, loaded: Version) -> DataFrame:
         .unionByName(names, allowMissingColumns=True)
         .groupBy("table_name")
         .agg(
-            count_of("fate", "read").alias("rows_read"),
+            first_label(sizes, lambda name: F.col("table_name") == name, 0).cast("long").alias("rows_read"),
             count_of("fate", "loaded").alias("rows_loaded"),
             count_of("fate", "rejected").alias("rows_rejected"),
             F.coalesce(F.max(F.when(F.col("fate") == "loaded", F.col("id"))) + 1, F.lit(1)).alias("next_id"),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, StructType
 
 from wardline.errors import SchemaError
 from wardline.schema import Field, TableSpec
@@ -40,6 +42,8 @@ def _wrong_overall(spark: SparkSession, folders: Sequence[str], spec: TableSpec)
 
 def _missing_in_places(spark: SparkSession, folders: Sequence[str], spec: TableSpec) -> list[str]:
     """A column's default stands in only where a file lacks the column, so it changes the count of nulls just then."""
+    if not _shows_a_default(spark, folders, spec):
+        return []
     nulls = _null_counts(spark.read.schema(spec.struct).parquet(*folders))
     suspects = [_with_default(field) for field in spec.fields if nulls[field.name]]
     stored_nulls = _null_counts(spark.read.schema(StructType(suspects)).parquet(*folders)) if suspects else {}
@@ -50,9 +54,28 @@ def _missing_in_places(spark: SparkSession, folders: Sequence[str], spec: TableS
     ]
 
 
+def _shows_a_default(spark: SparkSession, folders: Sequence[str], spec: TableSpec) -> bool:
+    """Whether any value is its column's default. Parquet's statistics normally rule that out with no row read."""
+    rows = spark.read.schema(StructType([_with_default(field) for field in spec.fields])).parquet(*folders)
+    is_default = (F.col(field.name) == F.expr(_outlying_value(field)) for field in spec.fields)
+    return rows.where(reduce(or_, is_default)).count() > 0
+
+
 def _with_default(field: Field) -> StructField:
-    value = f"cast({'0' if isinstance(field.type, NumericType) else repr('2000-01-01')} as {field.type.simpleString()})"
-    return StructField(field.name, field.type, metadata={"EXISTS_DEFAULT": value})
+    return StructField(field.name, field.type, metadata={"EXISTS_DEFAULT": _outlying_value(field)})
+
+
+def _outlying_value(field: Field) -> str:
+    """SQL for a value outside the column's usual range. Files that do hold it only take longer to check."""
+    if isinstance(field.type, DecimalType):
+        value = "9" * (field.type.precision - field.type.scale)
+    elif isinstance(field.type, IntegralType):
+        value = "-128"
+    elif isinstance(field.type, StringType):
+        value = "\uffff"
+    else:
+        value = "9999-01-01 00:00:00Z"
+    return f"cast('{value}' as {field.type.simpleString()})"
 
 
 def _null_counts(rows: DataFrame) -> dict[str, int]:
