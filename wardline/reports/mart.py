@@ -10,18 +10,38 @@ from pyspark.sql import functions as F
 from wardline.functions.money import balance, or_zero
 from wardline.functions.stays import length_of_stay
 from wardline.integrity.guard import treatment_totals
+from wardline.operators.spread import shuffle_partitions
 from wardline.sources.tables import Tables
 
+FOLDERS = ("hospital_id", "is_open")
+
+# A longer staff list is joined like any table that grows.
+MAX_BROADCAST_DOCTORS = 100_000
+
+# Beyond this many partitions Spark keeps only the mean size of a shuffle's blocks, which hides a large hospital.
+_MAX_SIZED_PARTITIONS = 2000
+
 
 def stay_mart(tables: Tables, as_of: date) -> DataFrame:
-    """Every stay with its people, its care and its bill. What is missing is null, or for treatments 0."""
-    return (
+    """Every stay with its people, its care and its bill. What is missing is null, or for treatments 0.
+
+    Rows come gathered by `FOLDERS`. Names from small tables are added after that shuffle, so none carries them.
+    """
+    insurers = tables.insurance_providers.selectExpr("provider_id", "provider_name as insurer")
+    doctors = tables.doctors.selectExpr("doctor_id", "full_name as doctor_name")
+    # Patients come last because their names would add to the memory of the join by stay, which needs the most.
+    stays = (
         tables.admissions.join(treatment_totals(tables.treatments), "admission_id", "left")
         .join(tables.billing, "admission_id", "left")
-        .join(tables.insurance_providers.selectExpr("provider_id", "provider_name as insurer"), "provider_id", "left")
-        .join(tables.hospitals.select("hospital_id", "hospital_name"), "hospital_id", "left")
-        .join(tables.doctors.selectExpr("doctor_id", "full_name as doctor_name"), "doctor_id", "left")
         .join(tables.patients.selectExpr("patient_id", "full_name as patient_name"), "patient_id", "left")
+    )
+    if doctors.count() <= MAX_BROADCAST_DOCTORS:
+        stays = _by_folder(stays).join(F.broadcast(doctors), "doctor_id", "left")
+    else:
+        stays = _by_folder(stays.join(doctors, "doctor_id", "left"))
+    return (
+        stays.join(F.broadcast(insurers), "provider_id", "left")
+        .join(F.broadcast(tables.hospitals.select("hospital_id", "hospital_name")), "hospital_id", "left")
         .select(
             "admission_id",
             F.lit(as_of).alias("as_of"),
@@ -33,7 +53,7 @@ def stay_mart(tables: Tables, as_of: date) -> DataFrame:
             "doctor_name",
             "admission_date",
             "discharge_date",
-            F.isnull("discharge_date").alias("is_open"),
+            "is_open",
             length_of_stay(as_of).alias("los_days"),
             "admission_type",
             "medical_condition",
@@ -51,3 +71,9 @@ def stay_mart(tables: Tables, as_of: date) -> DataFrame:
             "payment_date",
         )
     )
+
+
+def _by_folder(stays: DataFrame) -> DataFrame:
+    """Add `is_open` and gather by `FOLDERS`. Adaptive execution gives a large folder as many tasks as it needs."""
+    partitions = min(shuffle_partitions(stays.sparkSession), _MAX_SIZED_PARTITIONS)
+    return stays.withColumn("is_open", F.isnull("discharge_date")).hint("rebalance", partitions, *FOLDERS)
